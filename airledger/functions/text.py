@@ -35,7 +35,9 @@ def csv_line(cells: Column) -> Column:
 
     def quoted(cell: Column) -> Column:
         wrapped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        special = cell.contains(",") | cell.contains('"') | cell.contains("\n") | cell.contains("\r")
+        special = (
+            cell.contains(",") | cell.contains('"') | cell.contains("\n") | cell.contains("\r")
+        )
         return F.when(special, wrapped).otherwise(cell)
 
     return F.array_join(F.transform(cells, quoted), ",", "")

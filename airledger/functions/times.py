@@ -68,7 +68,9 @@ def iso_text(text: Column) -> Column:
     text = F.trim(text)
     local = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    minutes = (
+        F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    )
     offset = (
         F.when(F.length(text) < 25, 0).when(sign == "+", minutes).when(sign == "-", -minutes)
     ).otherwise(0)

@@ -19,15 +19,21 @@ _USUAL_HUMIDITY = 65.0
 _NEARBY_DAYS = 2
 # Hours' worth of doubt that a local correction has to overcome.
 _PRIOR_HOURS = 2
-# A day whose ratio to the station is further than this from the usual one, as a logarithm, has drifted.
+# A day has drifted if its logarithmic ratio to the station is further than this from the usual.
 _SOUND_BAND = 0.35
 
 
 def _address_hours(sensors: DataFrame, pollution: DataFrame) -> DataFrame:
     def by_hour(readings: DataFrame, measure: str):
-        return timed(measuring(readings, measure)).where(F.col("location_name") != "").groupBy(*_ADDRESS_HOUR)
+        return (
+            timed(measuring(readings, measure))
+            .where(F.col("location_name") != "")
+            .groupBy(*_ADDRESS_HOUR)
+        )
 
-    cheap = by_hour(sensors, "dust").agg(F.avg("dust").alias("mean_dust"), F.avg(valid("humidity")).alias("humidity"))
+    cheap = by_hour(sensors, "dust").agg(
+        F.avg("dust").alias("mean_dust"), F.avg(valid("humidity")).alias("humidity")
+    )
     stations = by_hour(pollution, "pm25").agg(F.avg("pm25").alias("reference_pm25"))
     dampness = (F.coalesce("humidity", F.lit(_USUAL_HUMIDITY)) - _USUAL_HUMIDITY) / 100
     return cheap.join(stations, _ADDRESS_HOUR, "left").withColumns(
@@ -46,39 +52,59 @@ def calibrate(sensors: DataFrame, pollution: DataFrame, output: str) -> DataFram
 
     A linear model of dust and humidity serves every sensor. Where a station stands, the model's
     error on the surrounding training days is taken off too, which follows a drifting device.
-    Writes `model`, `local_corrections`, `calibrated` (all sensor hours) and `errors` below `output`,
-    and returns the hours of test days that have a station to compare with.
+    Writes `model`, `local_corrections`, `calibrated` (all sensor hours) and `errors` below
+    `output`, and returns the hours of test days that have a station to compare with.
     """
     is_test = F.dayofmonth("date") % TEST_DAY_STEP == 0
     target = F.when(~is_test, F.log1p("reference_pm25") - F.col("log_dust"))
     hours, seen = materialize_counting(
-        _address_hours(sensors, pollution).withColumn("target", target), usual=F.percentile_approx("target", 0.5)
+        _address_hours(sensors, pollution).withColumn("target", target),
+        usual=F.percentile_approx("target", 0.5),
     )
 
     day_ratio = F.median("target").over(Window.partitionBy("location_name", "date"))
-    examples = hours.dropna(subset="target").withColumns({"day_ratio": day_ratio, "weight": F.lit(1.0)})
-    model = fit_linear(examples.where(F.abs(F.col("day_ratio") - F.lit(seen["usual"])) <= _SOUND_BAND), _FEATURES)
+    examples = hours.dropna(subset="target").withColumns(
+        {"day_ratio": day_ratio, "weight": F.lit(1.0)}
+    )
+    model = fit_linear(
+        examples.where(F.abs(F.col("day_ratio") - F.lit(seen["usual"])) <= _SOUND_BAND), _FEATURES
+    )
     model.write().overwrite().save(f"{output}/model")
     modelled = model.transform(hours)
 
     days = modelled.groupBy("location_name", "date").agg(
-        F.median(F.col("target") - F.col("prediction")).alias("error"), F.count("target").alias("hours")
+        F.median(F.col("target") - F.col("prediction")).alias("error"),
+        F.count("target").alias("hours"),
+    )
+    around = (
+        Window.partitionBy("location_name")
+        .orderBy(F.unix_date("date"))
+        .rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+    )
+    correction = F.sum(F.col("error") * F.col("hours")).over(around) / (
+        F.sum("hours").over(around) + _PRIOR_HOURS
+    )
+    corrections = days.select(
+        "location_name", "date", F.coalesce(correction, F.lit(0.0)).alias("correction")
     )
-    around = Window.partitionBy("location_name").orderBy(F.unix_date("date")).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    correction = F.sum(F.col("error") * F.col("hours")).over(around) / (F.sum("hours").over(around) + _PRIOR_HOURS)
-    corrections = days.select("location_name", "date", F.coalesce(correction, F.lit(0.0)).alias("correction"))
     corrections = materialize(corrections, f"{output}/local_corrections")
 
     value = concentration(F.col("log_dust") + F.col("prediction") + F.col("correction"))
     calibrated = modelled.join(corrections, ["location_name", "date"]).select(
         *_ADDRESS_HOUR, "date", "mean_dust", "reference_pm25", value.alias("calibrated_pm25")
     )
-    test = materialize(calibrated, f"{output}/calibrated").where(is_test).dropna(subset="reference_pm25")
+    test = (
+        materialize(calibrated, f"{output}/calibrated")
+        .where(is_test)
+        .dropna(subset="reference_pm25")
+    )
     report_errors(test, "reference_pm25", ["mean_dust", "calibrated_pm25"], f"{output}/errors")
     return test.drop("date")
 
 
-def calibrate_sensor_dust(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The test hours of `calibrate`, before and after correction, beside what the station measured."""
+def calibrate_sensor_dust(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The test hours of `calibrate`, before and after correction, beside the station's value."""
     output = output or scratch_folder(spark, "calibration")
     return calibrate(SENSOR.read(spark, data_dir), POLLUTION.read(spark, data_dir), output)

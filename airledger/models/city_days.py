@@ -30,7 +30,10 @@ def _with_conditions(days: DataFrame, weather: DataFrame, answers: DataFrame) ->
     climate = (
         in_cities(timed(weather))
         .groupBy(*_CITY_DAY)
-        .agg(F.avg(valid("weather_windspeed")).alias("wind"), F.avg(valid("weather_temperature")).alias("temperature"))
+        .agg(
+            F.avg(valid("weather_windspeed")).alias("wind"),
+            F.avg(valid("weather_temperature")).alias("temperature"),
+        )
     )
     visitors = daily_estimates(answers).where(F.col(ESTIMATE) > 0)
     visitors = visitors.select(*_CITY_DAY, F.log(ESTIMATE).alias("log_visitors"))
@@ -41,7 +44,10 @@ def _solve(scatter: np.ndarray, magnitudes: np.ndarray) -> list[float | None]:
     """The slopes from the within-city sums of products of the terms and, last, the outcome."""
     gram, moments = scatter[:-1, :-1], scatter[:-1, -1]
     scale = np.sqrt(np.diag(gram))
-    if (scale <= 1e-12 * magnitudes).any() or np.linalg.eigvalsh(gram / np.outer(scale, scale))[0] < 1e-12:
+    if (
+        (scale <= 1e-12 * magnitudes).any()
+        or np.linalg.eigvalsh(gram / np.outer(scale, scale))[0] < 1e-12
+    ):
         return [None] * len(moments)
     return np.linalg.solve(gram, moments).tolist()
 
@@ -69,7 +75,9 @@ def visitor_effect(pollution: DataFrame, weather: DataFrame, answers: DataFrame)
     ).first()
     slopes = _solve(np.reshape(scatter, (len(names), len(names))), np.sqrt(squares))
     rows = [(term, slope, count or 0) for term, slope in zip(TERMS, slopes)]
-    return pollution.sparkSession.createDataFrame(rows, "term string, coefficient double, observations bigint")
+    return pollution.sparkSession.createDataFrame(
+        rows, "term string, coefficient double, observations bigint"
+    )
 
 
 def fit_visitor_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +103,17 @@ def _forecast_features(days: DataFrame) -> tuple[DataFrame, list[str]]:
     weekend = F.when(F.isnull("log_visitors") & (F.weekday("date") >= 5), 1.0).otherwise(0.0)
     features |= {"weekend_today": weekend, "weekend_yesterday": F.max(weekend).over(yesterday)}
 
-    known = {"previous_pm25": F.max("actual_pm25").over(yesterday), "target": level - last_level, "weight": trust}
+    known = {
+        "previous_pm25": F.max("actual_pm25").over(yesterday),
+        "target": level - last_level,
+        "weight": trust,
+    }
     return days.withColumns(features | known).dropna(subset="previous_pm25"), list(features)
 
 
-def forecast_dust(pollution: DataFrame, weather: DataFrame, answers: DataFrame, output: str) -> DataFrame:
+def forecast_dust(
+    pollution: DataFrame, weather: DataFrame, answers: DataFrame, output: str
+) -> DataFrame:
     """Learn each day's mean fine dust from the days before it, and predict the last `TEST_DAYS`.
 
     The model predicts the relative change from yesterday: a pull towards the city's usual level,
@@ -108,14 +122,20 @@ def forecast_dust(pollution: DataFrame, weather: DataFrame, answers: DataFrame,
     """
     means = in_cities(timely(measuring(pollution, "pm25"))).groupBy(*_CITY_DAY)
     means = means.agg(F.avg("pm25").alias("actual_pm25"), F.count("*").alias("readings"))
-    days, seen = materialize_counting(_with_conditions(means, weather, answers), last_day=F.max("date"))
+    days, seen = materialize_counting(
+        _with_conditions(means, weather, answers), last_day=F.max("date")
+    )
     examples, features = _forecast_features(days)
     is_test = F.col("date") > F.date_sub(F.lit(seen["last_day"]).cast("date"), TEST_DAYS)
 
     model = fit_linear(examples.where(~is_test), features)
     model.write().overwrite().save(f"{output}/model")
-    predicted = concentration(F.log1p("previous_pm25") + F.col("prediction")).alias("predicted_pm25")
-    test = model.transform(examples.where(is_test)).select(*_CITY_DAY, "actual_pm25", "previous_pm25", predicted)
+    predicted = (
+        concentration(F.log1p("previous_pm25") + F.col("prediction")).alias("predicted_pm25")
+    )
+    test = model.transform(examples.where(is_test)).select(
+        *_CITY_DAY, "actual_pm25", "previous_pm25", predicted
+    )
     test = materialize(test, f"{output}/test")
     report_errors(test, "actual_pm25", ["predicted_pm25", "previous_pm25"], f"{output}/errors")
     return test

@@ -1,68 +1,121 @@
 """Finding cheap sensors that slowly drift away from the devices around them."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import valid
+from airledger.functions.times import utc_day
 from airledger.operators.lookup import Lookup
 from airledger.operators.readings import in_cities, measuring, named, timely
 from airledger.scratch import materialize, materialize_counting
 from airledger.tables import POLLUTION, SENSOR
 
-MIN_DAYS = 10
+MIN_DAYS = 7
 
-_MIN_READINGS_PER_DAY = 6
+_MIN_HOURS_PER_DAY = 6
 _MIN_DRIFTING_DAYS = 4
 _MIN_PEER_SENSORS = 3
-_USUAL_HUMIDITY = 65.0
+_ADDRESS_HOUR = ["city", "location_name", "hour_start"]
+_CITY_HOUR = ["city", "hour_start"]
+_CONFOUNDERS = ("humidity", "expected")
 
 
-def _device_days(readings: DataFrame, measure: str, humidity: Column) -> DataFrame:
-    """Per device, address and day: the log of its level, and how far that is from its own usual."""
-    days = (
-        in_cities(timely(named(measuring(readings, measure))))
-        .groupBy("name", "city", "location_name", "date")
-        .agg(F.avg(F.log1p(measure)).alias("level"), F.avg(humidity).alias("humidity"), F.count("*").alias("count"))
-        .where(F.col("count") >= _MIN_READINGS_PER_DAY)
-    )
-    usual = F.median("level").over(Window.partitionBy("name", "location_name"))
-    return materialize(days.withColumn("anomaly", F.col("level") - usual))
+def _hourly_levels(readings: DataFrame, measure: str, keys: list[str], *more: Column) -> DataFrame:
+    """The mean logarithm of `measure`, which turns a wrong gain into a difference."""
+    trusted = in_cities(timely(measuring(readings, measure)))
+    return materialize(trusted.groupBy(*keys).agg(F.avg(F.log1p(measure)).alias("level"), *more))
 
 
-def _peers(days: DataFrame, place: str, into: str, at_least: int = 1) -> DataFrame:
-    typical = days.groupBy(place, "date").agg(F.percentile_approx("anomaly", 0.5).alias(into), F.count("*").alias("count"))
-    return typical.where(F.col("count") >= at_least).drop("count")
+def _city_levels(hours: DataFrame, at_least: int) -> DataFrame:
+    levels = hours.groupBy(*_CITY_HOUR).agg(
+        F.percentile_approx("level", 0.5).alias("city_level"), F.count("*").alias("count")
+    )
+    return levels.where(F.col("count") >= at_least).drop("count")
+
+
+def _daily_gaps(sensor_hours: DataFrame, station_hours: DataFrame) -> DataFrame:
+    """Per sensor, day and kind of `peers`: its mean `gap` to them in the hours both measured."""
+    addresses = Lookup.of(station_hours.withColumnRenamed("level", "address_level"))
+    cities = _city_levels(station_hours, 1).join(
+        _city_levels(sensor_hours, _MIN_PEER_SENSORS).withColumnRenamed(
+            "city_level", "sensor_level"
+        ),
+        _CITY_HOUR,
+        "full",
+    )
+    hours = Lookup.of(cities).attach(addresses.attach(sensor_hours, _ADDRESS_HOUR), _CITY_HOUR)
+    kinds = F.stack(
+        F.lit(3),
+        *(F.lit("stations at the address"), F.col("address_level")),
+        *(F.lit("stations in the city"), F.col("city_level")),
+        *(F.lit("sensors in the city"), F.col("sensor_level")),
+    )
+    return (
+        hours.select("name", "hour_start", "level", "humidity", kinds.alias("peers", "expected"))
+        .dropna(subset="expected")
+        .groupBy("name", "peers", utc_day(F.col("hour_start")).alias("date"))
+        .agg(
+            F.median(F.col("level") - F.col("expected")).alias("gap"),
+            F.avg("expected").alias("expected"),
+            F.avg("humidity").alias("humidity"),
+            F.count("*").alias("hours"),
+        )
+        .where(F.col("hours") >= _MIN_HOURS_PER_DAY)
+    )
 
 
-def daily_excess(sensors: DataFrame, pollution: DataFrame) -> DataFrame:
-    """Per sensor and day, the log of how much more it read than its peers make one expect.
+def _against_best_peers(gaps: DataFrame) -> DataFrame:
+    """Keep one kind of peers per sensor, as changing them would look like a jump.
 
-    Its peers are the stations at its address, else those in its city, else the city's sensors. The
-    part that humidity explains is taken off.
+    That is the closest kind among those that cover most of the sensor's days.
     """
-    own = _device_days(sensors, "dust", valid("humidity"))
-    stations = _device_days(pollution, "pm25", F.lit(None).cast("double"))
-    cities = _peers(stations, "city", "city_stations").join(
-        _peers(own, "city", "city_sensors", _MIN_PEER_SENSORS), ["city", "date"], "full"
+    closeness = F.when(F.col("peers").endswith("address"), 1.5).when(
+        F.col("peers").startswith("stations"), 1.25
     )
-    compared = Lookup.of(_peers(stations, "location_name", "address_stations")).attach(own, ["location_name", "date"])
-    compared = Lookup.of(cities).attach(compared, ["city", "date"])
-
-    station_gap = F.col("anomaly") - F.coalesce("address_stations", "city_stations")
-    days = compared.groupBy("name", "date").agg(
-        F.avg(station_gap).alias("station_gap"),
-        F.avg(F.col("anomaly") - F.col("city_sensors")).alias("sensor_gap"),
-        F.coalesce(F.avg("humidity"), F.lit(_USUAL_HUMIDITY)).alias("humidity"),
+    merit = (
+        F.count("*").over(Window.partitionBy("name", "peers")) * F.coalesce(closeness, F.lit(1.0))
     )
-    # From one day to the next there is next to no drift, so those changes show humidity's effect.
-    timeline = Window.partitionBy("name").orderBy("date")
-    steps = {f"{name}_step": F.col(name) - F.lag(name).over(timeline) for name in ("station_gap", "humidity")}
-    slope = F.try_divide(F.covar_pop("station_gap_step", "humidity_step"), F.var_pop("humidity_step"))
-    days, learnt = materialize_counting(days.withColumns(steps), per_percent=slope)
+    best = F.max_by("peers", F.struct("merit", "peers")).over(Window.partitionBy("name"))
+    judged = gaps.withColumn("merit", merit).withColumn("best", best)
+    return judged.where(F.col("peers") == F.col("best")).drop("merit", "best")
+
+
+def daily_excess(sensors: DataFrame, pollution: DataFrame) -> DataFrame:
+    """Per sensor and day, the logarithm of how much more it read than its `peers`.
+
+    Sound sensors also read higher in damp and in clean air. From one day to the next there is next
+    to no drift, so those changes tell how much, and that part is taken off.
+    """
+    humidity = F.avg(valid("humidity")).alias("humidity")
+    own = _hourly_levels(named(sensors), "dust", ["name", *_ADDRESS_HOUR], humidity)
+    gaps = _against_best_peers(_daily_gaps(own, _hourly_levels(pollution, "pm25", _ADDRESS_HOUR)))
 
-    dampness = F.col("humidity") - F.avg("humidity").over(Window.partitionBy("name"))
-    excess = F.coalesce(F.col("station_gap") - (learnt["per_percent"] or 0.0) * dampness, "sensor_gap")
-    return days.select("name", "date", excess.alias("excess")).dropna()
+    sensor = Window.partitionBy("name")
+    names = [*_CONFOUNDERS, "gap"]
+    steps = [
+        F.coalesce(F.col(name) - F.lag(name).over(sensor.orderBy("date")), F.lit(0.0))
+        for name in names
+    ]
+    step = F.col("steps")
+    against_stations = F.col("peers").startswith("stations")
+    products = {
+        f"{row}{other}": F.coalesce(
+            F.sum(F.when(against_stations, step[row] * step[other])), F.lit(0.0)
+        )
+        for row in range(len(_CONFOUNDERS))
+        for other in range(len(names))
+    }
+    gaps, sums = materialize_counting(gaps.withColumn("steps", F.array(*steps)), **products)
+    equations = np.reshape([sums[name] for name in products], (len(_CONFOUNDERS), len(names)))
+    slopes = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0]
+
+    explained = sum(
+        float(slope) * F.coalesce(F.col(name) - F.avg(name).over(sensor), F.lit(0.0))
+        for name, slope in zip(_CONFOUNDERS, slopes)
+    )
+    excess = F.col("gap") - F.when(against_stations, explained).otherwise(0)
+    return gaps.select("name", "peers", "date", excess.alias("excess"))
 
 
 def fit_onsets(excess: DataFrame) -> DataFrame:
@@ -73,44 +126,81 @@ def fit_onsets(excess: DataFrame) -> DataFrame:
     """
     sensor = Window.partitionBy("name")
     day = (F.unix_date("date") - F.min(F.unix_date("date")).over(sensor)).cast("double")
-    days = excess.withColumns({"t": day, "y": F.exp(F.col("excess") - F.avg("excess").over(sensor))})
+    days = excess.withColumns(
+        {"t": day, "y": F.exp(F.col("excess") - F.avg("excess").over(sensor))}
+    )
     t, y = F.col("t"), F.col("y")
 
     def later(value: Column) -> Column:
-        return F.sum(value).over(sensor.orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1))
-
-    count, mean = F.count("*").over(sensor), F.avg(y).over(sensor)
-    drifting = later(F.lit(1))
-    ramp = later(t) - drifting * t
-    ramp_spread = later(t * t) - 2 * t * later(t) + drifting * t * t - ramp * ramp / count
-    covariance = later(t * y) - t * later(y) - ramp * mean
+        return F.sum(value).over(
+            sensor.orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
+        )
+
+    sums = days.withColumns(
+        {
+            "days_compared": F.count("*").over(sensor),
+            "mean": F.avg(y).over(sensor),
+            "variance": F.var_pop(y).over(sensor),
+            "span": F.max(t).over(sensor) - t,
+            "n": later(F.lit(1)),
+            "sum_t": later(t),
+            "sum_tt": later(t * t),
+            "sum_y": later(y),
+            "sum_ty": later(t * y),
+        }
+    )
+    count, mean, n = F.col("days_compared"), F.col("mean"), F.col("n")
+    ramp = F.col("sum_t") - n * t
+    ramp_spread = F.col("sum_tt") - 2 * t * F.col("sum_t") + n * t * t - ramp * ramp / count
+    covariance = F.col("sum_ty") - t * F.col("sum_y") - ramp * mean
     slope = F.try_divide(covariance, ramp_spread)
-    before = mean - slope * ramp / count
-    fits = days.select(
-        "name",
+    daily_change = F.try_divide(slope, mean - slope * ramp / count)
+    explained = F.try_divide(slope * covariance, F.col("variance") * count)
+    fit = F.struct(
+        F.coalesce(explained, F.lit(0.0)).alias("explained"),
         F.col("date").alias("drift_start"),
-        count.alias("days_compared"),
-        drifting.alias("days_drifting"),
-        F.try_divide(slope, before).alias("daily_change"),
-        F.try_divide(slope * (F.max(t).over(sensor) - t), before).alias("total_change"),
-        F.try_divide(slope * covariance, F.var_pop(y).over(sensor) * count).alias("explained"),
-    ).where((F.col("days_compared") >= MIN_DAYS) & (F.col("days_drifting") >= _MIN_DRIFTING_DAYS))
-    best = F.max_by(F.struct(*fits.columns[1:]), F.struct("explained", "drift_start"))
-    return fits.groupBy("name").agg(best.alias("best")).select("name", "best.*")
-
-
-def drifting_sensors(
-    sensors: DataFrame, pollution: DataFrame, min_change: float = 0.3, min_explained: float = 0.7
+        daily_change.alias("daily_change"),
+        (daily_change * F.col("span")).alias("total_change"),
+    )
+    can_start = (count >= MIN_DAYS) & (n >= _MIN_DRIFTING_DAYS)
+    best = sums.groupBy("name", "peers", "days_compared").agg(
+        F.max(F.when(can_start, fit)).alias("fit")
+    )
+    return best.select("name", "peers", "days_compared", "fit.*")
+
+
+def sensor_drift(
+    sensors: DataFrame, pollution: DataFrame, min_change: float = 0.35, min_explained: float = 0.7
 ) -> DataFrame:
-    """The sensors whose readings have moved by at least `min_change` relative to their peers.
+    """Each sensor's `verdict`: 'drifting', 'steady', or 'unknown' for want of days with peers.
 
-    `daily_change` and `total_change` are shares of the level before `drift_start`. `explained` is
-    the share of the day-to-day variance that the drift accounts for, which tells it from noise.
+    `daily_change` and `total_change` are shares of the level before the drift, and `explained` is
+    the share of the day-to-day variance that it accounts for, which tells it from noise. A drifting
+    sensor has a `drift_start`: its last sound day.
     """
     fits = fit_onsets(daily_excess(sensors, pollution))
-    return fits.where((F.abs("total_change") >= min_change) & (F.col("explained") >= min_explained))
+    drifts = (F.abs("total_change") >= min_change) & (F.col("explained") >= min_explained)
+    verdict = (
+        F.when(drifts, "drifting").when(F.isnotnull("explained"), "steady").otherwise("unknown")
+    )
+    return (
+        named(sensors)
+        .select("name")
+        .distinct()
+        .join(fits, "name", "left")
+        .select(
+            "name",
+            verdict.alias("verdict"),
+            F.when(drifts, F.col("drift_start")).alias("drift_start"),
+            "daily_change",
+            "total_change",
+            "explained",
+            "peers",
+            F.coalesce("days_compared", F.lit(0)).alias("days_compared"),
+        )
+    )
 
 
 def detect_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors whose dust values drift, with when that began and how fast it goes."""
-    return drifting_sensors(SENSOR.read(spark, data_dir), POLLUTION.read(spark, data_dir))
+    """Which sensors' dust values drift, with when that began and how fast it goes."""
+    return sensor_drift(SENSOR.read(spark, data_dir), POLLUTION.read(spark, data_dir))

@@ -28,26 +28,37 @@ def _calendars(answers: DataFrame) -> DataFrame:
     """One row per city with enough history and day that was asked for, with `known_people`."""
     asked = answers.select(real_day(F.col("request_date")).alias("date")).dropna().distinct()
     known = daily_estimates(answers).withColumnRenamed(ESTIMATE, "known_people")
-    cities = known.where(~_is_held_out()).groupBy("city").count().where(F.col("count") >= MIN_KNOWN_DAYS)
+    cities = (
+        known.where(~_is_held_out()).groupBy("city").count().where(F.col("count") >= MIN_KNOWN_DAYS)
+    )
     # The service has one answer per calendar day, so this list stays short.
     dates = F.lit([date for (date,) in asked.collect()]).cast("array<date>")
-    return cities.select("city", F.explode(dates).alias("date")).join(known, ["city", "date"], "left")
+    return cities.select("city", F.explode(dates).alias("date")).join(
+        known, ["city", "date"], "left"
+    )
 
 
 def predict_visitors(answers: DataFrame) -> DataFrame:
     """`predicted_people` and the city's plain `training_median` for every city and day asked for.
 
-    A prediction is the city's usual level for that kind of day, weekday or weekend, moved by how far
-    the days before and after were from theirs. How much of that carries over is learnt too.
+    A prediction is the city's usual level for that kind of day, weekday or weekend, moved by how
+    far the days before and after were from theirs. How much of that carries over is learnt too.
     """
     seen = F.when(~_is_held_out(), F.col("known_people"))
     level = F.log1p(F.greatest(seen, seen * 0))
     city = Window.partitionBy("city")
-    usual = F.coalesce(F.median(level).over(Window.partitionBy("city", F.weekday("date") >= 5)), F.median(level).over(city))
-    days = _calendars(answers).withColumns({"usual": usual, "training_median": F.median(seen).over(city)})
+    usual = F.coalesce(
+        F.median(level).over(Window.partitionBy("city", F.weekday("date") >= 5)),
+        F.median(level).over(city),
+    )
+    days = _calendars(answers).withColumns(
+        {"usual": usual, "training_median": F.median(seen).over(city)}
+    )
 
     off = level - F.col("usual")
-    surprise = F.when(off.isNotNull(), F.greatest(F.least(off, F.lit(_MAX_SURPRISE)), F.lit(-_MAX_SURPRISE)))
+    surprise = F.when(
+        off.isNotNull(), F.greatest(F.least(off, F.lit(_MAX_SURPRISE)), F.lit(-_MAX_SURPRISE))
+    )
     timeline = city.orderBy(F.unix_date("date"))
     days = days.withColumn("surprise", surprise).withColumns(
         {
@@ -64,7 +75,9 @@ def predict_visitors(answers: DataFrame) -> DataFrame:
         F.coalesce("before", "after", F.lit(0.0)) * carry_over,
     )
     predicted = F.greatest(F.expm1(F.col("usual") + shift), F.lit(0.0))
-    return days.select("city", "date", "known_people", predicted.alias("predicted_people"), "training_median")
+    return days.select(
+        "city", "date", "known_people", predicted.alias("predicted_people"), "training_median"
+    )
 
 
 def impute(answers: DataFrame, output: str) -> DataFrame:
@@ -83,12 +96,16 @@ def impute(answers: DataFrame, output: str) -> DataFrame:
         for name in ("predicted_people", "training_median")
     ]
     test = days.where(_is_held_out() & (F.col("known_people") > 0))
-    summary = materialize(test.agg(F.count("*").alias("test_rows"), *errors), f"{output}/errors").first()
+    summary = (
+        materialize(test.agg(F.count("*").alias("test_rows"), *errors), f"{output}/errors").first()
+    )
     log.info("median relative error on held-out days: %s", summary.asDict())
     return days.where(_is_held_out() | is_open).drop("training_median")
 
 
-def impute_visitor_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predicted visitor numbers where the service gave none, and on held-out days to judge them by."""
+def impute_visitor_estimates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Predicted visitors where the service gave none, and on held-out days to judge them by."""
     answers = read_table(spark, data_dir, "estimate_responses")
     return impute(answers, output or scratch_folder(spark, "imputation"))

@@ -24,7 +24,8 @@ def daily_profiles(pollution: DataFrame) -> DataFrame:
         .agg(F.avg("pm25").alias("mean"))
     )
     stations = hours.groupBy("name").agg(
-        F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"), F.avg("mean").alias("average")
+        F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"),
+        F.avg("mean").alias("average"),
     )
     return stations.where((F.size("means") == HOURS) & (F.col("average") > 0)).select(
         "name",
@@ -42,22 +43,30 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     return best.transform(points).drop("features")
 
 
-def cluster_profiles(pollution: DataFrame, clusters: int = 4, centres_folder: str | None = None) -> DataFrame:
+def cluster_profiles(
+    pollution: DataFrame, clusters: int = 4, centres_folder: str | None = None
+) -> DataFrame:
     """Each station's `cluster`, its `distance` from that cluster's centre, and its `peak_hour`.
 
     The centres, each the mean of its cluster's profiles, are written to `centres_folder`.
     """
     profiles, counts = materialize_counting(daily_profiles(pollution))
-    members = _assign(profiles, clusters) if counts["rows"] else profiles.withColumn("cluster", F.lit(0))
+    members = (
+        _assign(profiles, clusters) if counts["rows"] else profiles.withColumn("cluster", F.lit(0))
+    )
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])
     centres = members.groupBy("cluster").agg(centre.alias("centre"), F.count("*").alias("stations"))
     # One row per cluster.
     centres = F.broadcast(materialize(centres, centres_folder))
     squares = F.zip_with("profile", "centre", lambda own, usual: (own - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return members.join(centres, "cluster").select("name", "cluster", distance.alias("distance"), "peak_hour")
+    return members.join(centres, "cluster").select(
+        "name", "cluster", distance.alias("distance"), "peak_hour"
+    )
 
 
-def cluster_station_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cluster_station_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The pollution stations in four groups by their daily cycle; the centres go to `output`."""
     return cluster_profiles(POLLUTION.read(spark, data_dir), centres_folder=output)

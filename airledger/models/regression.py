@@ -19,13 +19,21 @@ _RIDGE = 1e-3
 def fit_linear(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit `target` to `features` by least squares with the given `weight`; adds `prediction`.
 
-    One almost weightless example of zeros is added, so that without any others the model predicts 0.
+    One almost weightless example of zeros is added, so that without others the model predicts 0.
     """
     names = [*features, "target"]
-    neutral = examples.sparkSession.range(1, numPartitions=1).select(*[F.lit(0.0)] * len(names), F.lit(1e-6))
-    training = examples.select(*[F.col(name).cast("double") for name in [*names, "weight"]]).union(neutral)
-    regression = LinearRegression(labelCol="target", weightCol="weight", regParam=_RIDGE, solver="normal")
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(training)
+    neutral = examples.sparkSession.range(1, numPartitions=1).select(
+        *[F.lit(0.0)] * len(names), F.lit(1e-6)
+    )
+    training = (
+        examples.select(*[F.col(name).cast("double") for name in [*names, "weight"]]).union(neutral)
+    )
+    regression = LinearRegression(
+        labelCol="target", weightCol="weight", regParam=_RIDGE, solver="normal"
+    )
+    return Pipeline(
+        stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]
+    ).fit(training)
 
 
 def concentration(log_value: Column) -> Column:
@@ -36,6 +44,8 @@ def concentration(log_value: Column) -> Column:
 def report_errors(test: DataFrame, actual: str, candidates: Sequence[str], folder: str) -> dict:
     """Log, write to `folder` and return the mean absolute error of each of the `candidates`."""
     errors = [F.avg(F.abs(F.col(name) - F.col(actual))).alias(name) for name in candidates]
-    summary = materialize(test.agg(F.count("*").alias("test_rows"), *errors), folder).first().asDict()
+    summary = (
+        materialize(test.agg(F.count("*").alias("test_rows"), *errors), folder).first().asDict()
+    )
     log.info("mean absolute error against %s: %s", actual, summary)
     return summary

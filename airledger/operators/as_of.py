@@ -17,7 +17,7 @@ def join_latest(
     tolerance_seconds: int,
     tie_order: Sequence[str],
 ) -> DataFrame:
-    """Add to `rows` the struct `event`: the latest of `events` with their key, at or before their time.
+    """Add the struct `event`: the latest of `events` with a row's key, at or before its time.
 
     It is null if there is none within the tolerance. Among events of one instant the greatest in
     `tie_order` wins. The match is worked out once per distinct key and instant, in windows one
@@ -26,7 +26,9 @@ def join_latest(
     order = [time, *tie_order]
     event = F.struct(*order, *[name for name in events.columns if name not in (key, *order)])
     slot = slot_of(F.col(time), tolerance_seconds)
-    offered = events.select(key, time, event.alias("event"), F.explode(F.array(slot, slot + 1)).alias("slot"))
+    offered = events.select(
+        key, time, event.alias("event"), F.explode(F.array(slot, slot + 1)).alias("slot")
+    )
     asked = rows.select(key, time, slot.alias("slot"), F.lit(True).alias("asked"))
 
     instants = (
@@ -39,6 +41,5 @@ def join_latest(
     matches = instants.withColumn("event", F.last("event", ignorenulls=True).over(so_far)).where(
         F.col("asked") & (seconds_between(F.col("event")[time], F.col(time)) <= tolerance_seconds)
     )
-    return Lookup.of(matches.select(key, time, F.col("event").dropFields(*tie_order).alias("event"))).attach(
-        rows, [key, time]
-    )
+    found = matches.select(key, time, F.col("event").dropFields(*tie_order).alias("event"))
+    return Lookup.of(found).attach(rows, [key, time])

@@ -46,7 +46,9 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
         near = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
         near = near.select("node", F.explode("ends").alias("label"))
         priority = F.struct(F.xxhash64("label", F.lit(len(merges))), "label")
-        merges.append(Lookup.of(near.groupBy("node").agg(F.min_by("label", priority).alias("label"))))
+        merges.append(
+            Lookup.of(near.groupBy("node").agg(F.min_by("label", priority).alias("label")))
+        )
         merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         ordered = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, counts = materialize_counting(ordered.distinct())
@@ -54,4 +56,4 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     labels = edges.repartition(1).mapInArrow(_label_small_graph, "node bigint, label bigint")
     for merge in reversed(merges):
         labels = materialize(_relabel(merge.table, "label", Lookup.of(labels)))
-    return labels
+    return labels.select("node", "label")

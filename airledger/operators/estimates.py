@@ -121,7 +121,9 @@ def add_estimates(
     readings: DataFrame, lookup: Lookup, date_column: str = "date", into: str = ESTIMATE
 ) -> DataFrame:
     """Add the estimate for each row's `city` and date text; null on a miss. No row is lost."""
-    return lookup.attach(readings, [date_column, "city"], request_date=date_column, **{ESTIMATE: into})
+    return lookup.attach(
+        readings, [date_column, "city"], request_date=date_column, **{ESTIMATE: into}
+    )
 
 
 def with_row_date_and_city(readings: DataFrame) -> DataFrame:

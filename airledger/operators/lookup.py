@@ -46,5 +46,5 @@ class Lookup:
         self, rows: DataFrame, on: str | list[str] | Column, how: str = "left", **renamed: str
     ) -> DataFrame:
         """Join `rows` to the table, whose columns can be renamed first as `old="new"`."""
-        table = self.table.withColumnsRenamed(renamed) if renamed else self.table
+        table = self.table.toDF(*[renamed.get(name, name) for name in self.table.columns])
         return rows.join(table.hint("broadcast" if self.is_broadcast else "merge"), on, how)

@@ -126,8 +126,12 @@ def sigma_clip(
 
     weights = materialize(rows.groupBy(key, value).agg(F.count("*").alias("weight")))
     light, heavy = split_heavy_groups(weights, [key], group_limit)
-    result = light.groupBy(key).applyInArrow(clip_group, extended(rows.select(key).schema, _CLIPPED_SCHEMA))
+    result = light.groupBy(key).applyInArrow(
+        clip_group, extended(rows.select(key).schema, _CLIPPED_SCHEMA)
+    )
     if heavy is None:
         return result
-    heavy_rows = Lookup.of(heavy.select(key).distinct()).attach(rows.select(key, value), key, "left_semi")
+    heavy_rows = Lookup.of(heavy.select(key).distinct()).attach(
+        rows.select(key, value), key, "left_semi"
+    )
     return result.unionByName(_clip_in_passes(materialize(heavy_rows), key, value, sigmas))

@@ -29,11 +29,13 @@ def _in_cubes(places: DataFrame, side_km: float) -> DataFrame:
         raise ValueError("the distance is too small for the grid")
     steps = [F.floor(F.col(axis) / side_km) for axis in _AXES]
     cube = (steps[0] * _CUBES_PER_AXIS + steps[1]) * _CUBES_PER_AXIS + steps[2]
-    return places.withColumns(point_in_space(F.col("latitude"), F.col("longitude"))).withColumn("cube", cube)
+    return places.withColumns(
+        point_in_space(F.col("latitude"), F.col("longitude"))
+    ).withColumn("cube", cube)
 
 
 def _onward_cubes(reach: int) -> Column:
-    """One row for each cube within `reach` steps that has a greater number, and one for this cube."""
+    """One row for this cube, and one for each within `reach` steps that has a greater number."""
     moves = itertools.product(range(-reach, reach + 1), repeat=3)
     offsets = [(x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z for x, y, z in moves]
     onward = F.array(*[F.lit(offset).cast("bigint") for offset in offsets if offset >= 0])
@@ -41,7 +43,9 @@ def _onward_cubes(reach: int) -> Column:
 
 
 def _gap_km() -> Column:
-    return distance_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
+    return distance_km(
+        F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")
+    )
 
 
 def _blocks_needed(block_size: int) -> Column:
@@ -54,9 +58,13 @@ def _in_blocks(
     """Prepare to compare each visitor with the homes in its `other_cube`, a block at a time."""
     block = F.pmod(F.xxhash64(*homes.columns), F.col("blocks"))
     homes = cubes.attach(homes, "cube", "inner").withColumn("block", block)
-    visitors = visitors.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    visitors = visitors.withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    )
     # The work is in the comparisons, so small inputs must not be coalesced into few tasks.
-    tasks = max(parallelism(homes), int(homes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(
+        parallelism(homes), int(homes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    )
     return (
         visitors.repartition(tasks, "other_cube", "block").alias("a"),
         homes.repartition(tasks, "cube", "block").alias("b"),
@@ -64,9 +72,13 @@ def _in_blocks(
     )
 
 
-def pairs_within(places: DataFrame, radius_km: float, block_size: int = PLACES_PER_BLOCK) -> DataFrame:
+def pairs_within(
+    places: DataFrame, radius_km: float, block_size: int = PLACES_PER_BLOCK
+) -> DataFrame:
     """Each pair of places at most `radius_km` apart, once: `name_a`, `name_b` and `distance_km`."""
-    places = materialize(_in_cubes(places, radius_km).select("name", "latitude", "longitude", "cube"))
+    places = materialize(
+        _in_cubes(places, radius_km).select("name", "latitude", "longitude", "cube")
+    )
     cubes = Lookup.of(places.groupBy("cube").agg(_blocks_needed(block_size)))
     visitors = places.withColumn("other_cube", _onward_cubes(1))
     visitors = cubes.attach(visitors, "other_cube", "inner", cube="other_cube")
@@ -82,13 +94,17 @@ def pairs_within(places: DataFrame, radius_km: float, block_size: int = PLACES_P
 def _linked_cubes(places: DataFrame, radius_km: float, block_size: int) -> DataFrame:
     """The pairs of cubes that have a link. A semi-join stops at the first that it finds."""
     points = places.select("latitude", "longitude", *_AXES, "cube").distinct()
-    bounds = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)]
+    bounds = [
+        bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)
+    ]
     cubes = Lookup.of(points.groupBy("cube").agg(_blocks_needed(block_size), *bounds))
 
     visitors = points.withColumn("other_cube", _onward_cubes(2)).where("other_cube != cube")
     visitors = cubes.attach(visitors, "other_cube", "inner", cube="other_cube")
     outside = [
-        F.greatest(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}"), F.lit(0.0))
+        F.greatest(
+            F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}"), F.lit(0.0)
+        )
         for axis in _AXES
     ]
     may_reach = F.sqrt(sum(gap * gap for gap in outside)) <= radius_km + 1e-6

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from airledger.functions.times import utc_day
 
 
-def _merge_runs(runs: DataFrame, keys: list[str], window: WindowSpec, continues: Column) -> DataFrame:
+def _merge_runs(
+    runs: DataFrame, keys: list[str], window: WindowSpec, continues: Column
+) -> DataFrame:
     """Merge each run that `continues` into the one before it in `window`."""
     numbered = runs.withColumns(
         {
@@ -28,7 +30,7 @@ def _merge_runs(runs: DataFrame, keys: list[str], window: WindowSpec, continues:
 def equal_runs(
     points: DataFrame, key: str, time: str, values: Sequence[str], peak_of: str | None = None
 ) -> DataFrame:
-    """The longest runs of equal `values` in each key's `time` order; times must not repeat in a key.
+    """The longest runs of equal `values` in each key's `time` order, in which no time repeats.
 
     Returns the key and values, `start_time`, `end_time`, `reading_count`, the `next_start` of the
     following run, and the `peak` of the column `peak_of`. Runs are found day by day, and only each
@@ -45,11 +47,16 @@ def equal_runs(
         F.lit(None).cast("timestamp").alias("next_start"),
     )
     in_day = Window.partitionBy(key, "day").orderBy("start_time")
-    daily = _merge_runs(singles, [key, "day"], in_day, F.lag("state").over(in_day) == F.col("state"))
+    daily = _merge_runs(
+        singles, [key, "day"], in_day, F.lag("state").over(in_day) == F.col("state")
+    )
 
     opens_day = F.col("run") == 1
     lanes = daily.withColumns(
-        {"opens_day": opens_day, "lane": F.when(~opens_day & F.col("next_start").isNotNull(), F.col("day"))}
+        {
+            "opens_day": opens_day,
+            "lane": F.when(~opens_day & F.col("next_start").isNotNull(), F.col("day")),
+        }
     )
     in_lane = Window.partitionBy(key, "lane").orderBy("start_time")
     continues = F.col("opens_day") & (F.lag("state").over(in_lane) == F.col("state"))

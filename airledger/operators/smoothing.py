@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from airledger.tasks import extended
 
 
-def smooth(rows: DataFrame, key: str, order: str, value: str, weight: float, into: str) -> DataFrame:
+def smooth(
+    rows: DataFrame, key: str, order: str, value: str, weight: float, into: str
+) -> DataFrame:
     """Add `weight` times each value plus the rest times the previous result, per key in `order`.
 
     Tasks stream through sorted rows and carry one number from batch to batch, so no series is ever

@@ -16,7 +16,7 @@ def _each(low: int, high: int) -> Column:
 
 
 def _segment(shift: Column, segments: int) -> Column:
-    """Segment number `part` of a name of `length`, taken from `folded` `shift` places further on."""
+    """Segment number `part` of a name of `length`, cut from `folded` but `shift` places on."""
     start = F.floor(F.col("length") * F.col("part") / segments)
     stop = F.floor(F.col("length") * (F.col("part") + 1) / segments)
     return F.when(start + shift >= 0, F.substr("folded", start + shift + 1, stop - start))

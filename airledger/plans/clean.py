@@ -68,7 +68,9 @@ def export_weather_downloads(
     report_problems(rejected, "rejected downloads", strict)
 
     cells = read_columns(files.where(F.col("problem").isNull()), RAW_COLUMNS, carry=["download_id"])
-    numbers = {name: decimal_number(F.col(name)) for name in ("weather_temperature", "weather_windSpeed")}
+    numbers = {
+        name: decimal_number(F.col(name)) for name in ("weather_temperature", "weather_windSpeed")
+    }
     readings = clean_weather(cells.withColumns(numbers), "download_id")
     export_csv(readings.drop("download_id"), output_folder, EXPORT_DELIMITER, single_file)
     return DownloadExport(readings, rejected)

@@ -22,7 +22,7 @@ _PARQUET_SHARE = 0.15
 
 @dataclass(frozen=True)
 class CompactedDay:
-    """A compacted folder. Nothing reads its `superseded` files any more; their owner may expire them."""
+    """A compacted folder. Its `superseded` files are no longer read, and can be expired."""
 
     folder: str
     row_count: int
@@ -72,7 +72,9 @@ def compact_days(
 
     rows = read(old)
     earlier = {folder: set(folder.names(".parquet")) for folder in old}
-    file_counts = {folder: _file_count(folder, names, target_file_bytes) for folder, names in old.items()}
+    file_counts = {
+        folder: _file_count(folder, names, target_file_bytes) for folder, names in old.items()
+    }
     _one_task_per_file(rows, file_counts).write.partitionBy("date").mode("append").parquet(root)
     new = {folder: sorted(set(folder.names(".parquet")) - earlier[folder]) for folder in old}
 

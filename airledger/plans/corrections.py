@@ -21,7 +21,8 @@ from airledger.tables import LINEAGE, POLLUTION, read_table
 _CURRENT_KEY = ("name", "reading_time")
 _CURRENT_VALUES = ("location_name", "pm25", "pm10", *UPLOAD_ORDER)
 _CURRENT_SCHEMA = (
-    f"name string, reading_time timestamp, location_name string, pm25 double, pm10 double, {LINEAGE}"
+    "name string, reading_time timestamp, location_name string, pm25 double, pm10 double, "
+    + LINEAGE
 )
 _ENRICHED_SCHEMA = f"{POLLUTION.schema}, date string, city string, {ESTIMATE} bigint"
 
@@ -91,7 +92,9 @@ def apply_revisions(table: StoredTable, revisions: DataFrame, changes_folder: st
         F.col(ESTIMATE).alias("old_estimate"),
         new_estimate.alias("new_estimate"),
     )
-    changes = materialize(changes.where(~F.col("old_estimate").eqNullSafe(F.col("new_estimate"))), changes_folder)
+    changes = materialize(
+        changes.where(~F.col("old_estimate").eqNullSafe(F.col("new_estimate"))), changes_folder
+    )
     if touched := table.parts_of(changes):
         updated = with_revisions(touched).withColumn(ESTIMATE, new_estimate).drop("revision")
         table.replace(updated, touched, expected_rows=table.read(touched).count())

@@ -149,7 +149,9 @@ def enrich_objects(
     run = _run_folder(output_root, options.resume)
     ledger = f"{run}/finished"
     if exists(ledger):
-        objects = objects.join(_finished_files(spark, ledger), ["object_key", "size_bytes"], "left_anti")
+        objects = objects.join(
+            _finished_files(spark, ledger), ["object_key", "size_bytes"], "left_anti"
+        )
 
     with temporary_tables():
         files = check_files(objects)
@@ -157,8 +159,12 @@ def enrich_objects(
         rejected = materialize(rejected, f"{run}/rejected")
         report_problems(rejected, "files that cannot be enriched", options.strict)
 
-        files = _with_layout(files.where(F.col("problem").isNull() & F.col("first_row").isNotNull()))
-        answers = service.ask(_lookup_dates(files, options.by_row), f"{run}/answers", options.strict)
+        files = _with_layout(
+            files.where(F.col("problem").isNull() & F.col("first_row").isNotNull())
+        )
+        answers = service.ask(
+            _lookup_dates(files, options.by_row), f"{run}/answers", options.strict
+        )
         lookup = estimate_lookup(answers)
 
         waves = math.ceil(files.count() / options.files_per_wave)

@@ -47,7 +47,9 @@ def enrich_day_folders(
     days_root, output_root = qualify(spark, days_root), qualify(spark, output_root)
     require_apart(days_root, output_root)
     if not day_folders(days_root):
-        return Written(0, 0, [])
+        return write_folders(
+            spark.createDataFrame([], "city string, date date"), output_root, "date"
+        )
     rows = _dated_rows(spark, days_root)
 
     with temporary_tables():

@@ -47,7 +47,9 @@ def plan_requests(readings: DataFrame, service: EstimateService, answers_folder:
         )
     )
     answers = service.ask(dates.select("lookup_date"), answers_folder)
-    return dates.join(answers.select(F.col("request_date").alias("lookup_date"), "status"), "lookup_date")
+    return dates.join(
+        answers.select(F.col("request_date").alias("lookup_date"), "status"), "lookup_date"
+    )
 
 
 def build_city_estimate_lookup(
@@ -59,13 +61,17 @@ def build_city_estimate_lookup(
 
 def polled_estimates(polls: DataFrame) -> DataFrame:
     """Per `request_date` and `city`, the last entry of the latest usable poll that names it."""
-    entries = flatten_answers(polls, ["request_date", "fetched_at", "poll_id"]).dropna(subset="city")
+    entries = (
+        flatten_answers(polls, ["request_date", "fetched_at", "poll_id"]).dropna(subset="city")
+    )
     return latest_per(entries, _KEY, ["fetched_at", "poll_id", "entry_no"], _VALUES)
 
 
 def estimate_table(spark: SparkSession, root: str) -> StoredTable:
     """The current estimate per date and city, stored by month."""
-    return StoredTable(spark, root, _TABLE_SCHEMA, F.trunc(real_day(F.col("request_date")), "month"))
+    return StoredTable(
+        spark, root, _TABLE_SCHEMA, F.trunc(real_day(F.col("request_date")), "month")
+    )
 
 
 def start_estimate_table(table: StoredTable, answers: DataFrame) -> None:
@@ -81,7 +87,8 @@ def merge_polls(table: StoredTable, polls: DataFrame, rejects_folder: str) -> No
     """
     unusable_answers(polls).distinct().write.mode("overwrite").parquet(rejects_folder)
     table.merge(
-        polled_estimates(polls), lambda rows: latest_per(rows, _KEY, ["fetched_at", "poll_id"], _VALUES)
+        polled_estimates(polls),
+        lambda rows: latest_per(rows, _KEY, ["fetched_at", "poll_id"], _VALUES),
     )
 
 

@@ -91,11 +91,15 @@ def load_new_uploads(
             log.info("%s: no new rows", feed.name)
             return LoadAudit(0, 0, 0, [])
         if finished["header"] not in (None, uploads.header):
-            raise UnusableInput(f"new files have the header {uploads.header}, not {finished['header']}")
+            raise UnusableInput(
+                f"new files have the header {uploads.header}, not {finished['header']}"
+            )
 
         rows = uploads.rows().withColumn("run_no", F.lit(run_no))
         audit = _load(rows, uploads.file_count, feed, target_root, "date", "run_no", append=False)
-        uploads.files.select("object_key").write.mode("overwrite").parquet(f"{ledger}/run_no={run_no}")
+        uploads.files.select("object_key").write.mode("overwrite").parquet(
+            f"{ledger}/run_no={run_no}"
+        )
     write_json(f"{target_root}/_loads/finished.json", {"run_no": run_no, "header": uploads.header})
     return audit
 

@@ -8,9 +8,15 @@ from airledger.functions.text import is_bigint, is_decimal
 from airledger.functions.times import day_of_text
 from airledger.plans.enrich import check_files
 from airledger.problems import report_problems
-from airledger.sources.csv_objects import count_rows, inspect_files, read_all_columns, read_records
+from airledger.sources.csv_objects import (
+    count_rows,
+    inspect_files,
+    read_all_columns,
+    read_records,
+    readable_files,
+)
 from airledger.sources.csv_scan import two_level_objects
-from airledger.sources.objects import data_objects, describe_objects, objects_below, read_texts
+from airledger.sources.objects import describe_objects, objects_below, read_texts
 from airledger.tables import read_table
 
 INPUT_FOLDER = "pollution"
@@ -39,7 +45,9 @@ def read_objects_as_text(spark: SparkSession, data_dir: str, strict: bool = Fals
     return read_texts(requests, read_table(spark, data_dir, "stored_objects"), strict)
 
 
-def check_two_level_headers(objects: DataFrame, header_line: str, strict: bool = False) -> DataFrame:
+def check_two_level_headers(
+    objects: DataFrame, header_line: str, strict: bool = False
+) -> DataFrame:
     """The files that a partition job would read, with a `row_count` if their header is as expected.
 
     The others are reported by name, and stop the run if `strict`.
@@ -60,14 +68,6 @@ def scan_two_level_folders(spark: SparkSession, data_dir: str, strict: bool = Fa
     return _with_full_keys(check_two_level_headers(objects, ",".join(USUAL_COLUMNS), strict))
 
 
-def readable_files(objects: DataFrame) -> DataFrame:
-    """Inspect the data files among `objects`; those that aren't UTF-8 are reported and left out."""
-    files = inspect_files(data_objects(objects))
-    left_out = files.where(~F.col("is_utf8")).select("object_key")
-    report_problems(left_out, "files left out as not UTF-8", strict=False)
-    return files.where("is_utf8")
-
-
 def read_mixed_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket's pollution files as one table of text: the usual columns, and the firmware."""
     names = [*USUAL_COLUMNS, "firmware"]
@@ -121,10 +121,12 @@ def column_types(files: DataFrame) -> DataFrame:
     return (
         names.withColumn("position", F.col("index") + 1)
         .join(columns, ["object_key", "position"])
-        .select("object_key", "position", "column_name", "value_count", inferred.alias("inferred_type"))
+        .select(
+            "object_key", "position", "column_name", "value_count", inferred.alias("inferred_type")
+        )
     )
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types of each of the bucket's pollution files, which show where they drift apart."""
+    """The column types of each of the bucket's pollution files, to show where they differ."""
     return _with_full_keys(column_types(readable_files(_pollution_objects(spark, data_dir))))

@@ -33,7 +33,7 @@ def daily_means(pollution: DataFrame) -> DataFrame:
 
 
 def daily_city_table(pollution: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per city and day: its readings, stations and fine dust, and its visitors if they are known."""
+    """Per city and day: its readings, stations and fine dust, and its visitors if known."""
     days = (
         city_dust(pollution)
         .groupBy("city", "date")
@@ -142,7 +142,9 @@ def city_conditions(pollution: DataFrame, weather: DataFrame, sensors: DataFrame
 
     def hours(readings: DataFrame, feed: str, *measures: str) -> DataFrame:
         values = [valid(name).alias(name) for name in measures]
-        return in_cities(timed(readings)).select("city", "hour_start", F.lit(feed).alias("feed"), *values)
+        return in_cities(timed(readings)).select(
+            "city", "hour_start", F.lit(feed).alias("feed"), *values
+        )
 
     stacked = (
         hours(pollution, "pollution", "pm25")
@@ -159,7 +161,9 @@ def city_conditions(pollution: DataFrame, weather: DataFrame, sensors: DataFrame
     )
 
 
-def hourly_city_conditions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hourly_city_conditions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write and return the `city_conditions`."""
     feeds = [feed.read(spark, data_dir) for feed in (POLLUTION, WEATHER, SENSOR)]
     return materialize(city_conditions(*feeds), output)
@@ -170,11 +174,18 @@ def dust_by_wind(pollution: DataFrame, weather: DataFrame) -> DataFrame:
     key = ["city", "hour_start"]
     reports = in_cities(timed(measuring(weather, "weather_winddeg")))
     wind = latest_per(reports, key, ["reading_time", *UPLOAD_ORDER], ["weather_winddeg"])
-    hours = city_dust(pollution).groupBy(*key).agg(F.count("*").alias("count"), F.sum("pm25").alias("sum"))
+    hours = (
+        city_dust(pollution)
+        .groupBy(*key)
+        .agg(F.count("*").alias("count"), F.sum("pm25").alias("sum"))
+    )
     return (
         hours.join(wind, key)
         .groupBy("city", compass_sector(F.col("weather_winddeg")).alias("sector"))
-        .agg(F.sum("count").alias("reading_count"), (F.sum("sum") / F.sum("count")).alias("mean_pm25"))
+        .agg(
+            F.sum("count").alias("reading_count"),
+            (F.sum("sum") / F.sum("count")).alias("mean_pm25"),
+        )
     )
 
 

@@ -71,7 +71,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_profile(readings: DataFrame, feed: Feed) -> DataFrame:
-    """Per measurement: how many values are null, NaN, out of range and valid, and the valid range."""
+    """Per measurement: its null, NaN, out-of-range and valid values, and the latter's range."""
 
     def profile(name: str) -> Column:
         value = F.col(name)
@@ -116,7 +116,9 @@ def duplicate_files(readings: DataFrame, feed: Feed) -> DataFrame:
     files, counts = materialize_counting(_fingerprints(readings, feed), gaps=F.count_if("has_gaps"))
     if counts["gaps"]:
         gapped = Lookup.of(files.where("has_gaps").select("file_key"))
-        rows = number_rows(gapped.attach(readings, "file_key", "left_semi"), "file_key", "line_no", "line_no")
+        rows = number_rows(
+            gapped.attach(readings, "file_key", "left_semi"), "file_key", "line_no", "line_no"
+        )
         files = files.where(~F.col("has_gaps")).union(materialize(_fingerprints(rows, feed)))
 
     content = ["row_count", "high_bits", "low_bits"]

@@ -57,9 +57,10 @@ def spikes(pollution: DataFrame, deviations: float = 6, min_readings: int = 12)
     readings = station_dust(pollution).select("name", "date", "file_key", "line_no", "pm25")
     median, mad = F.col("median"), F.col("mad")
     judged = with_median_and_mad(readings, ["name", "date"], "pm25")
-    return judged.where(
-        (F.col("group_size") >= min_readings) & (mad > 0) & (F.col("pm25") - median > deviations * mad)
-    ).select("file_key", "line_no", "name", "pm25", median.alias("day_median"), mad.alias("day_mad"))
+    can_judge = (F.col("group_size") >= min_readings) & (mad > 0)
+    return judged.where(can_judge & (F.col("pm25") - median > deviations * mad)).select(
+        "file_key", "line_no", "name", "pm25", median.alias("day_median"), mad.alias("day_mad")
+    )
 
 
 def detect_pollution_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,11 @@ def clipped_pm25_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_dust(pollution: DataFrame) -> DataFrame:
     """`hourly_pm25` per station and hour. A flooding station has no more hours than another."""
-    return station_dust(pollution).groupBy("name", "hour_start").agg(F.avg("pm25").alias("hourly_pm25"))
+    return (
+        station_dust(pollution)
+        .groupBy("name", "hour_start")
+        .agg(F.avg("pm25").alias("hourly_pm25"))
+    )
 
 
 def rolling_dust(pollution: DataFrame) -> DataFrame:
@@ -88,7 +93,10 @@ def rolling_dust(pollution: DataFrame) -> DataFrame:
     hour = slot_of(F.col("hour_start"), HOUR_SECONDS)
     day = Window.partitionBy("name").orderBy(hour).rangeBetween(-23, 0)
     hours = hourly_dust(pollution).withColumns(
-        {"hours_present": F.count("*").over(day).cast("int"), "rolling_pm25": F.avg("hourly_pm25").over(day)}
+        {
+            "hours_present": F.count("*").over(day).cast("int"),
+            "rolling_pm25": F.avg("hourly_pm25").over(day),
+        }
     )
     enough = F.col("hours_present") >= MIN_HOURS_PER_DAY
     return hours.withColumn("rolling_pm25", F.when(enough, F.col("rolling_pm25")))
@@ -132,8 +140,10 @@ def daily_station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_periods(pollution: DataFrame) -> DataFrame:
-    """Where each station stood, as periods that neither overlap nor leave gaps; the last is open."""
-    fixes = latest_per(located(timely(named(pollution))), ["name", "reading_time"], UPLOAD_ORDER, _POSITION)
+    """Where each station stood, as periods without overlaps or gaps; the last one is open."""
+    fixes = latest_per(
+        located(timely(named(pollution))), ["name", "reading_time"], UPLOAD_ORDER, _POSITION
+    )
     return equal_runs(fixes, "name", "reading_time", _POSITION).select(
         "name",
         F.col("start_time").alias("valid_from"),
@@ -143,7 +153,9 @@ def location_periods(pollution: DataFrame) -> DataFrame:
     )
 
 
-def station_location_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def station_location_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write and return the `location_periods` of the pollution stations."""
     return materialize(location_periods(POLLUTION.read(spark, data_dir)), output)
 
@@ -154,7 +166,9 @@ def current_positions(pollution: DataFrame) -> DataFrame:
     return latest_per(fixes, ["name"], ["reading_time", *UPLOAD_ORDER], _POSITION)
 
 
-def nearby_station_pairs(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+def nearby_station_pairs(
+    spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM
+) -> DataFrame:
     """The pairs of pollution stations so close that their readings can be compared."""
     return pairs_within(current_positions(POLLUTION.read(spark, data_dir)), radius_km)
 
@@ -168,6 +182,8 @@ def neighbourhoods(positions: DataFrame, radius_km: float = NEIGHBOUR_KM) -> Dat
     return Lookup.of(clusters).attach(members, "group").drop("group")
 
 
-def station_clusters(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+def station_clusters(
+    spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM
+) -> DataFrame:
     """The `neighbourhoods` of the pollution stations."""
     return neighbourhoods(current_positions(POLLUTION.read(spark, data_dir)), radius_km)

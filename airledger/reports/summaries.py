@@ -34,7 +34,7 @@ def approx_pm25_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_sketches(readings: DataFrame) -> DataFrame:
-    """One small row per day, from which distinct stations and addresses can be counted for any days."""
+    """One small row per day, from which the stations and addresses of any days can be counted."""
 
     def sketch(name: str) -> Column:
         return F.hll_sketch_agg(non_empty(F.col(name)), _DISTINCT_PRECISION)
@@ -80,7 +80,8 @@ def busiest_devices(readings: DataFrame, count: int = 10) -> DataFrame:
     device, and the ranking keeps only its leaders.
     """
     devices, counts = materialize_counting(
-        named(readings).groupBy("name").agg(F.count("*").alias("row_count")), total=F.sum("row_count")
+        named(readings).groupBy("name").agg(F.count("*").alias("row_count")),
+        total=F.sum("row_count"),
     )
     order = [F.desc("row_count"), "name"]
     return (
@@ -101,7 +102,7 @@ def approx_busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_per_city(readings: DataFrame, size: int, seed: int) -> DataFrame:
-    """A uniform sample of `size` readings from each city, numbered in `sample_no`, with `city_rows`.
+    """A uniform sample of `size` readings per city, numbered in `sample_no`, with `city_rows`.
 
     A row's draw is a hash of its file and line, so it doesn't depend on how the input is split.
     """
@@ -116,12 +117,16 @@ def sample_readings_per_city(
 ) -> DataFrame:
     """A repeatable sample of each city's pollution readings, for checking by hand."""
     sample = sample_per_city(POLLUTION.read(spark, data_dir), size, seed)
-    return sample.select("city", "sample_no", "file_key", "line_no", "time_date", "pm25", "city_rows")
+    return sample.select(
+        "city", "sample_no", "file_key", "line_no", "time_date", "pm25", "city_rows"
+    )
 
 
 def first_todos_per_user(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """The first `count` to-dos, by id, of every user that was asked for."""
     users = read_table(spark, data_dir, "todo_lookups").select("user_id")
-    first = first_per(read_table(spark, data_dir, "todos").dropna(subset="user_id"), ["user_id"], ["id"], count)
+    first = first_per(
+        read_table(spark, data_dir, "todos").dropna(subset="user_id"), ["user_id"], ["id"], count
+    )
     asked_for = first.join(users.distinct(), "user_id", "left_semi")
     return asked_for.select("user_id", "position", "id", "title", "completed")

@@ -34,7 +34,10 @@ def _rows_where(condition: Column) -> Column:
 
 
 def _day_and_city() -> list[Column]:
-    return [day_of_text(F.col("time_date")).alias("date"), city_of(F.col("location_name")).alias("city")]
+    return [
+        day_of_text(F.col("time_date")).alias("date"),
+        city_of(F.col("location_name")).alias("city"),
+    ]
 
 
 def with_visitors(readings: DataFrame, answers: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def enrich_pollution_by_row_date(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lookup_date_mismatches(readings: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per file: the rows from another day than its `lookup_date`, and those it costs the right number."""
+    """Per file: the rows that aren't from its `lookup_date`, and those with a wrong estimate."""
     files = Lookup.of(file_lookup_dates(readings).drop("row_count"))
     groups = readings.groupBy("file_key", *_day_and_city()).count()
     groups = files.attach(groups, "file_key").withColumn("date", F.col("date").cast("string"))
@@ -98,7 +101,7 @@ def audit_estimate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_health(polls: DataFrame) -> DataFrame:
-    """Per date asked for: failed and malformed polls, answers for another day, and faulty entries."""
+    """Per date asked for: failed and malformed polls, wrong days, and faulty entries."""
     names = F.array_compact(F.col("entries")["city"])
     judged = parse_answers(polls).select(
         "poll_id",
@@ -134,7 +137,7 @@ def audit_estimate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_cities(readings: DataFrame, answers: DataFrame, max_distance: int = 2) -> DataFrame:
-    """The city spellings that the service never uses, each with its nearest name if one is close."""
+    """The city spellings that the service never uses, with its nearest name if one is close."""
     known = materialize(flatten_answers(answers).select("city").dropna().distinct())
     cities = in_cities(readings).groupBy("city").agg(F.count("*").alias("row_count"))
     unknown = materialize(cities.join(known, "city", "left_anti"))
@@ -151,13 +154,17 @@ def surges(
     answers: DataFrame, factor: float = 2, lookback_days: int = 28, min_values: int = 14
 ) -> DataFrame:
     """The days on which a city had `factor` times its `baseline`, the median of the days before."""
-    before = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-lookback_days, -1)
-    history = daily_estimates(answers).withColumns(
-        {"baseline": F.median(ESTIMATE).over(before), "values": F.count(ESTIMATE).over(before)}
+    before = (
+        Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-lookback_days, -1)
     )
-    baseline = F.col("baseline")
-    surged = (F.col("values") >= min_values) & (baseline > 0) & (F.col(ESTIMATE) >= factor * baseline)
-    return history.where(surged).drop("values")
+    history = daily_estimates(answers).withColumn(
+        "earlier", F.sort_array(F.collect_list(F.col(ESTIMATE).cast("double")).over(before))
+    )
+    count = F.size("earlier")
+    middles = [F.get("earlier", (index / 2).cast("int")) for index in (count - 1, count)]
+    baseline = (middles[0] + middles[1]) / 2
+    surged = (count >= min_values) & (baseline > 0) & (F.col(ESTIMATE) >= factor * baseline)
+    return history.where(surged).select("city", "date", ESTIMATE, baseline.alias("baseline"))
 
 
 def visitor_surges(spark: SparkSession, data_dir: str) -> DataFrame:

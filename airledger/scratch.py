@@ -25,7 +25,9 @@ def _shared_root(spark: SparkSession) -> str:
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="airledger-"))
-    return qualify(spark, spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir())
+    return qualify(
+        spark, spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    )
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

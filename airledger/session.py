@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session; `settings` override the defaults chosen here."""
     builder = SparkSession.builder.appName("airledger")
     if master:
@@ -14,6 +16,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Split a hot join key even when that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Noting the call site of every column expression costs more than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()

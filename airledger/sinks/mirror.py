@@ -44,7 +44,9 @@ def _write_parts(batches: Iterator[pa.RecordBatch], drafts: str) -> Iterator[pa.
                     stream.close()
                 draft = f"{drafts}/{uuid.uuid4().hex}"
                 stream = create_file(draft, codec_of(key))
-                parts.append({"object_key": key, "first_row_no": row_no, "line_count": 0, "draft": draft})
+                parts.append(
+                    {"object_key": key, "first_row_no": row_no, "line_count": 0, "draft": draft}
+                )
             stream.write(("\n".join(batch["line"][start:stop].to_pylist()) + "\n").encode())
             parts[-1]["line_count"] += stop - start
             expected = (key, row_no + stop - start)
@@ -84,7 +86,9 @@ def write_files(lines: DataFrame, root: str, in_order: bool = False) -> DataFram
     lines = lines.select("object_key", "row_no", "line")
     if not in_order:
         stretch = F.floor(F.col("row_no") / ROWS_PER_PART)
-        lines = lines.repartition("object_key", stretch).sortWithinPartitions("object_key", "row_no")
+        lines = (
+            lines.repartition("object_key", stretch).sortWithinPartitions("object_key", "row_no")
+        )
 
     with OwnFolder(root, "_drafts") as drafts:
         parts = lines.mapInArrow(partial(_write_parts, drafts=drafts), _PART_SCHEMA)

@@ -42,7 +42,7 @@ class StoredTable:
         return sorted(part for (part,) in rows.select(self.part).distinct().collect())
 
     def note(self, name: str) -> Any:
-        """A value that was saved with an update, or None. `last_written` lists the last one's parts."""
+        """A value saved with an update, or None. `last_written` lists the last one's parts."""
         return self._state()["notes"].get(name)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -82,7 +82,10 @@ class StoredTable:
             for part, place in before["parts"].items()
             if parts is not None and part not in parts
         }
-        after = {"parts": kept | written, "notes": before["notes"] | notes | {"last_written": sorted(written)}}
+        after = {
+            "parts": kept | written,
+            "notes": before["notes"] | notes | {"last_written": sorted(written)},
+        }
         write_json(f"{self.root}/_current.json", after)
 
         self._written += [(folder, name) for name in names]
@@ -102,10 +105,14 @@ class StoredTable:
             if found["parts"]:
                 self.replace(rewrite(self.read(found["parts"]), updates), found["parts"], **notes)
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite the parts that `updates` fall in as `combine` of their stored rows and `updates`."""
+    def merge(
+        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Rewrite the parts that `updates` fall in as `combine` of their old and new rows."""
         self._update(updates, lambda stored, new: combine(stored.unionByName(new)), notes)
 
     def upsert(self, updates: DataFrame, keys: list[str], **notes: Any) -> None:
         """Insert `updates` in place of the stored rows with the same non-null `keys`."""
-        self._update(updates, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), notes)
+        self._update(
+            updates, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), notes
+        )

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import non_empty
+from airledger.problems import report_problems
 from airledger.scratch import materialize, materialize_counting
+from airledger.sources.objects import data_objects
 from airledger.storage import COMPRESSED_SUFFIXES, open_content, open_file
 from airledger.tasks import Records, extended, map_records, parallelism, spread_by_volume
 
@@ -121,9 +123,12 @@ def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
     scanned = map_records(shared_out, _scan_blocks, _BLOCK_SCHEMA)
     outline = F.struct("start", "stop", "records", "ends_quoted")
     files = scanned.groupBy("object_key").agg(
-        F.bool_and("is_utf8").alias("is_utf8"), F.sort_array(F.collect_list(outline)).alias("blocks")
+        F.bool_and("is_utf8").alias("is_utf8"),
+        F.sort_array(F.collect_list(outline)).alias("blocks"),
+    )
+    return map_records(
+        files, _join_blocks, f"object_key string, is_utf8 boolean, pieces {_PIECES_TYPE}"
     )
-    return map_records(files, _join_blocks, f"object_key string, is_utf8 boolean, pieces {_PIECES_TYPE}")
 
 
 def is_large(key: Column, size_bytes: Column, split_bytes: int) -> Column:
@@ -165,6 +170,14 @@ def inspect_files(
     return files.where(~F.col("is_large")).unionByName(cut)
 
 
+def readable_files(objects: DataFrame) -> DataFrame:
+    """Inspect the data files among `objects`; those that aren't UTF-8 are reported and left out."""
+    files = inspect_files(data_objects(objects))
+    left_out = files.where(~F.col("is_utf8")).select("object_key")
+    report_problems(left_out, "files left out as not UTF-8", strict=False)
+    return files.where("is_utf8")
+
+
 def _piece_records(piece: dict) -> Iterator[list[str]]:
     if piece["start"] is None:
         content = _open(piece)

@@ -38,7 +38,9 @@ def scan_csv(
     return reader.csv(literal(path), schema, sep=delimiter)
 
 
-def scan_tree(spark: SparkSession, root: str, schema: str, key_column: str = SOURCE_FILE) -> DataFrame:
+def scan_tree(
+    spark: SparkSession, root: str, schema: str, key_column: str = SOURCE_FILE
+) -> DataFrame:
     """Read the CSV files at any depth below `root`, with each row's file in `key_column`."""
     root = qualify(spark, root)
     reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
@@ -74,7 +76,9 @@ class Uploads:
             F.min("header"), F.max("header"), F.count("first_row"), F.count_if("is_large")
         ).first()
         if least != greatest:
-            common = files.groupBy("header").count().orderBy(F.desc("count"), "header").first().header
+            common = (
+                files.groupBy("header").count().orderBy(F.desc("count"), "header").first().header
+            )
             odd = files.where(F.col("header") != F.lit(common)).select("object_key", "header")
             report_problems(odd, f"files whose header is not {common}", strict=True)
         return cls(files, least or usual_header, file_count, large_count > 0)

@@ -57,6 +57,8 @@ class EstimateService:
     def _fetch(self, dates: DataFrame, folder: str) -> None:
         url = with_parameter(self.endpoint, "date", F.col("request_date"))
         sent = self.client.send(dates.withColumn("url", url), TIMEOUT_SECONDS)
-        answers = sent.select("request_date", "status", F.coalesce(body_text(), "error").alias("body"))
+        answers = sent.select(
+            "request_date", "status", F.coalesce(body_text(), "error").alias("body")
+        )
         judged = parse_answers(answers).select(*answers.columns, "problem")
         judged.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(folder)

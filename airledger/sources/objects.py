@@ -1,7 +1,7 @@
 """Stored objects: listing them, and reading the requested ones as text.
 
-A table of objects has `object_key` (the path below the root), `size_bytes`, and either the `uri`
-to open or the `body` itself. Everything that takes one accepts both kinds.
+A table of objects has `object_key` (the path below the root), `size_bytes`, `modified_at`, and
+either the `uri` to open or the `body` itself. Everything that takes one accepts both kinds.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from airledger.scratch import materialize
 from airledger.storage import exists, list_folder, locate, qualify
 from airledger.tasks import Records, map_records, parallelism
 
-_LISTING_SCHEMA = "object_key string, size_bytes bigint"
+_LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
 
 
 def _expand_folders(entries: Records, root: str, recursive: bool) -> Records:
@@ -29,7 +29,11 @@ def _expand_folders(entries: Records, root: str, recursive: bool) -> Records:
         prefix = entry["object_key"]
         for name, info in list_folder(f"{root}/{prefix}".rstrip("/"), recursive):
             if info.is_file:
-                yield {"object_key": prefix + name, "size_bytes": info.size}
+                yield {
+                    "object_key": prefix + name,
+                    "size_bytes": info.size,
+                    "modified_at": info.mtime,
+                }
             elif not recursive:
                 yield {"object_key": f"{prefix}{name}/", "size_bytes": None}
 
@@ -49,16 +53,19 @@ def list_objects(spark: SparkSession, root: str, fan_out_depth: int = 1) -> Data
         children = partial(_expand_folders, root=root, recursive=False)
         entries = map_records(entries, children, _LISTING_SCHEMA)
         entries = entries.repartition(parallelism(entries), "object_key")
-    files = map_records(entries, partial(_expand_folders, root=root, recursive=True), _LISTING_SCHEMA)
+    files = map_records(
+        entries, partial(_expand_folders, root=root, recursive=True), _LISTING_SCHEMA
+    )
     return materialize(files).withColumn("uri", F.concat(F.lit(f"{root}/"), "object_key"))
 
 
 def objects_below(bucket: DataFrame, folder: str) -> DataFrame:
-    """The objects of one folder in a table of `object_key` and `body`, keyed relative to it."""
+    """The objects of one folder in a stored bucket table, keyed relative to that folder."""
     key = F.col("object_key")
     return bucket.where(key.startswith(as_prefix(folder))).select(
         rebase(key, folder, "").alias("object_key"),
         F.octet_length("body").cast("bigint").alias("size_bytes"),
+        "modified_at",
         "body",
     )
 

@@ -61,9 +61,14 @@ class TodoService:
         filters = users.select(F.col("user_id").alias("filter_user_id")).distinct()
         url = with_parameter(self.url, self.filter_name, F.col("filter_user_id"))
         answers = self.client.send(
-            filters.withColumn("url", url), TIMEOUT_SECONDS, split=json_array_items, stop_on_error=True
+            filters.withColumn("url", url),
+            TIMEOUT_SECONDS,
+            split=json_array_items,
+            stop_on_error=True,
+        )
+        return _records(
+            _store_or_fail(answers, "filter_user_id", failed()), "filter_user_id", "position"
         )
-        return _records(_store_or_fail(answers, "filter_user_id", failed()), "filter_user_id", "position")
 
     def fetch_by_id(self, keys: DataFrame) -> DataFrame:
         """The record of each distinct non-null `todo_id`, and whether it was `found`.
@@ -106,7 +111,9 @@ class TodoService:
             {"url": F.lit(self.url), "idempotency_key": F.col("draft_id").cast("string")}
         )
         replies = self.client.send(requests, TIMEOUT_SECONDS, stop_on_error=True).drop("position")
-        failure = F.struct("draft_id", "status", "error", F.left(body_text(), F.lit(300)).alias("body"))
+        failure = F.struct(
+            "draft_id", "status", "error", F.left(body_text(), F.lit(300)).alias("body")
+        )
         outcome = Observation()
         replies = replies.observe(outcome, F.min(F.when(failed(), failure)).alias("failure"))
         replies.write.mode("append").parquet(folder)

@@ -9,10 +9,13 @@ from pathlib import Path
 PACKAGE = Path(__file__).parent
 
 
-def statements_below(folder: Path = PACKAGE) -> dict[str, str]:
-    """Every statement below `folder` by name, ready to run on views named like the tables."""
+def with_common(query: str) -> str:
+    """`query` with the common table expressions, ready to run on views named like the tables."""
     common = (PACKAGE / "common.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{common}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(folder.glob("*/sql/*.sql"))
-    }
+    return f"{common}\nSELECT * FROM (\n{query}\n)"
+
+
+def statements_below(folder: Path = PACKAGE) -> dict[str, str]:
+    """Every statement of the packages in `folder`, by name."""
+    paths = sorted(folder.glob("*/sql/*.sql"))
+    return {path.stem: with_common(path.read_text(encoding="utf-8")) for path in paths}

@@ -19,7 +19,7 @@ from airledger.tables import Feed
 log = logging.getLogger(__name__)
 
 MAX_DELAY_SECONDS = 48 * HOUR_SECONDS
-# An hour more than the delay, so that a reading exactly on the limit is still ahead of the watermark.
+# An hour more than the delay, so that a reading exactly on the limit is ahead of the watermark.
 WATERMARK_DELAY = f"{MAX_DELAY_SECONDS + HOUR_SECONDS} seconds"
 
 _NEVER_TOO_OLD = "36500d"
@@ -66,7 +66,7 @@ class Arrivals:
     def on_time(self, spark: SparkSession) -> DataFrame:
         """The readings uploaded within 48 hours of their time.
 
-        They are picked by their own upload time, so a clock that runs ahead never moves a watermark.
+        They are picked by their own upload time, so a fast clock never moves a watermark.
         """
         return timely(self.read(spark), MAX_DELAY_SECONDS)
 
@@ -87,17 +87,21 @@ class Arrivals:
             with temporary_tables():
                 handle(batch, batch_id)
 
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), progress_folder)
+        return self.start(
+            rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), progress_folder
+        )
 
     def start_side_output(self, spark: SparkSession, output: str) -> StreamingQuery:
-        """Append the rows that `on_time` leaves out to `untimely` below `output`, with a `reason`."""
+        """Append the rows that `on_time` leaves out to `untimely`, each with a `reason`."""
         rows = self.read(spark)
         reason = (
             F.when(F.col("reading_time").isNull(), "undated")
             .when(upload_delay() < 0, "early")
             .when(upload_delay() > MAX_DELAY_SECONDS, "late")
         )
-        untimely = with_times(rows).select(*rows.columns, reason.alias("reason")).dropna(subset="reason")
+        untimely = (
+            with_times(rows).select(*rows.columns, reason.alias("reason")).dropna(subset="reason")
+        )
         writer = untimely.writeStream.format("parquet").option("path", f"{output}/untimely")
         return self.start(writer, f"{output}/progress/untimely")
 
@@ -109,7 +113,13 @@ def _report_batches(query: StreamingQuery, after: int) -> int:
             continue
         after = progress.batchId
         metrics = [row.asDict() for row in progress.observedMetrics.values()]
-        log.info("%s, batch %d: %d rows %s", query.name or query.id, after, progress.numInputRows, metrics or "")
+        log.info(
+            "%s, batch %d: %d rows %s",
+            query.name or query.id,
+            after,
+            progress.numInputRows,
+            metrics or "",
+        )
         if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
             raise RowsOutOfOrder(f"batch {after} had {dropped} rows or groups behind the watermark")
     return after

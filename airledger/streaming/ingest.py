@@ -1,4 +1,4 @@
-"""The batch ingest jobs as streams. They take every row, however late, and keep nothing in memory."""
+"""The ingest jobs as streams. They take every row, however late, and keep nothing in memory."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from airledger.operators.estimates import ESTIMATE, add_estimates, estimate_look
 from airledger.operators.groups import latest_per
 from airledger.operators.readings import UPLOAD_ORDER, named, timely, upload_delay, with_times
 from airledger.operators.weather import EXPORT_DELIMITER, clean_weather
+from airledger.sinks.folders import read_folders
 from airledger.sinks.stored_table import StoredTable
 from airledger.sources.estimate_service import EstimateService
 from airledger.storage import exists, literal, qualify
@@ -24,18 +25,31 @@ _LATEST_VALUES = ("reading_time", "temperature", "wind_speed_kmh", *UPLOAD_ORDER
 _AUDIT_COUNTS = ("row_count", "null_date_count", "late_count", "ahead_count")
 
 
-def start_partitioning(spark: SparkSession, arrivals: Arrivals, output: str) -> list[StreamingQuery]:
+def start_partitioning(
+    spark: SparkSession, arrivals: Arrivals, output: str
+) -> list[StreamingQuery]:
     """Append arriving rows as CSV to the day folders in `days`, with `_input_file` and `date`."""
     rows = arrivals.read(spark).drop("uploaded_at")
     cells = [name for name in rows.columns if name != "file_key"]
-    dated = rows.select(*cells, F.col("file_key").alias(SOURCE_FILE), arrivals.feed.date().alias("date"))
+    dated = rows.select(
+        *cells, F.col("file_key").alias(SOURCE_FILE), arrivals.feed.date().alias("date")
+    )
     counted = dated.observe(
-        "load", F.count(F.lit(1)).alias("rows"), F.count_if(F.col("date").isNull()).alias("null_dates")
+        "load",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("date").isNull()).alias("null_dates"),
     )
     writer = counted.writeStream.format("csv").options(**WRITE_OPTIONS, path=f"{output}/days")
     return [arrivals.start(writer.partitionBy("date"), f"{output}/progress/days")]
 
 
+def streamed_days(spark: SparkSession, output: str, cell_schema: str) -> DataFrame:
+    """The rows that `start_partitioning` has finished, given the columns of their cells."""
+    rows = read_folders(spark, f"{output}/days", f"{cell_schema}, {SOURCE_FILE} string")
+    date = F.col("date") if "date" in rows.columns else F.lit(None)
+    return rows.withColumn("date", date.cast("date"))
+
+
 def start_cleaning(spark: SparkSession, arrivals: Arrivals, output: str) -> list[StreamingQuery]:
     """Append cleaned weather readings to the headered, `;`-delimited files in `export`."""
     writer = clean_weather(arrivals.read(spark)).writeStream.format("csv")
@@ -48,8 +62,8 @@ def start_enriching(
 ) -> list[StreamingQuery]:
     """Append pollution readings with their `date`, `city` and estimate to `enriched`.
 
-    Answers are saved in `answers`, and the service is asked only for dates that lack one. Each batch
-    has its own folder, which it replaces if it comes again.
+    Answers are saved in `answers`, and the service is asked only for dates that lack one. Each
+    batch has its own folder, which it replaces if it comes again.
     """
     keyed = arrivals.read(spark).withColumns(
         {
@@ -60,7 +74,9 @@ def start_enriching(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         lookup = estimate_lookup(service.ask(batch.select("date"), f"{output}/answers"))
-        add_estimates(batch, lookup).write.mode("overwrite").parquet(f"{output}/enriched/batch={batch_id}")
+        add_estimates(batch, lookup).write.mode("overwrite").parquet(
+            f"{output}/enriched/batch={batch_id}"
+        )
 
     return [arrivals.start_batches(keyed, enrich, f"{output}/progress/enriched")]
 
@@ -78,15 +94,22 @@ def enriched_rows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def latest_weather(spark: SparkSession, output: str, buckets: int = 8) -> StoredTable:
-    schema = f"name string, reading_time timestamp, temperature double, wind_speed_kmh double, {LINEAGE}"
+    schema = (
+        f"name string, reading_time timestamp, temperature double, wind_speed_kmh double, {LINEAGE}"
+    )
     return StoredTable(spark, f"{output}/latest", schema, F.pmod(F.xxhash64("name"), buckets))
 
 
-def start_latest_weather(spark: SparkSession, arrivals: Arrivals, output: str) -> list[StreamingQuery]:
+def start_latest_weather(
+    spark: SparkSession, arrivals: Arrivals, output: str
+) -> list[StreamingQuery]:
     """Keep each station's newest reading in `latest_weather`. An older one never replaces it."""
     table = latest_weather(spark, output)
     readings = timely(named(arrivals.read(spark))).withColumns(
-        {"temperature": F.col("weather_temperature"), "wind_speed_kmh": kmh(F.col("weather_windspeed"))}
+        {
+            "temperature": F.col("weather_temperature"),
+            "wind_speed_kmh": kmh(F.col("weather_windspeed")),
+        }
     )
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -99,7 +122,9 @@ def start_latest_weather(spark: SparkSession, arrivals: Arrivals, output: str) -
 
 
 def upload_counts(spark: SparkSession, output: str) -> StoredTable:
-    schema = ", ".join(["upload_date date", *(f"{name} bigint" for name in ("file_count", *_AUDIT_COUNTS))])
+    schema = ", ".join(
+        ["upload_date date", *(f"{name} bigint" for name in ("file_count", *_AUDIT_COUNTS))]
+    )
     return StoredTable(spark, f"{output}/counts", schema, F.trunc("upload_date", "year"))
 
 
@@ -108,19 +133,29 @@ def start_auditing(spark: SparkSession, arrivals: Arrivals, output: str) -> list
 
     Counts are stored per day and file first, so a file spread over several batches counts once.
     """
-    schema = ", ".join(["upload_date date, file_key string", *(f"{name} bigint" for name in _AUDIT_COUNTS)])
+    schema = ", ".join(
+        ["upload_date date, file_key string", *(f"{name} bigint" for name in _AUDIT_COUNTS)]
+    )
     files = StoredTable(spark, f"{output}/files", schema, F.col("upload_date"))
     days = upload_counts(spark, output)
     sums = [F.sum(name).alias(name) for name in _AUDIT_COUNTS]
-    conditions = (F.lit(True), F.col("reading_time").isNull(), upload_delay() > MAX_DELAY_SECONDS, upload_delay() < 0)
+    conditions = {
+        "row_count": F.lit(True),
+        "null_date_count": F.col("reading_time").isNull(),
+        "late_count": upload_delay() > MAX_DELAY_SECONDS,
+        "ahead_count": upload_delay() < 0,
+    }
+    counts = [F.count_if(conditions[name]).alias(name) for name in _AUDIT_COUNTS]
+    key = ["upload_date", "file_key"]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*sums)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not files.has_batch(batch_id):
-            counts = batch.groupBy(utc_day(F.col("uploaded_at")).alias("upload_date"), "file_key").agg(
-                *[F.count_if(condition).alias(name) for name, condition in zip(_AUDIT_COUNTS, conditions)]
-            )
-            files.merge(counts, lambda rows: rows.groupBy("upload_date", "file_key").agg(*sums), batch_id=batch_id)
-        touched = files.read(files.note("last_written") or [])
-        days.upsert(touched.groupBy("upload_date").agg(F.count("*").alias("file_count"), *sums), ["upload_date"])
-
-    return [arrivals.start_batches(with_times(arrivals.read(spark)), update, f"{output}/progress/counts")]
+            files.merge(batch.groupBy(*key).agg(*counts), add_up, batch_id=batch_id)
+        touched = files.read(files.note("last_written") or []).groupBy("upload_date")
+        days.upsert(touched.agg(F.count("*").alias("file_count"), *sums), ["upload_date"])
+
+    rows = with_times(arrivals.read(spark)).withColumn("upload_date", utc_day(F.col("uploaded_at")))
+    return [arrivals.start_batches(rows, update, f"{output}/progress/counts")]

@@ -38,7 +38,9 @@ def merge_spans(spans: DataFrame, max_gap_seconds: int) -> DataFrame:
     """Join each name's periods that overlap or lie at most `max_gap_seconds` apart."""
     timeline = Window.partitionBy("name").orderBy("start_time", "end_time")
     reached = F.max("end_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(seconds_between(reached, F.col("start_time")) <= max_gap_seconds, 0).otherwise(1)
+    starts = (
+        F.when(seconds_between(reached, F.col("start_time")) <= max_gap_seconds, 0).otherwise(1)
+    )
     return (
         spans.withColumn("starts", starts)
         .withColumn("session", F.sum("starts").over(timeline))
@@ -67,16 +69,22 @@ def start_sessions(
             return
         # Readings in one slot as long as the gap always belong to one session.
         slots = batch.groupBy("name", slot_of(time, max_gap_seconds).alias("slot")).agg(
-            F.min(time).alias("start_time"), F.max(time).alias("end_time"), F.count("*").alias("reading_count")
+            F.min(time).alias("start_time"),
+            F.max(time).alias("end_time"),
+            F.count("*").alias("reading_count"),
+        )
+        spans, seen = materialize_counting(
+            slots.drop("slot"), first=F.min(F.unix_seconds("start_time"))
         )
-        spans, seen = materialize_counting(slots.drop("slot"), first=F.min(F.unix_seconds("start_time")))
         if seen["rows"]:
             parts = _parts_since(table, seen["first"] - max_gap_seconds)
             merged = merge_spans(table.read(parts).unionByName(spans), max_gap_seconds)
             table.replace(merged, parts, batch_id=batch_id)
 
     return [
-        arrivals.start_batches(named(arrivals.on_time(spark)), update, f"{output}/progress/sessions"),
+        arrivals.start_batches(
+            named(arrivals.on_time(spark)), update, f"{output}/progress/sessions"
+        ),
         arrivals.start_side_output(spark, output),
     ]
 
@@ -98,7 +106,11 @@ def find_alerts(levels: DataFrame, raise_above: float) -> DataFrame:
 
 
 def start_alerts(
-    spark: SparkSession, arrivals: Arrivals, output: str, raise_above: float = 50, clear_below: float = 35
+    spark: SparkSession,
+    arrivals: Arrivals,
+    output: str,
+    raise_above: float = 50,
+    clear_below: float = 35,
 ) -> list[StreamingQuery]:
     """Keep each station's fine dust alerts current in `alerts`; files must arrive in upload order.
 
@@ -117,7 +129,9 @@ def start_alerts(
         if pending.has_batch(batch_id):
             return
         new, seen = materialize_counting(
-            batch.groupBy("name", time).agg(F.max(pm25).alias("pm25"), F.max("uploaded_at").alias("uploaded_at")),
+            batch.groupBy("name", time).agg(
+                F.max(pm25).alias("pm25"), F.max("uploaded_at").alias("uploaded_at")
+            ),
             first=F.min(F.unix_seconds(time)),
             newest_upload=F.max(F.unix_seconds("uploaded_at")),
         )
@@ -135,10 +149,14 @@ def start_alerts(
         if not table.has_batch(batch_id):
             parts = _parts_since(table, old_horizon)
             settled = table.read(parts).where(F.unix_seconds("cleared_at") < F.lit(old_horizon))
-            table.replace(settled.union(find_alerts(deciding(levels), raise_above)), parts, batch_id=batch_id)
+            table.replace(
+                settled.union(find_alerts(deciding(levels), raise_above)), parts, batch_id=batch_id
+            )
 
         is_past = F.unix_seconds(time) < horizon
-        still_open = find_alerts(deciding(levels.where(is_past)), raise_above).where(F.isnull("cleared_at"))
+        still_open = (
+            find_alerts(deciding(levels.where(is_past)), raise_above).where(F.isnull("cleared_at"))
+        )
         kept = levels.where(~is_past).union(still_open.drop("cleared_at"))
         pending.replace(kept, batch_id=batch_id, horizon=horizon)
 

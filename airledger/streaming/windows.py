@@ -16,8 +16,14 @@ from airledger.sinks.stored_table import StoredTable
 from airledger.streaming.arrivals import WATERMARK_DELAY, Arrivals
 from airledger.streaming.ingest import read_appended
 
-_HOURS_SCHEMA = "city string, hour_start timestamp, reading_count bigint, mean_pm25 double, max_pm25 double"
-_READING_SCHEMA = "name string, reading_time timestamp, location_name string, pm25 double, pm10 double"
+PAIRING_LANES = 2
+
+_HOURS_SCHEMA = (
+    "city string, hour_start timestamp, reading_count bigint, mean_pm25 double, max_pm25 double"
+)
+_READING_SCHEMA = (
+    "name string, reading_time timestamp, location_name string, pm25 double, pm10 double"
+)
 _PAIR_SCHEMA = """
     file_key string, line_no bigint, weather_file_key string, weather_line_no bigint,
     pm25 double, temperature double, wind_speed_kmh double
@@ -40,7 +46,13 @@ def start_city_hours(spark: SparkSession, arrivals: Arrivals, output: str) -> li
             F.avg("pm25").alias("mean_pm25"),
             F.max("pm25").alias("max_pm25"),
         )
-        .select("city", F.col("window.start").alias("hour_start"), "reading_count", "mean_pm25", "max_pm25")
+        .select(
+            "city",
+            F.col("window.start").alias("hour_start"),
+            "reading_count",
+            "mean_pm25",
+            "max_pm25",
+        )
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
@@ -56,7 +68,9 @@ def unique_readings(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/readings", _READING_SCHEMA)
 
 
-def start_deduplicating(spark: SparkSession, arrivals: Arrivals, output: str) -> list[StreamingQuery]:
+def start_deduplicating(
+    spark: SparkSession, arrivals: Arrivals, output: str
+) -> list[StreamingQuery]:
     """Append each distinct pollution reading to `unique_readings` once, when it is first seen.
 
     `dropDuplicates` would send every copy to the task that holds its state. An aggregation merges
@@ -91,7 +105,11 @@ def weather_pairs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_pairing(
-    spark: SparkSession, pollution: Arrivals, weather: Arrivals, output: str, lanes: int = 2
+    spark: SparkSession,
+    pollution: Arrivals,
+    weather: Arrivals,
+    output: str,
+    lanes: int = PAIRING_LANES,
 ) -> list[StreamingQuery]:
     """Append to `weather_pairs` each pollution reading with each weather report from its address
     in the hour up to it, whichever arrives first.
@@ -134,7 +152,13 @@ def start_pairing(
         "AND weather_time <= reading_time AND weather_time > reading_time - INTERVAL 60 MINUTES"
     )
     pairs = readings.join(reports, paired).select(
-        "file_key", "line_no", "weather_file_key", "weather_line_no", "pm25", "temperature", "wind_speed_kmh"
+        "file_key",
+        "line_no",
+        "weather_file_key",
+        "weather_line_no",
+        "pm25",
+        "temperature",
+        "wind_speed_kmh",
     )
     writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
     return [pollution.start(writer, f"{output}/progress/pairs")]
