@@ -23,6 +23,7 @@ from airledger.sources.estimate_service import EstimateService
 from airledger.sources.http import Client, token_from_environment
 from airledger.sources.objects import list_objects, read_texts
 from airledger.sources.todo_service import TodoService
+from airledger.storage import contains, qualify
 from airledger.streaming import ingest, timelines, windows
 from airledger.streaming.arrivals import Arrivals, wait_for
 from airledger.tables import FEEDS, POLLUTION, SENSOR, WEATHER
@@ -98,11 +99,15 @@ def _estimate_service(args: Arguments) -> EstimateService:
     return EstimateService(args.endpoint, _client(args))
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.mode("overwrite").parquet(output)
-    else:
+def _deliver(result: DataFrame, output: str | None, *inputs: str) -> None:
+    """Show the first rows, or replace `output` with all of them unless it holds an input."""
+    if not output:
         result.show(truncate=80)
+        return
+    spark = result.sparkSession
+    if any(contains(qualify(spark, output), qualify(spark, path)) for path in inputs):
+        raise ValueError(f"writing {output} would remove the input")
+    result.write.mode("overwrite").parquet(output)
 
 
 @command("feed", "source", "target", "--by", "--append")
@@ -135,7 +140,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 def land(spark: SparkSession, args: Arguments) -> None:
     """Write the CSV files below SOURCE as the feed's table of readings in DATA_DIR."""
     readings = landed_readings(list_objects(spark, args.source), FEEDS[args.feed])
-    _deliver(readings, f"{args.data_dir}/{args.feed}_readings.parquet")
+    _deliver(readings, f"{args.data_dir}/{args.feed}_readings.parquet", args.source)
 
 
 @command("input", "output", "--many-files")
@@ -154,7 +159,8 @@ def clean_downloads(spark: SparkSession, args: Arguments) -> None:
 @command("input", "--strict", "--output")
 def check(spark: SparkSession, args: Arguments) -> None:
     """Check every file below INPUT for the columns that enrichment needs."""
-    _deliver(check_enrichable(list_objects(spark, args.input), args.strict), args.output)
+    files = check_enrichable(list_objects(spark, args.input), args.strict)
+    _deliver(files, args.output, args.input)
 
 
 @command("input", "output", "--strict", "--by-row", "--resume", *_SERVICE)
@@ -189,7 +195,8 @@ def estimates(spark: SparkSession, args: Arguments) -> None:
 @command("requests", "root", "--strict", "--output")
 def read_objects(spark: SparkSession, args: Arguments) -> None:
     """Read as text the objects named in REQUESTS, a Parquet table of request_id and object_key."""
-    _deliver(read_texts(spark.read.parquet(args.requests), args.root, args.strict), args.output)
+    texts = read_texts(spark.read.parquet(args.requests), args.root, args.strict)
+    _deliver(texts, args.output, args.requests, args.root)
 
 
 @command("call", "url", "input", "output", *_CLIENT)
@@ -200,13 +207,13 @@ def todos(spark: SparkSession, args: Arguments) -> None:
         service.create(rows, args.output)
     else:
         fetch = service.fetch_by_user if args.call == "by-user" else service.fetch_by_id
-        _deliver(fetch(rows), args.output)
+        _deliver(fetch(rows), args.output, args.input)
 
 
 @command("name", "data_dir", "--output")
 def report(spark: SparkSession, args: Arguments) -> None:
     """Run an audit, analysis or model on the tables in DATA_DIR."""
-    _deliver(REPORTS[args.name](spark, args.data_dir), args.output)
+    _deliver(REPORTS[args.name](spark, args.data_dir), args.output, args.data_dir)
 
 
 @command("job", "folders", "output", "--format", "--every", *_SERVICE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import seconds_between, slot_of
+from airledger.operators.groups import latest_per
 from airledger.operators.lookup import Lookup
 
 
@@ -23,23 +24,30 @@ def join_latest(
     `tie_order` wins. The match is worked out once per distinct key and instant, in windows one
     tolerance long, and joined back by equality; so neither a hot key nor a hot instant piles up.
     """
-    order = [time, *tie_order]
-    event = F.struct(*order, *[name for name in events.columns if name not in (key, *order)])
+    values = [name for name in events.columns if name not in (key, time, *tie_order)]
     slot = slot_of(F.col(time), tolerance_seconds)
-    offered = events.select(
-        key, time, event.alias("event"), F.explode(F.array(slot, slot + 1)).alias("slot")
+    offered = latest_per(events, [key, time], tie_order, values).select(
+        key,
+        time,
+        F.struct(time, *values).alias("event"),
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
     )
-    asked = rows.select(key, time, slot.alias("slot"), F.lit(True).alias("asked"))
+    asked = rows.select(key, time).distinct().withColumn("slot", slot)
 
-    instants = (
+    is_asked = F.isnull("event")
+    so_far = (
+        Window.partitionBy(key, "slot")
+        .orderBy(time, is_asked)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    matches = (
         offered.unionByName(asked, allowMissingColumns=True)
         .dropna(subset=[key, time])
-        .groupBy(key, "slot", time)
-        .agg(F.max("event").alias("event"), F.bool_or("asked").alias("asked"))
-    )
-    so_far = Window.partitionBy(key, "slot").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    matches = instants.withColumn("event", F.last("event", ignorenulls=True).over(so_far)).where(
-        F.col("asked") & (seconds_between(F.col("event")[time], F.col(time)) <= tolerance_seconds)
+        .withColumn("latest", F.last("event", ignorenulls=True).over(so_far))
+        .where(
+            is_asked & (seconds_between(F.col("latest")[time], F.col(time)) <= tolerance_seconds)
+        )
     )
-    found = matches.select(key, time, F.col("event").dropFields(*tie_order).alias("event"))
-    return Lookup.of(found).attach(rows, [key, time])
+    return Lookup.of(
+        matches.select(key, time, F.col("latest").alias("event"))
+    ).attach(rows, [key, time])

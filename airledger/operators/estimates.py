@@ -17,33 +17,26 @@ from airledger.operators.lookup import Lookup
 ESTIMATE = "estimated_no_people"
 
 # from_json overlooks text after the first value and turns numbers into strings when asked for
-# one. The envelope exposes the former, and reading the leaves as variants the latter.
+# one. The envelope exposes the former, and reading text fields as variants the latter.
 _ENVELOPE_SCHEMA = """
     bodies array<struct<
-        for_date: variant, info: array<struct<name: variant, estimated_no_people: variant>>>>,
+        for_date: variant, info: array<struct<name: variant, estimated_no_people: bigint>>>>,
     closed boolean,
     _corrupt_record string
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _is_absent_or(value: Column, type_name: str) -> Column:
-    return value.isNull() | F.schema_of_variant(value).isin(type_name, "VOID")
+def _is_text_or_absent(value: Column) -> Column:
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 
 
 def _is_sound_entry(entry: Column) -> Column:
-    return (
-        entry.isNotNull()
-        & _is_absent_or(entry["name"], "STRING")
-        & _is_absent_or(entry[ESTIMATE], "BIGINT")
-    )
+    return entry.isNotNull() & _is_text_or_absent(entry["name"])
 
 
 def _typed_entry(entry: Column) -> Column:
-    return F.struct(
-        entry["name"].try_cast("string").alias("city"),
-        entry[ESTIMATE].try_cast("bigint").alias(ESTIMATE),
-    )
+    return F.struct(entry["name"].try_cast("string").alias("city"), entry[ESTIMATE].alias(ESTIMATE))
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
@@ -59,7 +52,7 @@ def parse_answers(answers: DataFrame) -> DataFrame:
         & envelope["closed"]
         & (F.array_size(envelope["bodies"]) == 1)
         & payload.isNotNull()
-        & _is_absent_or(payload["for_date"], "STRING")
+        & _is_text_or_absent(payload["for_date"])
         & (payload["info"].isNull() | F.forall(payload["info"], _is_sound_entry))
     )
     problem = F.when(well_formed, None).when(succeeded, "malformed").otherwise("failed")

@@ -14,12 +14,20 @@ UPLOAD_ORDER = ("uploaded_at", "file_key", "line_no")
 BACKLOG_SECONDS = 30 * DAY_SECONDS
 
 
+def _with_computed(readings: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but `value` is worked out once per row.
+
+    Spark would copy a plain column's expression into every filter and join that uses it, and so
+    parse the same text several times. It doesn't look through a generator.
+    """
+    return readings.withColumn(name, F.explode(F.array(value)))
+
+
 def with_times(readings: DataFrame) -> DataFrame:
     """Add `reading_time`, its `date` and its `hour_start`; all null without a valid time."""
     instant = F.col("reading_time")
-    return readings.withColumn("reading_time", time_of_text(F.col("time_date"))).withColumns(
-        {"date": utc_day(instant), "hour_start": utc_hour(instant)}
-    )
+    parsed = _with_computed(readings, "reading_time", time_of_text(F.col("time_date")))
+    return parsed.withColumns({"date": utc_day(instant), "hour_start": utc_hour(instant)})
 
 
 def timed(readings: DataFrame) -> DataFrame:
@@ -44,7 +52,8 @@ def named(readings: DataFrame) -> DataFrame:
 
 def in_cities(readings: DataFrame) -> DataFrame:
     """The readings whose address names a `city`, with that column."""
-    return readings.withColumn("city", city_of(F.col("location_name"))).where(F.col("city") != "")
+    placed = _with_computed(readings, "city", city_of(F.col("location_name")))
+    return placed.where(F.col("city") != "")
 
 
 def measuring(readings: DataFrame, measure: str) -> DataFrame:

@@ -20,14 +20,12 @@ _temporary_folders: ContextVar[list[OwnFolder] | None] = ContextVar("temporary",
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="airledger-"))
-    return qualify(
-        spark, spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    )
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return qualify(spark, root)
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="airledger-"))
+    return qualify(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

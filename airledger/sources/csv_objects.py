@@ -24,7 +24,7 @@ from airledger.problems import report_problems
 from airledger.scratch import materialize, materialize_counting
 from airledger.sources.objects import data_objects
 from airledger.storage import COMPRESSED_SUFFIXES, open_content, open_file
-from airledger.tasks import Records, extended, map_records, parallelism, spread_by_volume
+from airledger.tasks import Records, extended, map_records, parallelism, share_out_by_volume
 
 # A file larger than this is read in pieces of about this size, by as many tasks.
 SPLIT_BYTES = 64 * 2**20
@@ -119,7 +119,9 @@ def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
     blocks = large.select("object_key", "uri", F.explode(starts).alias("start")).withColumn(
         "stop", F.col("start") + split_bytes
     )
-    shared_out = spread_by_volume(blocks, F.lit(split_bytes).cast("bigint"), "object_key", "start")
+    shared_out = share_out_by_volume(
+        blocks, F.lit(split_bytes).cast("bigint"), "object_key", "start"
+    )
     scanned = map_records(shared_out, _scan_blocks, _BLOCK_SCHEMA)
     outline = F.struct("start", "stop", "records", "ends_quoted")
     files = scanned.groupBy("object_key").agg(
@@ -154,7 +156,7 @@ def inspect_files(
     else:
         objects = objects.withColumn("is_large", is_large(F.col("object_key"), size, split_bytes))
         bytes_read = F.when(F.lit(check_encoding) & ~F.col("is_large"), size).otherwise(0)
-        objects = spread_by_volume(objects, bytes_read, "object_key")
+        objects = share_out_by_volume(objects, bytes_read, "object_key")
 
     added = (
         "header array<string>, header_line string, first_row array<string>, is_utf8 boolean, "
@@ -193,7 +195,7 @@ def _pieces(files: DataFrame, carried: Sequence[str]) -> DataFrame:
         return files.select(*carried, "body", F.inline_outer("pieces"))
     pieces = files.select(*carried, "uri", "size_bytes", F.inline_outer("pieces"))
     size = F.coalesce(F.col("stop") - F.col("start"), "size_bytes")
-    return spread_by_volume(pieces, size, "uri", "start")
+    return share_out_by_volume(pieces, size, "uri", "start")
 
 
 def _read_cells(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.tasks import Records, extended, map_records
+from airledger.tasks import Records, extended, map_records, share_out
 
 _REQUEST_COLUMNS = ("url", "payload", "idempotency_key")
 _SEPARATORS = re.compile(r"[ \t\r\n,]*")
@@ -144,7 +144,7 @@ class Client:
                     if stop_on_error and (answer["status"] is None or answer["status"] >= 400):
                         return
 
-        ordered = requests.repartition(self.connections, *keys).sortWithinPartitions(*keys)
+        ordered = share_out(requests, *keys, tasks=self.connections).sortWithinPartitions(*keys)
         return map_records(ordered, work, extended(requests.select(*keys).schema, added))
 
     def _answers(self, request: Request, token: str | None, split: Splitter | None) -> Records:

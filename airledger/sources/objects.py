@@ -15,7 +15,7 @@ from airledger.operators.lookup import Lookup
 from airledger.problems import report_problems
 from airledger.scratch import materialize
 from airledger.storage import exists, list_folder, locate, qualify
-from airledger.tasks import Records, map_records, parallelism
+from airledger.tasks import Records, map_records, share_out
 
 _LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
 
@@ -52,7 +52,7 @@ def list_objects(spark: SparkSession, root: str, fan_out_depth: int = 1) -> Data
     for _ in range(fan_out_depth):
         children = partial(_expand_folders, root=root, recursive=False)
         entries = map_records(entries, children, _LISTING_SCHEMA)
-        entries = entries.repartition(parallelism(entries), "object_key")
+        entries = share_out(entries, "object_key")
     files = map_records(
         entries, partial(_expand_folders, root=root, recursive=True), _LISTING_SCHEMA
     )
@@ -116,8 +116,7 @@ def read_texts(requests: DataFrame, bucket: DataFrame | str, strict: bool = Fals
         found = Lookup.of(keys).attach(bucket, "object_key", "left_semi")
     else:
         opener = partial(_open_requested, root=qualify(requests.sparkSession, bucket))
-        shared_out = keys.repartition(parallelism(keys), "object_key")
-        found = map_records(shared_out, opener, "object_key string, body binary")
+        found = map_records(share_out(keys, "object_key"), opener, "object_key string, body binary")
 
     content = F.try_validate_utf8(F.col("body").cast("string"))
     texts = found.select("object_key", content.alias("content")).withColumn(

@@ -55,9 +55,14 @@ def literal(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\1", path)
 
 
+def contains(folder: str, path: str) -> bool:
+    """Whether one qualified path is the other or lies below it."""
+    return f"{path}/".startswith(f"{folder}/")
+
+
 def require_apart(source: str, target: str) -> None:
     """Refuse qualified paths that overlap, where a job would read or replace its own files."""
-    if f"{target}/".startswith(f"{source}/") or f"{source}/".startswith(f"{target}/"):
+    if contains(source, target) or contains(target, source):
         raise ValueError(f"the output {target} must lie outside the input {source}")
 
 

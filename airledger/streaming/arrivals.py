@@ -22,8 +22,6 @@ MAX_DELAY_SECONDS = 48 * HOUR_SECONDS
 # An hour more than the delay, so that a reading exactly on the limit is ahead of the watermark.
 WATERMARK_DELAY = f"{MAX_DELAY_SECONDS + HOUR_SECONDS} seconds"
 
-_NEVER_TOO_OLD = "36500d"
-
 
 class RowsOutOfOrder(Exception):
     """Files arrived so far out of upload order that a job's state had already been closed."""
@@ -36,7 +34,9 @@ class Arrivals:
     format: 'parquet' for landed readings that carry `file_key`, `line_no` and `uploaded_at`, or
         'csv' for raw uploads, whose path and modification time stand in for the first and last.
     cell_schema: the columns of raw uploads, in order, if they are not the feed's usual ones.
-    batch_bytes: the most input that one batch takes, as Spark writes sizes.
+    batch_bytes: the most input that one batch takes.
+    memory: how long the names of handled files are kept in memory. A file whose modification time
+        is older than that when it appears counts as handled.
     every: a pause between batches, such as '1 minute', to keep running instead of stopping.
     """
 
@@ -45,12 +45,13 @@ class Arrivals:
     format: str = "parquet"
     cell_schema: str | None = None
     batch_bytes: int = 64 * 2**30
+    memory: str = "90d"
     every: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         folder = qualify(spark, self.folder)
         reader = spark.readStream.options(
-            recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes, maxFileAge=_NEVER_TOO_OLD
+            recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes, maxFileAge=self.memory
         )
         if self.format == "parquet":
             return reader.schema(self.feed.schema).parquet(literal(folder))

@@ -47,7 +47,16 @@ def parallelism(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
-def spread_by_volume(files: DataFrame, size_bytes: Column, *keys: str) -> DataFrame:
-    """Repartition rows that stand for files by the bytes behind them, which Spark cannot see."""
+def share_out(table: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Deal rows out over exactly `tasks` tasks, by default one per core, however few they are.
+
+    Spark drops a repartition by the very columns that were just grouped on, and then merges the
+    small partitions. Going by their hash keeps it from doing so.
+    """
+    return table.repartition(tasks or parallelism(table), F.xxhash64(*keys))
+
+
+def share_out_by_volume(files: DataFrame, size_bytes: Column, *keys: str) -> DataFrame:
+    """Share out rows that stand for files by the bytes behind them, which Spark cannot see."""
     volume = files.agg(F.sum(size_bytes + _OPEN_COST_BYTES)).first()[0] or 0
-    return files.repartition(max(parallelism(files), math.ceil(volume / _TASK_BYTES)), *keys)
+    return share_out(files, *keys, tasks=max(parallelism(files), math.ceil(volume / _TASK_BYTES)))

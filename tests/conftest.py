@@ -12,9 +12,12 @@ cloudpickle.register_pickle_by_value(tests)
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with a half-hour offset and summer time; no result may depend on it."""
+    """A session that retries a failed task once.
+
+    Its zone has a half-hour offset and summer time, which no result may depend on.
+    """
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",

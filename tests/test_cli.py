@@ -76,3 +76,5 @@ def test_a_failure_is_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert run("check", write_files(tmp_path, {"x/a.csv": WEATHER_FILE}), "--strict") == 1
     assert "object_key='x/a.csv', problem='no_location_name'" in capsys.readouterr().err
     assert run("enrich", tmp_path / "x", tmp_path / "out") == 1
+    assert run("check", tmp_path / "x", "--output", tmp_path) == 1
+    assert (tmp_path / "x/a.csv").exists()

@@ -41,5 +41,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_tables, capsys):
     )
 
 
+def test_each_time_and_address_is_parsed_once(spark, small_tables, capsys):
+    plan = plan_of(REPORTS["pollution_by_wind"](spark, small_tables), capsys)
+    assert plan.count("RLIKE(") == plan.count("trim(") == 2
+
+
 def test_each_answer_is_parsed_once(spark, small_tables, capsys):
     assert plan_of(REPORTS["visitor_surges"](spark, small_tables), capsys).count("from_json(") == 1

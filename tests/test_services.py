@@ -4,6 +4,7 @@ import pytest
 import requests
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airledger.operators.estimates import (
     add_estimates,
@@ -121,6 +122,14 @@ def test_anything_but_a_whole_array_of_objects_is_an_error(body):
         list(json_array_items([body]))
 
 
+def test_requests_use_as_many_tasks_as_connections(spark, tmp_path):
+    connections = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    client = Client(FakeServer(tmp_path, lambda request: (200, "")), connections=connections)
+    keys = spark.range(40).select((F.col("id") % 30).alias("key")).distinct()
+    answers = client.send(keys.withColumn("url", F.lit(TODOS_URL)), timeout_seconds=1)
+    assert len(set(rows_of(answers.select(F.spark_partition_id())))) == connections
+
+
 def test_the_network_transport_passes_everything_on(monkeypatch):
     sent = []
 
