@@ -19,6 +19,8 @@ REPORTS = {
         ingest.find_duplicate_uploads,
         ingest.profile_reading_values,
         ingest.late_arrival_profile,
+        ingest.audit_pollution_clocks,
+        ingest.audit_weather_downloads,
         quarantine.quarantine_undated_readings,
         land.land_pollution_bucket,
         estimates.upsert_visitor_estimates,
@@ -47,6 +49,7 @@ REPORTS = {
         stations.nearby_station_pairs,
         stations.smooth_pm25_exponential,
         stations.station_clusters,
+        stations.station_neighbour_agreement,
         stations.clipped_pm25_baseline,
         sensors.sensor_outages,
         sensors.resample_sensor_hourly,

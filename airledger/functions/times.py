@@ -68,12 +68,10 @@ def iso_text(text: Column) -> Column:
     text = F.trim(text)
     local = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
-    minutes = (
-        F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    )
-    offset = (
-        F.when(F.length(text) < 25, 0).when(sign == "+", minutes).when(sign == "-", -minutes)
-    ).otherwise(0)
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    has_offset = (F.length(text) > len("yyyy-MM-dd")) & sign.isin("+", "-")
+    direction = F.when(sign == "-", -1).otherwise(1)
+    offset = F.when(has_offset, direction * (60 * hours + minutes)).otherwise(0)
     utc = local - F.make_dt_interval(mins=offset)
     return F.when(
         text.rlike(_ISO_SHAPE) & ~text.startswith("0000"),

@@ -1,6 +1,6 @@
 """Correcting the cheap sensors, which read high, more so in damp air, and sometimes drift."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import valid
@@ -24,7 +24,7 @@ _SOUND_BAND = 0.35
 
 
 def _address_hours(sensors: DataFrame, pollution: DataFrame) -> DataFrame:
-    def by_hour(readings: DataFrame, measure: str):
+    def by_hour(readings: DataFrame, measure: str) -> GroupedData:
         return (
             timed(measuring(readings, measure))
             .where(F.col("location_name") != "")

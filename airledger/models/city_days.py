@@ -130,11 +130,9 @@ def forecast_dust(
 
     model = fit_linear(examples.where(~is_test), features)
     model.write().overwrite().save(f"{output}/model")
-    predicted = (
-        concentration(F.log1p("previous_pm25") + F.col("prediction")).alias("predicted_pm25")
-    )
+    predicted = concentration(F.log1p("previous_pm25") + F.col("prediction"))
     test = model.transform(examples.where(is_test)).select(
-        *_CITY_DAY, "actual_pm25", "previous_pm25", predicted
+        *_CITY_DAY, "actual_pm25", "previous_pm25", predicted.alias("predicted_pm25")
     )
     test = materialize(test, f"{output}/test")
     report_errors(test, "actual_pm25", ["predicted_pm25", "previous_pm25"], f"{output}/errors")

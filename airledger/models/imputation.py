@@ -28,14 +28,12 @@ def _calendars(answers: DataFrame) -> DataFrame:
     """One row per city with enough history and day that was asked for, with `known_people`."""
     asked = answers.select(real_day(F.col("request_date")).alias("date")).dropna().distinct()
     known = daily_estimates(answers).withColumnRenamed(ESTIMATE, "known_people")
-    cities = (
-        known.where(~_is_held_out()).groupBy("city").count().where(F.col("count") >= MIN_KNOWN_DAYS)
-    )
+    histories = known.where(~_is_held_out()).groupBy("city").count()
+    cities = histories.where(F.col("count") >= MIN_KNOWN_DAYS)
     # The service has one answer per calendar day, so this list stays short.
     dates = F.lit([date for (date,) in asked.collect()]).cast("array<date>")
-    return cities.select("city", F.explode(dates).alias("date")).join(
-        known, ["city", "date"], "left"
-    )
+    calendars = cities.select("city", F.explode(dates).alias("date"))
+    return calendars.join(known, ["city", "date"], "left")
 
 
 def predict_visitors(answers: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def predict_visitors(answers: DataFrame) -> DataFrame:
     far the days before and after were from theirs. How much of that carries over is learnt too.
     """
     seen = F.when(~_is_held_out(), F.col("known_people"))
-    level = F.log1p(F.greatest(seen, seen * 0))
+    level = F.when(seen.isNotNull(), F.log1p(F.greatest(seen, F.lit(0))))
     city = Window.partitionBy("city")
     usual = F.coalesce(
         F.median(level).over(Window.partitionBy("city", F.weekday("date") >= 5)),
@@ -96,10 +94,8 @@ def impute(answers: DataFrame, output: str) -> DataFrame:
         for name in ("predicted_people", "training_median")
     ]
     test = days.where(_is_held_out() & (F.col("known_people") > 0))
-    summary = (
-        materialize(test.agg(F.count("*").alias("test_rows"), *errors), f"{output}/errors").first()
-    )
-    log.info("median relative error on held-out days: %s", summary.asDict())
+    summary = materialize(test.agg(F.count("*").alias("test_rows"), *errors), f"{output}/errors")
+    log.info("median relative error on held-out days: %s", summary.first().asDict())
     return days.where(_is_held_out() | is_open).drop("training_median")
 
 

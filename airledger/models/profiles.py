@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import hour_of_day
 from airledger.operators.readings import station_dust
-from airledger.scratch import materialize, materialize_counting
+from airledger.scratch import materialize
 from airledger.tables import POLLUTION
 
 HOURS = 24
@@ -36,6 +36,11 @@ def daily_profiles(pollution: DataFrame) -> DataFrame:
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add `cluster` by k-means, run until nothing moves, from the best of a few starts."""
+    few = sorted(shape for (shape,) in profiles.select("profile").distinct().take(clusters + 1))
+    if len(few) <= clusters:
+        # Each shape is a cluster of its own, and Spark's k-means fails with too few of them.
+        position = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("profile"))
+        return profiles.withColumn("cluster", (position - 1).cast("int"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(k=clusters, predictionCol="cluster", tol=0.0, maxIter=_MAX_STEPS, initSteps=4)
     models = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(_STARTS)]
@@ -50,10 +55,7 @@ def cluster_profiles(
 
     The centres, each the mean of its cluster's profiles, are written to `centres_folder`.
     """
-    profiles, counts = materialize_counting(daily_profiles(pollution))
-    members = (
-        _assign(profiles, clusters) if counts["rows"] else profiles.withColumn("cluster", F.lit(0))
-    )
+    members = _assign(materialize(daily_profiles(pollution)), clusters)
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])
     centres = members.groupBy("cluster").agg(centre.alias("centre"), F.count("*").alias("stations"))
     # One row per cluster.

@@ -22,18 +22,14 @@ def fit_linear(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     One almost weightless example of zeros is added, so that without others the model predicts 0.
     """
     names = [*features, "target"]
-    neutral = examples.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(0.0)] * len(names), F.lit(1e-6)
-    )
-    training = (
-        examples.select(*[F.col(name).cast("double") for name in [*names, "weight"]]).union(neutral)
-    )
-    regression = LinearRegression(
-        labelCol="target", weightCol="weight", regParam=_RIDGE, solver="normal"
-    )
-    return Pipeline(
-        stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]
-    ).fit(training)
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    neutral = one_row.select(*[F.lit(0.0) for _ in names], F.lit(1e-6))
+    training = examples.select(*[F.col(name).cast("double") for name in [*names, "weight"]])
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        LinearRegression(labelCol="target", weightCol="weight", regParam=_RIDGE, solver="normal"),
+    ]
+    return Pipeline(stages=stages).fit(training.union(neutral))
 
 
 def concentration(log_value: Column) -> Column:
@@ -41,11 +37,8 @@ def concentration(log_value: Column) -> Column:
     return F.least(F.greatest(F.expm1(log_value), F.lit(0.0)), F.lit(1000.0))
 
 
-def report_errors(test: DataFrame, actual: str, candidates: Sequence[str], folder: str) -> dict:
-    """Log, write to `folder` and return the mean absolute error of each of the `candidates`."""
+def report_errors(test: DataFrame, actual: str, candidates: Sequence[str], folder: str) -> None:
+    """Log, and write to `folder`, the mean absolute error of each of the `candidates`."""
     errors = [F.avg(F.abs(F.col(name) - F.col(actual))).alias(name) for name in candidates]
-    summary = (
-        materialize(test.agg(F.count("*").alias("test_rows"), *errors), folder).first().asDict()
-    )
-    log.info("mean absolute error against %s: %s", actual, summary)
-    return summary
+    summary = materialize(test.agg(F.count("*").alias("test_rows"), *errors), folder)
+    log.info("mean absolute error against %s: %s", actual, summary.first().asDict())

@@ -48,6 +48,5 @@ def join_latest(
             is_asked & (seconds_between(F.col("latest")[time], F.col(time)) <= tolerance_seconds)
         )
     )
-    return Lookup.of(
-        matches.select(key, time, F.col("latest").alias("event"))
-    ).attach(rows, [key, time])
+    found = Lookup.of(matches.select(key, time, F.col("latest").alias("event")))
+    return found.attach(rows, [key, time])

@@ -107,6 +107,7 @@ def daily_estimates(answers: DataFrame) -> DataFrame:
 
 
 def estimate_lookup(answers: DataFrame) -> Lookup:
+    """The `city_estimates`, ready for `add_estimates`."""
     return Lookup.of(city_estimates(answers).drop("entry_count"))
 
 

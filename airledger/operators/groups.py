@@ -13,6 +13,11 @@ GROUP_LIMIT = 500_000
 _RANKING_LANES = 64
 
 
+def rows_where(condition: Column) -> Column:
+    """Like `count_if`, over groups that each stand for `count` rows."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def latest_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

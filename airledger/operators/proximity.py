@@ -29,9 +29,8 @@ def _in_cubes(places: DataFrame, side_km: float) -> DataFrame:
         raise ValueError("the distance is too small for the grid")
     steps = [F.floor(F.col(axis) / side_km) for axis in _AXES]
     cube = (steps[0] * _CUBES_PER_AXIS + steps[1]) * _CUBES_PER_AXIS + steps[2]
-    return places.withColumns(
-        point_in_space(F.col("latitude"), F.col("longitude"))
-    ).withColumn("cube", cube)
+    point = point_in_space(F.col("latitude"), F.col("longitude"))
+    return places.withColumns(point).withColumn("cube", cube)
 
 
 def _onward_cubes(reach: int) -> Column:
@@ -94,9 +93,8 @@ def pairs_within(
 def _linked_cubes(places: DataFrame, radius_km: float, block_size: int) -> DataFrame:
     """The pairs of cubes that have a link. A semi-join stops at the first that it finds."""
     points = places.select("latitude", "longitude", *_AXES, "cube").distinct()
-    bounds = [
-        bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)
-    ]
+    bounds = [F.min(axis).alias(f"min_{axis}") for axis in _AXES]
+    bounds += [F.max(axis).alias(f"max_{axis}") for axis in _AXES]
     cubes = Lookup.of(points.groupBy("cube").agg(_blocks_needed(block_size), *bounds))
 
     visitors = points.withColumn("other_cube", _onward_cubes(2)).where("other_cube != cube")

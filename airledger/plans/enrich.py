@@ -159,13 +159,9 @@ def enrich_objects(
         rejected = materialize(rejected, f"{run}/rejected")
         report_problems(rejected, "files that cannot be enriched", options.strict)
 
-        files = _with_layout(
-            files.where(F.col("problem").isNull() & F.col("first_row").isNotNull())
-        )
-        answers = service.ask(
-            _lookup_dates(files, options.by_row), f"{run}/answers", options.strict
-        )
-        lookup = estimate_lookup(answers)
+        files = _with_layout(files.where(F.isnull("problem") & F.isnotnull("first_row")))
+        dates = _lookup_dates(files, options.by_row)
+        lookup = estimate_lookup(service.ask(dates, f"{run}/answers", options.strict))
 
         waves = math.ceil(files.count() / options.files_per_wave)
         for wave in range(waves)[: options.max_waves]:
@@ -193,4 +189,5 @@ def enrich_folder(
     """Enrich every CSV file below `input_root` into `output_root`, which must lie outside it."""
     input_root, output_root = qualify(spark, input_root), qualify(spark, output_root)
     require_apart(input_root, output_root)
-    return enrich_objects(list_objects(spark, input_root), output_root, service, options)
+    with temporary_tables():
+        return enrich_objects(list_objects(spark, input_root), output_root, service, options)

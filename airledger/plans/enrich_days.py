@@ -10,6 +10,7 @@ from airledger.functions.places import city_of
 from airledger.functions.text import column, non_empty
 from airledger.functions.times import date_prefix
 from airledger.operators.estimates import ESTIMATE, add_estimates, estimate_lookup
+from airledger.operators.groups import rows_where
 from airledger.plans.partition import LoadAudit, partition_uploads
 from airledger.problems import require_same_count
 from airledger.scratch import materialize_counting, temporary_tables
@@ -57,7 +58,7 @@ def enrich_day_folders(
         dates, counts = materialize_counting(
             rows.groupBy("date", "lookup_date").count(),
             stored=F.sum("count"),
-            loaded=F.sum(F.when(loaded_days, F.col("count")).otherwise(0)),
+            loaded=rows_where(loaded_days),
         )
         if load:
             require_same_count("day folders", load.rows, counts["loaded"])

@@ -12,7 +12,7 @@ from airledger.operators.estimates import (
     unusable_answers,
 )
 from airledger.operators.groups import latest_per, time_slices
-from airledger.scratch import materialize, scratch_folder
+from airledger.scratch import materialize, scratch_folder, temporary_tables
 from airledger.sinks.stored_table import StoredTable
 from airledger.sources.estimate_service import EstimateService
 from airledger.tables import read_table
@@ -31,8 +31,9 @@ def fetch_estimates(
 
     The raw answers are saved beside it, so a rerun asks only for the dates still unanswered.
     """
-    answers = service.ask(dates, f"{folder}/answers", strict)
-    return materialize(flatten_answers(answers), f"{folder}/entries")
+    with temporary_tables():
+        answers = service.ask(dates, f"{folder}/answers", strict)
+        return materialize(flatten_answers(answers), f"{folder}/entries")
 
 
 def plan_requests(readings: DataFrame, service: EstimateService, answers_folder: str) -> DataFrame:
@@ -61,10 +62,10 @@ def build_city_estimate_lookup(
 
 def polled_estimates(polls: DataFrame) -> DataFrame:
     """Per `request_date` and `city`, the last entry of the latest usable poll that names it."""
-    entries = (
-        flatten_answers(polls, ["request_date", "fetched_at", "poll_id"]).dropna(subset="city")
+    entries = flatten_answers(polls, ["request_date", "fetched_at", "poll_id"])
+    return latest_per(
+        entries.dropna(subset="city"), _KEY, ["fetched_at", "poll_id", "entry_no"], _VALUES
     )
-    return latest_per(entries, _KEY, ["fetched_at", "poll_id", "entry_no"], _VALUES)
 
 
 def estimate_table(spark: SparkSession, root: str) -> StoredTable:

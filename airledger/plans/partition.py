@@ -97,9 +97,8 @@ def load_new_uploads(
 
         rows = uploads.rows().withColumn("run_no", F.lit(run_no))
         audit = _load(rows, uploads.file_count, feed, target_root, "date", "run_no", append=False)
-        uploads.files.select("object_key").write.mode("overwrite").parquet(
-            f"{ledger}/run_no={run_no}"
-        )
+        loaded_now = uploads.files.select("object_key")
+        loaded_now.write.mode("overwrite").parquet(f"{ledger}/run_no={run_no}")
     write_json(f"{target_root}/_loads/finished.json", {"run_no": run_no, "header": uploads.header})
     return audit
 

@@ -6,13 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.keys import key_date
 from airledger.functions.measures import is_valid, valid
 from airledger.functions.times import day_of_text, utc_day
-from airledger.operators.groups import number_rows
+from airledger.operators.groups import number_rows, rows_where
 from airledger.operators.lookup import Lookup
-from airledger.operators.weather import clean_weather
+from airledger.operators.readings import named
+from airledger.operators.weather import RAW_COLUMNS, clean_weather
 from airledger.scratch import materialize, materialize_counting
-from airledger.tables import FEEDS, POLLUTION, WEATHER, Feed
+from airledger.sources.csv_objects import count_rows
+from airledger.sources.downloads import inspect_downloads
+from airledger.tables import FEEDS, POLLUTION, WEATHER, Feed, read_table
 
 
 def for_each_feed(
@@ -45,7 +49,7 @@ def source_files(readings: DataFrame, feed: Feed) -> DataFrame:
     days = readings.groupBy("file_key", feed.date().alias("date")).count()
     return days.groupBy("file_key").agg(
         F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("date").isNull(), F.col("count")).otherwise(0)).alias("null_date_count"),
+        rows_where(F.isnull("date")).alias("null_date_count"),
         F.count("date").alias("date_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -95,6 +99,44 @@ def profile_reading_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(spark, data_dir, value_profile)
 
 
+def clock_disagreements(pollution: DataFrame) -> DataFrame:
+    """Per station, how often the days that its uploads state disagree with the one in `time_date`.
+
+    Day folders go by `time_nano`, enrichment by the date in the path, and reports by `time_date`.
+    A row that they disagree on is counted on different days in different places.
+    """
+    days = named(pollution).groupBy(
+        "name",
+        day_of_text(F.col("time_date")).alias("own_day"),
+        POLLUTION.date().alias("nano_day"),
+        key_date(F.col("file_key")).alias("path_day"),
+    )
+    own_day = F.col("own_day")
+    return (
+        days.count()
+        .groupBy("name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            rows_where(own_day.isNull()).alias("undated_rows"),
+            rows_where(own_day != F.col("nano_day")).alias("other_nano_day_rows"),
+            rows_where(own_day.cast("string") != F.col("path_day")).alias("other_path_day_rows"),
+        )
+    )
+
+
+def audit_pollution_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `clock_disagreements` of the pollution stations."""
+    return clock_disagreements(POLLUTION.read(spark, data_dir))
+
+
+def audit_weather_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved weather download with the `problem` that rejects it, or else its `row_count`."""
+    answers = read_table(spark, data_dir, "weather_downloads").dropDuplicates(["download_id"])
+    files = inspect_downloads(answers, RAW_COLUMNS)
+    counts = count_rows(files.where(F.isnull("problem")))
+    return files.join(counts, "object_key", "left").select("download_id", "problem", "row_count")
+
+
 def _fingerprints(readings: DataFrame, feed: Feed) -> DataFrame:
     """Per file, 128 bits that depend on each cell and on its row's `line_no`."""
     # xxhash64 skips nulls, so it must be told where they were.

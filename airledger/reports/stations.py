@@ -187,3 +187,37 @@ def station_clusters(
 ) -> DataFrame:
     """The `neighbourhoods` of the pollution stations."""
     return neighbourhoods(current_positions(POLLUTION.read(spark, data_dir)), radius_km)
+
+
+def neighbour_agreement(pollution: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """How each station's hourly fine dust compares with the mean of the rest of its neighbourhood.
+
+    `bias_pm25` is the mean difference and `error_pm25` the mean absolute one, over the hours in
+    which a neighbour measured too. The rest is the neighbourhood's total less the station itself,
+    so no pairs of stations are formed.
+    """
+    clusters = neighbourhoods(current_positions(pollution), radius_km)
+    members = Lookup.of(clusters.where(F.col("cluster_size") > 1).drop("cluster_size"))
+    hours = materialize(members.attach(hourly_dust(pollution), "name", "inner"))
+    key = ["cluster_name", "hour_start"]
+    totals = hours.groupBy(*key).agg(
+        F.sum("hourly_pm25").alias("total"), F.count("*").alias("stations")
+    )
+
+    own = F.col("hourly_pm25")
+    difference = own - (F.col("total") - own) / (F.col("stations") - 1)
+    return (
+        Lookup.of(totals.where(F.col("stations") > 1))
+        .attach(hours, key, "inner")
+        .groupBy("name", "cluster_name")
+        .agg(
+            F.count("*").alias("hours_compared"),
+            F.avg(difference).alias("bias_pm25"),
+            F.avg(F.abs(difference)).alias("error_pm25"),
+        )
+    )
+
+
+def station_neighbour_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pollution stations read higher or lower than the stations around them."""
+    return neighbour_agreement(POLLUTION.read(spark, data_dir))

@@ -124,9 +124,7 @@ def sample_readings_per_city(
 
 def first_todos_per_user(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """The first `count` to-dos, by id, of every user that was asked for."""
-    users = read_table(spark, data_dir, "todo_lookups").select("user_id")
-    first = first_per(
-        read_table(spark, data_dir, "todos").dropna(subset="user_id"), ["user_id"], ["id"], count
-    )
-    asked_for = first.join(users.distinct(), "user_id", "left_semi")
-    return asked_for.select("user_id", "position", "id", "title", "completed")
+    users = read_table(spark, data_dir, "todo_lookups").select("user_id").distinct()
+    first = first_per(read_table(spark, data_dir, "todos"), ["user_id"], ["id"], count)
+    # Spark would move a semi-join in front of the ranking, where the busiest user is still whole.
+    return first.join(users, "user_id").select("user_id", "position", "id", "title", "completed")

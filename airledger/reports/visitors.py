@@ -16,6 +16,7 @@ from airledger.operators.estimates import (
     parse_answers,
     with_row_date_and_city,
 )
+from airledger.operators.groups import rows_where
 from airledger.operators.lookup import Lookup
 from airledger.operators.readings import in_cities
 from airledger.operators.spelling import nearest_names
@@ -29,10 +30,6 @@ def pollution_and_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return POLLUTION.read(spark, data_dir), read_table(spark, data_dir, "estimate_responses")
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
 def _day_and_city() -> list[Column]:
     return [
         day_of_text(F.col("time_date")).alias("date"),
@@ -63,7 +60,7 @@ def lookup_date_mismatches(readings: DataFrame, answers: DataFrame) -> DataFrame
     other_day = F.col("date").isNotNull() & ~F.col("date").eqNullSafe(F.col("lookup_date"))
     changed = other_day & ~F.col("own_estimate").eqNullSafe(F.col("given_estimate"))
     return groups.groupBy("file_key", "lookup_date").agg(
-        _rows_where(other_day).alias("other_day_rows"), _rows_where(changed).alias("changed_rows")
+        rows_where(other_day).alias("other_day_rows"), rows_where(changed).alias("changed_rows")
     )
 
 
@@ -91,7 +88,7 @@ def estimate_coverage(readings: DataFrame, answers: DataFrame) -> DataFrame:
     )
     return groups.groupBy("date").agg(
         F.sum("count").alias("row_count"),
-        *[_rows_where(outcome == name).alias(name) for name in COVERAGE_OUTCOMES],
+        *[rows_where(outcome == name).alias(name) for name in COVERAGE_OUTCOMES],
     )
 
 

@@ -18,6 +18,8 @@ def build_session(
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Noting the call site of every column expression costs more than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A wave or a batch of a stream runs more distinct stages than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()

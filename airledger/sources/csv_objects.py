@@ -135,7 +135,7 @@ def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
 
 def is_large(key: Column, size_bytes: Column, split_bytes: int) -> Column:
     """Whether a file is read in pieces. A compressed one cannot be."""
-    compressed = F.substring_index(key, ".", -1).isin(*COMPRESSED_SUFFIXES)
+    compressed = F.regexp_extract(key, r"\.\w+\z", 0).isin(*COMPRESSED_SUFFIXES)
     return (size_bytes > split_bytes) & ~compressed
 
 
@@ -151,6 +151,7 @@ def inspect_files(
     size = F.col("size_bytes")
     if "body" in objects.columns:
         objects = objects.withColumn("is_large", F.lit(False))
+        # Bodies from a table of few files would otherwise be parsed by as few tasks.
         if len(objects.inputFiles()) < parallelism(objects):
             objects = objects.hint("rebalance")
     else:

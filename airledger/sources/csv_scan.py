@@ -76,9 +76,8 @@ class Uploads:
             F.min("header"), F.max("header"), F.count("first_row"), F.count_if("is_large")
         ).first()
         if least != greatest:
-            common = (
-                files.groupBy("header").count().orderBy(F.desc("count"), "header").first().header
-            )
+            headers = files.groupBy("header").count()
+            common = headers.orderBy(F.desc("count"), "header").first().header
             odd = files.where(F.col("header") != F.lit(common)).select("object_key", "header")
             report_problems(odd, f"files whose header is not {common}", strict=True)
         return cls(files, least or usual_header, file_count, large_count > 0)
@@ -87,10 +86,11 @@ class Uploads:
     def columns(self) -> list[str]:
         return distinct_names(self.header, taken=[SOURCE_FILE])
 
-    def rows(self) -> DataFrame:
-        """All data rows as text, with the key of their file in `_input_file`."""
+    def rows(self, only_large: bool = False) -> DataFrame:
+        """The files' data rows as text, with the key of their file in `_input_file`."""
         cells = [cell_at("cells", F.lit(n)).alias(name) for n, name in enumerate(self.columns)]
-        records = read_records(self.files).where(F.col("row_no") > 0)
+        files = self.files.where("is_large") if only_large else self.files
+        records = read_records(files).where(F.col("row_no") > 0)
         return records.select(*cells, F.col("object_key").alias(SOURCE_FILE))
 
 
@@ -116,6 +116,5 @@ def scan_two_levels(
         .select(*map(column, uploads.columns), key.alias(SOURCE_FILE))
     )
     if uploads.has_large_files:
-        large_files = uploads.files.where("is_large")
-        rows = rows.union(Uploads(large_files, uploads.header, 0, True).rows())
+        rows = rows.union(uploads.rows(only_large=True))
     return rows, uploads.file_count

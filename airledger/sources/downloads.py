@@ -11,28 +11,32 @@ from airledger.sources.http import Client, failed
 TIMEOUT_SECONDS = 20
 
 
-def download_csv(links: DataFrame, required: Sequence[str], client: Client) -> DataFrame:
-    """Fetch each distinct `download_id` and `url` once, and inspect what came back.
+def inspect_downloads(answers: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Inspect answers with `download_id`, `status` and `body` as CSV files.
 
-    Returns inspected files with their `download_id` and, for those that failed or whose header
-    lacks one of the `required` names, a `problem`.
+    Those that failed, or whose header lacks one of the `required` names, get a `problem`.
     """
-    requests = links.select("download_id", "url").distinct()
-    answers = client.send(requests, TIMEOUT_SECONDS, accept="text/csv, */*")
     # An error page may quote the signature that it refuses.
-    body = F.when(failed(), F.lit(b"")).otherwise(F.col("body"))
-    objects = answers.select(
-        "download_id",
-        F.col("download_id").cast("string").alias("object_key"),
-        F.octet_length(body).cast("bigint").alias("size_bytes"),
-        body.alias("body"),
-        "status",
-        "error",
+    body = F.coalesce(F.when(~failed(), F.col("body")), F.lit(b""))
+    objects = answers.drop("url").withColumns(
+        {
+            "object_key": F.col("download_id").cast("string"),
+            "size_bytes": F.octet_length(body).cast("bigint"),
+            "body": body,
+        }
     )
+    cause = F.format_string(" (%s)", "error") if "error" in answers.columns else F.lit("")
     lacking = F.array_except(F.lit(list(required)), "header")
     problem = (
-        F.when(F.col("status").isNull(), F.format_string("no answer (%s)", "error"))
+        F.when(F.col("status").isNull(), F.concat(F.lit("no answer"), cause))
         .when(failed(), F.format_string("HTTP %d", "status"))
         .when(F.size(lacking) > 0, F.format_string("header lacks %s", F.array_join(lacking, ", ")))
     )
     return inspect_files(objects, check_encoding=False).withColumn("problem", problem)
+
+
+def download_csv(links: DataFrame, required: Sequence[str], client: Client) -> DataFrame:
+    """Fetch each distinct `download_id` and `url` once, and `inspect_downloads` what came back."""
+    requests = links.select("download_id", "url").distinct()
+    answers = client.send(requests, TIMEOUT_SECONDS, accept="text/csv, */*")
+    return inspect_downloads(answers.drop("position"), required)

@@ -24,7 +24,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gs")
 
 # File name suffixes that mean compression, with their codecs.
-COMPRESSED_SUFFIXES = {"gz": "gzip", "bz2": "bz2"}
+COMPRESSED_SUFFIXES = {".gz": "gzip", ".bz2": "bz2"}
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -103,7 +103,7 @@ def open_file(uri: str) -> BinaryIO:
 
 
 def codec_of(name: str) -> str | None:
-    return COMPRESSED_SUFFIXES.get(name.rpartition(".")[2])
+    return COMPRESSED_SUFFIXES.get(posixpath.splitext(name)[1])
 
 
 def open_content(uri: str) -> BinaryIO:

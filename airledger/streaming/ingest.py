@@ -14,13 +14,14 @@ from airledger.operators.estimates import ESTIMATE, add_estimates, estimate_look
 from airledger.operators.groups import latest_per
 from airledger.operators.readings import UPLOAD_ORDER, named, timely, upload_delay, with_times
 from airledger.operators.weather import EXPORT_DELIMITER, clean_weather
+from airledger.sinks.batches import append_batch, read_appended
 from airledger.sinks.folders import read_folders
 from airledger.sinks.stored_table import StoredTable
 from airledger.sources.estimate_service import EstimateService
-from airledger.storage import exists, literal, qualify
 from airledger.streaming.arrivals import MAX_DELAY_SECONDS, Arrivals
 from airledger.tables import LINEAGE, POLLUTION
 
+_LATEST_PARTS = 8
 _LATEST_VALUES = ("reading_time", "temperature", "wind_speed_kmh", *UPLOAD_ORDER)
 _AUDIT_COUNTS = ("row_count", "null_date_count", "late_count", "ahead_count")
 
@@ -62,8 +63,7 @@ def start_enriching(
 ) -> list[StreamingQuery]:
     """Append pollution readings with their `date`, `city` and estimate to `enriched`.
 
-    Answers are saved in `answers`, and the service is asked only for dates that lack one. Each
-    batch has its own folder, which it replaces if it comes again.
+    Answers are saved in `answers`, and the service is asked only for dates that lack one.
     """
     keyed = arrivals.read(spark).withColumns(
         {
@@ -74,30 +74,23 @@ def start_enriching(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         lookup = estimate_lookup(service.ask(batch.select("date"), f"{output}/answers"))
-        add_estimates(batch, lookup).write.mode("overwrite").parquet(
-            f"{output}/enriched/batch={batch_id}"
-        )
+        append_batch(add_estimates(batch, lookup), f"{output}/enriched", batch_id)
 
     return [arrivals.start_batches(keyed, enrich, f"{output}/progress/enriched")]
 
 
-def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet rows that a job has appended to `folder` so far."""
-    if not exists(qualify(spark, folder)):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(literal(folder)).drop("batch")
-
-
 def enriched_rows(spark: SparkSession, output: str) -> DataFrame:
+    """What `start_enriching` has appended so far."""
     schema = f"{POLLUTION.schema}, date string, city string, {ESTIMATE} bigint"
     return read_appended(spark, f"{output}/enriched", schema)
 
 
-def latest_weather(spark: SparkSession, output: str, buckets: int = 8) -> StoredTable:
+def latest_weather(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `start_latest_weather` keeps."""
     schema = (
         f"name string, reading_time timestamp, temperature double, wind_speed_kmh double, {LINEAGE}"
     )
-    return StoredTable(spark, f"{output}/latest", schema, F.pmod(F.xxhash64("name"), buckets))
+    return StoredTable(spark, f"{output}/latest", schema, F.pmod(F.xxhash64("name"), _LATEST_PARTS))
 
 
 def start_latest_weather(
@@ -122,6 +115,7 @@ def start_latest_weather(
 
 
 def upload_counts(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `start_auditing` keeps."""
     schema = ", ".join(
         ["upload_date date", *(f"{name} bigint" for name in ("file_count", *_AUDIT_COUNTS))]
     )

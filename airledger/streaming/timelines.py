@@ -31,6 +31,7 @@ def _parts_since(table: StoredTable, epoch_seconds: int | None) -> list[str]:
 
 
 def sessions(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `start_sessions` keeps, stored by the day on which a session ends."""
     return StoredTable(spark, f"{output}/sessions", _SESSION_SCHEMA, utc_day(F.col("end_time")))
 
 
@@ -90,6 +91,7 @@ def start_sessions(
 
 
 def alerts(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `start_alerts` keeps, stored by day of clearing; open alerts lie apart."""
     return StoredTable(spark, f"{output}/alerts", _ALERT_SCHEMA, utc_day(F.col("cleared_at")))
 
 

@@ -12,9 +12,9 @@ from airledger.functions.measures import kmh
 from airledger.functions.text import non_empty
 from airledger.functions.times import HOUR_SECONDS, slot_of, utc_day
 from airledger.operators.readings import in_cities, measuring
+from airledger.sinks.batches import append_batch, read_appended
 from airledger.sinks.stored_table import StoredTable
 from airledger.streaming.arrivals import WATERMARK_DELAY, Arrivals
-from airledger.streaming.ingest import read_appended
 
 PAIRING_LANES = 2
 
@@ -31,6 +31,7 @@ _PAIR_SCHEMA = """
 
 
 def city_hours(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `start_city_hours` keeps, stored by day."""
     return StoredTable(spark, f"{output}/hours", _HOURS_SCHEMA, utc_day(F.col("hour_start")))
 
 
@@ -65,6 +66,7 @@ def start_city_hours(spark: SparkSession, arrivals: Arrivals, output: str) -> li
 
 
 def unique_readings(spark: SparkSession, output: str) -> DataFrame:
+    """What `start_deduplicating` has appended so far."""
     return read_appended(spark, f"{output}/readings", _READING_SCHEMA)
 
 
@@ -91,8 +93,7 @@ def start_deduplicating(
     )
 
     def append(seen: DataFrame, batch_id: int) -> None:
-        new = seen.where("is_new").drop("is_new")
-        new.write.mode("overwrite").parquet(f"{output}/readings/batch={batch_id}")
+        append_batch(seen.where("is_new").drop("is_new"), f"{output}/readings", batch_id)
 
     return [
         arrivals.start_batches(sightings, append, f"{output}/progress/readings", mode="update"),
@@ -101,6 +102,7 @@ def start_deduplicating(
 
 
 def weather_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """What `start_pairing` has appended so far."""
     return read_appended(spark, f"{output}/pairs", _PAIR_SCHEMA)
 
 

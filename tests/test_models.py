@@ -150,6 +150,19 @@ def test_stations_lie_nearest_to_their_own_centre(spark, tmp_path, ordinary_tabl
     assert np.allclose([row[1] for row in rows_of(spark.read.parquet(str(tmp_path)))], centres)
 
 
+@pytest.mark.parametrize("peaks", [[3, 3, 3, 3, 8, 8, 13, 20], [5, 5, 17]])
+def test_each_of_a_few_distinct_profiles_gets_its_own_cluster(spark, tmp_path, peaks):
+    readings = [
+        reading(f"station {number}", "s, A", hour, pm25=9.0 if hour == peak else 1.0)
+        for number, peak in enumerate(peaks)
+        for hour in range(24)
+    ]
+    data_dir = write_tables(tmp_path, {"pollution_readings": readings})
+    found = cluster_station_profiles(spark, data_dir).toPandas()
+    assert sorted(found.peak_hour) == peaks and found.cluster.nunique() == len(set(peaks))
+    assert np.allclose(found.distance, 0)
+
+
 def test_planted_drifts_are_found_with_their_start(spark, tmp_path):
     rng = random.Random(2)
     # Per sensor: its address, the day its drift starts, and the change per day.

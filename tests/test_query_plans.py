@@ -41,6 +41,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_tables, capsys):
     )
 
 
+def test_a_busy_user_is_trimmed_before_any_join(spark, small_tables, capsys):
+    plan = plan_of(REPORTS["first_todos_per_user"](spark, small_tables), capsys)
+    assert plan.index("Join") < plan.index("WindowGroupLimit")
+
+
 def test_each_time_and_address_is_parsed_once(spark, small_tables, capsys):
     plan = plan_of(REPORTS["pollution_by_wind"](spark, small_tables), capsys)
     assert plan.count("RLIKE(") == plan.count("trim(") == 2
