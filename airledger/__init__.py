@@ -1,11 +1,8 @@
 """Ingest, audit and enrich weather, sensor and air pollution readings with Apache Spark."""
 
-import logging
 import sys
 
 from pyspark import cloudpickle
 
 # Task functions travel with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-logging.getLogger(__name__).addHandler(logging.NullHandler())

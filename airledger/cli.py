@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.catalog import REPORTS
@@ -26,11 +27,20 @@ from airledger.sources.objects import list_objects, read_texts
 from airledger.sources.todo_service import TodoService
 from airledger.storage import contains, qualify
 from airledger.streaming import ingest, timelines, windows
-from airledger.streaming.arrivals import Arrivals, wait_for
+from airledger.streaming.arrivals import Arrivals, RowsOutOfOrder, wait_for
 from airledger.tables import FEEDS, POLLUTION, SENSOR, WEATHER
 
 Arguments = argparse.Namespace
 
+_EXPECTED_ERRORS = (
+    UnusableInput,
+    CountMismatch,
+    RowsOutOfOrder,
+    AnalysisException,
+    FileNotFoundError,
+    ValueError,
+)
+
 STREAMS = {
     "partition-sensor": (ingest.start_partitioning, [SENSOR]),
     "clean-weather": (ingest.start_cleaning, [WEATHER]),
@@ -250,7 +260,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_tables():
             args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (UnusableInput, CountMismatch, FileNotFoundError, ValueError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"airledger: {error}", file=sys.stderr)
         return 1
     return 0

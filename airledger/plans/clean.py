@@ -14,7 +14,7 @@ from airledger.sources.csv_objects import read_columns
 from airledger.sources.csv_scan import scan_csv
 from airledger.sources.downloads import download_csv
 from airledger.sources.http import Client
-from airledger.storage import qualify, require_apart
+from airledger.storage import pattern_root, qualify, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,12 @@ class DownloadExport:
 def export_weather(
     spark: SparkSession, input_path: str, output_folder: str, single_file: bool = True
 ) -> Export:
-    """Clean a weather CSV file or folder into one `;`-delimited file, replacing `output_folder`."""
+    """Clean a CSV file, folder or pattern into one `;`-delimited file in `output_folder`.
+
+    Whatever that folder held is replaced.
+    """
     input_path, output_folder = qualify(spark, input_path), qualify(spark, output_folder)
-    require_apart(input_path, output_folder)
+    require_apart(pattern_root(input_path), output_folder)
     raw = scan_csv(spark, input_path)
     log.info("input columns: %s", raw.columns)
     cleaned = clean_weather(raw)

@@ -64,28 +64,31 @@ def partition_uploads(
 
 def _finished_loads(target_root: str) -> dict:
     marker = f"{target_root}/_loads/finished.json"
-    return read_json(marker) if exists(marker) else {"run_no": 0, "header": None}
+    return read_json(marker) if exists(marker) else {"runs": [], "header": None}
 
 
 def load_new_uploads(
-    spark: SparkSession, feed: Feed, source_root: str, target_root: str
+    spark: SparkSession, feed: Feed, source_root: str, target_root: str, run_no: int | None = None
 ) -> LoadAudit:
     """Like `partition_uploads`, but read only the files that no earlier run has loaded.
 
-    Run n adds `run_no=n` to the day folders it touches, records its files, and only then counts as
-    finished. A run that stopped before that is invisible to `read_loaded`, and the next one takes
-    its number and replaces what it left, so no row is lost or doubled.
+    A run adds a `run_no=` folder to the days it touches, records its files, and only then counts as
+    finished. Until then `read_loaded` ignores its rows and its files count as new, so a run that
+    stops loses and doubles nothing. By default it takes the number after the last finished run's.
     """
     source_root, target_root = qualify(spark, source_root), qualify(spark, target_root)
     require_apart(source_root, target_root)
     finished = _finished_loads(target_root)
-    ledger, run_no = f"{target_root}/_loads/files", finished["run_no"] + 1
+    runs, ledger = finished["runs"], f"{target_root}/_loads/files"
+    run_no = max(runs, default=0) + 1 if run_no is None else run_no
+    if run_no in runs:
+        raise ValueError(f"run {run_no} has finished already")
 
     with temporary_tables():
         new = two_level_objects(list_objects(spark, source_root))
-        if finished["run_no"]:
+        if runs:
             loaded = spark.read.schema("object_key string, run_no int").parquet(literal(ledger))
-            new = new.join(loaded.where(F.col("run_no") < run_no), "object_key", "left_anti")
+            new = new.join(loaded.where(F.col("run_no").isin(runs)), "object_key", "left_anti")
         uploads = Uploads.of(new, feed.cells)
         if not uploads.file_count:
             log.info("%s: no new rows", feed.name)
@@ -99,7 +102,8 @@ def load_new_uploads(
         audit = _load(rows, uploads.file_count, feed, target_root, "date", "run_no", append=False)
         loaded_now = uploads.files.select("object_key")
         loaded_now.write.mode("overwrite").parquet(f"{ledger}/run_no={run_no}")
-    write_json(f"{target_root}/_loads/finished.json", {"run_no": run_no, "header": uploads.header})
+    record = {"runs": [*runs, run_no], "header": uploads.header}
+    write_json(f"{target_root}/_loads/finished.json", record)
     return audit
 
 
@@ -107,10 +111,10 @@ def read_loaded(spark: SparkSession, target_root: str, cell_schema: str) -> Data
     """The rows of all finished runs of `load_new_uploads`, given the uploads' columns in order."""
     target_root = qualify(spark, target_root)
     schema = f"{cell_schema}, {SOURCE_FILE} string, date date, run_no int"
-    last_run = _finished_loads(target_root)["run_no"]
-    if not last_run:
+    runs = _finished_loads(target_root)["runs"]
+    if not runs:
         return spark.createDataFrame([], schema)
-    return read_folders(spark, target_root, schema).where(F.col("run_no") <= last_run)
+    return read_folders(spark, target_root, schema).where(F.col("run_no").isin(runs))
 
 
 def reload_touched_days(

@@ -19,7 +19,7 @@ from airledger.sources.csv_objects import (
     read_records,
 )
 from airledger.sources.objects import list_objects
-from airledger.storage import literal, path_of, qualify
+from airledger.storage import literal, path_of, pattern_root, qualify
 
 
 def scan_csv(
@@ -29,13 +29,15 @@ def scan_csv(
     infer_types: bool = False,
     delimiter: str = ",",
 ) -> DataFrame:
-    """Read a headered CSV file or folder. A file with another header fails the scan.
+    """Read a headered CSV file, folder or pattern. A file with another header fails the scan.
 
     Cells are text unless a `schema` is given or `infer_types` is set, which costs a second pass
     and lets one odd value change the type of a whole column.
     """
     reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, inferSchema=infer_types)
-    return reader.csv(literal(path), schema, sep=delimiter)
+    path = qualify(spark, path)
+    is_pattern = pattern_root(path) != path
+    return reader.csv(path if is_pattern else literal(path), schema, sep=delimiter)
 
 
 def scan_tree(

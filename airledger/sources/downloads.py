@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airledger.sources.csv_objects import inspect_files
 from airledger.sources.http import Client, failed
 
+# How long a download may stay silent.
 TIMEOUT_SECONDS = 20
 
 

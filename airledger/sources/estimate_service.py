@@ -12,6 +12,7 @@ from airledger.scratch import materialize
 from airledger.sources.http import Client, body_text, with_parameter
 from airledger.storage import exists, literal, qualify
 
+# How long the service may stay silent.
 TIMEOUT_SECONDS = 10
 
 _SAVED_SCHEMA = "request_date string, status int, body string, problem string, asked_at timestamp"

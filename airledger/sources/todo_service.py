@@ -11,6 +11,7 @@ from airledger.scratch import materialize_counting, temporary_tables
 from airledger.sources.http import Client, body_text, failed, json_array_items, with_parameter
 from airledger.storage import exists, literal, qualify
 
+# How long the service may stay silent.
 TIMEOUT_SECONDS = 10
 
 # The service lists the owner as userId, but takes and echoes it as user_id.

@@ -55,6 +55,12 @@ def literal(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\1", path)
 
 
+def pattern_root(path: str) -> str:
+    """A qualified path that exists as spelled, or else the folder above its first wildcard."""
+    wildcard = _GLOB_CHARACTER.search(path)
+    return path[: wildcard.start()].rpartition("/")[0] if wildcard and not exists(path) else path
+
+
 def contains(folder: str, path: str) -> bool:
     """Whether one qualified path is the other or lies below it."""
     return f"{path}/".startswith(f"{folder}/")

@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:

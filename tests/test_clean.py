@@ -1,3 +1,8 @@
+"""The weather export.
+
+Every file here is made up for the tests, the corrupted ones included.
+"""
+
 import pytest
 
 from airledger.plans.clean import export_weather, export_weather_downloads
@@ -38,6 +43,8 @@ def test_the_export_may_not_replace_its_own_input(spark, tmp_path):
     write_files(tmp_path, {"in/a.csv": HEADER})
     with pytest.raises(ValueError, match="outside"):
         export_weather(spark, str(tmp_path / "in/a.csv"), str(tmp_path / "in"))
+    with pytest.raises(ValueError, match="outside"):
+        export_weather(spark, f"{tmp_path}/*/*.csv", str(tmp_path / "in"))
 
 
 @pytest.fixture

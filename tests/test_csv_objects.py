@@ -1,3 +1,8 @@
+"""Reading files by their own headers.
+
+Every file here is made up for the tests, the corrupted ones included.
+"""
+
 import csv
 import gzip
 import io

@@ -1,3 +1,8 @@
+"""Enriching files and day folders.
+
+Every file here is made up for the tests, the corrupted ones included.
+"""
+
 import gzip
 import random
 

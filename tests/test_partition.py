@@ -1,3 +1,8 @@
+"""Day folders: writing, adding to, reading and compacting them.
+
+Every file here is made up for the tests, the corrupted ones included.
+"""
+
 import gzip
 from datetime import date
 
@@ -118,6 +123,12 @@ def test_a_single_path_is_text_unless_types_are_asked_for(spark, tmp_path):
     assert rows_of(scan_csv(spark, path, infer_types=True)) == [(7, 1.5)]
 
 
+def test_a_path_is_a_pattern_only_if_nothing_has_that_name(spark, tmp_path):
+    write_files(tmp_path, {"[ab].csv": "n\nbrackets\n", "a.csv": "n\na\n", "b.csv": "n\nb\n"})
+    assert rows_of(scan_csv(spark, f"{tmp_path}/[ab].csv")) == [("brackets",)]
+    assert rows_of(scan_csv(spark, f"{tmp_path}/?.csv")) == [("a",), ("b",)]
+
+
 def test_new_files_are_loaded_once_even_if_a_run_stops_midway(spark, tmp_path, monkeypatch):
     raw, target = tmp_path / "raw", str(tmp_path / "days")
     write_files(raw, {"x/a.csv": HEADER + "2022-04-01 00:00:00,a\n"})
@@ -150,6 +161,16 @@ def test_new_files_are_loaded_once_even_if_a_run_stops_midway(spark, tmp_path, m
         load_new_uploads(spark, WEATHER, str(raw), target)
 
 
+def test_an_abandoned_run_stays_invisible_under_later_numbers(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", {"x/a.csv": HEADER + "2022-04-01 00:00:00,a\n"})
+    left_behind = "time_date,odd.name,_input_file\n2022-04-01 00:00:00,a,x/a.csv\n"
+    target = write_files(tmp_path / "days", {"date=2022-04-01/run_no=1/part.csv": left_behind})
+    load_new_uploads(spark, WEATHER, raw, target, run_no=5)
+    assert rows_of(read_loaded(spark, target, CELLS), "run_no") == [(5,)]
+    with pytest.raises(ValueError, match="finished already"):
+        load_new_uploads(spark, WEATHER, raw, target, run_no=5)
+
+
 def test_a_reload_rewrites_only_the_days_that_late_rows_touch(spark, tmp_path):
     early, late = utc("2022-04-03"), utc("2022-04-05")
     rows = [
