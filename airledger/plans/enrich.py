@@ -64,9 +64,9 @@ class Enrichment:
     is_complete: bool
 
 
-def check_files(objects: DataFrame) -> DataFrame:
+def check_files(objects: DataFrame, keep_bodies: bool = True) -> DataFrame:
     """Inspect the data files among `objects`, and add their `key_date` and any `problem`."""
-    files = inspect_files(data_objects(objects))
+    files = inspect_files(data_objects(objects), keep_bodies=keep_bodies)
     problem = (
         F.when(~F.col("is_utf8"), "not_utf8")
         .when(F.col("key_date").isNull() & (position_of("time_date") < 0), "no_date")

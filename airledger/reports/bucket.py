@@ -77,7 +77,7 @@ def read_mixed_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_enrichable(objects: DataFrame, strict: bool = False) -> DataFrame:
     """Each data file's `column_count` and the `problem`, if any, that keeps it from enrichment."""
-    files = check_files(objects)
+    files = check_files(objects, keep_bodies=False)
     problems = files.where(F.col("problem").isNotNull()).select("object_key", "problem")
     report_problems(problems, "files that cannot be enriched", strict)
     column_count = F.when(F.col("is_utf8"), F.size("header"))

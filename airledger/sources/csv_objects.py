@@ -140,13 +140,16 @@ def is_large(key: Column, size_bytes: Column, split_bytes: int) -> Column:
 
 
 def inspect_files(
-    objects: DataFrame, split_bytes: int = SPLIT_BYTES, check_encoding: bool = True
+    objects: DataFrame,
+    split_bytes: int = SPLIT_BYTES,
+    check_encoding: bool = True,
+    keep_bodies: bool = True,
 ) -> DataFrame:
     """Store a table of objects with what is needed to judge and to read each as CSV.
 
     Adds `header` (empty if there is none), `header_line`, `first_row` (null without data rows),
     `is_utf8` and, for large files, `pieces`. Without `check_encoding` only the start of an
-    ordinary file is read.
+    ordinary file is read. Turn `keep_bodies` off if no rows will be read, to save storing them.
     """
     size = F.col("size_bytes")
     if "body" in objects.columns:
@@ -163,8 +166,9 @@ def inspect_files(
         "header array<string>, header_line string, first_row array<string>, is_utf8 boolean, "
         f"pieces {_PIECES_TYPE}"
     )
+    kept = objects if keep_bodies else objects.drop("body")
     inspect = partial(_inspect, check_encoding=check_encoding)
-    inspected = map_records(objects, inspect, extended(objects.schema, added))
+    inspected = map_records(objects, inspect, extended(kept.schema, added))
     files, counts = materialize_counting(inspected, large=F.count_if("is_large"))
     if not counts["large"]:
         return files
