@@ -41,7 +41,7 @@ def day_of_text(text: Column) -> Column:
 def day_of_text_or_nanos(text: Column) -> Column:
     """Like `day_of_text`, but plain digits count as nanoseconds since the epoch.
 
-    The division is an integer one: a double would round a day's last nanosecond into the next day.
+    The division is an integer one: a double would push a day's last nanosecond into the next day.
     """
     days = F.call_function("div", text.try_cast("bigint"), F.lit(DAY_NANOS))
     return F.when(is_digits(text), F.date_from_unix_date(days.cast("int"))).otherwise(

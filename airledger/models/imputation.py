@@ -102,6 +102,6 @@ def impute(answers: DataFrame, output: str) -> DataFrame:
 def impute_visitor_estimates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predicted visitors where the service gave none, and on held-out days to judge them by."""
+    """Predicted visitors where the service gave none, and on held-out days to test them on."""
     answers = read_table(spark, data_dir, "estimate_responses")
     return impute(answers, output or scratch_folder(spark, "imputation"))

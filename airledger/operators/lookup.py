@@ -4,23 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from airledger.functions.text import column
 from airledger.scratch import materialize_counting
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+_ENTRY_BYTES = 32
 
-def _row_bytes(schema: StructType) -> Column:
-    """About the memory that a row takes in a join's hash table."""
-    size = F.lit(32 + 8 * len(schema)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(column(field.name)), F.lit(0))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(column(field.name))), F.lit(0))
-    return size
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """About the memory that a value takes in a join's hash table."""
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[f.name], f.dataType) for f in data_type), F.lit(16))
+    if isinstance(data_type, (ArrayType, MapType)):
+        value = F.to_json(value)
+    elif not isinstance(data_type, (StringType, BinaryType)):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,9 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, broadcast_limit: int | None = None) -> "Lookup":
         limit = BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit
-        stored, counts = materialize_counting(table, bytes=F.sum(_row_bytes(table.schema)))
+        sizes = [_value_bytes(column(field.name), field.dataType) for field in table.schema]
+        row_bytes = sum(sizes, F.lit(_ENTRY_BYTES))
+        stored, counts = materialize_counting(table, bytes=F.sum(row_bytes))
         return cls(stored, counts["rows"], (counts["bytes"] or 0) <= limit)
 
     def attach(

@@ -26,11 +26,13 @@ from airledger.sources.objects import data_objects
 from airledger.storage import COMPRESSED_SUFFIXES, open_content, open_file
 from airledger.tasks import Records, extended, map_records, parallelism, share_out_by_volume
 
-# A file larger than this is read in pieces of about this size, by as many tasks.
+# A file larger than this is read in pieces, by many tasks.
 SPLIT_BYTES = 64 * 2**20
 MAX_COLUMNS = 2000
 
 _BATCH_ROWS = 20_000
+# Pieces are smaller than the largest whole file, so that they spread evenly over the tasks.
+_PIECES_PER_SPLIT = 4
 _PIECES_TYPE = "array<struct<start: bigint, stop: bigint, first_row_no: bigint>>"
 _BLOCK_SCHEMA = """
     object_key string, start bigint, stop bigint, is_utf8 boolean,
@@ -113,14 +115,14 @@ def _join_blocks(files: Records) -> Records:
         yield file | {"pieces": pieces}
 
 
-def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
+def _cut(large: DataFrame, block_bytes: int) -> DataFrame:
     """Find the `pieces` of large files in parallel, and whether each is UTF-8."""
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(split_bytes))
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(block_bytes))
     blocks = large.select("object_key", "uri", F.explode(starts).alias("start")).withColumn(
-        "stop", F.col("start") + split_bytes
+        "stop", F.col("start") + block_bytes
     )
     shared_out = share_out_by_volume(
-        blocks, F.lit(split_bytes).cast("bigint"), "object_key", "start"
+        blocks, F.lit(block_bytes).cast("bigint"), "object_key", "start"
     )
     scanned = map_records(shared_out, _scan_blocks, _BLOCK_SCHEMA)
     outline = F.struct("start", "stop", "records", "ends_quoted")
@@ -145,7 +147,7 @@ def inspect_files(
     check_encoding: bool = True,
     keep_bodies: bool = True,
 ) -> DataFrame:
-    """Store a table of objects with what is needed to judge and to read each as CSV.
+    """Store a table of objects with what is needed to check and to read each as CSV.
 
     Adds `header` (empty if there is none), `header_line`, `first_row` (null without data rows),
     `is_utf8` and, for large files, `pieces`. Without `check_encoding` only the start of an
@@ -173,7 +175,7 @@ def inspect_files(
     if not counts["large"]:
         return files
     large = files.where("is_large").drop("is_utf8", "pieces")
-    cut = materialize(large.join(_cut(large, split_bytes), "object_key"))
+    cut = materialize(large.join(_cut(large, split_bytes // _PIECES_PER_SPLIT), "object_key"))
     return files.where(~F.col("is_large")).unionByName(cut)
 
 

@@ -2,7 +2,17 @@ import pytest
 
 from airledger import cli
 from airledger.catalog import REPORTS
-from tests.support import TOKEN, estimate_service, read_records, rows_of, visible_files, write_files
+from airledger.sources.http import Client
+from airledger.tables import WEATHER
+from tests.support import (
+    TOKEN,
+    FakeServer,
+    estimate_service,
+    read_records,
+    rows_of,
+    visible_files,
+    write_files,
+)
 
 WEATHER_FILE = (
     "name,time_date,weather_temperature,weather_windSpeed\na,2024-03-01 10:00:00,4,10\na,junk,5,1\n"
@@ -51,7 +61,7 @@ def test_uploads_are_partitioned_landed_reported_and_streamed(spark, tmp_path):
 
 def test_enrichment_takes_its_service_from_the_options(spark, tmp_path, monkeypatch):
     service, server = estimate_service(tmp_path / "calls", {"2024-03-01": {"A": 7}})
-    monkeypatch.setattr(cli, "Client", lambda **options: type(service.client)(server, **options))
+    monkeypatch.setattr(cli, "Client", lambda **options: Client(server, **options))
     monkeypatch.setattr(
         cli, "token_from_environment", lambda variable: lambda: f"{TOKEN} from {variable}"
     )
@@ -72,6 +82,49 @@ def test_enrichment_takes_its_service_from_the_options(spark, tmp_path, monkeypa
     assert server.requests()[0]["headers"]["Authorization"] == f"Bearer {TOKEN} from T"
 
 
+def test_day_folders_are_loaded_rebuilt_and_compacted(spark, tmp_path, capsys):
+    raw = write_files(tmp_path / "raw", {"x/a.csv": WEATHER_FILE})
+    assert run("load-new", "weather", raw, tmp_path / "loaded") == 0
+    assert "date=2024-03-01/run_no=1" in str(visible_files(tmp_path / "loaded"))
+    assert run("clean", f"{raw}/*/*", tmp_path / "export") == 0
+    assert len(visible_files(tmp_path / "export")) == 1
+
+    assert run("land", "weather", raw, tmp_path / "data") == 0
+    days = tmp_path / "days"
+    assert run("reload-days", "weather", tmp_path / "data", days, "--since", "2024-03-01") == 0
+    written = visible_files(days).values()
+    assert run("compact", days, "--schema", WEATHER.schema) == 0
+    assert sorted(capsys.readouterr().out.split()) == sorted(f"file:{path}" for path in written)
+
+
+def test_the_service_commands_read_and_write_parquet(spark, tmp_path, monkeypatch):
+    def respond(request):
+        if "/todos" not in request.url:
+            return 200, WEATHER_FILE if "/files/" in request.url else '{"info": [{"name": "A"}]}'
+        return 200, '[{"id": 7}]' if "?" in request.url else '{"id": 7, "title": "t"}'
+
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    server = FakeServer(tmp_path / "calls", respond)
+    monkeypatch.setattr(cli, "Client", lambda **options: Client(server, **options))
+    site, keys = "https://example.invalid", str(tmp_path / "keys")
+    ids = [f"1L AS {name}_id" for name in ("user", "todo", "draft", "download", "request")]
+    others = ["'t' AS title", "true AS completed", f"'{site}/files/1' AS url", "'k' AS object_key"]
+    spark.range(1).selectExpr(*ids, *others).write.parquet(keys)
+
+    for call, column in {"by-user": "id", "by-id": "found", "create": "status"}.items():
+        assert run("todos", call, f"{site}/todos", keys, tmp_path / call) == 0
+        assert stored(call, column) == [({"id": 7, "found": True, "status": 200}[column],)]
+    assert run("estimates", tmp_path / "today", "--endpoint", site) == 0
+    assert stored("today/entries", "city") == [("A",)]
+    assert run("clean-downloads", keys, tmp_path / "export") == 0
+    assert len(visible_files(tmp_path / "export")) == 1
+    bucket = write_files(tmp_path / "bucket", {"k": "hello"})
+    assert run("read-objects", keys, bucket, "--output", tmp_path / "texts") == 0
+    assert stored("texts", "content") == [("hello",)]
+
+
 def test_a_failure_is_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert run("check", write_files(tmp_path, {"x/a.csv": WEATHER_FILE}), "--strict") == 1
     assert "object_key='x/a.csv', problem='no_location_name'" in capsys.readouterr().err

@@ -80,6 +80,14 @@ def test_a_lookup_beyond_the_limit_is_shuffled_and_its_hot_key_split(spark, sett
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("shape", ["text", "struct(text)", "array(text)", "map(1, binary(text))"])
+def test_nested_values_count_towards_a_lookups_size(spark, shape):
+    texts = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
+    table = texts.selectExpr("id", f"{shape} AS value")
+    assert not Lookup.of(table, broadcast_limit=10_000).is_broadcast
+    assert Lookup.of(table, broadcast_limit=20_000).is_broadcast
+
+
 @pytest.mark.parametrize("threshold", [1000, 2])
 def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, setting, capsys, threshold):
     setting("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
