@@ -25,7 +25,7 @@ from airledger.sinks.mirror import write_files
 from airledger.sources.csv_objects import cell_at, inspect_files, position_of, read_records
 from airledger.sources.estimate_service import EstimateService, saved_answers
 from airledger.sources.objects import data_objects, list_objects
-from airledger.storage import exists, literal, qualify, read_json, require_apart, write_json
+from airledger.storage import exists, literal, qualify, read_marker, require_apart, write_marker
 
 log = logging.getLogger(__name__)
 
@@ -123,10 +123,10 @@ def _enriched_lines(files: DataFrame, lookup: Lookup, by_row: bool) -> DataFrame
 
 
 def _run_folder(output_root: str, resume: bool) -> str:
-    pointer = f"{output_root}/_enrichment/current.json"
-    if not (resume and exists(pointer)):
-        write_json(pointer, {"run": f"run-{uuid.uuid4().hex}"})
-    return f"{output_root}/_enrichment/{read_json(pointer)['run']}"
+    marker = f"{output_root}/_enrichment/current"
+    if not (resume and read_marker(marker)):
+        write_marker(marker, f"run-{uuid.uuid4().hex}")
+    return f"{output_root}/_enrichment/{read_marker(marker)}"
 
 
 def _finished_files(spark: SparkSession, ledger: str) -> DataFrame:

@@ -13,7 +13,7 @@ from airledger.scratch import temporary_tables
 from airledger.sinks.folders import on_days, read_folders, write_folders
 from airledger.sources.csv_scan import Uploads, scan_two_levels, two_level_objects
 from airledger.sources.objects import list_objects
-from airledger.storage import exists, literal, qualify, read_json, require_apart, write_json
+from airledger.storage import literal, qualify, read_marker, require_apart, write_marker
 from airledger.tables import Feed
 
 log = logging.getLogger(__name__)
@@ -63,8 +63,7 @@ def partition_uploads(
 
 
 def _finished_loads(target_root: str) -> dict:
-    marker = f"{target_root}/_loads/finished.json"
-    return read_json(marker) if exists(marker) else {"runs": [], "header": None}
+    return read_marker(f"{target_root}/_loads/finished", {"runs": [], "header": None})
 
 
 def load_new_uploads(
@@ -103,7 +102,7 @@ def load_new_uploads(
         loaded_now = uploads.files.select("object_key")
         loaded_now.write.mode("overwrite").parquet(f"{ledger}/run_no={run_no}")
     record = {"runs": [*runs, run_no], "header": uploads.header}
-    write_json(f"{target_root}/_loads/finished.json", record)
+    write_marker(f"{target_root}/_loads/finished", record)
     return audit
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.csv_format import READ_OPTIONS, WRITE_OPTIONS
-from airledger.storage import exists, list_names, literal, qualify, read_json, write_json
+from airledger.storage import exists, list_names, literal, qualify, read_marker, write_marker
 
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-_COMPACTION_MARKER = "_compacted.json"
+_COMPACTION_MARKER = "_compacted"
 
 
 @dataclass(frozen=True)
@@ -73,16 +73,14 @@ class DayFolder:
 
     @property
     def is_compacted(self) -> bool:
-        return exists(f"{self.uri}/{_COMPACTION_MARKER}")
+        return read_marker(f"{self.uri}/{_COMPACTION_MARKER}") is not None
 
     def names(self, suffix: str) -> list[str]:
         names = list_names(self.uri)
         return [name for name in names if name.endswith(suffix) and name[0] not in "_."]
 
     def _marker(self) -> dict[str, list[str]]:
-        if not self.is_compacted:
-            return {"live": [], "replaced": []}
-        return read_json(f"{self.uri}/{_COMPACTION_MARKER}")
+        return read_marker(f"{self.uri}/{_COMPACTION_MARKER}", {"live": [], "replaced": []})
 
     def live_files(self) -> list[str]:
         """The compacted files, and the CSV files that they have not taken over."""
@@ -92,7 +90,7 @@ class DayFolder:
     def switch_to(self, live: list[str], replaced: list[str]) -> None:
         """In one step, make the Parquet files `live` stand in for the files `replaced` too."""
         all_replaced = sorted({*self._marker()["replaced"], *replaced} & set(self.names(".csv")))
-        write_json(f"{self.uri}/{_COMPACTION_MARKER}", {"live": live, "replaced": all_replaced})
+        write_marker(f"{self.uri}/{_COMPACTION_MARKER}", {"live": live, "replaced": all_replaced})
 
 
 def day_folders(root: str) -> list[DayFolder]:

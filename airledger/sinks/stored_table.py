@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.problems import require_same_count
 from airledger.scratch import materialize_counting, temporary_tables
-from airledger.storage import OwnFolder, exists, list_names, literal, qualify, read_json, write_json
+from airledger.storage import OwnFolder, list_names, literal, qualify, read_marker, write_marker
 
 NO_PART = "none"
 
@@ -16,7 +16,7 @@ NO_PART = "none"
 class StoredTable:
     """A table below `root`, divided by `part`, a date or small number computed from each row.
 
-    An update writes the parts it changes to a new folder, then replaces one small file that says
+    An update writes the parts it changes to a new folder, then saves one small marker that says
     where each part lies. Stopping at any point therefore leaves the last complete table. There
     must be one writer at a time. A writer removes its own outdated parts one update late, for the
     sake of running readers, and leaves those of earlier runs alone. All rows of one key must fall
@@ -31,8 +31,7 @@ class StoredTable:
         self._written: list[tuple[OwnFolder, str]] = []
 
     def _state(self) -> dict[str, Any]:
-        pointer = f"{self.root}/_current.json"
-        return read_json(pointer) if exists(pointer) else {"parts": {}, "notes": {}}
+        return read_marker(f"{self.root}/_current", {"parts": {}, "notes": {}})
 
     def parts(self) -> list[str]:
         return sorted(self._state()["parts"])
@@ -86,7 +85,7 @@ class StoredTable:
             "parts": kept | written,
             "notes": before["notes"] | notes | {"last_written": sorted(written)},
         }
-        write_json(f"{self.root}/_current.json", after)
+        write_marker(f"{self.root}/_current", after)
 
         self._written += [(folder, name) for name in names]
         self._remove_own_parts(in_use={*before["parts"].values(), *after["parts"].values()})

@@ -10,6 +10,7 @@ import os
 import posixpath
 import re
 import uuid
+from contextlib import suppress
 from functools import lru_cache
 from typing import Any, BinaryIO
 
@@ -21,7 +22,6 @@ _URI = re.compile(
 )
 _GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_OBJECT_STORES = ("s3", "gs")
 
 # File name suffixes that mean compression, with their codecs.
 COMPRESSED_SUFFIXES = {".gz": "gzip", ".bz2": "bz2"}
@@ -73,17 +73,19 @@ def require_apart(source: str, target: str) -> None:
 
 
 @lru_cache(maxsize=None)
-def _file_system(scheme: str, authority: str) -> fs.FileSystem:
+def _file_system(scheme: str, authority: str | None) -> tuple[fs.FileSystem, str]:
+    """An Arrow file system and what it wants before every path, such as a bucket's name."""
     if scheme == "file":
-        return fs.LocalFileSystem()
-    return fs.FileSystem.from_uri(f"{scheme}://{authority}/")[0]
+        return fs.LocalFileSystem(), ""
+    file_system, prefix = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    return file_system, prefix.rstrip("/")
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a qualified path, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups()
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    return _file_system(scheme, authority), authority + path if scheme in _OBJECT_STORES else path
+    file_system, prefix = _file_system(_ARROW_SCHEMES.get(scheme, scheme), authority)
+    return file_system, prefix + path
 
 
 def exists(uri: str) -> bool:
@@ -131,17 +133,31 @@ def publish(draft: str, uri: str) -> None:
     file_system.move(locate(draft)[1], path)
 
 
-def read_json(uri: str) -> Any:
-    with open_file(uri) as file:
-        return json.load(file)
+def _marker_versions(uri: str) -> list[dict]:
+    versions = []
+    for slot in (0, 1):
+        with suppress(FileNotFoundError), open_file(f"{uri}-{slot}.json") as file:
+            versions.append(json.load(file))
+    return sorted(versions, key=lambda version: version["number"])
 
 
-def write_json(uri: str, value: Any) -> None:
-    """Write a small marker file, which appears whole or not at all."""
+def read_marker(uri: str, default: Any = None) -> Any:
+    """The value that `write_marker` last finished writing."""
+    versions = _marker_versions(uri)
+    return versions[-1]["value"] if versions else default
+
+
+def write_marker(uri: str, value: Any) -> None:
+    """Save a small value so that a stop at any point leaves either it or the one before.
+
+    Two files take turns, since some file systems replace a file by removing it first.
+    """
+    versions = _marker_versions(uri)
+    number = versions[-1]["number"] + 1 if versions else 0
     draft = f"{posixpath.dirname(uri)}/.draft-{uuid.uuid4().hex}"
     with create_file(draft) as file:
-        file.write(json.dumps(value).encode())
-    publish(draft, uri)
+        file.write(json.dumps({"number": number, "value": value}).encode())
+    publish(draft, f"{uri}-{number % 2}.json")
 
 
 class OwnFolder:

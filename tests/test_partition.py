@@ -141,7 +141,7 @@ def test_new_files_are_loaded_once_even_if_a_run_stops_midway(spark, tmp_path, m
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(partition, "write_json", stop)
+        patched.setattr(partition, "write_marker", stop)
         load_new_uploads(spark, WEATHER, str(raw), target)
     assert read_loaded(spark, target, CELLS).count() == 1
 

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -32,6 +33,33 @@ def test_overlapping_roots_are_refused_but_siblings_are_not():
             storage.require_apart("file:/a/in", target)
 
 
+def test_a_bucket_is_part_of_the_path_but_a_host_is_not(monkeypatch):
+    roots = {"s3://bucket/": "bucket", "hdfs://names:8020/": "/"}
+    file_system = SimpleNamespace(from_uri=lambda uri: (uri, roots[uri]))
+    monkeypatch.setattr(storage, "fs", SimpleNamespace(FileSystem=file_system))
+    monkeypatch.setattr(storage, "_file_system", storage._file_system.__wrapped__)
+    assert storage.locate("s3a://bucket/a b/100%") == ("s3://bucket/", "bucket/a b/100%")
+    assert storage.locate("hdfs://names:8020/a") == ("hdfs://names:8020/", "/a")
+
+
+def test_a_marker_survives_a_stop_between_removing_and_renaming(tmp_path, monkeypatch):
+    marker = f"file:{tmp_path}/new/_marker"
+    assert storage.read_marker(marker, "nothing") == "nothing"
+    for value in range(3):
+        storage.write_marker(marker, value)
+
+    def remove_and_stop(draft, uri):
+        Path(storage.path_of(uri)).unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(storage, "publish", remove_and_stop)
+        storage.write_marker(marker, 3)
+    assert storage.read_marker(marker) == 2
+    storage.write_marker(marker, 4)
+    assert storage.read_marker(marker) == 4
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_temporary_ones_go(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "x").startswith(storage.qualify(spark, shared))
