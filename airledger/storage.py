@@ -11,7 +11,6 @@ import posixpath
 import re
 import uuid
 from contextlib import suppress
-from functools import lru_cache
 from typing import Any, BinaryIO
 
 from pyarrow import fs
@@ -26,6 +25,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # File name suffixes that mean compression, with their codecs.
 COMPRESSED_SUFFIXES = {".gz": "gzip", ".bz2": "bz2"}
 
+# A plain dict, since a function under functools.cache cannot travel to the executors by value.
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Spell out the file system that Spark would pick for `path`, and drop trailing slashes."""
@@ -72,20 +74,16 @@ def require_apart(source: str, target: str) -> None:
         raise ValueError(f"the output {target} must lie outside the input {source}")
 
 
-@lru_cache(maxsize=None)
-def _file_system(scheme: str, authority: str | None) -> tuple[fs.FileSystem, str]:
-    """An Arrow file system and what it wants before every path, such as a bucket's name."""
-    if scheme == "file":
-        return fs.LocalFileSystem(), ""
-    file_system, prefix = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
-    return file_system, prefix.rstrip("/")
-
-
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a qualified path, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups()
-    file_system, prefix = _file_system(_ARROW_SCHEMES.get(scheme, scheme), authority)
-    return file_system, prefix + path
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+    if root not in _file_systems:
+        _file_systems[root] = fs.FileSystem.from_uri(root)
+    file_system, bucket = _file_systems[root]
+    return file_system, bucket.rstrip("/") + path
 
 
 def exists(uri: str) -> bool:

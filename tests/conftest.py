@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
+            # As on a cluster, tasks cannot import the package from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",

@@ -37,7 +37,7 @@ def test_a_bucket_is_part_of_the_path_but_a_host_is_not(monkeypatch):
     roots = {"s3://bucket/": "bucket", "hdfs://names:8020/": "/"}
     file_system = SimpleNamespace(from_uri=lambda uri: (uri, roots[uri]))
     monkeypatch.setattr(storage, "fs", SimpleNamespace(FileSystem=file_system))
-    monkeypatch.setattr(storage, "_file_system", storage._file_system.__wrapped__)
+    monkeypatch.setattr(storage, "_file_systems", {})
     assert storage.locate("s3a://bucket/a b/100%") == ("s3://bucket/", "bucket/a b/100%")
     assert storage.locate("hdfs://names:8020/a") == ("hdfs://names:8020/", "/a")
 
