@@ -22,7 +22,8 @@ _CLOSING = TURN_END + "\n"
 
 def escape(text: Column) -> Column:
     marks = "|".join(mark[1:] for mark in (TURN_START, TEXT_START, TURN_END))
-    return F.regexp_replace(F.regexp_replace(text, "&(?=lt;|amp;)", "&amp;"), f"<(?={marks})", "&lt;")
+    guarded = F.regexp_replace(text, "&(?=lt;|amp;)", "&amp;")
+    return F.regexp_replace(guarded, f"<(?={marks})", "&lt;")
 
 
 def unescape(text: Column) -> Column:
@@ -38,33 +39,38 @@ def read_turns(formatted: Column) -> Column:
     )
 
 
-def trainable_text(examples_text: Column, loss_start: Column, loss_end: Column) -> Column:
+def trainable_text(text: Column, loss_start: Column, loss_end: Column) -> Column:
     """What lies under an example's loss mask, unescaped."""
-    return unescape(F.substring(examples_text, loss_start + 1, loss_end - loss_start))
+    return unescape(F.substring(text, loss_start + 1, loss_end - loss_start))
 
 
 def _transcripts(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
     """Each conversation's formatted `transcript`, and the `targets` at which its examples end."""
     role = F.coalesce("role", F.lit("")).alias("role")
     turn = F.struct(F.col("turn").isNull(), "turn", role, whole_text().alias("text"))
-    gathered = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turns = F.sort_array(F.collect_list(turn)).alias("turns")
+    gathered = conversations.groupBy("conv_id").agg(turns)
 
     def written(turn: Column) -> Column:
         body = escape(turn["text"])
         marked = F.lit(TURN_START), escape(turn["role"]), F.lit(TEXT_START), body, F.lit(_CLOSING)
-        is_reply = turn["role"] == ASSISTANT
-        return F.struct(F.concat(*marked).alias("text"), F.when(is_reply, F.length(body)).alias("loss"))
+        loss = F.when(turn["role"] == ASSISTANT, F.length(body))
+        return F.struct(F.concat(*marked).alias("text"), loss.alias("loss"))
 
     def target(end: Column, at: Column) -> Column:
-        is_last = at + 1 == F.size("turns")
-        loss = F.col("turns")[at]["loss"]
-        return F.struct((at + 1).alias("n_turns"), end.alias("end"), loss.alias("loss"), is_last.alias("is_last"))
+        return F.struct(
+            (at + 1).alias("n_turns"),
+            end.alias("end"),
+            F.col("turns")[at]["loss"].alias("loss"),
+            (at + 1 == F.size("turns")).alias("is_last"),
+        )
+
+    def is_wanted(target: Column) -> Column:
+        return target["loss"].isNotNull() | (target["is_last"] & F.lit(keep_unanswered))
 
     formatted = gathered.select("conv_id", F.transform("turns", written).alias("turns"))
     ends = running_sums(F.transform("turns.text", lambda text: F.length(text)))
-    targets = F.filter(
-        F.transform(ends, target), lambda t: t["loss"].isNotNull() | t["is_last"] & F.lit(keep_unanswered)
-    )
+    targets = F.filter(F.transform(ends, target), is_wanted)
     transcript = F.array_join("turns.text", "").alias("transcript")
     return formatted.select("conv_id", transcript, targets.alias("targets"))
 
@@ -84,7 +90,7 @@ def expand_replies(conversations: DataFrame, keep_unanswered: bool = False) -> D
     """
     n_targets, block = F.size("targets"), F.col("block")
     numbers = F.sequence(F.lit(0), F.greatest(n_targets - 1, F.lit(0)), F.lit(REPLIES_PER_TASK))
-    blocks = _transcripts(conversations, keep_unanswered).select("*", F.explode(numbers).alias("block"))
+    blocks = _transcripts(conversations, keep_unanswered).withColumn("block", F.explode(numbers))
     targets = F.slice("targets", block + 1, REPLIES_PER_TASK)
     prefix = F.substring("transcript", 1, F.array_max(targets["end"]))
     blocks = blocks.select("conv_id", "block", prefix.alias("transcript"), targets.alias("targets"))
@@ -115,8 +121,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.when(F.col("is_whole"), read_turns(text)).alias("turns"),
         trainable_text(text, F.col("loss_start"), F.col("loss_end")).alias("trained"),
     )
-    whole = F.struct(F.size("turns").alias("n"), F.sha2(F.array_join(lines, ""), 256).alias("digest"))
-    read = read.select("conv_id", "chars", "trained", F.when(F.isnotnull("turns"), whole).alias("whole"))
+    digest = F.sha2(F.array_join(lines, ""), 256)
+    whole = F.struct(F.size("turns").alias("n"), digest.alias("digest"))
+    read = read.withColumn("whole", F.when(F.isnotnull("turns"), whole)).drop("turns")
     in_order = F.sort_array(F.collect_list(F.struct("chars", "trained")))["trained"]
     summed = read.groupBy("conv_id").agg(
         F.max("whole").alias("whole"),

@@ -7,7 +7,6 @@ train on shards of the examples and their states are averaged after each pass.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +40,8 @@ _SHAPES = ((r"\p{Lu}+", "A"), (r"[^\P{L}\p{Lu}]+", "a"), (r"\p{N}+", "0"))
 class Training:
     """FTRL's learning rate (`alpha`, `beta`) and penalties, and how much it gets to see.
 
-    At most `max_examples` labelled rows are used, chosen by the hash of their id. The shards' states
-    are averaged `mixes` times, each time after `passes` passes over every shard.
+    At most `max_examples` labelled rows are used, chosen by the hash of their id. The shards'
+    states are averaged `mixes` times, each time after `passes` passes over every shard.
     """
 
     alpha: float = 2.0
@@ -104,6 +103,18 @@ def _train_shard(state: np.ndarray, training: Training, examples: pa.Table) -> p
     return pa.table({"shard": batch["shard"][:1], "state": [state]})
 
 
+def _mixed_state(
+    examples: DataFrame, n_shards: int, state: np.ndarray, training: Training
+) -> np.ndarray:
+    """The mean of the states that the shards reach from `state`."""
+    shards = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards))).groupBy("shard")
+    trained = shards.applyInArrow(
+        lambda rows: _train_shard(state, training, rows), "shard bigint, state binary"
+    )
+    states = [np.frombuffer(row.state, np.float32) for row in sorted(trained.collect())]
+    return np.mean(states, axis=0, dtype=np.float64).reshape(state.shape)
+
+
 def fit_classifier(
     documents: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> np.ndarray:
@@ -114,7 +125,8 @@ def fit_classifier(
     """
     known = labels.where(F.col("label").between(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    sample = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(training.max_examples)
+    drawn = known.withColumn("draw", F.xxhash64("doc_id"))
+    sample = drawn.orderBy("draw").limit(training.max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = map_texts(
         texts,
@@ -127,11 +139,7 @@ def fit_classifier(
 
     state = np.zeros((2, _BIAS + 1))
     for _ in range(training.mixes if n_shards else 0):
-        dealt = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        train = partial(_train_shard, state, training)
-        trained = dealt.groupBy("shard").applyInArrow(lambda rows: train(rows), "shard bigint, state binary")
-        states = [np.frombuffer(row.state, np.float32) for row in sorted(trained.collect())]
-        state = np.mean(states, axis=0, dtype=np.float64).reshape(state.shape)
+        state = _mixed_state(examples, n_shards, state, training)
     weights = _weights(*state, training)
     weights[_BIAS] *= _BIAS_VALUE
     return weights.astype(np.float32)

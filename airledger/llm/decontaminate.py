@@ -38,8 +38,8 @@ class Matching:
     """What makes a seed rare, and an alignment a copy.
 
     At each word of an item, the seed is the shortest n-gram of `seed_lengths` whose words have
-    `seed_bits` of surprisal in the corpus, or else the longest. One that over `template_items` items
-    share belongs to a template, and seeds only the items that have nothing rarer.
+    `seed_bits` of surprisal in the corpus, or else the longest. One that over `template_items`
+    items share belongs to a template, and seeds only the items that have nothing rarer.
 
     A passage is a copy if it scores `min_score` of a perfect alignment, or as much as `long_words`
     equal words do; and in any case as much as `min_words` do, so shorter items are never found.
@@ -86,7 +86,8 @@ def _surprisal(texts: DataFrame) -> np.ndarray:
         for chunk in chunks(batches):
             words = _words(chunk["text"])
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            total += np.bincount(_slots(hash_strings(words.vocabulary), _WORD_BITS), uses, len(total))
+            slots = _slots(hash_strings(words.vocabulary), _WORD_BITS)
+            total += np.bincount(slots, uses, len(total))
         seen = np.flatnonzero(total)
         yield pa.record_batch({"slot": seen, "n": total[seen]})
 
@@ -124,7 +125,7 @@ def _rare_seeds(items: DataFrame, template_items: int) -> DataFrame:
     seeds = Lookup.of(shared.where(F.col("n_items") > template_items)).attach(seeds, "seed")
     seeds = seeds.fillna(0, ["n_items"])
     least = F.min("n_items").over(Window.partitionBy("item"))
-    return seeds.withColumn("least", least).where("n_items = least").select("seed", "item", "item_word")
+    return seeds.withColumn("least", least).where("n_items = least").drop("n_items", "least")
 
 
 def _seed_filter(seeds: Lookup) -> tuple[np.ndarray, int]:
@@ -184,7 +185,8 @@ def _align_suspects(matching: Matching, batches: Batches) -> Batches:
         texts = np.split(words.hashes(), words.offsets()[1:-1])
         suspects = chunk["suspects"].to_pylist()
         found = [_copies(text, some, matching) for text, some in zip(texts, suspects)]
-        batch = pa.record_batch({"key": chunk["key"], "matches": pa.array(found, pa.list_(_MATCH_FIELDS))})
+        matches = pa.array(found, pa.list_(_MATCH_FIELDS))
+        batch = pa.record_batch({"key": chunk["key"], "matches": matches})
         yield batch.filter(pa.array(map(bool, found), pa.bool_()))
 
 
@@ -225,7 +227,8 @@ def find_contamination(
 
     suspected = Lookup.of(suspects.table.select("key")).attach(texts, "key", "semi")
     pending = suspects.attach(suspected.dropDuplicates(["key"]), "key", "inner")
-    matches = pending.mapInArrow(partial(_align_suspects, matching), f"key binary, matches {_MATCHES}")
+    aligner = partial(_align_suspects, matching)
+    matches = pending.mapInArrow(aligner, f"key binary, matches {_MATCHES}")
 
     rows = documents.select(bundled(documents, ["matches", "contaminated"]), key)
     return Lookup.of(matches).attach(rows, "key").select(

@@ -48,6 +48,12 @@ def _version() -> Column:
     return F.xxhash64(whole_text()).alias("version")
 
 
+def _is_enough(shared: Column, size_a: Column, size_b: Column, similarity: Similarity) -> Column:
+    """Whether sets of these sizes link if they share so many shingles."""
+    shared = shared.cast("bigint")
+    return 100 * shared >= similarity.percent * (size_a.cast("bigint") + size_b - shared)
+
+
 def _describe(similarity: Similarity, batches: Batches) -> Batches:
     """Each document's size, fingerprint and bitmap. A chunk's first row also has its `repeats`."""
     for chunk in chunks(batches, _COUNT_CHUNK_BYTES):
@@ -107,8 +113,8 @@ def _prefixes(similarity: Similarity, common: tuple, batches: Batches) -> Batche
 def _tile_members(texts: DataFrame, similarity: Similarity, common: tuple) -> DataFrame:
     """Rows of `tile`, `node`, `size`, `rest`, `is_anchor` and the tile's `pivot`.
 
-    An anchor can be the smaller set of a pair that first meets in this tile. The pivot is the anchor
-    with the fewest rarer shingles, which in a crowd of near copies is the least edited one.
+    An anchor can be the smaller set of a pair that first meets in this tile. The pivot is the
+    anchor with the fewest rarer shingles, which in a crowd of near copies is the least edited one.
     """
     schema = "shingle bigint, node bigint, size int, rest int, is_common boolean"
     prefixes = texts.mapInArrow(partial(_prefixes, similarity, common), schema)
@@ -118,9 +124,7 @@ def _tile_members(texts: DataFrame, similarity: Similarity, common: tuple) -> Da
 
     # Linked sets differ in size by less than the ratio of a band.
     band = F.floor(F.log("size") / (math.log(100 / similarity.percent) + 1e-6))
-    can_lead = F.col("rest").cast("bigint") * (100 + similarity.percent) >= F.col("size").cast(
-        "bigint"
-    ) * (2 * similarity.percent)
+    can_lead = _is_enough(F.col("rest"), F.col("size"), F.col("size"), similarity)
     seats = materialize(shared.select("shingle", "node", "size", "rest", band.alias("own_band")))
     seats = seats.withColumn("band", F.explode(F.array("own_band", F.col("own_band") - 1)))
     seats = seats.withColumn("is_anchor", can_lead & (F.col("band") == F.col("own_band")))
@@ -167,7 +171,7 @@ def _screen_cells(similarity: Similarity, batches: Batches) -> Batches:
                 differing = np.bitwise_count(bits_b[others] ^ bits_a[row]).sum(axis=1, dtype=int)
                 at_most = (size_a[row] + size_b[others] - differing) // 2
                 partners = node_b[others[at_most >= needed[row, others]]]
-                found.append(np.stack([np.minimum(partners, node_a[row]), np.maximum(partners, node_a[row])]))
+                found.append(np.sort(np.broadcast_arrays(partners, node_a[row]), axis=0))
             if len(found) > 4 * BLOCK_SETS:
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b"])
                 del found[1:]
@@ -186,7 +190,8 @@ def _screen(seats: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> Dat
     )
     sizes = Lookup.of(sizes.where("left_blocks > 0 AND right_blocks > 0"))
     seats = sizes.attach(seats, "contest", "inner").join(bitmaps.hint("merge"), "node")
-    own = F.pmod(F.xxhash64("node"), F.when(is_left, F.col("left_blocks")).otherwise(F.col("right_blocks")))
+    n_own = F.when(is_left, F.col("left_blocks")).otherwise(F.col("right_blocks"))
+    own = F.pmod(F.xxhash64("node"), n_own)
     n_others = F.when(is_left, F.col("right_blocks")).otherwise(F.col("left_blocks"))
     seats = seats.withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
     cell = F.when(is_left, F.array(own, "other")).otherwise(F.array("other", own))
@@ -228,14 +233,10 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 def _against_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats for a contest between each pivot and the members of all its tiles."""
-    total = F.col("size").cast("bigint") + F.col("pivot.size")
-    at_most = F.least("rest", "pivot.rest").cast("bigint")
-    members = members.where(at_most * (100 + similarity.percent) >= total * similarity.percent)
-
-    def seat(node: str, size: str, is_left: bool) -> Column:
-        return F.struct(F.col(node).alias("node"), F.col(size).alias("size"), F.lit(is_left).alias("is_left"))
-
-    both = F.array(seat("pivot.node", "pivot.size", True), seat("node", "size", False))
+    at_most = F.least("rest", "pivot.rest")
+    members = members.where(_is_enough(at_most, F.col("size"), F.col("pivot.size"), similarity))
+    pivot = F.struct("pivot.node", "pivot.size", F.lit(True).alias("is_left"))
+    both = F.array(pivot, F.struct("node", "size", F.lit(False).alias("is_left")))
     seats = members.select(F.col("pivot.node").alias("contest"), F.inline(both)).distinct()
     return materialize(seats.withColumns({"rest": F.col("size"), "label": F.col("node")}))
 
@@ -255,10 +256,12 @@ def _across_groups(members: DataFrame, groups: Lookup) -> DataFrame:
         return F.when(takes_part, F.struct(contest, F.lit(is_left).alias("is_left")))
 
     roles = F.array(
-        role(is_anchor, inside, True), role(F.lit(True), F.lit(False), False), role(~inside, F.lit(True), False)
+        role(is_anchor, for_insiders=inside, is_left=True),
+        role(F.lit(True), for_insiders=F.lit(False), is_left=False),
+        role(~inside, for_insiders=F.lit(True), is_left=False),
     )
-    seats = members.select("node", "size", "rest", label.alias("label"), F.inline(F.array_compact(roles)))
-    return materialize(seats)
+    seats = F.inline(F.array_compact(roles))
+    return materialize(members.select("node", "size", "rest", label.alias("label"), seats))
 
 
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -273,7 +276,9 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     rows = rows.where("doc_id IS NOT NULL AND size > 0")
     chosen = rows.groupBy("doc_id").agg(F.min(F.struct("version", "fingerprint")).alias("chosen"))
     chosen = materialize(chosen.select("doc_id", "chosen.*"))
-    firsts = chosen.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    firsts = chosen.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n")
+    )
     copies = Lookup.of(firsts.where("n > 1").drop("n")).attach(chosen, "fingerprint", "inner")
     copies = materialize(copies.where("doc_id != node").select("doc_id", "version", "node"))
     versions = rows.select("doc_id", "version").join(chosen, ["doc_id", "version"], "anti")
@@ -285,13 +290,14 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts, bitmaps = of_nodes(texts, "text"), of_nodes(described.where("size > 0"), "bitmap")
     members = _tile_members(texts, similarity, _common_shingles(described))
-    links = _links(_screen(_against_pivots(members, similarity), bitmaps, similarity), texts, similarity)
+    seats = _against_pivots(members, similarity)
+    links = _links(_screen(seats, bitmaps, similarity), texts, similarity)
     seats = _across_groups(members, Lookup.of(connected_components(links)))
     links = links.union(_links(_screen(seats, bitmaps, similarity), texts, similarity))
 
     labels = materialize(connected_components(links.union(copies.select("doc_id", "node"))))
     least = Lookup.of(labels.groupBy("label").agg(F.min("node").alias("component_id")))
-    components = least.attach(labels, "label", "inner").select(F.col("node").alias("doc_id"), "component_id")
+    components = least.attach(labels.withColumnRenamed("node", "doc_id"), "label", "inner")
     return described.join(components, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -299,7 +305,9 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def near_duplicate_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_components(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """For each row `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
 
     A null or wordless text has no shingles and links with nothing. A row without `doc_id` has no
@@ -328,6 +336,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     repeated = fates.table.where("stays")
     if repeated.isEmpty():
         return single.select("row.*")
-    order = F.struct(~F.coalesce(F.col("row.text").rlike(r"\S"), F.lit(False)), F.xxhash64("row.text"))
-    first = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.min_by("row", order).alias("row"))
-    return single.union(first.select("row")).select("row.*")
+    text = F.coalesce("row.text", F.lit(""))
+    first = F.min_by("row", F.struct(~text.rlike(r"\S"), F.xxhash64(text))).alias("row")
+    firsts = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(first)
+    return single.union(firsts.select("row")).select("row.*")

@@ -32,7 +32,7 @@ _KMEANS_STEPS = 8
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`centroids` has a column for each entry of `languages`, and `floors` its least usual cosine."""
+    """`centroids` has a column for each entry of `languages`; `floors` are their least cosines."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -105,9 +105,9 @@ def _spherical_kmeans(rows: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """The rows whose `draw`, the hash of their text, is among the `size` least of their language."""
+    """The rows whose `draw`, the hash of their text, is among their language's `size` least."""
     drawn = texts.withColumn("draw", F.xxhash64("text"))
-    # Spark keeps the first ranks of each task before the shuffle, so a common language is no burden.
+    # Each task keeps only its first ranks before the shuffle, so a common language is no burden.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     least = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
     least = least.where(F.col("rank") <= size)
@@ -147,10 +147,11 @@ def fit_languages(
         rows = SparseRows.from_arrow(batch["features"], batch["weights"])
         found, cosines = _spherical_kmeans(rows, centroids)
         floor = reject_below * np.quantile(cosines, 0.01)
-        return pa.table({"lang": batch["lang"][:1], "floor": [floor], "centroids": [found.T.tobytes()]})
+        return pa.table({"lang": batch["lang"][:1], "floor": [floor], "found": [found.T.tobytes()]})
 
     distinct = materialize(vectors).dropDuplicates(["lang", "draw"])
-    fitted = distinct.groupBy("lang").applyInArrow(cluster, "lang string, floor double, centroids binary")
+    schema = "lang string, floor double, found binary"
+    fitted = distinct.groupBy("lang").applyInArrow(cluster, schema)
     columns = [
         (lang, floor, centroid)
         for lang, floor, found in sorted(map(tuple, fitted.collect()))

@@ -48,7 +48,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, window: int = WINDO
 
 
 def _slots(layouts: list[Layout], window: int) -> pa.Table:
-    """For each run of each layout, the range of ranks among the pieces of its length that it takes."""
+    """For each run of each layout, the ranks that it takes among the pieces of its length."""
     slots, given, sequence = [], [0] * (window + 1), 0
     for runs, count in layouts:
         offset = 0
@@ -95,7 +95,8 @@ def place_pieces(
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length between 1 and {window}")
 
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(histogram, depth, bins), window))
+    layouts = plan_layouts(histogram, depth, bins)
+    slots = pieces.sparkSession.createDataFrame(_slots(layouts, window))
     takes = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     placed = _ranked(stored, histogram).join(F.broadcast(slots), takes)
     return placed.selectExpr(

@@ -85,7 +85,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model of those that aren't held out."""
     documents = read_corpus_table(spark, data_dir)
-    found = identify_languages(documents, fit_languages(documents.where(~is_held_out())), ["doc_id"])
+    model = fit_languages(documents.where(~is_held_out()))
+    found = identify_languages(documents, model, ["doc_id"])
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 

@@ -60,7 +60,8 @@ def _repeated_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's lines with a word that equal an earlier one, and their share of characters."""
     lists = pc.split_pattern(texts, "\n")
     coded = lists.flatten().dictionary_encode()
-    codes, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), np.diff(lists.offsets))
+    codes = coded.indices.to_numpy()
+    owner = np.repeat(np.arange(len(texts)), np.diff(lists.offsets))
     chars = pc.utf8_length(pc.ascii_trim_whitespace(coded.dictionary)).to_numpy()[codes]
     repeated = seen_before(owner * len(coded.dictionary) + codes) & (chars > 0)
     total = partial(np.bincount, owner, minlength=len(texts))

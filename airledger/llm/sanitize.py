@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.columns import bundled, whole_text
-from airledger.llm.spans import MATCHES, find_matches, in_order, let, replace_spans, with_slicer
+from airledger.llm.spans import (
+    MATCHES,
+    Slicer,
+    find_matches,
+    in_order,
+    let,
+    replace_spans,
+    with_slicer,
+)
 from airledger.operators.lookup import Lookup
 from airledger.scratch import materialize, materialize_counting
 
@@ -96,7 +104,7 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     """For each text its `mentions`: the `entity`, and the `terms` around it with a gap between."""
     text = F.col("text")
 
-    def mention(cut: Callable[[Column, Column], Column], span: Column) -> Column:
+    def mention(cut: Slicer, span: Column) -> Column:
         start, end, value = span["start"], span["end"], span["value"]
         before = _terms(cut(F.greatest(start - reach, F.lit(0)), start))
         after = _terms(cut(end, end + reach))
@@ -182,9 +190,9 @@ def _with_replacements(rows: DataFrame, replacements: Lookup) -> DataFrame:
     # A term discloses wherever it stands, so two texts with one key do no harm.
     keyed = rows.withColumn("key", F.xxhash64("text"))
     terms = keyed.select("key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    entries = F.collect_set(F.struct("term", "replacement"))
+    found = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
     hits = replacements.attach(terms, "term", "inner").groupBy("key")
-    return Lookup.of(hits.agg(F.map_from_entries(entries).alias("replacements"))).attach(keyed, "key")
+    return Lookup.of(hits.agg(found.alias("replacements"))).attach(keyed, "key")
 
 
 def sanitize(

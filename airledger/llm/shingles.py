@@ -26,7 +26,7 @@ class Similarity:
         return -(-self.percent * (size_a + size_b) // (100 + self.percent))
 
     def prefix_length(self, size: int) -> int:
-        """Of two linked sets in one order, each has a common shingle among this many of its first."""
+        """In any one order, linked sets share a shingle among this many of their first."""
         return size - -(-self.percent * size // 100) + 1 if size else 0
 
 
@@ -60,9 +60,8 @@ def bitmap(shingles: np.ndarray) -> bytes:
 
 def folded(bitmaps: list[bytes], size: int) -> np.ndarray:
     """Signatures as rows of 64-bit words, each folded to the one of `size` bytes for its set."""
-    rows = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
-    width = size // 8
-    return np.array([r if len(r) == width else np.bitwise_xor.reduce(r.reshape(-1, width)) for r in rows])
+    layers = (np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8) for bitmap in bitmaps)
+    return np.array([rows[0] if len(rows) == 1 else np.bitwise_xor.reduce(rows) for rows in layers])
 
 
 def repeats_across(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

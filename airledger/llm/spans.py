@@ -11,6 +11,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Slicer = Callable[[Column, Column], Column]
+
 MATCHES = "array<struct<start:int,end:int,value:string,kind:string>>"
 
 # Java's decoder drops one leading byte order mark, so each slice is given one to drop.
@@ -77,10 +79,10 @@ def as_text(spans: Column) -> Column:
     return F.array_join(written, ",")
 
 
-def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_slicer(text: Column, body: Callable[[Slicer], Column]) -> Column:
     """`body` applied to a function that cuts `text` from a start to an end without searching it."""
 
-    def slicer(wide: Column) -> Callable[[Column, Column], Column]:
+    def slicer(wide: Column) -> Slicer:
         def cut(start: Column, end: Column) -> Column:
             stretch = F.substring(wide, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), stretch), "UTF-32")
@@ -97,10 +99,11 @@ def replace_spans(text: Column, spans: Column) -> Column:
     rest of its text too.
     """
 
-    def rewritten(cut: Callable[[Column, Column], Column], reached: Column) -> Column:
+    def rewritten(cut: Slicer, reached: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            return F.when(span["end"] > done, F.concat(cut(done, span["start"]), span["replacement"]))
+            written = F.concat(cut(done, span["start"]), span["replacement"])
+            return F.when(span["end"] > done, written)
 
         rest = cut(F.array_max(reached), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

@@ -2,7 +2,7 @@
 
 A dataset is a folder with `shards/` (see `seekable`) and `manifest/`, a Parquet table that lists
 the shards in order. Every attempt of a task writes files of its own, and only those of successful
-attempts reach the manifest, which is written last. So a lost executor leaves unlisted files at most.
+attempts reach the manifest, which is written last. A lost executor leaves at most unlisted files.
 """
 
 import uuid

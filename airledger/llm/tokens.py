@@ -25,7 +25,7 @@ _MARKS = string.punctuation.replace("'", "").encode()
 # The first bytes of those UTF-8 sequences among which are white space characters.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # A tokenizer that gives other ids for this text when it is cut at words is given whole texts.
-_PROBE = "It's  a probe,\n\n of 12 345 cuts;\tdon't   merge\r\nÉté 世界 é ́x !? . \n"
+_PROBE = "It's  a probe,\n\n of 12 345 cuts;\tdon't \u00a0 merge\r\nÉté 世界 e\u0301 \u0301x !? . \n"
 
 
 @dataclass(frozen=True)
