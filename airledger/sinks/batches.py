@@ -1,7 +1,13 @@
 """Parquet tables that a stream appends to, batch by batch."""
 
+import datetime
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airledger.functions.times import utc_day
 from airledger.storage import exists, literal, qualify
 
 
@@ -14,4 +20,30 @@ def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows that `append_batch`, or Spark's own file sink, has written to `folder` so far."""
     if not exists(qualify(spark, folder)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(literal(folder)).drop("batch")
+    return spark.read.schema(schema).parquet(literal(folder)).drop("day", "batch")
+
+
+@dataclass(frozen=True)
+class DayLog:
+    """Rows appended by the day of their `reading_time`, so that a batch can look up a few days."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. If the batch comes again, they replace themselves."""
+        filed = rows.withColumns({"day": utc_day(F.col("reading_time")), "batch": F.lit(batch_id)})
+        writer = filed.hint("rebalance", "day").write.partitionBy("day", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+
+    def before(self, batch_id: int, days: Iterable[datetime.date]) -> DataFrame:
+        """The rows of some days that earlier batches added. No other day is listed."""
+        root = qualify(self.spark, self.folder)
+        folders = [f"{root}/day={day}" for day in sorted(set(days))]
+        folders = [literal(folder) for folder in folders if exists(folder)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(f"{self.schema}, day date, batch bigint")
+        rows = reader.option("basePath", root).parquet(*folders)
+        return rows.where(F.col("batch") < batch_id).drop("day", "batch")

@@ -11,32 +11,32 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from airledger.csv_format import READ_OPTIONS
 from airledger.functions.keys import key_of_scanned_file
 from airledger.functions.times import HOUR_SECONDS
-from airledger.operators.readings import timely, upload_delay, with_times
+from airledger.operators.readings import upload_delay, with_times
 from airledger.scratch import temporary_tables
+from airledger.sinks.batches import append_batch
 from airledger.storage import literal, path_of, qualify
 from airledger.tables import Feed
 
 log = logging.getLogger(__name__)
 
-MAX_DELAY_SECONDS = 48 * HOUR_SECONDS
-# An hour more than the delay, so that a reading exactly on the limit is ahead of the watermark.
-WATERMARK_DELAY = f"{MAX_DELAY_SECONDS + HOUR_SECONDS} seconds"
+Handler = Callable[[DataFrame, int], None]
 
+MAX_DELAY_SECONDS = 48 * HOUR_SECONDS
 
-class RowsOutOfOrder(Exception):
-    """Files arrived so far out of upload order that a job's state had already been closed."""
+# By default Spark passes over a file that was modified a week before the newest one.
+_ANY_FILE_AGE = "1000000d"
 
 
 @dataclass(frozen=True)
 class Arrivals:
     """A folder in which files of one feed keep arriving, each appearing whole.
 
+    Every file is read once, however old it is and in whatever order it comes.
+
     format: 'parquet' for landed readings that carry `file_key`, `line_no` and `uploaded_at`, or
         'csv' for raw uploads, whose path and modification time stand in for the first and last.
     cell_schema: the columns of raw uploads, in order, if they are not the feed's usual ones.
     batch_bytes: the most input that one batch takes.
-    memory: how long the names of handled files are kept in memory. A file whose modification time
-        is older than that when it appears counts as handled.
     every: a pause between batches, such as '1 minute', to keep running instead of stopping.
     """
 
@@ -45,13 +45,12 @@ class Arrivals:
     format: str = "parquet"
     cell_schema: str | None = None
     batch_bytes: int = 64 * 2**30
-    memory: str = "90d"
     every: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         folder = qualify(spark, self.folder)
         reader = spark.readStream.options(
-            recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes, maxFileAge=self.memory
+            recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes, maxFileAge=_ANY_FILE_AGE
         )
         if self.format == "parquet":
             return reader.schema(self.feed.schema).parquet(literal(folder))
@@ -64,23 +63,12 @@ class Arrivals:
             }
         )
 
-    def on_time(self, spark: SparkSession) -> DataFrame:
-        """The readings uploaded within 48 hours of their time.
-
-        They are picked by their own upload time, so a fast clock never moves a watermark.
-        """
-        return timely(self.read(spark), MAX_DELAY_SECONDS)
-
     def start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.trigger(**trigger).option("checkpointLocation", progress_folder).start()
 
     def start_batches(
-        self,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        progress_folder: str,
-        mode: str = "append",
+        self, rows: DataFrame, handle: Handler, progress_folder: str
     ) -> StreamingQuery:
         """Call `handle` for each batch. After a restart the last one may come again."""
 
@@ -88,23 +76,34 @@ class Arrivals:
             with temporary_tables():
                 handle(batch, batch_id)
 
-        return self.start(
-            rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), progress_folder
-        )
+        return self.start(rows.writeStream.foreachBatch(handle_and_tidy), progress_folder)
 
-    def start_side_output(self, spark: SparkSession, output: str) -> StreamingQuery:
-        """Append the rows that `on_time` leaves out to `untimely`, each with a `reason`."""
-        rows = self.read(spark)
+    def start_on_time(
+        self, spark: SparkSession, handle: Handler, output: str, name: str
+    ) -> StreamingQuery:
+        """Call `handle` with each batch's readings that were uploaded within 48 hours.
+
+        The others go to `untimely`, each with a `reason`. A row's own upload time decides, and both
+        are written before the batch counts as done, so every row ends up in exactly one of them.
+        """
         reason = (
             F.when(F.col("reading_time").isNull(), "undated")
             .when(upload_delay() < 0, "early")
             .when(upload_delay() > MAX_DELAY_SECONDS, "late")
         )
-        untimely = (
-            with_times(rows).select(*rows.columns, reason.alias("reason")).dropna(subset="reason")
-        )
-        writer = untimely.writeStream.format("parquet").option("path", f"{output}/untimely")
-        return self.start(writer, f"{output}/progress/untimely")
+        rows = self.read(spark)
+
+        def divide(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                untimely = batch.dropna(subset="reason").select(*rows.columns, "reason")
+                append_batch(untimely, f"{output}/untimely", batch_id)
+                handle(batch.where(F.isnull("reason")), batch_id)
+            finally:
+                batch.unpersist()
+
+        judged = with_times(rows).withColumn("reason", reason)
+        return self.start_batches(judged, divide, f"{output}/progress/{name}")
 
 
 def _report_batches(query: StreamingQuery, after: int) -> int:
@@ -121,8 +120,6 @@ def _report_batches(query: StreamingQuery, after: int) -> int:
             progress.numInputRows,
             metrics or "",
         )
-        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise RowsOutOfOrder(f"batch {after} had {dropped} rows or groups behind the watermark")
     return after
 
 

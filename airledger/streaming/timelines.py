@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.times import DAY_SECONDS, seconds_between, slot_of, utc_day
+from airledger.operators.lookup import Lookup
 from airledger.operators.readings import measuring, named
 from airledger.operators.runs import equal_runs
-from airledger.scratch import materialize, materialize_counting
+from airledger.scratch import materialize_counting
 from airledger.sinks.stored_table import StoredTable
-from airledger.streaming.arrivals import MAX_DELAY_SECONDS, Arrivals, RowsOutOfOrder
+from airledger.streaming.arrivals import Arrivals
 
 _SESSION_SCHEMA = "name string, start_time timestamp, end_time timestamp, reading_count bigint"
 _ALERT_SCHEMA = "name string, raised_at timestamp, cleared_at timestamp, peak_pm25 double"
-_PENDING_SCHEMA = "name string, reading_time timestamp, pm25 double"
+_LEVEL_SCHEMA = "name string, reading_time timestamp, pm25 double"
 
 
-def _parts_since(table: StoredTable, epoch_seconds: int | None) -> list[str]:
+def _parts_since(table: StoredTable, epoch_seconds: int) -> list[str]:
     """The day parts from the one that holds the instant on, and the part without a day."""
-    if epoch_seconds is None:
-        return table.parts()
     day = datetime.date(1970, 1, 1) + datetime.timedelta(epoch_seconds // DAY_SECONDS)
     return [part for part in table.parts() if part >= day.isoformat()]
 
@@ -69,7 +68,7 @@ def start_sessions(
         if table.has_batch(batch_id):
             return
         # Readings in one slot as long as the gap always belong to one session.
-        slots = batch.groupBy("name", slot_of(time, max_gap_seconds).alias("slot")).agg(
+        slots = named(batch).groupBy("name", slot_of(time, max_gap_seconds).alias("slot")).agg(
             F.min(time).alias("start_time"),
             F.max(time).alias("end_time"),
             F.count("*").alias("reading_count"),
@@ -82,12 +81,7 @@ def start_sessions(
             merged = merge_spans(table.read(parts).unionByName(spans), max_gap_seconds)
             table.replace(merged, parts, batch_id=batch_id)
 
-    return [
-        arrivals.start_batches(
-            named(arrivals.on_time(spark)), update, f"{output}/progress/sessions"
-        ),
-        arrivals.start_side_output(spark, output),
-    ]
+    return [arrivals.start_on_time(spark, update, output, "sessions")]
 
 
 def alerts(spark: SparkSession, output: str) -> StoredTable:
@@ -114,56 +108,39 @@ def start_alerts(
     raise_above: float = 50,
     clear_below: float = 35,
 ) -> list[StreamingQuery]:
-    """Keep each station's fine dust alerts current in `alerts`; files must arrive in upload order.
+    """Keep each station's fine dust alerts current in `alerts`, in whatever order files arrive.
 
-    Nothing before the horizon, 48 hours behind the newest upload, can change any more. Only the
-    readings since then are kept, and for an alert that was open at the horizon one stand-in reading
-    with its start and its peak so far. Each batch works out the alerts from those again.
+    The greatest value of each station and instant is kept by day in `levels`. A batch works out
+    again only the alerts that were not yet cleared at its earliest reading, from the levels since.
     """
     table = alerts(spark, output)
-    pending = StoredTable(spark, f"{output}/pending", _PENDING_SCHEMA, F.lit("all"))
     time, pm25 = F.col("reading_time"), F.col("pm25")
+    levels = StoredTable(spark, f"{output}/levels", _LEVEL_SCHEMA, utc_day(time))
 
-    def deciding(levels: DataFrame) -> DataFrame:
-        return levels.where((pm25 > raise_above) | (pm25 < clear_below))
+    def greatest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("name", time).agg(F.max(pm25).alias("pm25"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if pending.has_batch(batch_id):
+        if table.has_batch(batch_id):
             return
         new, seen = materialize_counting(
-            batch.groupBy("name", time).agg(
-                F.max(pm25).alias("pm25"), F.max("uploaded_at").alias("uploaded_at")
-            ),
-            first=F.min(F.unix_seconds(time)),
-            newest_upload=F.max(F.unix_seconds("uploaded_at")),
+            greatest(named(measuring(batch, "pm25"))), first=F.min(F.unix_seconds(time))
         )
         if not seen["rows"]:
             return
-        old_horizon = pending.note("horizon")
-        horizon = seen["newest_upload"] - MAX_DELAY_SECONDS
-        if old_horizon is not None:
-            if seen["first"] < old_horizon:
-                raise RowsOutOfOrder(f"batch {batch_id} has readings from before the horizon")
-            horizon = max(horizon, old_horizon)
-
-        levels = pending.read().unionByName(new.drop("uploaded_at"))
-        levels = materialize(levels.groupBy("name", time).agg(F.max(pm25).alias("pm25")))
-        if not table.has_batch(batch_id):
-            parts = _parts_since(table, old_horizon)
-            settled = table.read(parts).where(F.unix_seconds("cleared_at") < F.lit(old_horizon))
-            table.replace(
-                settled.union(find_alerts(deciding(levels), raise_above)), parts, batch_id=batch_id
-            )
-
-        is_past = F.unix_seconds(time) < horizon
-        still_open = (
-            find_alerts(deciding(levels.where(is_past)), raise_above).where(F.isnull("cleared_at"))
-        )
-        kept = levels.where(~is_past).union(still_open.drop("cleared_at"))
-        pending.replace(kept, batch_id=batch_id, horizon=horizon)
-
-    readings = named(measuring(arrivals.on_time(spark), "pm25"))
-    return [
-        arrivals.start_batches(readings, update, f"{output}/progress/alerts"),
-        arrivals.start_side_output(spark, output),
-    ]
+        levels.merge(new, greatest)
+
+        first, parts = F.timestamp_seconds(F.lit(seen["first"])), _parts_since(table, seen["first"])
+        is_settled = F.coalesce(F.col("cleared_at") < first, F.lit(False))
+        stored = table.read(parts)
+        ongoing = stored.where(~is_settled & (F.col("raised_at") < first))
+        ongoing = Lookup.of(ongoing.select("name", "raised_at"))
+        raised = ongoing.table.agg(F.min(F.unix_seconds("raised_at"))).first()[0]
+
+        since = levels.read(_parts_since(levels, seen["first"] if raised is None else raised))
+        deciding = since.where((pm25 > raise_above) | (pm25 < clear_below))
+        deciding = ongoing.attach(deciding, "name").where(time >= F.coalesce("raised_at", first))
+        found = find_alerts(deciding.drop("raised_at"), raise_above)
+        table.replace(stored.where(is_settled).union(found), parts, batch_id=batch_id)
+
+    return [arrivals.start_on_time(spark, update, output, "alerts")]

@@ -1,22 +1,28 @@
-"""Streams whose state Spark holds, and drops again as the watermark passes.
+"""Streams that relate each reading to others near it in time: hours, copies and pairs.
 
-They use the readings uploaded within 48 hours, and need files to arrive in upload order. Then no
-such reading can be behind the watermark; `wait_for` raises if one ever is.
+They use the readings uploaded within 48 hours. What they must remember lies in tables stored by
+day, of which a batch opens only the days that it touches. So nothing is held in memory between
+batches, and neither the order of files nor the size of batches can change a result.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.measures import kmh
 from airledger.functions.text import non_empty
-from airledger.functions.times import HOUR_SECONDS, slot_of, utc_day
-from airledger.operators.readings import in_cities, measuring
-from airledger.sinks.batches import append_batch, read_appended
+from airledger.functions.times import HOUR_SECONDS, seconds_between, slot_of, utc_day
+from airledger.operators.lookup import Lookup
+from airledger.operators.readings import in_cities, measuring, timely
+from airledger.scratch import materialize_counting
+from airledger.sinks.batches import DayLog, append_batch, read_appended
 from airledger.sinks.stored_table import StoredTable
-from airledger.streaming.arrivals import WATERMARK_DELAY, Arrivals
+from airledger.streaming.arrivals import MAX_DELAY_SECONDS, Arrivals
 
-PAIRING_LANES = 2
+# An address whose readings and reports of one hour can make more pairs is shared between tasks.
+PAIRS_PER_LANE = 1_000_000
 
 _HOURS_SCHEMA = (
     "city string, hour_start timestamp, reading_count bigint, mean_pm25 double, max_pm25 double"
@@ -24,12 +30,22 @@ _HOURS_SCHEMA = (
 _READING_SCHEMA = (
     "name string, reading_time timestamp, location_name string, pm25 double, pm10 double"
 )
+_HELD_SCHEMA = """
+    location_name string, reading_time timestamp, file_key string, line_no bigint,
+    is_weather boolean, pm25 double, temperature double, wind_speed_kmh double
+"""
 _PAIR_SCHEMA = """
     file_key string, line_no bigint, weather_file_key string, weather_line_no bigint,
     pm25 double, temperature double, wind_speed_kmh double
 """
 
 
+def _with_days(rows: DataFrame) -> tuple[DataFrame, list[datetime.date]]:
+    """The rows, written once, and the days of their readings."""
+    stored, seen = materialize_counting(rows, days=F.collect_set(utc_day(F.col("reading_time"))))
+    return stored, seen["days"]
+
+
 def city_hours(spark: SparkSession, output: str) -> StoredTable:
     """The table that `start_city_hours` keeps, stored by day."""
     return StoredTable(spark, f"{output}/hours", _HOURS_SCHEMA, utc_day(F.col("hour_start")))
@@ -38,31 +54,26 @@ def city_hours(spark: SparkSession, output: str) -> StoredTable:
 def start_city_hours(spark: SparkSession, arrivals: Arrivals, output: str) -> list[StreamingQuery]:
     """Keep the fine dust of each city and hour current in `city_hours`, open hours included."""
     table = city_hours(spark, output)
-    hours = (
-        in_cities(measuring(arrivals.on_time(spark), "pm25"))
-        .withWatermark("reading_time", WATERMARK_DELAY)
-        .groupBy("city", F.window("reading_time", "1 hour"))
-        .agg(
+    count = F.col("reading_count")
+
+    def combined(hours: DataFrame) -> DataFrame:
+        return hours.groupBy("city", "hour_start").agg(
+            F.sum(count).alias("reading_count"),
+            (F.sum(count * F.col("mean_pm25")) / F.sum(count)).alias("mean_pm25"),
+            F.max("max_pm25").alias("max_pm25"),
+        )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        hours = in_cities(measuring(batch, "pm25")).groupBy("city", "hour_start").agg(
             F.count("*").alias("reading_count"),
             F.avg("pm25").alias("mean_pm25"),
             F.max("pm25").alias("max_pm25"),
         )
-        .select(
-            "city",
-            F.col("window.start").alias("hour_start"),
-            "reading_count",
-            "mean_pm25",
-            "max_pm25",
-        )
-    )
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, ["city", "hour_start"])
+        table.merge(hours, combined, batch_id=batch_id)
 
-    return [
-        arrivals.start_batches(hours, update, f"{output}/progress/hours", mode="update"),
-        arrivals.start_side_output(spark, output),
-    ]
+    return [arrivals.start_on_time(spark, update, output, "hours")]
 
 
 def unique_readings(spark: SparkSession, output: str) -> DataFrame:
@@ -75,30 +86,22 @@ def start_deduplicating(
 ) -> list[StreamingQuery]:
     """Append each distinct pollution reading to `unique_readings` once, when it is first seen.
 
-    `dropDuplicates` would send every copy to the task that holds its state. An aggregation merges
-    copies before the shuffle, and a reading is new if it has been seen in just one batch.
+    A batch's copies are merged before they are shuffled, then compared with their stored days.
     """
-    readings = arrivals.on_time(spark).select(
-        non_empty(F.col("name")).alias("name"),
-        "reading_time",
-        non_empty(F.col("location_name")).alias("location_name"),
-        "pm25",
-        "pm10",
-    )
-    sightings = (
-        readings.withColumn("batch_time", F.current_timestamp())
-        .withWatermark("reading_time", WATERMARK_DELAY)
-        .groupBy(*readings.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-    def append(seen: DataFrame, batch_id: int) -> None:
-        append_batch(seen.where("is_new").drop("is_new"), f"{output}/readings", batch_id)
+    stored = DayLog(spark, f"{output}/readings", _READING_SCHEMA)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        readings = batch.select(
+            non_empty(F.col("name")).alias("name"),
+            "reading_time",
+            non_empty(F.col("location_name")).alias("location_name"),
+            "pm25",
+            "pm10",
+        )
+        distinct, days = _with_days(readings.distinct())
+        stored.append(distinct.subtract(stored.before(batch_id, days)), batch_id)
 
-    return [
-        arrivals.start_batches(sightings, append, f"{output}/progress/readings", mode="update"),
-        arrivals.start_side_output(spark, output),
-    ]
+    return [arrivals.start_on_time(spark, append, output, "readings")]
 
 
 def weather_pairs(spark: SparkSession, output: str) -> DataFrame:
@@ -106,54 +109,42 @@ def weather_pairs(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/pairs", _PAIR_SCHEMA)
 
 
-def start_pairing(
-    spark: SparkSession,
-    pollution: Arrivals,
-    weather: Arrivals,
-    output: str,
-    lanes: int = PAIRING_LANES,
-) -> list[StreamingQuery]:
-    """Append to `weather_pairs` each pollution reading with each weather report from its address
-    in the hour up to it, whichever arrives first.
+def new_pairs(new: DataFrame, held: DataFrame, pairs_per_lane: int = PAIRS_PER_LANE) -> DataFrame:
+    """The pairs of a reading and a weather report of which at least one is `new` and not `held`.
 
-    The join key includes the hour, so a reading is compared with two hours of reports and not with
-    all that are held. An address's readings of one hour are further dealt out over `lanes` tasks,
-    at the price of holding each report that many times.
+    The join key includes the hour, so a reading meets two hours of reports only. Where that is
+    still many, the readings are dealt over lanes and the reports are sent to each of them.
     """
-
-    def at_addresses(arrivals: Arrivals) -> DataFrame:
-        return arrivals.on_time(spark).where(F.col("location_name") != "")
-
-    def each(*values: Column) -> Column:
-        return F.explode(F.array(*values))
-
-    hour = slot_of(F.col("reading_time"), HOUR_SECONDS)
-    readings = at_addresses(pollution).select(
-        "location_name",
-        hour.alias("hour"),
-        F.pmod(F.hash("file_key", "line_no"), lanes).alias("lane"),
-        "reading_time",
-        "file_key",
-        "line_no",
-        "pm25",
+    is_weather, hour = F.col("is_weather"), slot_of(F.col("reading_time"), HOUR_SECONDS)
+    hours = F.when(is_weather, F.array(hour, hour + 1)).otherwise(F.array(hour))
+    rows = new.withColumn("is_new", F.lit(True))
+    rows = rows.unionByName(held.withColumn("is_new", F.lit(False)))
+    rows, place = rows.withColumn("hour", F.explode(hours)), ["location_name", "hour"]
+
+    n_readings, n_reports = F.count_if(~is_weather), F.count_if(is_weather)
+    lanes = F.least(n_readings, F.ceil(n_readings / pairs_per_lane * n_reports))
+    crowded = Lookup.of(rows.groupBy(*place).agg(lanes.alias("lanes")).where("lanes > 1"))
+    rows = crowded.attach(rows, place).fillna(1, ["lanes"])
+
+    lane = F.pmod(F.xxhash64("file_key", "line_no"), "lanes").alias("lane")
+    readings = rows.where(~is_weather).select(
+        *place, lane, "is_new", "reading_time", "file_key", "line_no", "pm25"
     )
-    reports = at_addresses(weather).select(
-        "location_name",
-        each(hour, hour + 1).alias("hour"),
-        each(*map(F.lit, range(lanes))).alias("lane"),
+    reports = rows.where(is_weather).select(
+        *place,
+        F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
+        F.col("is_new").alias("is_new_report"),
         F.col("reading_time").alias("weather_time"),
         F.col("file_key").alias("weather_file_key"),
         F.col("line_no").alias("weather_line_no"),
-        F.col("weather_temperature").alias("temperature"),
-        kmh(F.col("weather_windspeed")).alias("wind_speed_kmh"),
-    )
-    readings = readings.withWatermark("reading_time", WATERMARK_DELAY).alias("p")
-    reports = reports.withWatermark("weather_time", WATERMARK_DELAY).alias("w")
-    paired = F.expr(
-        "p.location_name = w.location_name AND p.hour = w.hour AND p.lane = w.lane "
-        "AND weather_time <= reading_time AND weather_time > reading_time - INTERVAL 60 MINUTES"
+        "temperature",
+        "wind_speed_kmh",
     )
-    pairs = readings.join(reports, paired).select(
+    key = [*place, "lane"]
+    pairs = readings.where("is_new").join(reports, key)
+    pairs = pairs.union(readings.where("NOT is_new").join(reports.where("is_new_report"), key))
+    age = seconds_between(F.col("weather_time"), F.col("reading_time"))
+    return pairs.where((age >= 0) & (age < HOUR_SECONDS)).select(
         "file_key",
         "line_no",
         "weather_file_key",
@@ -162,5 +153,34 @@ def start_pairing(
         "temperature",
         "wind_speed_kmh",
     )
-    writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
-    return [pollution.start(writer, f"{output}/progress/pairs")]
+
+
+def start_pairing(
+    spark: SparkSession, pollution: Arrivals, weather: Arrivals, output: str
+) -> list[StreamingQuery]:
+    """Append to `weather_pairs` each pollution reading with each weather report from its address
+    in the hour up to it, whichever arrives first. Both kinds are kept by day in `held`.
+    """
+    held = DayLog(spark, f"{output}/held", _HELD_SCHEMA)
+
+    def at_addresses(arrivals: Arrivals, **values) -> DataFrame:
+        rows = timely(arrivals.read(spark), MAX_DELAY_SECONDS).where(F.col("location_name") != "")
+        return rows.withColumns(values).select(
+            "location_name", "reading_time", "file_key", "line_no", *values
+        )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new, days = _with_days(batch)
+        near = [day + datetime.timedelta(step) for day in days for step in (-1, 0, 1)]
+        append_batch(new_pairs(new, held.before(batch_id, near)), f"{output}/pairs", batch_id)
+        held.append(new, batch_id)
+
+    readings = at_addresses(pollution, is_weather=F.lit(False), pm25=F.col("pm25"))
+    reports = at_addresses(
+        weather,
+        is_weather=F.lit(True),
+        temperature=F.col("weather_temperature"),
+        wind_speed_kmh=kmh(F.col("weather_windspeed")),
+    )
+    both = readings.unionByName(reports, allowMissingColumns=True)
+    return [pollution.start_batches(both, append, f"{output}/progress/pairs")]
