@@ -16,17 +16,28 @@ from airledger.operators.lookup import Lookup
 
 ESTIMATE = "estimated_no_people"
 
-# from_json overlooks text after the first value and turns numbers into strings when asked for
-# one. The envelope exposes the former, and reading text fields as variants the latter.
+# from_json turns numbers into strings when asked for one, so text fields are read as variants.
+# The envelope tells a null body from an empty one, and holds the record of a mistyped field.
 _ENVELOPE_SCHEMA = """
     bodies array<struct<
         for_date: variant, info: array<struct<name: variant, estimated_no_people: bigint>>>>,
-    closed boolean,
     _corrupt_record string
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _is_one_json_value(body: Column) -> Column:
+    """Spark's parsers overlook whatever follows the first value, so the body is put in an array.
+
+    One more element then makes that array longer, unless the body has closed it too early.
+    """
+
+    def length_with(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), body, F.lit(ending)))
+
+    return (length_with("]") == 1) & (length_with(",0]") == 2)
+
+
 def _is_text_or_absent(value: Column) -> Column:
     return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 
@@ -42,15 +53,14 @@ def _typed_entry(entry: Column) -> Column:
 def parse_answers(answers: DataFrame) -> DataFrame:
     """Add `problem` ('failed', 'malformed' or null) and, without one, `for_date` and `entries`."""
     succeeded = F.col("status") < 400
-    wrapped = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "closed": true}'))
-    parsed = F.when(succeeded, F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    wrapped = F.concat(F.lit('{"bodies": ['), "body", F.lit("]}"))
+    is_json = succeeded & _is_one_json_value(F.col("body"))
+    parsed = F.when(is_json, F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
 
     envelope = F.col("envelope")
     payload = F.get(envelope["bodies"], 0)
     well_formed = (
         envelope["_corrupt_record"].isNull()
-        & envelope["closed"]
-        & (F.array_size(envelope["bodies"]) == 1)
         & payload.isNotNull()
         & _is_text_or_absent(payload["for_date"])
         & (payload["info"].isNull() | F.forall(payload["info"], _is_sound_entry))

@@ -150,10 +150,12 @@ class Client:
     def _answers(self, request: Request, token: str | None, split: Splitter | None) -> Records:
         try:
             response = self.transport(request)
-            cut = split and response.status < 400
+            is_error = response.status >= 400
+            cut = split and not is_error
             bodies = split(response.chunks) if cut else [b"".join(response.chunks)]
             for position, body in enumerate(bodies, 1):
-                body = body.replace(token.encode(), b"[token]") if token else body
+                # An error page is reported, and may quote the token. Data stay as they came.
+                body = body.replace(token.encode(), b"[token]") if token and is_error else body
                 yield {"status": response.status, "body": body, "position": position}
         except (OSError, ValueError) as error:
             yield {"status": None, "error": type(error).__name__}

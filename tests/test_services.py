@@ -11,6 +11,7 @@ from airledger.operators.estimates import (
     city_estimates,
     estimate_lookup,
     flatten_answers,
+    parse_answers,
 )
 from airledger.plans.estimates import fetch_estimates, plan_requests
 from airledger.problems import UnusableInput
@@ -239,3 +240,24 @@ def test_a_restart_posts_only_the_drafts_without_a_reply(spark, tmp_path):
         "title": "same",
         "completed": None,
     }
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        '{}], "closed": true} junk',
+        '{"info":[{"name":"A","estimated_no_people":5}]}], "x": [1',
+        '{},{}], "bodies": [{}',
+        "{}]}",
+    ],
+)
+def test_a_body_cannot_pass_by_closing_what_surrounds_it(spark, body):
+    answers = spark.createDataFrame([(200, body)], "status int, body string")
+    assert rows_of(parse_answers(answers), "problem", "entries") == [("malformed", None)]
+
+
+def test_a_token_is_hidden_in_error_pages_and_data_stay_as_they_came(spark, tmp_path):
+    server = FakeServer(tmp_path, lambda request: (int(request.url[-3:]), f"about {TOKEN}"))
+    links = [(status, f"https://example.invalid/{status}") for status in (200, 401)]
+    answers = Client(server, lambda: TOKEN).send(spark.createDataFrame(links, ["n", "url"]), 1)
+    assert rows_of(answers, "body") == [(b"about [token]",), (f"about {TOKEN}".encode(),)]
