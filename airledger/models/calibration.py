@@ -1,5 +1,6 @@
 """Correcting the cheap sensors, which read high, more so in damp air, and sometimes drift."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,27 +17,25 @@ TEST_DAY_STEP = 5
 _ADDRESS_HOUR = ["location_name", "hour_start"]
 _FEATURES = ("log_dust", "faintness", "dampness", "dampness_squared")
 _USUAL_HUMIDITY = 65.0
-_NEARBY_DAYS = 2
-# Hours' worth of doubt that a local correction has to overcome.
-_PRIOR_HOURS = 2
 # A day has drifted if its logarithmic ratio to the station is further than this from the usual.
 _SOUND_BAND = 0.35
 
 
-def _address_hours(sensors: DataFrame, pollution: DataFrame) -> DataFrame:
-    def by_hour(readings: DataFrame, measure: str) -> GroupedData:
-        return (
-            timed(measuring(readings, measure))
-            .where(F.col("location_name") != "")
-            .groupBy(*_ADDRESS_HOUR)
-        )
+def _by_hour(readings: DataFrame, measure: str) -> GroupedData:
+    return (
+        timed(measuring(readings, measure))
+        .where(F.col("location_name") != "")
+        .groupBy(*_ADDRESS_HOUR)
+    )
+
 
-    cheap = by_hour(sensors, "dust").agg(
+def sensor_hours(sensors: DataFrame) -> DataFrame:
+    """The mean dust of each address and hour, with the model's features. It needs no station."""
+    hours = _by_hour(sensors, "dust").agg(
         F.avg("dust").alias("mean_dust"), F.avg(valid("humidity")).alias("humidity")
     )
-    stations = by_hour(pollution, "pm25").agg(F.avg("pm25").alias("reference_pm25"))
     dampness = (F.coalesce("humidity", F.lit(_USUAL_HUMIDITY)) - _USUAL_HUMIDITY) / 100
-    return cheap.join(stations, _ADDRESS_HOUR, "left").withColumns(
+    return hours.withColumns(
         {
             "date": utc_day(F.col("hour_start")),
             "log_dust": F.log1p("mean_dust"),
@@ -47,18 +46,24 @@ def _address_hours(sensors: DataFrame, pollution: DataFrame) -> DataFrame:
     )
 
 
+def apply_calibration(model: PipelineModel, hours: DataFrame) -> DataFrame:
+    """Add `calibrated_pm25` to `sensor_hours`, by a model that `calibrate` has saved."""
+    value = concentration(F.col("log_dust") + F.col("prediction"))
+    return model.transform(hours).select(*hours.columns, value.alias("calibrated_pm25"))
+
+
 def calibrate(sensors: DataFrame, pollution: DataFrame, output: str) -> DataFrame:
     """Learn from stations at the same address what sensors should have read, and test it.
 
-    A linear model of dust and humidity serves every sensor. Where a station stands, the model's
-    error on the surrounding training days is taken off too, which follows a drifting device.
-    Writes `model`, `local_corrections`, `calibrated` (all sensor hours) and `errors` below
-    `output`, and returns the hours of test days that have a station to compare with.
+    One linear model of dust and humidity serves every sensor, with or without a station nearby.
+    Writes `model`, `calibrated` (all sensor hours) and `errors` below `output`, and returns the
+    hours of test days that have a station to compare with.
     """
+    stations = _by_hour(pollution, "pm25").agg(F.avg("pm25").alias("reference_pm25"))
     is_test = F.dayofmonth("date") % TEST_DAY_STEP == 0
     target = F.when(~is_test, F.log1p("reference_pm25") - F.col("log_dust"))
     hours, seen = materialize_counting(
-        _address_hours(sensors, pollution).withColumn("target", target),
+        sensor_hours(sensors).join(stations, _ADDRESS_HOUR, "left").withColumn("target", target),
         usual=F.percentile_approx("target", 0.5),
     )
 
@@ -70,28 +75,8 @@ def calibrate(sensors: DataFrame, pollution: DataFrame, output: str) -> DataFram
         examples.where(F.abs(F.col("day_ratio") - F.lit(seen["usual"])) <= _SOUND_BAND), _FEATURES
     )
     model.write().overwrite().save(f"{output}/model")
-    modelled = model.transform(hours)
-
-    days = modelled.groupBy("location_name", "date").agg(
-        F.median(F.col("target") - F.col("prediction")).alias("error"),
-        F.count("target").alias("hours"),
-    )
-    around = (
-        Window.partitionBy("location_name")
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    )
-    correction = F.sum(F.col("error") * F.col("hours")).over(around) / (
-        F.sum("hours").over(around) + _PRIOR_HOURS
-    )
-    corrections = days.select(
-        "location_name", "date", F.coalesce(correction, F.lit(0.0)).alias("correction")
-    )
-    corrections = materialize(corrections, f"{output}/local_corrections")
-
-    value = concentration(F.col("log_dust") + F.col("prediction") + F.col("correction"))
-    calibrated = modelled.join(corrections, ["location_name", "date"]).select(
-        *_ADDRESS_HOUR, "date", "mean_dust", "reference_pm25", value.alias("calibrated_pm25")
+    calibrated = apply_calibration(model, hours).select(
+        *_ADDRESS_HOUR, "date", "mean_dust", "reference_pm25", "calibrated_pm25"
     )
     test = (
         materialize(calibrated, f"{output}/calibrated")

@@ -8,10 +8,16 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from airledger.catalog import REPORTS
-from airledger.models.calibration import calibrate, calibrate_sensor_dust
+from airledger.models.calibration import (
+    apply_calibration,
+    calibrate,
+    calibrate_sensor_dust,
+    sensor_hours,
+)
 from airledger.models.city_days import forecast_city_pm25, forecast_dust, visitor_effect
 from airledger.models.drift import detect_sensor_drift
 from airledger.models.imputation import impute_visitor_estimates
@@ -99,6 +105,11 @@ def test_calibration_halves_the_error_without_the_stations_of_test_days(
     everywhere = spark.read.parquet(str(tmp_path / "1/calibrated"))
     assert everywhere.where("reference_pm25 IS NULL AND calibrated_pm25 >= 0").count() > 0
 
+    saved = PipelineModel.load(str(tmp_path / "1/model"))
+    alone = apply_calibration(saved, sensor_hours(SENSOR.read(spark, ordinary_tables)))
+    both = test.merge(alone.toArrow().to_pandas(), on=["location_name", "hour_start"])
+    assert len(both) == len(test) and np.allclose(both.calibrated_pm25_x, both.calibrated_pm25_y)
+
     on_test_day = F.substring("time_date", 9, 2).try_cast("int") % 5 == 0
     halved = F.when(
         on_test_day & F.col("pm25").between(0, 1000), F.col("pm25") / 2
