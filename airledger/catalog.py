@@ -1,8 +1,11 @@
 """Everything that runs on a data folder alone, as `function(spark, data_dir)`, by name."""
 
+from pyspark.sql import SparkSession
+
 from airledger.models import calibration, city_days, drift, imputation, profiles
 from airledger.plans import corrections, estimates, land, quarantine
 from airledger.reports import bucket, cities, ingest, sensors, stations, summaries, visitors
+from airledger.scratch import temporary_tables
 
 REPORTS = {
     report.__name__: report
@@ -67,3 +70,9 @@ REPORTS = {
         drift.detect_sensor_drift,
     )
 }
+
+
+def write_report(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+    """Write a report as Parquet to the new folder `output`, and release its scratch tables."""
+    with temporary_tables():
+        REPORTS[name](spark, data_dir).write.parquet(output)

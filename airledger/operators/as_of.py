@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import seconds_between, slot_of
 from airledger.operators.groups import latest_per
-from airledger.operators.lookup import Lookup
 
 
 def join_latest(
@@ -48,5 +47,4 @@ def join_latest(
             is_asked & (seconds_between(F.col("latest")[time], F.col(time)) <= tolerance_seconds)
         )
     )
-    found = Lookup.of(matches.select(key, time, F.col("latest").alias("event")))
-    return found.attach(rows, [key, time])
+    return rows.join(matches.select(key, time, F.col("latest").alias("event")), [key, time], "left")

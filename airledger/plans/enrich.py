@@ -6,7 +6,6 @@ small enough to broadcast, no reading is shuffled on the way.
 """
 
 import logging
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from airledger.functions.times import date_prefix
 from airledger.operators.estimates import ESTIMATE, add_estimates, estimate_lookup
 from airledger.operators.lookup import Lookup
 from airledger.problems import report_problems
-from airledger.scratch import materialize, temporary_tables
+from airledger.scratch import in_waves, materialize, temporary_tables
 from airledger.sinks.mirror import write_files
 from airledger.sources.csv_objects import cell_at, inspect_files, position_of, read_records
 from airledger.sources.estimate_service import EstimateService, saved_answers
@@ -163,18 +162,17 @@ def enrich_objects(
         dates = _lookup_dates(files, options.by_row)
         lookup = estimate_lookup(service.ask(dates, f"{run}/answers", options.strict))
 
-        waves = math.ceil(files.count() / options.files_per_wave)
-        for wave in range(waves)[: options.max_waves]:
-            share = files.where(F.pmod(F.xxhash64("object_key"), waves) == wave)
+        waves = in_waves(files, files.count(), "object_key", options.files_per_wave)
+        for number, share in enumerate(waves[: options.max_waves], 1):
             lines = _enriched_lines(share, lookup, options.by_row)
             written = write_files(lines, output_root, in_order=lookup.is_broadcast)
             finished = written.join(share, "object_key").select(
                 "object_key", "size_bytes", (F.col("line_count") - 1).alias("row_count")
             )
             finished.write.mode("append").parquet(ledger)
-            log.info("finished wave %d of %d", wave + 1, waves)
+            log.info("finished wave %d of %d", number, len(waves))
 
-    is_complete = options.max_waves is None or waves <= options.max_waves
+    is_complete = options.max_waves is None or len(waves) <= options.max_waves
     all_answers = saved_answers(spark, f"{run}/answers")
     return Enrichment(_finished_files(spark, ledger), rejected, all_answers, is_complete)
 

@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from airledger.scratch import lasting_folder
+
 log = logging.getLogger(__name__)
 
 EXAMPLES_SHOWN = 20
@@ -18,7 +20,10 @@ class CountMismatch(Exception):
 
 
 def report_problems(problems: DataFrame, what: str, strict: bool) -> None:
-    """Log the first of `problems`, or raise them if `strict`. Jobs also return the whole table."""
+    """Log `problems`, or raise them if `strict`.
+
+    If they are too many for a message, it shows the first and names a Parquet table of all.
+    """
     examples = problems.orderBy(problems.columns[0]).limit(EXAMPLES_SHOWN + 1).collect()
     if not examples:
         return
@@ -27,7 +32,9 @@ def report_problems(problems: DataFrame, what: str, strict: bool) -> None:
         for row in examples[:EXAMPLES_SHOWN]
     ]
     if len(examples) > EXAMPLES_SHOWN:
-        lines.append("and more")
+        folder = lasting_folder(problems.sparkSession, "problems")
+        problems.write.parquet(folder)
+        lines.append(f"and more; all of them are in {folder}")
     message = "\n  ".join([f"{what}:", *lines])
     if strict:
         raise UnusableInput(message)

@@ -4,6 +4,7 @@ A written table cuts the lineage and outlives any executor, so work that is cost
 effects, such as a call to a remote service, is never repeated after one is lost.
 """
 
+import math
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,6 +29,11 @@ def _shared_root(spark: SparkSession) -> str:
     return qualify(spark, context.getCheckpointDir())
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Name a new folder below `spark.checkpoint.dir` that `temporary_tables` leaves alone."""
+    return OwnFolder(_shared_root(spark), label).uri
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below `spark.checkpoint.dir`."""
     folder = OwnFolder(_shared_root(spark), label)
@@ -63,3 +69,16 @@ def materialize_counting(table: DataFrame, **metrics: Column) -> tuple[DataFrame
     named = [metric.alias(name) for name, metric in metrics.items()]
     stored = materialize(table.observe(observation, F.count(F.lit(1)).alias("rows"), *named))
     return stored, observation.get
+
+
+def in_waves(table: DataFrame, row_count: int, key: str, rows_per_wave: int) -> list[DataFrame]:
+    """A stored table in shares of about `rows_per_wave`, each of which reads only its own files."""
+    count = math.ceil(row_count / rows_per_wave)
+    if count <= 1:
+        return [table] * count
+    folder = scratch_folder(table.sparkSession, "waves")
+    dealt = table.withColumn("wave", F.pmod(F.xxhash64(key), count)).hint("rebalance", "wave")
+    dealt.write.partitionBy("wave").parquet(folder)
+    reader = table.sparkSession.read.schema(dealt.schema)
+    stored = reader.parquet(literal(folder))
+    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(count)]

@@ -1,13 +1,12 @@
 """The to-do service, where maintenance work on the devices is tracked."""
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.problems import UnusableInput, report_problems
-from airledger.scratch import materialize_counting, temporary_tables
+from airledger.scratch import in_waves, materialize_counting, temporary_tables
 from airledger.sources.http import Client, body_text, failed, json_array_items, with_parameter
 from airledger.storage import exists, literal, qualify
 
@@ -102,9 +101,8 @@ class TodoService:
 
         with temporary_tables():
             pending, counts = materialize_counting(pending)
-            waves = max(1, math.ceil(counts["rows"] / drafts_per_wave))
-            for wave in range(waves):
-                self._post(pending.where(F.pmod(F.xxhash64("draft_id"), waves) == wave), folder)
+            for wave in in_waves(pending, counts["rows"], "draft_id", drafts_per_wave) or [pending]:
+                self._post(wave, folder)
         return saved_replies(spark, folder)
 
     def _post(self, drafts: DataFrame, folder: str) -> None:

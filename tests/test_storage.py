@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from airledger import storage
-from airledger.scratch import materialize, scratch_folder, temporary_tables
+from airledger.scratch import in_waves, materialize, scratch_folder, temporary_tables
 
 
 @pytest.mark.parametrize(
@@ -70,3 +70,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_temporary_ones_go(
         assert passing.exists()
     assert not passing.parent.exists()
     assert lasting.count() == 3
+
+
+def test_each_wave_reads_only_its_own_files(spark):
+    with temporary_tables():
+        waves = in_waves(spark.range(1000), 1000, "id", rows_per_wave=300)
+        files = [set(wave.selectExpr("input_file_name()").distinct().collect()) for wave in waves]
+        assert sum(wave.count() for wave in waves) == 1000 and len(waves) == 4
+        assert sum(map(len, files)) == len(set.union(*files))
