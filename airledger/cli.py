@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.catalog import REPORTS
@@ -21,13 +21,14 @@ from airledger.problems import CountMismatch, UnusableInput
 from airledger.reports.bucket import check_enrichable
 from airledger.scratch import temporary_tables
 from airledger.session import build_session
+from airledger.sources.days import Days
 from airledger.sources.estimate_service import EstimateService
 from airledger.sources.http import Client, token_from_environment
 from airledger.sources.objects import list_objects, read_texts
 from airledger.sources.todo_service import TodoService
 from airledger.storage import contains, qualify
 from airledger.streaming import ingest, timelines, windows
-from airledger.streaming.arrivals import Arrivals, RowsOutOfOrder, wait_for
+from airledger.streaming.arrivals import Arrivals, wait_for
 from airledger.tables import FEEDS, POLLUTION, SENSOR, WEATHER
 
 Arguments = argparse.Namespace
@@ -35,7 +36,7 @@ Arguments = argparse.Namespace
 _EXPECTED_ERRORS = (
     UnusableInput,
     CountMismatch,
-    RowsOutOfOrder,
+    StreamingQueryException,
     AnalysisException,
     FileNotFoundError,
     ValueError,
@@ -69,6 +70,7 @@ _ARGUMENTS = {
     "--output": {"help": "write Parquet here instead of showing the first rows"},
     "--by": {"default": "date", "help": "the column that names the folders"},
     "--append": {"action": "store_true", "help": "add to the folders instead of replacing them"},
+    "--types": {"help": "'infer', or Spark DDL for some columns; by default cells stay text"},
     "--since": {"required": True, "type": _utc_time, "help": "an ISO time, UTC unless it says"},
     "--schema": {"required": True, "help": "the files' columns in order, as Spark DDL"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of a file"},
@@ -121,10 +123,11 @@ def _deliver(result: DataFrame, output: str | None, *inputs: str) -> None:
     result.write.mode("overwrite").parquet(output)
 
 
-@command("feed", "source", "target", "--by", "--append")
+@command("feed", "source", "target", "--by", "--append", "--types")
 def partition(spark: SparkSession, args: Arguments) -> None:
     """Lay the CSV files two levels below SOURCE out by day in TARGET."""
-    partition_uploads(spark, FEEDS[args.feed], args.source, args.target, args.by, args.append)
+    feed = FEEDS[args.feed]
+    partition_uploads(spark, feed, args.source, args.target, args.by, args.append, args.types)
 
 
 @command("feed", "source", "target")
@@ -140,11 +143,11 @@ def reload_days(spark: SparkSession, args: Arguments) -> None:
     reload_touched_days(feed.read(spark, args.data_dir), feed, args.target, args.since)
 
 
-@command("root", "--schema", "--target-bytes")
+@command("root", "--schema", "--target-bytes", "--output")
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite day folders as large Parquet files, and print the files that this supersedes."""
-    for day in compact_days(spark, args.root, args.schema, args.target_bytes):
-        print(*(f"{day.folder}/{name}" for name in day.superseded), sep="\n")
+    """Rewrite day folders as large Parquet files, and list the files that this supersedes."""
+    compact_days(spark, args.root, args.schema, args.target_bytes)
+    _deliver(Days.at(spark, args.root).superseded_files(), args.output, args.root)
 
 
 @command("feed", "source", "data_dir")
@@ -227,7 +230,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
     _deliver(REPORTS[args.name](spark, args.data_dir), args.output, args.data_dir)
 
 
-@command("job", "folders", "output", "--format", "--every", *_SERVICE)
+@command("job", "folders", "output", "--format", "--every", "--strict", *_SERVICE)
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that have arrived since it last ran."""
     start, feeds = STREAMS[args.job]
@@ -237,8 +240,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         Arrivals(feed, folder, args.format, every=args.every)
         for feed, folder in zip(feeds, args.folders)
     ]
-    services = [_estimate_service(args)] if start is ingest.start_enriching else []
-    wait_for(start(spark, *arrivals, args.output, *services))
+    extras = [_estimate_service(args), args.strict] if start is ingest.start_enriching else []
+    wait_for(start(spark, *arrivals, args.output, *extras))
 
 
 def _parser() -> argparse.ArgumentParser:

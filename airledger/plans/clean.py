@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from airledger.functions.text import decimal_number
 from airledger.operators.weather import EXPORT_DELIMITER, RAW_COLUMNS, clean_weather
 from airledger.problems import report_problems
+from airledger.scratch import temporary_tables
 from airledger.sinks.export import export_csv
-from airledger.sources.csv_objects import read_columns
-from airledger.sources.csv_scan import scan_csv
+from airledger.sources.csv_objects import SPLIT_BYTES, read_columns
+from airledger.sources.csv_scan import Uploads
 from airledger.sources.downloads import download_csv
 from airledger.sources.http import Client
+from airledger.sources.objects import objects_at
 from airledger.storage import pattern_root, qualify, require_apart
 
 log = logging.getLogger(__name__)
@@ -36,21 +38,26 @@ class DownloadExport:
 
 
 def export_weather(
-    spark: SparkSession, input_path: str, output_folder: str, single_file: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    single_file: bool = True,
+    split_bytes: int = SPLIT_BYTES,
 ) -> Export:
     """Clean a CSV file, folder or pattern into one `;`-delimited file in `output_folder`.
 
-    Whatever that folder held is replaced.
+    Whatever that folder held is replaced. An input file above `split_bytes` is read by many tasks.
     """
     input_path, output_folder = qualify(spark, input_path), qualify(spark, output_folder)
     require_apart(pattern_root(input_path), output_folder)
-    raw = scan_csv(spark, input_path)
-    log.info("input columns: %s", raw.columns)
-    cleaned = clean_weather(raw)
-    preview = cleaned.take(PREVIEW_ROWS)
-    log.info("first cleaned rows:\n%s", "\n".join(str(tuple(row)) for row in preview))
-    export_csv(cleaned, output_folder, EXPORT_DELIMITER, single_file)
-    return Export(raw.columns, preview)
+    with temporary_tables():
+        uploads = Uploads.of(objects_at(spark, input_path), list(RAW_COLUMNS), split_bytes)
+        log.info("input columns: %s", uploads.columns)
+        cleaned = clean_weather(uploads.rows())
+        preview = cleaned.take(PREVIEW_ROWS)
+        log.info("first cleaned rows:\n%s", "\n".join(str(tuple(row)) for row in preview))
+        export_csv(cleaned, output_folder, EXPORT_DELIMITER, single_file)
+    return Export(uploads.columns, preview)
 
 
 def export_weather_downloads(

@@ -2,15 +2,18 @@
 
 import logging
 import math
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.functions.text import column
 from airledger.problems import require_same_count
-from airledger.sinks.folders import DayFolder, day_folders, read_day_files
-from airledger.storage import list_folder, qualify
+from airledger.scratch import materialize, temporary_tables
+from airledger.sources.days import Days, folder_of
+from airledger.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -22,25 +25,25 @@ _PARQUET_SHARE = 0.15
 
 @dataclass(frozen=True)
 class CompactedDay:
-    """A compacted folder. Its `superseded` files are no longer read, and can be expired."""
+    """A compacted folder, the keys of its Parquet `files`, and how many CSV files they took in."""
 
     folder: str
     row_count: int
     files: list[str]
-    superseded: list[str]
+    csv_files: int
 
 
-def _file_count(folder: DayFolder, names: list[str], target_file_bytes: int) -> int:
-    sizes = {name: info.size for name, info in list_folder(folder.uri)}
-    expected = sum(sizes[name] * (_PARQUET_SHARE if name.endswith(".csv") else 1) for name in names)
-    return max(1, math.ceil(expected / target_file_bytes))
+def _parquet_sizes(files: DataFrame) -> dict[str, int]:
+    """The size of each Parquet file by its key. There is about one for each day or target size."""
+    parquet = files.where(F.col("object_key").endswith(".parquet"))
+    return dict(parquet.select("object_key", "size_bytes").collect())
 
 
-def _one_task_per_file(rows: DataFrame, file_counts: dict[DayFolder, int]) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, file_counts: dict) -> DataFrame:
     """Give each day as many tasks as it is to have files, and deal its rows out among them."""
     ranges, total = [], 0
-    for folder, count in file_counts.items():
-        ranges += [F.lit(str(folder.day)), F.lit([total, count])]
+    for day, count in file_counts.items():
+        ranges += [F.lit(str(day)), F.lit([total, count])]
         total += count
     own = F.create_map(*ranges)[F.coalesce(F.col("date").cast("string"), F.lit(str(None)))]
     task = own[0] + F.pmod(F.hash(*map(column, rows.columns)), own[1])
@@ -51,39 +54,58 @@ def _rows_per_day(rows: DataFrame) -> dict:
     return dict(rows.groupBy("date").count().collect())
 
 
+def _compact(days: Days, schema: str, target_file_bytes: int) -> list[CompactedDay]:
+    files = days.files()
+    waiting = materialize(days.uncompacted(files))
+    sums = waiting.groupBy(folder_of(F.col("object_key"))).agg(F.count("*"), F.sum("size_bytes"))
+    volumes = {row[0]: row[1:] for row in sums.collect()}
+    days = days.only([folder for folder in days.folders if folder.name in volumes])
+    if not days.folders:
+        return []
+
+    columns, earlier, file_counts = StructType.fromDDL(schema), _parquet_sizes(files), {}
+    for folder in days.folders:
+        live = folder.compaction["live"] if folder.compaction else []
+        expected = volumes[folder.name][1] * _PARQUET_SHARE + sum(earlier[key] for key in live)
+        file_counts[folder.day] = max(1, math.ceil(expected / target_file_bytes))
+    rows = days.read_compacted(columns).union(days.read_listed(waiting, columns))
+    writer = _one_task_per_file(rows, file_counts).write.partitionBy("date")
+    writer.mode("append").parquet(days.root)
+
+    name = uuid.uuid4().hex
+    files.select("object_key").write.parquet(f"{days.root}/_compactions/{name}")
+    written = {folder.name: [] for folder in days.folders}
+    for key in sorted(_parquet_sizes(days.files()).keys() - earlier.keys()):
+        written[key.partition("/")[0]].append(key)
+    switched = [
+        replace(folder, compaction={"name": name, "schema": schema, "live": written[folder.name]})
+        for folder in days.folders
+    ]
+    before, after = _rows_per_day(rows), _rows_per_day(days.only(switched).read_compacted(columns))
+    compacted = []
+    for folder in switched:
+        uri, row_count = f"{days.root}/{folder.name}", before.get(folder.day, 0)
+        require_same_count(uri, row_count, after.get(folder.day, 0))
+        folder.switch_to(folder.compaction)
+        csv_files = volumes[folder.name][0]
+        compacted.append(CompactedDay(uri, row_count, written[folder.name], csv_files))
+    return compacted
+
+
 def compact_days(
     spark: SparkSession, root: str, schema: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> list[CompactedDay]:
-    """Compact every day folder that has CSV files, typed by `schema`, the files' columns in order.
+    """Compact every day folder that has new CSV files, typed by `schema`, their columns in order.
 
     The Parquet files are written into the same folders and counted. Only then is each day switched
-    over to them, in one step, so `read_days` always finds a day whole. A cell that doesn't fit its
-    type fails the job instead of turning into null.
+    over to them, in one step, so `read_days` always finds a day whole. The finished runs of a day
+    are merged, and keep their `run_no` as a column. A cell that doesn't fit its type fails the job.
+    Files are listed by tasks, and the names of the small ones stay in tables.
     """
-    root = qualify(spark, root)
-    old = {folder: folder.live_files() for folder in day_folders(root)}
-    old = {folder: names for folder, names in old.items() if any(n.endswith(".csv") for n in names)}
-    if not old:
-        return []
-
-    def read(files: dict[DayFolder, list[str]]) -> DataFrame:
-        paths = [f"{folder.uri}/{name}" for folder, names in files.items() for name in names]
-        return read_day_files(spark, root, schema, paths)
-
-    rows = read(old)
-    earlier = {folder: set(folder.names(".parquet")) for folder in old}
-    file_counts = {
-        folder: _file_count(folder, names, target_file_bytes) for folder, names in old.items()
-    }
-    _one_task_per_file(rows, file_counts).write.partitionBy("date").mode("append").parquet(root)
-    new = {folder: sorted(set(folder.names(".parquet")) - earlier[folder]) for folder in old}
-
-    before, after = _rows_per_day(rows), _rows_per_day(read(new))
-    compacted = []
-    for folder in old:
-        row_count = before.get(folder.day, 0)
-        require_same_count(folder.uri, row_count, after.get(folder.day, 0))
-        compacted.append(CompactedDay(folder.uri, row_count, new[folder], old[folder]))
-        folder.switch_to(new[folder], old[folder])
+    days = Days.at(spark, root)
+    if exists(f"{days.root}/_spark_metadata"):
+        raise ValueError(f"{days.root} belongs to a stream, whose own log decides what is read")
+    with temporary_tables():
+        compacted = _compact(days, schema, target_file_bytes)
     log.info("compacted %d day folders", len(compacted))
     return compacted

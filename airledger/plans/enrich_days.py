@@ -14,8 +14,8 @@ from airledger.operators.groups import rows_where
 from airledger.plans.partition import LoadAudit, partition_uploads
 from airledger.problems import require_same_count
 from airledger.scratch import materialize_counting, temporary_tables
-from airledger.sinks.folders import Written, day_folders, on_days, write_folders
-from airledger.sources.csv_scan import scan_csv
+from airledger.sinks.folders import Written, on_days, write_folders
+from airledger.sources.days import Days
 from airledger.sources.estimate_service import EstimateService
 from airledger.storage import qualify, require_apart
 from airledger.tables import POLLUTION
@@ -25,8 +25,7 @@ log = logging.getLogger(__name__)
 _ADDED_COLUMNS = ("lookup_date", "city", ESTIMATE)
 
 
-def _dated_rows(spark: SparkSession, days_root: str) -> DataFrame:
-    rows = scan_csv(spark, days_root).withColumn("date", F.col("date").cast("date"))
+def _with_lookup_date(rows: DataFrame) -> DataFrame:
     own_date = non_empty(date_prefix(F.col("time_date")))
     return rows.withColumn("lookup_date", F.coalesce(F.col("date").cast("string"), own_date))
 
@@ -47,14 +46,15 @@ def enrich_day_folders(
     """
     days_root, output_root = qualify(spark, days_root), qualify(spark, output_root)
     require_apart(days_root, output_root)
-    if not day_folders(days_root):
+    days = Days.at(spark, days_root)
+    if not days.folders:
         return write_folders(
             spark.createDataFrame([], "city string, date date"), output_root, "date"
         )
-    rows = _dated_rows(spark, days_root)
 
     with temporary_tables():
-        loaded_days = on_days([day for (day,) in load.folders] if load else [])
+        rows = _with_lookup_date(days.read())
+        loaded_days = on_days(load.days if load else [])
         dates, counts = materialize_counting(
             rows.groupBy("date", "lookup_date").count(),
             stored=F.sum("count"),
@@ -70,7 +70,7 @@ def enrich_day_folders(
         enriched = add_estimates(cities, lookup, "lookup_date").select(*kept, *_ADDED_COLUMNS)
         written = write_folders(enriched, output_root, "date", regroup=not lookup.is_broadcast)
     require_same_count("enriched folders", counts["stored"], written.rows)
-    log.info("enriched %d rows in %d day folders", written.rows, len(written.folders))
+    log.info("enriched %d rows in %d day folders", written.rows, len(written.days))
     return written
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from airledger.csv_format import SOURCE_FILE
 from airledger.problems import UnusableInput
 from airledger.scratch import temporary_tables
-from airledger.sinks.folders import on_days, read_folders, write_folders
-from airledger.sources.csv_scan import Uploads, scan_two_levels, two_level_objects
+from airledger.sinks.folders import on_days, write_folders
+from airledger.sources.csv_scan import Uploads, scan_two_levels, two_level_objects, with_types
+from airledger.sources.days import finished_loads, read_days
 from airledger.sources.objects import list_objects
-from airledger.storage import literal, qualify, read_marker, require_apart, write_marker
+from airledger.storage import literal, qualify, require_apart, write_marker
 from airledger.tables import Feed
 
 log = logging.getLogger(__name__)
@@ -26,11 +27,11 @@ class LoadAudit:
     rows: int
     files: int
     null_dates: int
-    folders: list[tuple]
+    days: list[datetime.date | None]
 
 
 def _load(rows: DataFrame, files: int, feed: Feed, root: str, *by: str, append: bool) -> LoadAudit:
-    written = write_folders(rows.withColumn("date", feed.date()), root, *by, append=append)
+    written = write_folders(rows, root, *by, append=append)
     log.info(
         "%s: loaded %d rows from %d files, %d without a date",
         feed.name,
@@ -38,7 +39,7 @@ def _load(rows: DataFrame, files: int, feed: Feed, root: str, *by: str, append:
         files,
         written.null_dates,
     )
-    return LoadAudit(written.rows, files, written.null_dates, written.folders)
+    return LoadAudit(written.rows, files, written.null_dates, written.days)
 
 
 def partition_uploads(
@@ -48,22 +49,21 @@ def partition_uploads(
     target_root: str,
     by: str = "date",
     append: bool = False,
+    types: str | None = None,
 ) -> LoadAudit:
     """Rewrite the CSV files two levels below `source_root` with one folder per value of `by`.
 
     Every cell passes through as text, known column or not, and each row gains `_input_file` and
     `date`. Files whose headers disagree fail the job before anything is written. A rerun replaces
-    the folders it writes and leaves the others, unless `append` adds to them.
+    the folders it writes and leaves the others, unless `append` adds to them. With `types`, the
+    cells are converted as `with_types` says, and written in their types' usual spelling.
     """
     source_root, target_root = qualify(spark, source_root), qualify(spark, target_root)
     require_apart(source_root, target_root)
     with temporary_tables():
         rows, files = scan_two_levels(spark, source_root, feed.cells)
-        return _load(rows, files, feed, target_root, by, append=append)
-
-
-def _finished_loads(target_root: str) -> dict:
-    return read_marker(f"{target_root}/_loads/finished", {"runs": [], "header": None})
+        typed = with_types(rows.withColumn("date", feed.date()), types)
+        return _load(typed, files, feed, target_root, by, append=append)
 
 
 def load_new_uploads(
@@ -77,7 +77,7 @@ def load_new_uploads(
     """
     source_root, target_root = qualify(spark, source_root), qualify(spark, target_root)
     require_apart(source_root, target_root)
-    finished = _finished_loads(target_root)
+    finished = finished_loads(target_root)
     runs, ledger = finished["runs"], f"{target_root}/_loads/files"
     run_no = max(runs, default=0) + 1 if run_no is None else run_no
     if run_no in runs:
@@ -97,7 +97,7 @@ def load_new_uploads(
                 f"new files have the header {uploads.header}, not {finished['header']}"
             )
 
-        rows = uploads.rows().withColumn("run_no", F.lit(run_no))
+        rows = uploads.rows().withColumns({"date": feed.date(), "run_no": F.lit(run_no)})
         audit = _load(rows, uploads.file_count, feed, target_root, "date", "run_no", append=False)
         loaded_now = uploads.files.select("object_key")
         loaded_now.write.mode("overwrite").parquet(f"{ledger}/run_no={run_no}")
@@ -109,11 +109,10 @@ def load_new_uploads(
 def read_loaded(spark: SparkSession, target_root: str, cell_schema: str) -> DataFrame:
     """The rows of all finished runs of `load_new_uploads`, given the uploads' columns in order."""
     target_root = qualify(spark, target_root)
-    schema = f"{cell_schema}, {SOURCE_FILE} string, date date, run_no int"
-    runs = _finished_loads(target_root)["runs"]
-    if not runs:
-        return spark.createDataFrame([], schema)
-    return read_folders(spark, target_root, schema).where(F.col("run_no").isin(runs))
+    schema = f"{cell_schema}, {SOURCE_FILE} string"
+    if not finished_loads(target_root)["runs"]:
+        return spark.createDataFrame([], f"{schema}, date date, run_no int")
+    return read_days(spark, target_root, schema)
 
 
 def reload_touched_days(

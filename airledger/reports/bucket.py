@@ -11,7 +11,7 @@ from airledger.problems import report_problems
 from airledger.sources.csv_objects import (
     count_rows,
     inspect_files,
-    read_all_columns,
+    read_columns,
     read_records,
     readable_files,
 )
@@ -71,7 +71,8 @@ def scan_two_level_folders(spark: SparkSession, data_dir: str, strict: bool = Fa
 def read_mixed_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket's pollution files as one table of text: the usual columns, and the firmware."""
     names = [*USUAL_COLUMNS, "firmware"]
-    combined = read_all_columns(readable_files(_pollution_objects(spark, data_dir)), first=names)
+    files = readable_files(_pollution_objects(spark, data_dir))
+    combined = read_columns(files, names, keep_others=True)
     return _with_full_keys(combined.select("object_key", "row_no", *names))
 
 

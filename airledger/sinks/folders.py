@@ -5,26 +5,20 @@ Rows without a value have a folder of their own, which reads back as null.
 
 import datetime
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from airledger.csv_format import READ_OPTIONS, WRITE_OPTIONS
-from airledger.storage import exists, list_names, literal, qualify, read_marker, write_marker
-
-NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-_COMPACTION_MARKER = "_compacted"
+from airledger.csv_format import WRITE_OPTIONS
 
 
 @dataclass(frozen=True)
 class Written:
-    """What `write_folders` wrote. `folders` holds each folder's values of the `by` columns."""
+    """What `write_folders` wrote. `days` names the folders, if they go by date."""
 
     rows: int
     null_dates: int
-    folders: list[tuple]
+    days: list[datetime.date | None]
 
 
 def write_folders(
@@ -36,104 +30,22 @@ def write_folders(
     that holds much of the data is still written by many tasks. The counts are taken in the tasks
     that write, so they cost no pass of their own and a repeated shuffle cannot inflate them.
     """
+    # The calendar bounds the days. The values of any other column never leave the tasks.
+    day = F.when(F.lit(by[0] == "date"), F.struct("date"))
     counts = Observation()
     rows = (rows.hint("rebalance", *by) if regroup else rows).observe(
         counts,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("date").isNull()).alias("null_dates"),
-        F.collect_set(F.struct(*by)).alias("folders"),
+        F.collect_set(day).alias("days"),
     )
     writer = rows.write.partitionBy(*by).options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
     writer.csv(root, mode="append" if append else "overwrite")
     seen = counts.get
-    return Written(seen["rows"], seen["null_dates"], [tuple(values) for values in seen["folders"]])
-
-
-def read_folders(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Read a whole dataset. `schema` lists the files' columns in order, then the folders'."""
-    return spark.read.options(**READ_OPTIONS, enforceSchema=False).csv(literal(root), schema)
+    return Written(seen["rows"], seen["null_dates"], [date for (date,) in seen["days"]])
 
 
 def on_days(days: list[datetime.date | None]) -> Column:
     """Whether a row's `date` is one of `days`, where None stands for the undated rows."""
     known = F.col("date").isin([day for day in days if day])
     return known | F.col("date").isNull() if None in days else known
-
-
-@dataclass(frozen=True)
-class DayFolder:
-    """One `date=` folder. After a compaction its marker says which files hold the day's rows."""
-
-    uri: str
-
-    @property
-    def day(self) -> datetime.date | None:
-        value = self.uri.rpartition("date=")[2]
-        return None if value == NULL_FOLDER_VALUE else datetime.date.fromisoformat(value)
-
-    @property
-    def is_compacted(self) -> bool:
-        return read_marker(f"{self.uri}/{_COMPACTION_MARKER}") is not None
-
-    def names(self, suffix: str) -> list[str]:
-        names = list_names(self.uri)
-        return [name for name in names if name.endswith(suffix) and name[0] not in "_."]
-
-    def _marker(self) -> dict[str, list[str]]:
-        return read_marker(f"{self.uri}/{_COMPACTION_MARKER}", {"live": [], "replaced": []})
-
-    def live_files(self) -> list[str]:
-        """The compacted files, and the CSV files that they have not taken over."""
-        marker = self._marker()
-        return marker["live"] + sorted(set(self.names(".csv")) - set(marker["replaced"]))
-
-    def switch_to(self, live: list[str], replaced: list[str]) -> None:
-        """In one step, make the Parquet files `live` stand in for the files `replaced` too."""
-        all_replaced = sorted({*self._marker()["replaced"], *replaced} & set(self.names(".csv")))
-        write_marker(f"{self.uri}/{_COMPACTION_MARKER}", {"live": live, "replaced": all_replaced})
-
-
-def day_folders(root: str) -> list[DayFolder]:
-    return [DayFolder(f"{root}/{name}") for name in list_names(root) if name.startswith("date=")]
-
-
-def read_day_files(spark: SparkSession, root: str, schema: str, paths: list[str]) -> DataFrame:
-    """Read Parquet files, CSV files and folders of CSV files of one dataset, with their `date`."""
-    schema = f"{schema}, date date"
-    parquet = [literal(path) for path in paths if path.endswith(".parquet")]
-    text = [literal(path) for path in paths if not path.endswith(".parquet")]
-    parts = []
-    if parquet:
-        parts.append(spark.read.schema(schema).option("basePath", root).parquet(*parquet))
-    if text:
-        reader = spark.read.options(**READ_OPTIONS, basePath=root, pathGlobFilter="*.csv")
-        parts.append(reader.csv(text, schema, enforceSchema=False, mode="FAILFAST"))
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-
-
-def read_days(
-    spark: SparkSession,
-    root: str,
-    schema: str,
-    first: datetime.date | None = None,
-    last: datetime.date | None = None,
-) -> DataFrame:
-    """Read day folders, compacted or not. `schema` lists the files' columns; `date` is added.
-
-    Given `first` or `last` (both included), no other folder is opened or even listed, and undated
-    rows are left out.
-    """
-    root = qualify(spark, root)
-    if not exists(root):
-        raise FileNotFoundError(f"{root} does not exist")
-    folders = day_folders(root)
-    if first or last:
-        first, last = first or datetime.date.min, last or datetime.date.max
-        folders = [folder for folder in folders if folder.day and first <= folder.day <= last]
-    paths = []
-    for folder in folders:
-        if folder.is_compacted:
-            paths += [f"{folder.uri}/{name}" for name in folder.live_files()]
-        else:
-            paths.append(folder.uri)
-    return read_day_files(spark, root, schema, paths)

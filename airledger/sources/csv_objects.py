@@ -28,9 +28,10 @@ from airledger.tasks import Records, extended, map_records, parallelism, share_o
 
 # A file larger than this is read in pieces, by many tasks.
 SPLIT_BYTES = 64 * 2**20
-MAX_COLUMNS = 2000
+OTHER_CELLS = "other_cells"
 
 _BATCH_ROWS = 20_000
+_READ_BYTES = 2**16
 # Pieces are smaller than the largest whole file, so that they spread evenly over the tasks.
 _PIECES_PER_SPLIT = 4
 _PIECES_TYPE = "array<struct<start: bigint, stop: bigint, first_row_no: bigint>>"
@@ -41,7 +42,7 @@ _BLOCK_SCHEMA = """
 
 
 def _open(file: dict) -> BinaryIO:
-    return io.BytesIO(file["body"]) if "body" in file else open_content(file["uri"])
+    return open_content(file["uri"]) if file.get("uri") else io.BytesIO(file.get("body") or b"")
 
 
 def _lines(content: BinaryIO, at_start: bool = True) -> io.TextIOWrapper:
@@ -55,7 +56,7 @@ def _records(lines: Iterable[str]) -> Iterator[list[str]]:
 
 def _is_utf8(content: BinaryIO) -> bool:
     try:
-        for _ in codecs.iterdecode(iter(partial(content.read, 1 << 20), b""), "utf-8"):
+        for _ in codecs.iterdecode(iter(partial(content.read, _READ_BYTES), b""), "utf-8"):
             pass
     except UnicodeDecodeError:
         return False
@@ -74,14 +75,21 @@ def _span(uri: str, start: int, stop: int) -> bytes:
 
 def _inspect(files: Records, check_encoding: bool) -> Records:
     for file in files:
-        with _lines(_open(file)) as lines:
+        content = _open(file)
+        if check_encoding and not file["is_large"]:
+            # What unpacks to more than an ordinary file is opened again instead of being held.
+            with content:
+                blocks = iter(partial(content.read, _READ_BYTES), b"")
+                start = b"".join(itertools.islice(blocks, SPLIT_BYTES // _READ_BYTES + 1))
+            is_whole = len(start) <= SPLIT_BYTES
+            with io.BytesIO(start) if is_whole else _open(file) as whole:
+                file["is_utf8"] = _is_utf8(whole)
+            content = io.BytesIO(start)
+        with _lines(content) as lines:
             first_line = next((line for line in lines if line.strip("\r\n")), "")
             records = _records(itertools.chain([first_line], lines))
             file["header_line"] = first_line.rstrip("\r\n")
             file["header"], file["first_row"] = next(records, []), next(records, None)
-        if check_encoding and not file["is_large"]:
-            with _open(file) as content:
-                file["is_utf8"] = _is_utf8(content)
         yield file
 
 
@@ -135,7 +143,7 @@ def _cut(large: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def is_large(key: Column, size_bytes: Column, split_bytes: int) -> Column:
+def _is_large(key: Column, size_bytes: Column, split_bytes: int) -> Column:
     """Whether a file is read in pieces. A compressed one cannot be."""
     compressed = F.regexp_extract(key, r"\.\w+\z", 0).isin(*COMPRESSED_SUFFIXES)
     return (size_bytes > split_bytes) & ~compressed
@@ -160,7 +168,7 @@ def inspect_files(
         if len(objects.inputFiles()) < parallelism(objects):
             objects = objects.hint("rebalance")
     else:
-        objects = objects.withColumn("is_large", is_large(F.col("object_key"), size, split_bytes))
+        objects = objects.withColumn("is_large", _is_large(F.col("object_key"), size, split_bytes))
         bytes_read = F.when(F.lit(check_encoding) & ~F.col("is_large"), size).otherwise(0)
         objects = share_out_by_volume(objects, bytes_read, "object_key")
 
@@ -271,22 +279,33 @@ def distinct_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]
     return result
 
 
-def read_columns(files: DataFrame, names: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """The data rows of inspected files, with the text under each of the header `names`."""
+def _other_cells(names: Sequence[str]) -> Column:
+    """A map of a row's filled cells under the other header names, the first of each name."""
+
+    def entry(name: Column, at: Column) -> Column:
+        is_other = ~name.isin(*names) & (F.array_position("header", name) == at + 1)
+        return F.struct(name, F.when(is_other, cell_at("cells", at)).alias("cell"))
+
+    entries = F.filter(F.transform("header", entry), lambda found: found["cell"].isNotNull())
+    return F.map_from_entries(entries).alias(OTHER_CELLS)
+
+
+def read_columns(
+    files: DataFrame, names: Sequence[str], carry: Sequence[str] = (), keep_others: bool = False
+) -> DataFrame:
+    """The data rows of inspected files, with the text under each of the header `names`.
+
+    With `keep_others`, the map `other_cells` holds what stands under any other name, however many
+    different ones the files have.
+    """
     files = files.withColumn("positions", F.array(*[position_of(name) for name in names]))
     leading = ["object_key", *carry, "row_no"]
     cells = [
         cell_at("cells", F.col("positions")[index]).alias(alias)
-        for index, alias in enumerate(distinct_names(names, leading))
+        for index, alias in enumerate(distinct_names(names, [*leading, OTHER_CELLS]))
     ]
-    rows = read_records(files, [*carry, "positions"]).where(F.col("row_no") > 0)
-    return rows.select(*leading, *cells)
-
-
-def read_all_columns(files: DataFrame, first: Sequence[str] = ()) -> DataFrame:
-    """Like `read_columns`, for the names in `first` and then every other name in any header."""
-    names = files.select(F.explode("header")).distinct().orderBy("col").limit(MAX_COLUMNS + 1)
-    found = [name for (name,) in names.collect()]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the headers have over {MAX_COLUMNS} names; use read_records instead")
-    return read_columns(files, [*first, *(name for name in found if name not in first)])
+    layout, others = ["positions"], []
+    if keep_others:
+        layout, others = ["positions", "header"], [_other_cells(names)]
+    rows = read_records(files, [*carry, *layout]).where(F.col("row_no") > 0)
+    return rows.select(*leading, *cells, *others)

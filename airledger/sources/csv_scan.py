@@ -1,21 +1,25 @@
-"""Scans of CSV files that all have the same header."""
+"""Scans of CSV files that all have the same header.
+
+`Uploads` reads what devices send, with one parser at every file size and with every cell as it is.
+The plain scans use Spark's reader, which is right for files that Spark wrote, but never splits a
+file and turns a quoted CRLF into LF where the lines end in CRLF.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from airledger.csv_format import READ_OPTIONS, SOURCE_FILE
 from airledger.functions.keys import is_two_levels_down, key_of_scanned_file
-from airledger.functions.text import column
+from airledger.functions.text import column, is_bigint, is_decimal
 from airledger.problems import report_problems
 from airledger.sources.csv_objects import (
     SPLIT_BYTES,
     cell_at,
     distinct_names,
     inspect_files,
-    is_large,
     read_records,
 )
 from airledger.sources.objects import list_objects
@@ -62,7 +66,6 @@ class Uploads:
     files: DataFrame
     header: list[str]
     file_count: int
-    has_large_files: bool
 
     @classmethod
     def of(
@@ -74,49 +77,51 @@ class Uploads:
         """
         files = inspect_files(objects, split_bytes, check_encoding=False)
         files = files.where(F.size("header") > 0)
-        least, greatest, file_count, large_count = files.agg(
-            F.min("header"), F.max("header"), F.count("first_row"), F.count_if("is_large")
+        least, greatest, file_count = files.agg(
+            F.min("header"), F.max("header"), F.count("first_row")
         ).first()
         if least != greatest:
             headers = files.groupBy("header").count()
             common = headers.orderBy(F.desc("count"), "header").first().header
             odd = files.where(F.col("header") != F.lit(common)).select("object_key", "header")
             report_problems(odd, f"files whose header is not {common}", strict=True)
-        return cls(files, least or usual_header, file_count, large_count > 0)
+        return cls(files, least or usual_header, file_count)
 
     @property
     def columns(self) -> list[str]:
         return distinct_names(self.header, taken=[SOURCE_FILE])
 
-    def rows(self, only_large: bool = False) -> DataFrame:
+    def rows(self) -> DataFrame:
         """The files' data rows as text, with the key of their file in `_input_file`."""
         cells = [cell_at("cells", F.lit(n)).alias(name) for n, name in enumerate(self.columns)]
-        files = self.files.where("is_large") if only_large else self.files
-        records = read_records(files).where(F.col("row_no") > 0)
+        records = read_records(self.files).where(F.col("row_no") > 0)
         return records.select(*cells, F.col("object_key").alias(SOURCE_FILE))
 
 
 def scan_two_levels(
     spark: SparkSession, root: str, usual_header: list[str], split_bytes: int = SPLIT_BYTES
 ) -> tuple[DataFrame, int]:
-    """Read `root/*/*` as text with `_input_file`, and count the files that have rows.
+    """Read `root/*/*` as text with `_input_file`, and count the files that have rows."""
+    uploads = Uploads.of(two_level_objects(list_objects(spark, root)), usual_header, split_bytes)
+    return uploads.rows(), uploads.file_count
+
 
-    Spark's own reader takes the ordinary files. It would give a large one to a single task, so
-    those are read in pieces instead.
+def with_types(cells: DataFrame, types: str | None) -> DataFrame:
+    """Convert columns of text by Spark DDL, or by 'infer' those that hold only numbers.
+
+    Inferring costs a pass over the rows. A cell that doesn't fit a declared type fails the job.
     """
-    root = qualify(spark, root)
-    uploads = Uploads.of(two_level_objects(list_objects(spark, root)), usual_header, split_bytes)
-    schema = StructType([StructField(name, StringType()) for name in uploads.columns])
-    reader = spark.read.options(
-        **READ_OPTIONS, recursiveFileLookup=True, enforceSchema=uploads.columns != uploads.header
-    )
-    key = key_of_scanned_file(path_of(root))
-    large = is_large(key, F.col("_metadata.file_size"), split_bytes)
-    rows = (
-        reader.csv(literal(root), schema)
-        .where(is_two_levels_down(key) & ~large)
-        .select(*map(column, uploads.columns), key.alias(SOURCE_FILE))
-    )
-    if uploads.has_large_files:
-        rows = rows.union(uploads.rows(only_large=True))
-    return rows, uploads.file_count
+    if types is None:
+        return cells
+    if types != "infer":
+        fields = StructType.fromDDL(types)
+        return cells.withColumns({f.name: column(f.name).cast(f.dataType) for f in fields})
+    tests = {"bigint": is_bigint, "double": is_decimal}
+    names = [name for name, kind in cells.dtypes if kind == "string"]
+    fits = [F.array(*(F.bool_and(test(column(name))) for test in tests.values())) for name in names]
+    casts = {
+        name: column(name).cast(list(tests)[passed.index(True)])
+        for name, passed in zip(names, cells.agg(*fits).first())
+        if True in passed
+    }
+    return cells.withColumns(casts)

@@ -1,22 +1,35 @@
 """CSV files behind signed links. A link's query string is a secret, so no link is ever stored."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.sources.csv_objects import inspect_files
-from airledger.sources.http import Client, failed
+from airledger.scratch import materialize, scratch_folder
+from airledger.sources.csv_objects import SPLIT_BYTES, inspect_files
+from airledger.sources.http import Client, body_text, failed
+from airledger.storage import create_file
 
 # How long a download may stay silent.
 TIMEOUT_SECONDS = 20
 
 
-def inspect_downloads(answers: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Inspect answers with `download_id`, `status` and `body` as CSV files.
+def _inspected(objects: DataFrame, required: Sequence[str], split_bytes: int) -> DataFrame:
+    """Inspect downloads as CSV. Those that failed, or lack a `required` name, get a `problem`."""
+    cause = F.format_string(" (%s)", "error") if "error" in objects.columns else F.lit("")
+    lacking = F.array_except(F.lit(list(required)), "header")
+    problem = (
+        F.when(F.col("status").isNull(), F.concat(F.lit("no answer"), cause))
+        .when(failed(), F.format_string("HTTP %d", "status"))
+        .when(F.size(lacking) > 0, F.format_string("header lacks %s", F.array_join(lacking, ", ")))
+    )
+    return inspect_files(objects, split_bytes, check_encoding=False).withColumn("problem", problem)
 
-    Those that failed, or whose header lacks one of the `required` names, get a `problem`.
-    """
+
+def inspect_downloads(answers: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Inspect saved answers with `download_id`, `status` and `body`, and add any `problem`."""
     # An error page may quote the signature that it refuses.
     body = F.coalesce(F.when(~failed(), F.col("body")), F.lit(b""))
     objects = answers.drop("url").withColumns(
@@ -26,18 +39,35 @@ def inspect_downloads(answers: DataFrame, required: Sequence[str]) -> DataFrame:
             "body": body,
         }
     )
-    cause = F.format_string(" (%s)", "error") if "error" in answers.columns else F.lit("")
-    lacking = F.array_except(F.lit(list(required)), "header")
-    problem = (
-        F.when(F.col("status").isNull(), F.concat(F.lit("no answer"), cause))
-        .when(failed(), F.format_string("HTTP %d", "status"))
-        .when(F.size(lacking) > 0, F.format_string("header lacks %s", F.array_join(lacking, ", ")))
-    )
-    return inspect_files(objects, check_encoding=False).withColumn("problem", problem)
+    return _inspected(objects, required, SPLIT_BYTES)
 
 
-def download_csv(links: DataFrame, required: Sequence[str], client: Client) -> DataFrame:
-    """Fetch each distinct `download_id` and `url` once, and `inspect_downloads` what came back."""
+def _save(folder: str, chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Write an answer to a new file as it arrives, and give its name and size in its place."""
+    name = uuid.uuid4().hex
+    with create_file(f"{folder}/{name}") as file:
+        size = sum(map(file.write, chunks))
+    yield f"{name} {size}".encode()
+
+
+def download_csv(
+    links: DataFrame, required: Sequence[str], client: Client, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Fetch each distinct `download_id` and `url` once, inspect it, and add any `problem`.
+
+    Answers go straight to shared storage, so none is ever held whole and a large one is then read
+    by many tasks.
+    """
+    folder = scratch_folder(links.sparkSession, "downloads")
     requests = links.select("download_id", "url").distinct()
-    answers = client.send(requests, TIMEOUT_SECONDS, accept="text/csv, */*")
-    return inspect_downloads(answers.drop("position"), required)
+    answers = client.send(requests, TIMEOUT_SECONDS, "text/csv, */*", partial(_save, folder))
+    saved = F.split(F.when(~failed(), body_text()), " ")
+    objects = answers.select(
+        "download_id",
+        "status",
+        "error",
+        F.coalesce(saved[0], F.col("download_id").cast("string")).alias("object_key"),
+        F.coalesce(saved[1].cast("bigint"), F.lit(0)).alias("size_bytes"),
+        F.concat(F.lit(f"{folder}/"), saved[0]).alias("uri"),
+    )
+    return _inspected(materialize(objects), required, split_bytes)

@@ -4,8 +4,11 @@ A table of objects has `object_key` (the path below the root), `size_bytes`, `mo
 either the `uri` to open or the `body` itself. Everything that takes one accepts both kinds.
 """
 
-from functools import partial
+from collections import deque
+from collections.abc import Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,50 +16,77 @@ from pyspark.sql import functions as F
 from airledger.functions.keys import as_prefix, key_date, rebase, skip_reason
 from airledger.operators.lookup import Lookup
 from airledger.problems import report_problems
-from airledger.scratch import materialize
-from airledger.storage import exists, list_folder, locate, qualify
+from airledger.scratch import materialize_counting
+from airledger.storage import exists, list_folder, locate, pattern_regex, pattern_root, qualify
 from airledger.tasks import Records, map_records, share_out
 
+FOLDER_BUDGET = 32
+
 _LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
 
 
-def _expand_folders(entries: Records, root: str, recursive: bool) -> Records:
-    """Replace each folder, which is an entry without a size, by what it holds."""
+def _expand_folders(entries: Records, root: str, budget: int) -> Records:
+    """List each folder and, level by level, up to `budget` in all; hand the others back unlisted.
+
+    A folder is an entry without a size, whose key is empty or ends with a slash.
+    """
     for entry in entries:
-        if entry["size_bytes"] is not None:
-            yield entry
-            continue
-        prefix = entry["object_key"]
-        for name, info in list_folder(f"{root}/{prefix}".rstrip("/"), recursive):
-            if info.is_file:
-                yield {
-                    "object_key": prefix + name,
-                    "size_bytes": info.size,
-                    "modified_at": info.mtime,
-                }
-            elif not recursive:
-                yield {"object_key": f"{prefix}{name}/", "size_bytes": None}
-
-
-def list_objects(spark: SparkSession, root: str, fan_out_depth: int = 1) -> DataFrame:
-    """List every file below `root`, at any depth, as a stored table of objects.
-
-    The folders `fan_out_depth` levels down are shared out and listed in parallel.
+        waiting = deque([entry["object_key"]])
+        for _ in range(budget):
+            if not waiting:
+                break
+            prefix = waiting.popleft()
+            for name, info in list_folder(f"{root}/{prefix}".rstrip("/")):
+                if info.is_file:
+                    key = prefix + name
+                    yield {"object_key": key, "size_bytes": info.size, "modified_at": info.mtime}
+                else:
+                    waiting.append(f"{prefix}{name}/")
+        yield from ({"object_key": prefix} for prefix in waiting)
+
+
+def list_objects(
+    spark: SparkSession, root: str, below: Sequence[str] | None = None, budget: int = FOLDER_BUDGET
+) -> DataFrame:
+    """List every file in `root`, or in its folders `below`, at any depth, as a table of objects.
+
+    Tasks list in rounds. Each takes on at most `budget` folders for one that it was given, and what
+    is left is shared out anew, so a large tree is listed in parallel however deep it branches.
     """
     root = qualify(spark, root)
     if not exists(root):
         raise FileNotFoundError(f"{root} does not exist")
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("object_key"), F.lit(None).cast("bigint").alias("size_bytes")
-    )
-    for _ in range(fan_out_depth):
-        children = partial(_expand_folders, root=root, recursive=False)
-        entries = map_records(entries, children, _LISTING_SCHEMA)
-        entries = share_out(entries, "object_key")
-    files = map_records(
-        entries, partial(_expand_folders, root=root, recursive=True), _LISTING_SCHEMA
-    )
-    return materialize(files).withColumn("uri", F.concat(F.lit(f"{root}/"), "object_key"))
+    starts = [""] if below is None else [f"{folder}/" for folder in below]
+    folders = spark.createDataFrame(pa.table({"object_key": pa.array(starts, pa.string())}))
+    expand, is_folder = partial(_expand_folders, root=root, budget=budget), F.isnull("size_bytes")
+    rounds, left = [], len(starts)
+    while left or not rounds:
+        shared = share_out(folders, "object_key") if left > 1 else folders
+        entries, counts = materialize_counting(
+            map_records(shared, expand, _LISTING_SCHEMA), folders=F.count_if(is_folder)
+        )
+        rounds.append(entries.where(~is_folder))
+        folders, left = entries.where(is_folder).select("object_key"), counts["folders"]
+    files = reduce(DataFrame.union, rounds)
+    return files.withColumn("uri", F.concat(F.lit(f"{root}/"), "object_key"))
+
+
+def objects_at(spark: SparkSession, path: str) -> DataFrame:
+    """The data files that `path` names: one file, those of a folder, or those of a pattern."""
+    path = qualify(spark, path)
+    root = pattern_root(path)
+    file_system, place = locate(root)
+    info = file_system.get_file_info(place)
+    if info.is_file:
+        row = (info.base_name, info.size, info.mtime, root)
+        return spark.createDataFrame([row], f"{_LISTING_SCHEMA}, uri string")
+    objects = data_objects(list_objects(spark, root))
+    if root == path:
+        return objects
+    objects = objects.where(F.col("object_key").rlike(pattern_regex(path[len(root) + 1 :])))
+    if objects.isEmpty():
+        raise FileNotFoundError(f"no file matches {path}")
+    return objects
 
 
 def objects_below(bucket: DataFrame, folder: str) -> DataFrame:

@@ -63,6 +63,19 @@ def pattern_root(path: str) -> str:
     return path[: wildcard.start()].rpartition("/")[0] if wildcard and not exists(path) else path
 
 
+def pattern_regex(pattern: str) -> str:
+    """A regular expression for the keys that match a path pattern, or lie below a match."""
+    signs = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
+    parts, depth = [], 0
+    for token in re.findall(r"\\.|\[[^]]+]|.", pattern, re.S):
+        depth += (token == "{") - (token == "}")
+        if token.startswith("[") and len(token) > 1:
+            parts.append(token.replace("[!", "[^", 1))
+        else:
+            parts.append("|" if token == "," and depth else signs.get(token, re.escape(token[-1])))
+    return f"^{''.join(parts)}(?:/|\\z)"
+
+
 def contains(folder: str, path: str) -> bool:
     """Whether one qualified path is the other or lies below it."""
     return f"{path}/".startswith(f"{folder}/")
@@ -91,10 +104,10 @@ def exists(uri: str) -> bool:
     return file_system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def list_folder(uri: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
+def list_folder(uri: str) -> list[tuple[str, fs.FileInfo]]:
     """The entries of a folder, each with its path relative to it. A missing folder has none."""
     file_system, path = locate(uri)
-    selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+    selector = fs.FileSelector(path, allow_not_found=True)
     return [(info.path[len(path) + 1 :], info) for info in file_system.get_file_info(selector)]
 
 

@@ -15,8 +15,8 @@ from airledger.operators.groups import latest_per
 from airledger.operators.readings import UPLOAD_ORDER, named, timely, upload_delay, with_times
 from airledger.operators.weather import EXPORT_DELIMITER, clean_weather
 from airledger.sinks.batches import append_batch, read_appended
-from airledger.sinks.folders import read_folders
 from airledger.sinks.stored_table import StoredTable
+from airledger.sources.days import read_folders
 from airledger.sources.estimate_service import EstimateService
 from airledger.streaming.arrivals import MAX_DELAY_SECONDS, Arrivals
 from airledger.tables import LINEAGE, POLLUTION
@@ -59,11 +59,16 @@ def start_cleaning(spark: SparkSession, arrivals: Arrivals, output: str) -> list
 
 
 def start_enriching(
-    spark: SparkSession, arrivals: Arrivals, output: str, service: EstimateService
+    spark: SparkSession,
+    arrivals: Arrivals,
+    output: str,
+    service: EstimateService,
+    strict: bool = False,
 ) -> list[StreamingQuery]:
     """Append pollution readings with their `date`, `city` and estimate to `enriched`.
 
-    Answers are saved in `answers`, and the service is asked only for dates that lack one.
+    Answers are saved in `answers`, and the service is asked only for dates that lack one. If
+    `strict`, an unusable answer stops the stream before its batch is appended.
     """
     keyed = arrivals.read(spark).withColumns(
         {
@@ -73,7 +78,7 @@ def start_enriching(
     )
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        lookup = estimate_lookup(service.ask(batch.select("date"), f"{output}/answers"))
+        lookup = estimate_lookup(service.ask(batch.select("date"), f"{output}/answers", strict))
         append_batch(add_estimates(batch, lookup), f"{output}/enriched", batch_id)
 
     return [arrivals.start_batches(keyed, enrich, f"{output}/progress/enriched")]

@@ -7,6 +7,8 @@ import pytest
 
 from airledger.plans.clean import export_weather, export_weather_downloads
 from airledger.problems import UnusableInput
+from airledger.sources.csv_objects import read_records as read_cells
+from airledger.sources.downloads import download_csv
 from airledger.sources.http import Client
 from tests.support import FakeServer, bytes_below, read_records, rows_of, visible_files, write_files
 
@@ -39,6 +41,26 @@ def test_the_export_is_one_file_that_replaces_the_folder(spark, tmp_path):
     assert len(records) == 14
 
 
+@pytest.mark.parametrize("split_bytes", [100, 10**6])
+def test_names_come_back_unchanged_from_small_and_split_files(spark, tmp_path, split_bytes):
+    content = HEADER.replace("\n", "\r\n") + '"x\r\ny",,,\r\n"x\ry",,,\r\n"Big" Park,,,\r\n' * 30
+    path = write_files(tmp_path / "in", {"a.csv": content}) + "/a.csv"
+    export_weather(spark, path, str(tmp_path / "out"), False, split_bytes)
+    parts = [read_records(part, ";")[1:] for part in visible_files(tmp_path / "out").values()]
+    names = sorted(record[0] for part in parts for record in part)
+    assert names == sorted(["x\r\ny", "x\ry", "Big Park"] * 30)
+    assert (sum(map(bool, parts)) > 1) == (split_bytes == 100)
+
+
+def test_a_large_download_is_saved_as_it_comes_and_read_by_many_tasks(spark, tmp_path):
+    server = FakeServer(tmp_path / "calls", lambda _: (200, HEADER + '"a\nb",,,\n' * 500))
+    links = spark.sql("SELECT 1L AS download_id, 'https://files.example.invalid/1' AS url")
+    files = download_csv(links, ["name"], Client(server), split_bytes=1000)
+    tasks = read_cells(files).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert "body" not in files.columns and tasks.count() > 1
+    assert sum(count for _, count in tasks.collect()) == 501
+
+
 def test_the_export_may_not_replace_its_own_input(spark, tmp_path):
     write_files(tmp_path, {"in/a.csv": HEADER})
     with pytest.raises(ValueError, match="outside"):

@@ -82,7 +82,7 @@ def test_enrichment_takes_its_service_from_the_options(spark, tmp_path, monkeypa
     assert server.requests()[0]["headers"]["Authorization"] == f"Bearer {TOKEN} from T"
 
 
-def test_day_folders_are_loaded_rebuilt_and_compacted(spark, tmp_path, capsys):
+def test_day_folders_are_loaded_rebuilt_and_compacted(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"x/a.csv": WEATHER_FILE})
     assert run("load-new", "weather", raw, tmp_path / "loaded") == 0
     assert "date=2024-03-01/run_no=1" in str(visible_files(tmp_path / "loaded"))
@@ -92,9 +92,9 @@ def test_day_folders_are_loaded_rebuilt_and_compacted(spark, tmp_path, capsys):
     assert run("land", "weather", raw, tmp_path / "data") == 0
     days = tmp_path / "days"
     assert run("reload-days", "weather", tmp_path / "data", days, "--since", "2024-03-01") == 0
-    written = visible_files(days).values()
-    assert run("compact", days, "--schema", WEATHER.schema) == 0
-    assert sorted(capsys.readouterr().out.split()) == sorted(f"file:{path}" for path in written)
+    written = sorted(visible_files(days))
+    assert run("compact", days, "--schema", WEATHER.schema, "--output", tmp_path / "old") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "old"))) == [(key,) for key in written]
 
 
 def test_the_service_commands_read_and_write_parquet(spark, tmp_path, monkeypatch):

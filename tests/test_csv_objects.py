@@ -13,9 +13,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airledger.problems import UnusableInput
+from airledger.scratch import temporary_tables
 from airledger.sources import csv_objects
-from airledger.sources.csv_objects import count_rows, inspect_files, read_all_columns, read_records
-from airledger.sources.objects import data_objects, describe_objects, list_objects, read_texts
+from airledger.sources.csv_objects import (
+    count_rows,
+    inspect_files,
+    read_columns,
+    read_records,
+    readable_files,
+)
+from airledger.sources.objects import (
+    data_objects,
+    describe_objects,
+    list_objects,
+    objects_at,
+    read_texts,
+)
 from tests.support import rows_of, write_files
 
 PIECES = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "end", "é", "x"]
@@ -75,16 +88,60 @@ def test_columns_line_up_by_name_and_none_is_lost(spark, tmp_path):
         "x/two.csv": "b,a,A,row_no,a\r\n n/a ,2,3,4,5,surplus",
         "x/three.csv.gz": gzip.compress(b"a\nzipped\n"),
     }
-    combined = read_all_columns(
-        inspect_files(list_objects(spark, write_files(tmp_path, files))), ["a"]
-    )
-    assert combined.columns == ["object_key", "row_no", "a", "A_", "b", "row_no_"]
-    assert rows_of(combined) == [
+    inspected = inspect_files(list_objects(spark, write_files(tmp_path, files)))
+    named = read_columns(inspected, ["a", "A", "b", "row_no"])
+    assert named.columns == ["object_key", "row_no", "a", "A_", "b", "row_no_"]
+    assert rows_of(named) == [
         ("one.csv", 1, "007", None, 'q"x, y', None),
         ("one.csv", 2, "short", None, None, None),
         ("x/three.csv.gz", 1, "zipped", None, None, None),
         ("x/two.csv", 1, "2", "3", " n/a ", "4"),
     ]
+    combined = read_columns(inspected, ["b"], keep_others=True).orderBy("object_key", "row_no")
+    assert [row.other_cells for row in combined.collect()] == [
+        {"a": "007"},
+        {"a": "short"},
+        {"a": "zipped"},
+        {"a": "2", "A": "3", "row_no": "4"},
+    ]
+
+
+def test_files_with_thousands_of_header_names_are_read_whole(spark, tmp_path):
+    def content(n: int) -> str:
+        return ",".join(f"c{n}_{k}" for k in range(6)) + "\n1,2,3,4,5,6\n"
+
+    root = write_files(tmp_path, {f"{n}.csv": content(n) for n in range(340)})
+    rows = read_columns(inspect_files(list_objects(spark, root)), ["c0_0"], keep_others=True)
+    assert sum(len(row.other_cells) for row in rows.collect()) == 340 * 6 - 1
+
+
+def test_every_file_that_is_left_out_is_on_record(spark, tmp_path, caplog):
+    root = write_files(tmp_path, {f"{n}.csv": b"\xff" for n in range(50)} | {"ok.csv": "a"})
+    with temporary_tables():
+        assert readable_files(list_objects(spark, root)).count() == 1
+    folder = caplog.text.rpartition("all of them are in ")[2].strip()
+    assert spark.read.parquet(folder).distinct().count() == 50
+
+
+def test_a_tree_that_branches_deep_down_is_listed_by_many_tasks(spark, tmp_path):
+    root = write_files(tmp_path, {f"2024/03/01/{n}/a.csv": "x" for n in range(100)})
+    listed = list_objects(spark, root, budget=8)
+    assert listed.count() == 100 and len(listed.inputFiles()) > 3
+
+
+@pytest.mark.parametrize(
+    "path, keys",
+    [
+        ("a/1.csv", ["1.csv"]),
+        ("a", ["1.csv", "2.csv"]),
+        ("*/[!1].csv", ["a/2.csv", "b+/3.csv"]),
+        ("{b+,c}", ["b+/3.csv"]),
+        ("?/*", ["a/1.csv", "a/2.csv"]),
+    ],
+)
+def test_a_path_names_a_file_a_folder_or_a_pattern(spark, tmp_path, path, keys):
+    write_files(tmp_path, dict.fromkeys(["a/1.csv", "a/2.csv", "a/_SUCCESS", "b+/3.csv"], "x"))
+    assert rows_of(objects_at(spark, f"{tmp_path}/{path}"), "object_key") == [(k,) for k in keys]
 
 
 def test_a_listing_goes_to_every_depth_whatever_the_trailing_slash(spark, tmp_path):
@@ -111,7 +168,7 @@ def test_a_listing_goes_to_every_depth_whatever_the_trailing_slash(spark, tmp_pa
         ),
         ("in/d/z", 0, "empty", None, None),
     ]
-    assert rows_of(list_objects(spark, root + "/", fan_out_depth=3)) == rows_of(listed)
+    assert rows_of(list_objects(spark, root + "/", budget=1)) == rows_of(listed)
     assert data_objects(listed).count() == 2
     with pytest.raises(FileNotFoundError):
         list_objects(spark, f"{root}/absent")

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.plans import enrich
+from airledger.plans.compact import compact_days
 from airledger.plans.enrich import Options, enrich_folder
 from airledger.plans.enrich_days import enrich_day_folders, partition_and_enrich
 from airledger.plans.partition import LoadAudit
 from airledger.problems import CountMismatch, UnusableInput
 from airledger.sinks import mirror
-from airledger.sinks.folders import read_folders
+from airledger.sources import csv_objects
+from airledger.sources.days import read_folders
 from tests.support import (
     TOKEN,
     estimate_service,
@@ -218,5 +220,22 @@ def test_both_stages_keep_every_row_and_the_second_can_run_alone(spark, tmp_path
     enrich_day_folders(spark, days, output, revised)
     assert [row[3] for row in enriched()] == [11, None, None]
 
+    columns = schema.partition(", lookup_date")[0]
+    assert len(compact_days(spark, days, columns)) == 2
+    for path in visible_files(tmp_path / "days").values():
+        if path.suffix == ".csv":
+            path.unlink()
+    assert enrich_day_folders(spark, days, output, service, load=load).rows == 3
+    assert [row[3] for row in enriched()] == [10, 2**40, None]
+
     with pytest.raises(CountMismatch):
-        enrich_day_folders(spark, days, output, service, load=LoadAudit(4, 1, 2, load.folders))
+        enrich_day_folders(spark, days, output, service, load=LoadAudit(4, 1, 2, load.days))
+
+
+def test_a_file_is_opened_once_to_be_checked(monkeypatch, tmp_path):
+    opened = []
+    open_content = csv_objects.open_content
+    monkeypatch.setattr(csv_objects, "open_content", lambda u: opened.append(u) or open_content(u))
+    root = write_files(tmp_path, {"a.csv": b"a,b\n1,2\n" + b"3,4\n" * 50_000 + b"\xff"})
+    (file,) = csv_objects._inspect([{"uri": f"file:{root}/a.csv", "is_large": False}], True)
+    assert (file["header"], file["is_utf8"], len(opened)) == (["a", "b"], False, 1)

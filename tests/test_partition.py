@@ -17,8 +17,9 @@ from airledger.plans.partition import (
     reload_touched_days,
 )
 from airledger.problems import CountMismatch, UnusableInput
-from airledger.sinks.folders import DayFolder, read_days, read_folders, write_folders
+from airledger.sinks.folders import write_folders
 from airledger.sources.csv_scan import scan_csv, scan_two_levels
+from airledger.sources.days import DayFolder, Days, read_days, read_folders
 from airledger.tables import POLLUTION, SENSOR, WEATHER
 from tests.support import file_stamps, read_records, rows_of, utc, visible_files, write_files
 
@@ -117,6 +118,34 @@ def test_a_large_upload_is_split_and_gives_the_same_rows(spark, tmp_path):
     assert files == 2 and len(rows_of(split)) == 101 and rows_of(split) == rows_of(whole)
 
 
+def test_cells_are_the_same_at_every_size_and_through_every_job(spark, tmp_path):
+    cells = {'"x\r\ny"': "x\r\ny", '"x\ry"': "x\ry", '"Big" Park': "Big Park", 'a"b': 'a"b'}
+    lines = "".join(f"2022-04-01 00:00:00,{cell}\r\n" for cell in cells)
+    source = write_files(tmp_path / "raw", {"x/a.csv": "time_date,name\r\n" + lines * 5})
+    expected = sorted([(cell,) for cell in cells.values()] * 5)
+    for split_bytes in (40, 10**6):
+        assert rows_of(scan_two_levels(spark, source, [], split_bytes)[0], "name") == expected
+
+    partition_uploads(spark, WEATHER, source, str(tmp_path / "days"))
+    load_new_uploads(spark, WEATHER, source, str(tmp_path / "loaded"))
+    for target in ("days", "loaded"):
+        assert rows_of(read_days(spark, str(tmp_path / target)), "name") == expected
+
+
+def test_folders_by_a_raw_time_bring_only_counts_back(spark, tmp_path):
+    raw = "time_nano\n" + "".join(f"{1648857599000000000 + n}\n" for n in range(60))
+    source, target = write_files(tmp_path / "raw", {"x/a.csv": raw}), str(tmp_path / "times")
+    audit = partition_uploads(spark, POLLUTION, source, target, by="time_nano")
+    assert (audit.rows, audit.days, len(by_folder(tmp_path / "times"))) == (60, [], 60)
+
+
+@pytest.mark.parametrize("types, cells", [("infer", ["7", "1.5"]), ("n double", ["7.0", "1.50"])])
+def test_cells_can_be_given_types(spark, tmp_path, types, cells):
+    source = write_files(tmp_path / "raw", {"x/a.csv": "time_date,n,x\n,007,1.50\n"})
+    partition_uploads(spark, WEATHER, source, str(tmp_path / "days"), types=types)
+    assert rows_of(read_days(spark, str(tmp_path / "days")), "n", "x") == [tuple(cells)]
+
+
 def test_a_single_path_is_text_unless_types_are_asked_for(spark, tmp_path):
     path = write_files(tmp_path, {"a.csv": "n,x\n007,1.5\n"})
     assert rows_of(scan_csv(spark, path)) == [("007", "1.5")]
@@ -218,9 +247,9 @@ def test_compaction_keeps_every_row_and_picks_up_later_files(spark, tmp_path, sm
     schema = "n int, x double"
     before = rows_of(read_days(spark, small_files, schema))
     days = compact_days(spark, small_files, schema)
-    assert (
-        [(day.row_count, len(day.files), len(day.superseded)) for day in days] == [(90, 1, 3)] * 3
-    )
+    assert [(day.row_count, len(day.files), day.csv_files) for day in days] == [(90, 1, 3)] * 3
+    assert Days.at(spark, small_files).superseded_files().count() == 9
+    assert rows_of(read_folders(spark, small_files, f"{schema}, date date")) == before
     compacted = read_days(spark, small_files, schema)
     assert rows_of(compacted) == before and all(
         name.endswith(".parquet") for name in compacted.inputFiles()
@@ -238,8 +267,8 @@ def test_a_stopped_compaction_leaves_every_day_whole(spark, small_files, monkeyp
     before = rows_of(read_days(spark, small_files, "n int, x double"))
     switch_to = DayFolder.switch_to
 
-    def stop_after_one(folder, live, replaced):
-        switch_to(folder, live, replaced)
+    def stop_after_one(folder, compaction):
+        switch_to(folder, compaction)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
@@ -257,3 +286,21 @@ def test_a_day_that_lost_rows_is_not_switched_over(spark, small_files, monkeypat
     with pytest.raises(CountMismatch):
         compact_days(spark, small_files, "n int, x double")
     assert read_days(spark, small_files, "n int, x double").count() == 270
+
+
+def test_loaded_runs_are_compacted_together_and_later_ones_still_count(spark, tmp_path):
+    raw, target, cells = tmp_path / "raw", str(tmp_path / "days"), "time_date string, n int"
+
+    def load(number: int) -> None:
+        write_files(raw, {f"x/{number}.csv": f"time_date,n\n2022-04-01 00:00:00,{number}\n"})
+        load_new_uploads(spark, WEATHER, str(raw), target)
+
+    load(1)
+    load(2)
+    unfinished = {"date=2022-04-01/run_no=3/a.csv": "time_date,n,_input_file\n,99,\n"}
+    write_files(tmp_path / "days", unfinished)
+    (day,) = compact_days(spark, target, f"{cells}, _input_file string")
+    assert (day.row_count, len(day.files), day.csv_files) == (2, 1, 2)
+    assert rows_of(read_loaded(spark, target, cells), "n", "run_no") == [(1, 1), (2, 2)]
+    load(3)
+    assert rows_of(read_loaded(spark, target, cells), "n", "run_no") == [(1, 1), (2, 2), (3, 3)]

@@ -1,6 +1,7 @@
 """Each job is restarted after every delivery, and made to repeat a batch as after a crash."""
 
 import logging
+import os
 import random
 from datetime import date, timedelta
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.streaming import ingest, timelines, windows
-from airledger.streaming.arrivals import Arrivals, RowsOutOfOrder, wait_for
+from airledger.streaming.arrivals import Arrivals, wait_for
 from airledger.tables import POLLUTION, SENSOR, WEATHER, Feed
 from tests.awkward_tables import write_table
 from tests.support import estimate_service, read_records, rows_of, utc, visible_files, write_files
@@ -55,16 +56,8 @@ class Stream:
                 (commits / name).unlink(missing_ok=True)
 
 
-@pytest.fixture(autouse=True)
-def last_batch_has_rows(spark):
-    """Without the closing batch that only moves the watermark, the one repeated has output."""
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
-
-
-def state_rows(query) -> int:
-    return query.lastProgress.stateOperators[0].numRowsTotal
+def holds_no_state(query) -> bool:
+    return not query.lastProgress.stateOperators
 
 
 def test_raw_uploads_are_appended_to_day_folders(spark, tmp_path, caplog):
@@ -102,6 +95,25 @@ def test_cleaned_weather_is_appended_once(spark, tmp_path):
     ]
 
 
+def test_a_file_modified_a_year_ago_is_read_after_a_restart(spark, tmp_path):
+    stream = Stream(spark, tmp_path, ingest.start_cleaning, WEATHER)
+    stream.deliver([reading(0, 1)])
+    old = tmp_path / WEATHER.name / "backfill.parquet"
+    write_table(old, WEATHER.schema, [reading(1, 2)])
+    os.utime(old, (old.stat().st_mtime - 365 * 86400,) * 2)
+    stream.deliver([])
+    assert len(visible_files(tmp_path / "output/export")) == 2
+
+
+def test_a_strict_enrichment_stops_before_it_appends(spark, tmp_path):
+    service, _ = estimate_service(tmp_path / "calls", {"2024-03-01": (401, "expired")})
+    options = {"service": service, "strict": True}
+    stream = Stream(spark, tmp_path, ingest.start_enriching, POLLUTION, **options)
+    with pytest.raises(StreamingQueryException, match="status=401"):
+        stream.deliver([reading(0, 1)])
+    assert ingest.enriched_rows(spark, stream.output).count() == 0
+
+
 def test_enrichment_asks_for_each_date_once(spark, tmp_path):
     service, server = estimate_service(
         tmp_path / "calls", {"2024-03-01": {"A": 1}, "2024-03-02": {"A": 2}}
@@ -149,28 +161,26 @@ def test_a_file_spread_over_batches_counts_once(spark, tmp_path):
     ]
 
 
-def test_hours_stay_open_for_48_hours_whatever_a_fast_clock_says(spark, tmp_path):
+def test_hours_take_rows_in_any_order_whatever_a_fast_clock_says(spark, tmp_path):
     stream = Stream(spark, tmp_path, windows.start_city_hours, POLLUTION)
     stream.deliver(
         [reading(0, 0), reading(48, 48), reading(9999, 48), reading(0, 48, time_date="junk")]
     )
     stream.forget_last_batch()
     stream.deliver([reading(0, 48, pm25=3.0), reading(0, 49), reading(200, 200)])
-    query = stream.deliver([reading(201, 201)])
+    query = stream.deliver([reading(201, 201), reading(0, 1, pm25=5.0)])
 
     table = windows.city_hours(spark, stream.output).read()
     assert rows_of(table, "hour_start", "reading_count", "mean_pm25") == [
-        (at(0), 2, 2.0),
+        (at(0), 3, 3.0),
         *[(at(hours), 1, 1.0) for hours in (48, 200, 201)],
     ]
-    assert state_rows(query) == 2
+    assert holds_no_state(query)
     untimely = spark.read.parquet(f"{stream.output}/untimely")
     assert rows_of(untimely, "line_no", "reason") == [(3, "early"), (4, "undated"), (6, "late")]
-    with pytest.raises(RowsOutOfOrder):
-        stream.deliver([reading(0, 1)])
 
 
-def test_each_reading_is_appended_once_and_then_forgotten(spark, tmp_path):
+def test_each_reading_is_appended_once_in_any_order(spark, tmp_path):
     nan = float("nan")
     stream = Stream(spark, tmp_path, windows.start_deduplicating, POLLUTION)
     stream.deliver(
@@ -185,7 +195,7 @@ def test_each_reading_is_appended_once_and_then_forgotten(spark, tmp_path):
             reading(200, 200),
         ]
     )
-    query = stream.deliver([reading(200, 201)])
+    query = stream.deliver([reading(200, 201), reading(48, 50)])
 
     unique = windows.unique_readings(spark, stream.output).selectExpr(
         "name", "reading_time", "string(pm25)"
@@ -196,7 +206,7 @@ def test_each_reading_is_appended_once_and_then_forgotten(spark, tmp_path):
         ("a", at(48), "1.0"),
         ("a", at(200), "1.0"),
     ]
-    assert state_rows(query) == 1
+    assert holds_no_state(query)
 
 
 def test_either_side_of_a_pair_may_arrive_first(spark, tmp_path):
@@ -217,11 +227,37 @@ def test_either_side_of_a_pair_may_arrive_first(spark, tmp_path):
         lines(reading(0.75, 48), reading(1.5, 48), reading(1.75, 48), elsewhere),
     )
     stream.deliver(lines(reading(200, 200)), lines(reading(202, 202)))
-    query = stream.deliver(lines(reading(201, 202)), [])
+    stream.deliver([], lines(reading(23.5, 24)))
+    query = stream.deliver(lines(reading(201, 202), reading(24.25, 25)), [])
 
     pairs = rows_of(windows.weather_pairs(spark, stream.output), "line_no", "weather_line_no")
-    assert pairs == [(30, 30), (90, 45), (90, 90), (2880, 2850)]
-    assert state_rows(query) <= 2 + 2 * windows.PAIRING_LANES
+    assert pairs == [(30, 30), (90, 45), (90, 90), (1455, 1410), (2880, 2850)]
+    assert holds_no_state(query)
+
+
+def test_a_hot_address_is_paired_by_many_tasks(spark):
+    rows = spark.range(400).selectExpr(
+        "'s, A' AS location_name",
+        "timestamp_seconds(0) AS reading_time",
+        "'f' AS file_key",
+        "id AS line_no",
+        "id < 10 AS is_weather",
+        *(f"0D AS {name}" for name in ("pm25", "temperature", "wind_speed_kmh")),
+    )
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        pairs = windows.new_pairs(rows, rows.limit(0), pairs_per_lane=100)
+        tasks = rows_of(pairs.selectExpr("spark_partition_id()", "line_no", "weather_line_no"))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len({row[1:] for row in tasks}) == len(tasks) == 390 * 10
+    assert len({row[0] for row in tasks}) == 4
 
 
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
@@ -237,7 +273,8 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     ]
 
 
-def test_alerts_equal_a_replay_in_time_order(spark, tmp_path):
+@pytest.mark.parametrize("order", ["uploaded_at", "pm25"])
+def test_alerts_equal_a_replay_in_time_order(spark, tmp_path, order):
     rng = random.Random(1)
     levels = {"jumpy": [20.0, 35.0, 50.0, 60.0, 90.0], "high": [40.0, *map(float, range(51, 99))]}
     draws = [(name, hours) for name in levels for hours in rng.choices(range(0, 300, 2), k=120)]
@@ -245,7 +282,7 @@ def test_alerts_equal_a_replay_in_time_order(spark, tmp_path):
         reading(hours, hours + rng.choice([0, 5, 48]), name, pm25=rng.choice(levels[name]))
         for name, hours in draws
     ]
-    rows.sort(key=lambda row: row["uploaded_at"])
+    rows.sort(key=lambda row: row[order])
 
     greatest = {}
     for row in rows:
@@ -266,5 +303,3 @@ def test_alerts_equal_a_replay_in_time_order(spark, tmp_path):
         stream.deliver(rows[start : start + 80])
         stream.forget_last_batch()
     assert rows_of(timelines.alerts(spark, stream.output).read()) == sorted(expected)
-    with pytest.raises(StreamingQueryException, match="before the horizon"):
-        stream.deliver([reading(0, 1)])

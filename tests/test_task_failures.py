@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.scratch import materialize_counting
-from airledger.sinks.folders import read_folders, write_folders
+from airledger.sinks.folders import write_folders
+from airledger.sources.days import read_folders
 from airledger.sinks.mirror import write_files
 from airledger.sources.http import Client
 from airledger.sources.todo_service import TodoService
