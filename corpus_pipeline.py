@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. Its result is written to the clust
 before the next begins, so a lost executor never costs more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from airledger.llm.packing import pack_documents
 from airledger.llm.queries import PIECE_COLUMNS, packing_vocabulary, read_corpus_table
 from airledger.llm.repetition import judge_repetition
 from airledger.llm.sanitize import sanitize
-from airledger.scratch import materialize
+from airledger.scratch import materialize, temporary_tables
+from airledger.session import build_session
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    with temporary_tables():
+        run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
