@@ -32,7 +32,8 @@ def assert_reads_back(table):
 
 
 def test_each_reply_is_the_only_trainable_text_of_one_example(spark):
-    said = [("system", "S"), ("user", "😀"), ("assistant", "a1"), ("assistant", "a2"), ("user", "")]
+    said = [("system", "S"), ("user", "😀"), ("assistant", "a1"), ("assistant", "a2")]
+    said += [("user", "never answered")]
     table = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first, second = expand_replies(table).orderBy("n_turns").collect()
     assert first.text == (

@@ -7,7 +7,7 @@ import pytest
 
 from airledger.llm.queries import repetition_verdicts
 from airledger.llm.repetition import judge_repetition
-from airledger.llm.statements import REPETITION_COUNTS
+from airledger.llm.statements import REPETITION_VERDICTS
 from tests.comparison import assert_same_rows
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -33,22 +33,23 @@ def covered_share(text: str | None, n: int) -> float:
     return sum(len(words[at]) for at in covered) / max(sum(map(len, words)), 1)
 
 
-def assert_counts_match_sql(found, path):
+def assert_verdicts_match_sql(found, path):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{path}')")
-        expected = pa.table(connection.sql(REPETITION_COUNTS))
-    assert_same_rows(found.select(*expected.column_names).toArrow(), expected)
+        expected = pa.table(connection.sql(REPETITION_VERDICTS))
+    assert_same_rows(found.toArrow(), expected)
 
 
-def test_counts_of_the_corpus_match_sql(spark, small_tables):
+def test_verdicts_on_the_corpus_match_sql(spark, small_tables):
     found = repetition_verdicts(spark, small_tables)
-    assert_counts_match_sql(found, f"{small_tables}/documents.parquet")
+    assert_verdicts_match_sql(found, f"{small_tables}/documents.parquet")
 
 
-def test_counts_of_odd_texts_match_sql(spark, tmp_path):
+def test_verdicts_on_odd_texts_match_sql(spark, tmp_path):
     table = documents(spark, TEXTS).coalesce(1)
-    table.write.parquet(str(tmp_path / "documents"))
-    assert_counts_match_sql(judge_repetition(table), tmp_path / "documents" / "*.parquet")
+    path = str(tmp_path / "documents")
+    table.write.parquet(path)
+    assert_verdicts_match_sql(judge_repetition(table, keep=["doc_id"]), f"{path}/*.parquet")
 
 
 def test_shares_match_brute_force_and_name_the_reason(spark):
