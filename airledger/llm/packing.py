@@ -11,7 +11,7 @@ from airledger.functions.text import column
 from airledger.llm.batches import Batches, chunks
 from airledger.llm.columns import bundled, other_columns, whole_text
 from airledger.llm.packing_plan import Layout, plan_layouts
-from airledger.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
+from airledger.llm.tokens import ENCODE_BYTES, ID_TYPE, Vocabulary, worker_encoder
 from airledger.scratch import materialize
 
 WINDOW = 4096
@@ -27,13 +27,12 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, window: int = WINDO
     as little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Each row
     is a document of its own, even if its `doc_id` is null or repeated. Other columns are ignored.
     """
+    encoder, width = worker_encoder(documents.sparkSession, vocabulary), ID_TYPE.itemsize
 
     def cut(batches: Batches) -> Batches:
-        encoder, width = None, ID_TYPE.itemsize
         for chunk in chunks(batches, ENCODE_BYTES):
-            encoder = encoder or Encoder(vocabulary)
             pieces = []
-            for row, ids in enumerate(encoder.encode(chunk["text"])):
+            for row, ids in enumerate(encoder().encode(chunk["text"])):
                 total = len(ids) // width
                 for start in range(0, total, window):
                     piece = ids[start * width : (start + window) * width]

@@ -1,22 +1,25 @@
-"""Encoding texts with a public tokenizer, each distinct word once per task."""
+"""Encoding texts with a public tokenizer, each distinct word once per worker."""
 
 import os
 import string
-from dataclasses import dataclass
+from array import array
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# Larger chunks than usual, since each distinct word of a chunk costs a look into the cache.
+# Larger chunks than usual, since each chunk costs a pass over the cache.
 ENCODE_BYTES = 4 * 2**20
+CACHE_BYTES = 64 * 2**20
 
-_CACHE_WORDS = 500_000
-_CACHE_WORD_CHARS = 48
 _MISSES_AT_ONCE = 4096
 
 _SPACES = string.whitespace.encode()
@@ -25,7 +28,8 @@ _MARKS = string.punctuation.replace("'", "").encode()
 # The first bytes of those UTF-8 sequences among which are white space characters.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # A tokenizer that gives other ids for this text when it is cut at words is given whole texts.
-_PROBE = "It's  a probe,\n\n of 12 345 cuts;\tdon't \u00a0 merge\r\nÉté 世界 e\u0301 \u0301x !? . \n"
+_PROBE = "It's  a probe,\n\n of 12 345 cuts;\tdon't \u00a0 merge\r\n"
+_PROBE += "Été 世界 e\u0301 \u0301x !? . \n"
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ def _cut_tables(added_tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Encoder:
-    """A task's tokenizer. It gives the ids that encoding each whole text would give.
+    """A tokenizer with a cache. It gives the ids that encoding each whole text would give.
 
     The usual tokenizers never merge across the space before a word or the punctuation after it.
     Texts are cut there, and only parts that aren't in the cache reach the much slower tokenizer.
@@ -75,17 +79,48 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
-        self._cache: dict[str, bytes] = {}
+        self._parts = pa.array([], pa.large_string())
+        self._part_ids = pa.array([], pa.large_binary())
+        self._reused = np.zeros(0, bool)
         self.largest_id = max(self._tokenizer.get_vocab_size() - 1, vocabulary.end_id)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._before_word, self._after_word = _cut_tables([token.encode() for token in added])
-        if self.encode(pa.array([_PROBE])) != [self._ids([_PROBE])[0] + self._end]:
+        probe = pa.array([_PROBE])
+        if self.encode(probe) != [self._ids(probe)[0].as_py() + self._end]:
             self._before_word[:] = self._after_word[:] = False
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        """What the tokenizer itself makes of each text."""
+        ids, offsets = array("I"), array("q", [0])
+        for first in range(0, len(texts), _MISSES_AT_ONCE):
+            some = texts[first : first + _MISSES_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                offsets.append(len(ids))
+        buffers = map(pa.py_buffer, (np.array(offsets) * ID_TYPE.itemsize, np.array(ids, ID_TYPE)))
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *buffers])
+
+    def _cached_ids(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts, of which only the new ones are encoded."""
+        asked = pc.index_in(self._parts, value_set=parts).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(asked >= 0)
+        places = np.full(len(parts), -1)
+        places[asked[hits]] = hits
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._parts) + np.arange(len(missing))
+
+        self._reused[hits] = True
+        self._reused = np.append(self._reused, np.zeros(len(missing), bool))
+        self._parts = pa.concat_arrays([self._parts, parts.take(missing)])
+        self._part_ids = pa.concat_arrays([self._part_ids, self._ids(parts.take(missing))])
+        found = self._part_ids.take(places)
+        if self._parts.nbytes + self._part_ids.nbytes > CACHE_BYTES:
+            # Parts that were met again stay, and must be met once more to outlast the next time.
+            self._parts = self._parts.filter(self._reused)
+            self._part_ids = self._part_ids.filter(self._reused)
+            self._reused = np.zeros(len(self._parts), bool)
+        return found
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The parts of the texts, and the number of each text's first part."""
@@ -109,19 +144,23 @@ class Encoder:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
         parts, first_parts = self._cut(texts)
         coded = parts.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        # The words that were met first are the most common ones, so the latest make room.
-        for _ in range(len(self._cache) - _CACHE_WORDS):
-            self._cache.popitem()
-        missing = [word for word in words if word not in self._cache]
-        for first in range(0, len(missing), _MISSES_AT_ONCE):
-            some = missing[first : first + _MISSES_AT_ONCE]
-            self._cache.update(zip(some, self._ids(some)))
-        ids = pa.array(list(map(self._cache.get, words)), pa.large_binary()).take(coded.indices)
-        for word in missing:
-            if len(word) > _CACHE_WORD_CHARS:
-                del self._cache[word]
+        ids = self._cached_ids(coded.dictionary).take(coded.indices)
         _, offsets, content = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_parts].tolist()
         content = content.to_pybytes()
         return [content[first:end] + self._end for first, end in pairwise(bounds)]
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, whose cache outlasts the task.
+
+    The encoder is kept beside the broadcast definition, so Spark drops it once a job is over.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+        return shared.value["encoder"]
+
+    return encoder
