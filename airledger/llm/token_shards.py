@@ -6,7 +6,7 @@ attempts reach the manifest, which is written last. A lost executor leaves at mo
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airledger.llm.batches import Batches, chunks
 from airledger.llm.columns import whole_text
 from airledger.llm.seekable import ShardReader, ShardWriter
-from airledger.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
+from airledger.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary, worker_encoder
 from airledger.scratch import materialize
 from airledger.storage import create_file, literal, open_file, qualify
 from airledger.tasks import parallelism, share_out
@@ -34,22 +34,18 @@ _ARROW_DOCUMENT = pa.schema(
 
 
 def _write_partition(
-    batches: Batches, folder: str, vocabulary: Vocabulary, shard_bytes: int
+    batches: Batches, folder: str, encoder: Callable[[], Encoder], shard_bytes: int
 ) -> Iterator[dict]:
-    pieces = chunks(batches, ENCODE_BYTES)
-    if (first := next(pieces, None)) is None:
-        return
-    encoder = Encoder(vocabulary)
     documents = (
         document
-        for chunk in chain([first], pieces)
-        for document in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
+        for chunk in chunks(batches, ENCODE_BYTES)
+        for document in zip(chunk["doc_id"].to_pylist(), encoder().encode(chunk["text"]))
     )
     prefix, attempt = f"{TaskContext.get().partitionId():08d}", uuid.uuid4().hex
     for number, opening in enumerate(documents):
         name = f"{prefix}-{number:06d}-{attempt}.zst"
         with create_file(f"{folder}/shards/{name}") as file:
-            writer = ShardWriter(file, encoder.largest_id)
+            writer = ShardWriter(file, encoder().largest_id)
             for doc_id, ids in chain([opening], documents):
                 writer.add(doc_id, np.frombuffer(ids, ID_TYPE))
                 if writer.n_bytes >= shard_bytes or writer.n_documents >= _SHARD_DOCUMENTS:
@@ -75,12 +71,12 @@ def write_token_shards(
     ignored, and an empty table gives a dataset without shards.
     """
     spark = documents.sparkSession
-    folder = qualify(spark, folder)
+    folder, encoder = qualify(spark, folder), worker_encoder(spark, vocabulary)
 
     def write(batches: Batches) -> Batches:
         counts = dict.fromkeys(["first_doc_id", "last_doc_id", "n_documents", "n_tokens"], "int64")
         schema = pa.schema({"file": "string", **counts})
-        for shard in _write_partition(batches, folder, vocabulary, shard_bytes):
+        for shard in _write_partition(batches, folder, encoder, shard_bytes):
             yield pa.RecordBatch.from_pylist([shard], schema)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))

@@ -9,6 +9,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from airledger.llm.packing import assemble_sequences, pack_documents, place_pieces
@@ -48,6 +49,13 @@ def test_encoding_by_words_equals_encoding_whole(word_vocabulary, byte_vocabular
         assert found == [plain_ids(vocabulary, text) for text in texts]
 
 
+def test_a_full_cache_changes_no_ids(monkeypatch, byte_vocabulary):
+    monkeypatch.setattr("airledger.llm.tokens.CACHE_BYTES", 5000)
+    encoder = Encoder(byte_vocabulary)
+    for text in (prose(seed % 7, 100) for seed in range(30)):
+        assert encoder.encode(pa.array([text])) == [plain_ids(byte_vocabulary, text)]
+
+
 def test_combinations_fill_the_window_exactly():
     assert sorted(filling_combinations(5, 3).tolist()) == [
         [2, 2, 1],
@@ -139,6 +147,23 @@ def test_odd_documents_in_many_shards_and_a_choice_of_them(spark, tmp_path, byte
     assert chosen == [row for row in found if row.doc_id in (20, -5)]
 
 
+def test_a_task_that_dies_while_writing_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, byte_vocabulary
+):
+    class DyingWriter(ShardWriter):
+        def add(self, doc_id, ids):
+            super().add(doc_id, ids)
+            if doc_id == 17 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is gone")
+
+    monkeypatch.setattr("airledger.llm.token_shards.ShardWriter", DyingWriter)
+    texts = [prose(seed, 100) for seed in range(30)]
+    manifest = write_token_shards(documents(spark, texts), str(tmp_path), byte_vocabulary, 1000)
+    assert len(list((tmp_path / "shards").iterdir())) > manifest.count()
+    found = read_token_shards(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.ids for row in found] == [plain_ids(byte_vocabulary, text) for text in texts]
+
+
 def test_an_empty_table_makes_an_empty_dataset(spark, tmp_path, byte_vocabulary):
     assert write_token_shards(documents(spark, []), str(tmp_path), byte_vocabulary).count() == 0
     assert read_token_shards(spark, str(tmp_path)).count() == 0
