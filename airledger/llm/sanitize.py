@@ -155,11 +155,10 @@ def disclosing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure()
     supported = F.least("n_both", "n_before", "n_after") >= disclosure.min_support
     pairs = materialize(pairs.where(supported).select("term", "n_entity", "n_both"))
 
-    candidates = Lookup.of(pairs.select("term").distinct())
     terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    if candidates.is_broadcast:
-        terms = candidates.attach(terms, "term", "semi")
-    frequencies = Lookup.of(terms.groupBy("term").agg(F.count("*").alias("n_term")))
+    frequencies = terms.groupBy("term").agg(F.count("*").alias("n_term"))
+    # Spark would move a semi join ahead of the count, where a common word is a hot key.
+    frequencies = Lookup.of(frequencies.join(pairs.select("term").distinct(), "term"))
 
     n_rows = F.lit(float(counts["rows"]))
     content = F.log2(n_rows / F.col("n_entity"))
