@@ -245,6 +245,14 @@ def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return _pieces(files, carried).mapInArrow(partial(_read_cells, carried=carried), schema)
 
 
+def read_whole_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Like `read_records`, for files that have a `uri` and were not inspected, as in a stream."""
+    carried = ["object_key", *carry]
+    schema = extended(files.select(*carried).schema, "row_no bigint, cells array<string>")
+    uncut = files.select(*carried, "uri", F.inline_outer(F.lit(None).cast(_PIECES_TYPE)))
+    return uncut.mapInArrow(partial(_read_cells, carried=carried), schema)
+
+
 def _count_records(pieces: Records) -> Records:
     for piece in pieces:
         yield {"object_key": piece["object_key"], "records": sum(1 for _ in _piece_records(piece))}

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from airledger.csv_format import READ_OPTIONS
 from airledger.functions.keys import key_of_scanned_file
 from airledger.functions.times import HOUR_SECONDS
 from airledger.operators.readings import upload_delay, with_times
 from airledger.scratch import temporary_tables
 from airledger.sinks.batches import append_batch
+from airledger.sources.csv_objects import cell_at, read_whole_files
 from airledger.storage import literal, path_of, qualify
 from airledger.tables import Feed
 
@@ -25,6 +26,21 @@ MAX_DELAY_SECONDS = 48 * HOUR_SECONDS
 
 # By default Spark passes over a file that was modified a week before the newest one.
 _ANY_FILE_AGE = "1000000d"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _typed_rows(files: DataFrame, columns: StructType) -> DataFrame:
+    """The rows of raw uploads, by the batch jobs' parser. Another header fails the stream."""
+    names = [name.lower() for name in columns.names]
+    agrees = F.transform("cells", lambda name: F.lower(name)) == F.lit(names)
+    refusal = F.raise_error(F.concat("object_key", F.lit(f" has another header than {names}")))
+    is_row = F.when(F.col("row_no") > 0, True).when(agrees, False).otherwise(refusal)
+    cells = [
+        cell_at("cells", F.lit(at)).try_cast(field.dataType).alias(field.name)
+        for at, field in enumerate(columns)
+    ]
+    rows = read_whole_files(files, ["uploaded_at"]).where(is_row)
+    return rows.select(*cells, F.col("object_key").alias("file_key"), "uploaded_at")
 
 
 @dataclass(frozen=True)
@@ -54,14 +70,14 @@ class Arrivals:
         )
         if self.format == "parquet":
             return reader.schema(self.feed.schema).parquet(literal(folder))
-        reader = reader.schema(self.cell_schema or self.feed.cell_schema)
-        uploads = reader.options(**READ_OPTIONS, enforceSchema=False).csv(literal(folder))
-        return uploads.withColumns(
-            {
-                "file_key": key_of_scanned_file(path_of(folder)),
-                "uploaded_at": F.col("_metadata.file_modification_time"),
-            }
+        files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(literal(folder))
+        key = key_of_scanned_file(path_of(folder))
+        files = files.select(
+            key.alias("object_key"),
+            F.concat(F.lit(f"{folder}/"), key).alias("uri"),
+            F.col("modificationTime").alias("uploaded_at"),
         )
+        return _typed_rows(files, StructType.fromDDL(self.cell_schema or self.feed.cell_schema))
 
     def start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from airledger import storage
+from airledger.catalog import write_report
 from airledger.scratch import in_waves, materialize, scratch_folder, temporary_tables
 
 
@@ -78,3 +79,10 @@ def test_each_wave_reads_only_its_own_files(spark):
         files = [set(wave.selectExpr("input_file_name()").distinct().collect()) for wave in waves]
         assert sum(wave.count() for wave in waves) == 1000 and len(waves) == 4
         assert sum(map(len, files)) == len(set.union(*files))
+
+
+def test_a_written_report_leaves_no_scratch_table(spark, tmp_path, small_tables, monkeypatch):
+    monkeypatch.setattr("airledger.scratch._shared_root", lambda _: f"file:{tmp_path}/scratch")
+    write_report(spark, "detect_pollution_spikes", small_tables, str(tmp_path / "report"))
+    assert list((tmp_path / "scratch").iterdir()) == []
+    assert spark.read.parquet(str(tmp_path / "report")).count() > 0

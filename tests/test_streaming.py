@@ -82,6 +82,18 @@ def test_raw_uploads_are_appended_to_day_folders(spark, tmp_path, caplog):
     )
 
 
+def test_raw_uploads_keep_quoted_line_ends_and_must_have_the_header(spark, tmp_path):
+    cells, output = "time_date string, name string", str(tmp_path / "output")
+    arrivals = Arrivals(SENSOR, str(tmp_path / "raw"), "csv", cell_schema=cells)
+    write_files(tmp_path / "raw", {"x/a.csv": 'time_date,Name\r\n,"x\r\ny"\r\n'})
+    wait_for(ingest.start_partitioning(spark, arrivals, output))
+    assert rows_of(ingest.streamed_days(spark, output, cells), "name") == [("x\r\ny",)]
+
+    write_files(tmp_path / "raw", {"x/b.csv": "name,time_date\n1,2\n"})
+    with pytest.raises(StreamingQueryException, match="x/b.csv has another header"):
+        wait_for(ingest.start_partitioning(spark, arrivals, output))
+
+
 def test_cleaned_weather_is_appended_once(spark, tmp_path):
     stream = Stream(spark, tmp_path, ingest.start_cleaning, WEATHER)
     stream.deliver([reading(0, 900, "a;b", weather_windspeed=10.0)])
