@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import Batches, SparseRows, chunks, map_texts
@@ -104,15 +104,14 @@ def _spherical_kmeans(rows: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]
     return centroids, cosines.max(axis=1)
 
 
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """The rows whose `draw`, the hash of their text, is among their language's `size` least."""
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
-    # Each task keeps only its first ranks before the shuffle, so a common language is no burden.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    least = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    least = least.where(F.col("rank") <= size)
-    limits = least.groupBy("lang").agg(F.max("draw").alias("limit"))
-    return drawn.join(F.broadcast(limits), "lang").where("draw <= limit")
+def _sample(texts: DataFrame, languages: list[Row], size: int) -> DataFrame:
+    """About `size` distinct texts of each language: those with the least hashes, their `draw`."""
+    limits = {
+        row.lang: max(row.least, min(size * 2**64 // max(row.distinct, 1), 2**64 - 1) - 2**63)
+        for row in languages
+    }
+    limit = F.create_map(*(F.lit(part) for pair in limits.items() for part in pair))
+    return texts.where(F.col("draw") <= limit[F.col("lang")])
 
 
 def fit_languages(
@@ -126,24 +125,29 @@ def fit_languages(
     """
     texts = labelled.select("lang", whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = texts.groupBy("lang").count().limit(MOST_CENTROIDS // centroids + 1).collect()
+    texts = texts.withColumn("draw", F.xxhash64("text"))
+    sizes = texts.groupBy("lang").agg(
+        F.count("*").alias("n"),
+        F.approx_count_distinct("draw").alias("distinct"),
+        F.min("draw").alias("least"),
+    )
+    sizes = sizes.limit(MOST_CENTROIDS // centroids + 1).collect()
     if len(sizes) * centroids > MOST_CENTROIDS:
         raise ValueError(f"more than {MOST_CENTROIDS} centroids: take fewer for each language")
     if not sizes:
         empty = np.zeros((2**FEATURE_BITS, 0), np.float32)
         return LanguageModel(np.ones(2**FEATURE_BITS, np.float32), empty, (), np.zeros(0))
-    idf = _inverse_frequencies(texts, sum(count for _, count in sizes))
+    idf = _inverse_frequencies(texts, sum(row.n for row in sizes))
 
-    drawn = _sample(texts, sample)
     vectors = map_texts(
-        drawn,
+        _sample(texts, sizes, sample),
         lambda chunk: _vectors(chunk, idf)[0].to_arrow(),
         "features array<int>, weights array<float>",
         keep=["lang", "draw"],
     )
 
     def cluster(table: pa.Table) -> pa.Table:
-        batch = table.sort_by("draw").combine_chunks().to_batches()[0]
+        batch = table.sort_by("draw").slice(0, sample).combine_chunks().to_batches()[0]
         rows = SparseRows.from_arrow(batch["features"], batch["weights"])
         found, cosines = _spherical_kmeans(rows, centroids)
         floor = reject_below * np.quantile(cosines, 0.01)
