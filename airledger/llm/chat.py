@@ -94,7 +94,8 @@ def expand_replies(conversations: DataFrame, keep_unanswered: bool = False) -> D
     targets = F.slice("targets", block + 1, REPLIES_PER_TASK)
     prefix = F.substring("transcript", 1, F.array_max(targets["end"]))
     blocks = blocks.select("conv_id", "block", prefix.alias("transcript"), targets.alias("targets"))
-    examples = blocks.repartition("conv_id", "block").select("*", F.inline("targets"))
+    later = blocks.where(block > 0).repartition("conv_id", "block")
+    examples = blocks.where(block == 0).union(later).select("*", F.inline("targets"))
     loss_end = F.col("end") - len(_CLOSING)
     return examples.select(
         "conv_id",
