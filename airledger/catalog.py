@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from airledger.models import calibration, city_days, drift, imputation, profiles
-from airledger.plans import corrections, estimates, land, quarantine
+from airledger.plans import corrections, estimates, land, quarantine, typed_days
 from airledger.reports import bucket, cities, ingest, sensors, stations, summaries, visitors
 from airledger.scratch import temporary_tables
 
@@ -26,6 +26,7 @@ REPORTS = {
         ingest.audit_weather_downloads,
         quarantine.quarantine_undated_readings,
         land.land_pollution_bucket,
+        typed_days.build_typed_day_dataset,
         estimates.upsert_visitor_estimates,
         estimates.build_city_estimate_lookup,
         corrections.upsert_pollution_corrections,

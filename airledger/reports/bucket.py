@@ -1,11 +1,10 @@
 """What a bucket of uploaded files holds, and whether the jobs can read it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.cell_types import narrowest_type
 from airledger.functions.keys import rebase
-from airledger.functions.text import is_bigint, is_decimal
-from airledger.functions.times import day_of_text
 from airledger.plans.enrich import check_files
 from airledger.problems import report_problems
 from airledger.sources.csv_objects import (
@@ -23,8 +22,6 @@ INPUT_FOLDER = "pollution"
 OUTPUT_FOLDER = "enriched"
 USUAL_COLUMNS = ("name", "time_nano", "time_date", "location_name", "pm25", "pm10")
 
-_BIGINT, _DOUBLE, _BOOLEAN, _TIMESTAMP = 1, 2, 4, 8
-
 
 def _pollution_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects_below(read_table(spark, data_dir, "stored_objects"), INPUT_FOLDER)
@@ -90,16 +87,6 @@ def check_required_columns(spark: SparkSession, data_dir: str, strict: bool = Fa
     return _with_full_keys(check_enrichable(_pollution_objects(spark, data_dir), strict))
 
 
-def _fitting_types(cell: Column) -> Column:
-    """The types that `cell` fits, as bits."""
-    return (
-        F.when(is_decimal(cell), F.when(is_bigint(cell), _BIGINT | _DOUBLE).otherwise(_DOUBLE))
-        .when(F.lower(cell).isin("true", "false"), _BOOLEAN)
-        .when(day_of_text(cell).isNotNull(), _TIMESTAMP)
-        .otherwise(0)
-    )
-
-
 def column_types(files: DataFrame) -> DataFrame:
     """For each column of each inspected file, the narrowest type that all its values fit."""
     cells = read_records(files).select(
@@ -108,23 +95,13 @@ def column_types(files: DataFrame) -> DataFrame:
     is_value = (F.col("row_no") > 0) & (F.col("cell") != "")
     columns = cells.groupBy("object_key", (F.col("index") + 1).alias("position")).agg(
         F.count_if(is_value).alias("value_count"),
-        F.bit_and(F.when(is_value, _fitting_types(F.col("cell")))).alias("fits"),
+        narrowest_type(F.when(is_value, F.col("cell"))).alias("inferred_type"),
     )
     names = files.select("object_key", F.posexplode("header").alias("index", "column_name"))
-    fits = F.col("fits")
-    inferred = (
-        F.when(fits.bitwiseAND(_BIGINT) > 0, "bigint")
-        .when(fits == _DOUBLE, "double")
-        .when(fits == _BOOLEAN, "boolean")
-        .when(fits == _TIMESTAMP, "timestamp")
-        .otherwise("string")
-    )
     return (
         names.withColumn("position", F.col("index") + 1)
         .join(columns, ["object_key", "position"])
-        .select(
-            "object_key", "position", "column_name", "value_count", inferred.alias("inferred_type")
-        )
+        .select("object_key", "position", "column_name", "value_count", "inferred_type")
     )
 
 

@@ -1,4 +1,4 @@
-"""Datasets of headered CSV with one `name=value` folder per day, or per value of another column.
+"""Datasets, by default of headered CSV, with a `name=value` folder per day or other value.
 
 Rows without a value have a folder of their own, which reads back as null.
 """
@@ -22,7 +22,12 @@ class Written:
 
 
 def write_folders(
-    rows: DataFrame, root: str, *by: str, append: bool = False, regroup: bool = True
+    rows: DataFrame,
+    root: str,
+    *by: str,
+    append: bool = False,
+    regroup: bool = True,
+    format: str = "csv",
 ) -> Written:
     """Write rows that have a `date` in folders by the columns `by`, replacing only those folders.
 
@@ -40,7 +45,7 @@ def write_folders(
         F.collect_set(day).alias("days"),
     )
     writer = rows.write.partitionBy(*by).options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-    writer.csv(root, mode="append" if append else "overwrite")
+    writer.save(root, format, mode="append" if append else "overwrite")
     seen = counts.get
     return Written(seen["rows"], seen["null_dates"], [date for (date,) in seen["days"]])
 
