@@ -68,17 +68,21 @@ def polled_estimates(polls: DataFrame) -> DataFrame:
     )
 
 
-def estimate_table(spark: SparkSession, root: str) -> StoredTable:
-    """The current estimate per date and city, stored by month."""
-    return StoredTable(
-        spark, root, _TABLE_SCHEMA, F.trunc(real_day(F.col("request_date")), "month")
-    )
+def estimate_table(spark: SparkSession, root: str, by_day: bool = False) -> StoredTable:
+    """The current estimate per date and city, stored by month or `by_day`."""
+    day = real_day(F.col("request_date"))
+    return StoredTable(spark, root, _TABLE_SCHEMA, day if by_day else F.trunc(day, "month"))
 
 
-def start_estimate_table(table: StoredTable, answers: DataFrame) -> None:
-    """Fill `table` from the first answers. They have no poll, so any poll beats them."""
+def as_polls(first_answers: DataFrame) -> DataFrame:
+    """Give first answers a null `fetched_at` and `poll_id`, so that any poll beats them."""
     no_poll = {"fetched_at": F.lit(None).cast("timestamp"), "poll_id": F.lit(None).cast("bigint")}
-    table.replace(city_estimates(answers).drop("entry_count").withColumns(no_poll))
+    return first_answers.withColumns(no_poll)
+
+
+def start_estimate_table(table: StoredTable, answers: DataFrame) -> None:
+    """Fill `table` from the first answers."""
+    table.replace(as_polls(city_estimates(answers).drop("entry_count")))
 
 
 def merge_polls(table: StoredTable, polls: DataFrame, rejects_folder: str) -> None:

@@ -36,6 +36,10 @@ class StoredTable:
     def parts(self) -> list[str]:
         return sorted(self._state()["parts"])
 
+    def versions(self) -> dict[str, str]:
+        """For each part, a name that changes whenever it is rewritten."""
+        return self._state()["parts"]
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that `rows` fall in."""
         return sorted(part for (part,) in rows.select(self.part).distinct().collect())
