@@ -16,11 +16,19 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows that `append_batch`, or Spark's own file sink, has written to `folder` so far."""
+def read_appended(
+    spark: SparkSession, folder: str, schema: str, up_to: int | None = None
+) -> DataFrame:
+    """The rows that `append_batch`, or Spark's own file sink, has written to `folder` so far.
+
+    With `up_to`, batches of a greater number are left out.
+    """
     if not exists(qualify(spark, folder)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(literal(folder)).drop("day", "batch")
+    if up_to is None:
+        return spark.read.schema(schema).parquet(literal(folder)).drop("day", "batch")
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(literal(folder))
+    return rows.where(F.col("batch") <= up_to).drop("batch")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.operators.estimates import parse_answers
 from airledger.operators.groups import latest_per
 from airledger.problems import report_problems
-from airledger.scratch import materialize
+from airledger.scratch import materialize, materialize_counting
 from airledger.sources.http import Client, body_text, with_parameter
 from airledger.storage import exists, literal, qualify
 
@@ -18,6 +18,8 @@ TIMEOUT_SECONDS = 10
 _SAVED_SCHEMA = "request_date string, status int, body string, problem string, asked_at timestamp"
 # The date is invalid or unknown to the service, so asking again would not help.
 _FINAL_REFUSALS = (400, 404)
+# The service says that it will never have anything more for the date.
+GONE = 410
 
 
 def saved_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +28,17 @@ def saved_answers(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per(saved, ["request_date"], ["asked_at"], ["status", "body", "problem"])
 
 
+def last_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The last answer for each date, and its `answer_no`, that `EstimateService.insist` saved."""
+    schema = f"{_SAVED_SCHEMA}, answer_no int"
+    if exists(qualify(spark, folder)):
+        saved = spark.read.schema(schema).parquet(literal(folder))
+    else:
+        saved = spark.createDataFrame([], schema).limit(0)
+    values = ["answer_no", "status", "body", "problem"]
+    return latest_per(saved, ["request_date"], ["answer_no"], values)
+
+
 @dataclass(frozen=True)
 class EstimateService:
     """Answers `GET endpoint?date=...`. Give the client a `token_source` for the bearer token."""
@@ -55,11 +68,36 @@ class EstimateService:
         report_problems(unusable, "dates without a usable estimate answer", strict)
         return answers
 
+    def insist(
+        self, dates: DataFrame, folder: str, attempts: int = 1, strict: bool = False
+    ) -> DataFrame:
+        """Like `ask`, but only a usable answer or status 410 settles a date, and answers count.
+
+        Each unsettled date is asked for up to `attempts` times more. `answer_no` numbers a date's
+        answers from 1. It goes out in the idempotency key, by which the service can tell a new
+        attempt from one that a lost task repeats.
+        """
+        spark = dates.sparkSession
+        wanted = materialize(dates.toDF("request_date").dropna().distinct())
+        failed = F.col("problem").isNotNull() & ~F.col("status").eqNullSafe(GONE)
+        number = F.coalesce(F.col("answer_no") + 1, F.lit(1)).alias("answer_no")
+        key = F.concat_ws("/", F.url_encode("request_date"), "answer_no")
+        for _ in range(attempts):
+            known = wanted.join(last_answers(spark, folder), "request_date", "left")
+            unsettled = known.where(F.isnull("answer_no") | failed).select("request_date", number)
+            unsettled, counts = materialize_counting(unsettled)
+            if not counts["rows"]:
+                break
+            self._fetch(unsettled.withColumn("idempotency_key", key), folder)
+        answers = materialize(last_answers(spark, folder).join(wanted, "request_date", "left_semi"))
+        unusable = answers.where(F.col("problem").isNotNull())
+        report_problems(unusable, "dates without a usable estimate answer", strict)
+        return answers
+
     def _fetch(self, dates: DataFrame, folder: str) -> None:
         url = with_parameter(self.endpoint, "date", F.col("request_date"))
         sent = self.client.send(dates.withColumn("url", url), TIMEOUT_SECONDS)
-        answers = sent.select(
-            "request_date", "status", F.coalesce(body_text(), "error").alias("body")
-        )
+        keys = dates.drop("idempotency_key").columns
+        answers = sent.select(*keys, "status", F.coalesce(body_text(), "error").alias("body"))
         judged = parse_answers(answers).select(*answers.columns, "problem")
         judged.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(folder)
