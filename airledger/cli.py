@@ -17,6 +17,8 @@ from airledger.plans.enrich_days import enrich_day_folders, partition_and_enrich
 from airledger.plans.estimates import fetch_estimates
 from airledger.plans.land import landed_readings
 from airledger.plans.partition import load_new_uploads, partition_uploads, reload_touched_days
+from airledger.plans.refresh import refresh
+from airledger.plans.typed_days import type_uploads
 from airledger.problems import CountMismatch, UnusableInput
 from airledger.reports.bucket import check_enrichable
 from airledger.scratch import temporary_tables
@@ -27,9 +29,9 @@ from airledger.sources.http import Client, token_from_environment
 from airledger.sources.objects import list_objects, read_texts
 from airledger.sources.todo_service import TodoService
 from airledger.storage import contains, qualify
-from airledger.streaming import ingest, timelines, windows
+from airledger.streaming import ingest, recovery, timelines, windows
 from airledger.streaming.arrivals import Arrivals, wait_for
-from airledger.tables import FEEDS, POLLUTION, SENSOR, WEATHER
+from airledger.tables import FEEDS, POLLUTION, SENSOR, WEATHER, read_table
 
 Arguments = argparse.Namespace
 
@@ -46,6 +48,7 @@ STREAMS = {
     "partition-sensor": (ingest.start_partitioning, [SENSOR]),
     "clean-weather": (ingest.start_cleaning, [WEATHER]),
     "enrich-pollution": (ingest.start_enriching, [POLLUTION]),
+    "enrich-or-hold": (recovery.start_recovering, [POLLUTION]),
     "latest-weather": (ingest.start_latest_weather, [WEATHER]),
     "audit-weather": (ingest.start_auditing, [WEATHER]),
     "city-hours": (windows.start_city_hours, [POLLUTION]),
@@ -71,6 +74,8 @@ _ARGUMENTS = {
     "--by": {"default": "date", "help": "the column that names the folders"},
     "--append": {"action": "store_true", "help": "add to the folders instead of replacing them"},
     "--types": {"help": "'infer', or Spark DDL for some columns; by default cells stay text"},
+    "--columns": {"help": "Spark DDL with the header names; by default the types are inferred"},
+    "--attempts": {"type": int, "default": 1, "help": "how often to ask for each date"},
     "--since": {"required": True, "type": _utc_time, "help": "an ISO time, UTC unless it says"},
     "--schema": {"required": True, "help": "the files' columns in order, as Spark DDL"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of a file"},
@@ -136,6 +141,19 @@ def load_new(spark: SparkSession, args: Arguments) -> None:
     load_new_uploads(spark, FEEDS[args.feed], args.source, args.target)
 
 
+@command("feed", "source", "target", "--columns")
+def type_days(spark: SparkSession, args: Arguments) -> None:
+    """Write the CSV files below SOURCE, whatever their headers, as typed day folders in TARGET."""
+    type_uploads(spark, FEEDS[args.feed], args.source, args.target, args.columns)
+
+
+@command("data_dir", "target")
+def refresh_days(spark: SparkSession, args: Arguments) -> None:
+    """Take the new uploads and polls of DATA_DIR through to the daily city table in TARGET."""
+    names = ("pollution_readings", "estimate_responses", "estimate_polls")
+    refresh(spark, args.target, *(read_table(spark, args.data_dir, name) for name in names))
+
+
 @command("feed", "data_dir", "target", "--since")
 def reload_days(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the day folders in TARGET that recently uploaded readings touch."""
@@ -240,10 +258,17 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         Arrivals(feed, folder, args.format, every=args.every)
         for feed, folder in zip(feeds, args.folders)
     ]
-    extras = [_estimate_service(args), args.strict] if start is ingest.start_enriching else []
+    enriches = start in (ingest.start_enriching, recovery.start_recovering)
+    extras = [_estimate_service(args), args.strict] if enriches else []
     wait_for(start(spark, *arrivals, args.output, *extras))
 
 
+@command("output", "--attempts", *_SERVICE)
+def release(spark: SparkSession, args: Arguments) -> None:
+    """Ask again for the readings that the stream enrich-or-hold holds in OUTPUT."""
+    recovery.release_held(spark, args.output, _estimate_service(args), args.attempts)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airledger")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
