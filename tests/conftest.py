@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 from pyspark import cloudpickle
@@ -10,6 +11,10 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 cloudpickle.register_pickle_by_value(tests)
 
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    # Page faults and new processes are costly in a virtual machine, and Hadoop starts one per file.
+    QUICK_START_JVM += " -XX:+UseTransparentHugePages -XX:ParallelGCThreads=2"
+    QUICK_START_JVM += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@ import pytest
 
 from airledger import cli
 from airledger.catalog import REPORTS
+from airledger.plans.refresh import daily_table
 from airledger.sources.http import Client
 from airledger.tables import WEATHER
 from tests.support import (
@@ -125,6 +126,16 @@ def test_the_service_commands_read_and_write_parquet(spark, tmp_path, monkeypatc
     assert stored("texts", "content") == [("hello",)]
 
 
+def test_days_are_typed_and_refreshed(spark, tmp_path, small_tables):
+    raw = write_files(tmp_path / "raw", {"x/a.csv": WEATHER_FILE})
+    assert run("type-days", "weather", raw, tmp_path / "typed") == 0
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    assert rows_of(typed, "weather_temperature") == [(4,), (5,)]
+
+    assert run("refresh-days", small_tables, tmp_path / "cities") == 0
+    assert not daily_table(spark, str(tmp_path / "cities")).read().isEmpty()
+
+
 def test_a_failure_is_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert run("check", write_files(tmp_path, {"x/a.csv": WEATHER_FILE}), "--strict") == 1
     assert "object_key='x/a.csv', problem='no_location_name'" in capsys.readouterr().err
