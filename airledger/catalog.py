@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from airledger.models import calibration, city_days, drift, imputation, profiles
+from airledger.models import calibration, city_days, drift, imputation, profiles, trials
 from airledger.plans import corrections, estimates, land, quarantine, typed_days
 from airledger.reports import bucket, cities, ingest, sensors, stations, summaries, visitors
 from airledger.scratch import temporary_tables
@@ -69,6 +69,10 @@ REPORTS = {
         imputation.impute_visitor_estimates,
         profiles.cluster_station_profiles,
         drift.detect_sensor_drift,
+        trials.trial_sensor_accuracy,
+        trials.trial_sensor_precision,
+        trials.detect_trial_drift,
+        trials.correct_trial_drift,
     )
 }
 

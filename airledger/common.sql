@@ -36,6 +36,35 @@ city_dust AS (SELECT * FROM dust WHERE city <> ''),
 station_dust AS (SELECT * FROM dust WHERE name <> ''),
 city_days AS (SELECT city, date, avg(pm25) AS mean_pm25 FROM city_dust GROUP BY ALL),
 station_hours AS (SELECT name, hour_start, avg(pm25) AS hourly_pm25 FROM station_dust GROUP BY ALL),
+trial_rows AS (
+    SELECT * REPLACE (lower(trim(name, ' ')) AS name)
+    FROM (
+        SELECT 'sensor' AS dataset, * FROM trial_sensor_readings
+        UNION ALL BY NAME SELECT 'pollution' AS dataset, * FROM trial_pollution_readings
+    )
+),
+trial_sites AS (
+    SELECT DISTINCT ON (dataset, name) dataset, name, location_name AS site
+    FROM trial_rows
+    WHERE name <> '' AND location_name <> ''
+    GROUP BY dataset, name, location_name
+    ORDER BY dataset, name, count(*) DESC, location_name DESC
+),
+trial_readings AS (
+    SELECT name, coalesce(site, location_name) AS location_name, dust, pm25,
+        date_trunc('hour', TRY_CAST(time_date AS TIMESTAMP)) AS hour_start
+    FROM trial_rows LEFT JOIN trial_sites USING (dataset, name)
+    WHERE coalesce(site, location_name) <> '' AND length(time_date) = 19
+        AND strftime(TRY_CAST(time_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = time_date
+        AND (epoch_us(uploaded_at) - epoch_us(TRY_CAST(time_date AS TIMESTAMP))) / 3600e6
+            BETWEEN 0 AND 720
+),
+trial_sensor_hours AS (
+    SELECT name, location_name, hour_start, avg(dust) AS dust
+    FROM trial_readings
+    WHERE name <> '' AND dust BETWEEN 0 AND 1000 AND isfinite(dust)
+    GROUP BY ALL
+),
 fixes AS (
     SELECT *, location_latitude AS latitude, location_longitude AS longitude
     FROM pollution

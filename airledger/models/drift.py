@@ -5,13 +5,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import valid
-from airledger.functions.times import utc_day
+from airledger.functions.times import day_of_text, utc_day
 from airledger.operators.lookup import Lookup
 from airledger.operators.readings import in_cities, measuring, named, timely
 from airledger.scratch import materialize, materialize_counting
 from airledger.tables import POLLUTION, SENSOR
 
 MIN_DAYS = 7
+# A sensor that has faded to less than this share of its gain shows too little to be corrected.
+MIN_GAIN = 0.1
 
 _MIN_HOURS_PER_DAY = 6
 _MIN_DRIFTING_DAYS = 4
@@ -201,6 +203,23 @@ def sensor_drift(
     )
 
 
+def remove_drift(sensors: DataFrame, drift: DataFrame) -> DataFrame:
+    """Add to every reading its sensor's `gain` on that day, and `steady_dust`: dust without it.
+
+    `drift` is a result of `sensor_drift`. The gain is 1 for a sensor that isn't drifting, and null
+    for an undated reading of one that is. `steady_dust` is null without believable dust or gain.
+    """
+    drifting = drift.where(F.col("verdict") == "drifting")
+    onsets = drifting.select("name", F.struct("drift_start", "daily_change").alias("onset"))
+    days = F.datediff(day_of_text(F.col("time_date")), F.col("onset.drift_start"))
+    gain = F.when(F.isnull("onset") | (days <= 0), 1.0).otherwise(
+        1 + F.col("onset.daily_change") * days
+    )
+    gained = Lookup.of(onsets).attach(sensors, "name").withColumn("gain", gain).drop("onset")
+    steady = F.when(F.col("gain") >= MIN_GAIN, valid("dust") / F.col("gain"))
+    return gained.withColumn("steady_dust", steady)
+
+
 def detect_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors' dust values drift, with when that began and how fast it goes."""
     return sensor_drift(SENSOR.read(spark, data_dir), POLLUTION.read(spark, data_dir))

@@ -73,6 +73,8 @@ SCHEMAS = {
     "weather_readings": WEATHER.schema,
     "sensor_readings": SENSOR.schema,
     "pollution_readings": POLLUTION.schema,
+    "trial_sensor_readings": SENSOR.schema,
+    "trial_pollution_readings": POLLUTION.schema,
     "estimate_responses": "request_date string, status int, body string",
     "estimate_polls": (
         "poll_id bigint, request_date string, fetched_at timestamp, status int, body string"

@@ -378,4 +378,5 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "object_requests": requests + requests[:5],
         "weather_downloads": _downloads(rng),
     }
-    return write_tables(folder, tables | _todos(rng))
+    trials = {f"trial_{name}": tables[name] for name in ("pollution_readings", "sensor_readings")}
+    return write_tables(folder, tables | trials | _todos(rng))

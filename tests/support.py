@@ -4,7 +4,7 @@ import csv
 import json
 import uuid
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
@@ -21,6 +21,13 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def reading(name: str | None, address: str, hours: int, **values) -> dict:
+    """A row of readings, measured and uploaded so many hours into March 2024."""
+    time = utc("2024-03-01") + timedelta(hours=hours)
+    cells = {"name": name, "location_name": address, "time_date": f"{time:%Y-%m-%d %H:%M:%S}"}
+    return {"file_key": name or "nameless", "line_no": hours, "uploaded_at": time} | cells | values
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with timestamps that know their zone."""
     found = (table.select(*columns) if columns else table).toArrow()

@@ -3,12 +3,11 @@
 import json
 import math
 import random
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from airledger.catalog import REPORTS
@@ -24,15 +23,7 @@ from airledger.models.imputation import impute_visitor_estimates
 from airledger.models.profiles import cluster_station_profiles, daily_profiles
 from airledger.tables import POLLUTION, SENSOR, WEATHER, read_table
 from tests.awkward_tables import write_tables
-from tests.support import rows_of, utc
-
-START = utc("2024-03-01")
-
-
-def reading(name: str, address: str, hours: int, **values) -> dict:
-    time = START + timedelta(hours=hours)
-    cells = {"name": name, "location_name": address, "time_date": f"{time:%Y-%m-%d %H:%M:%S}"}
-    return {"file_key": name, "line_no": hours, "uploaded_at": time} | cells | values
+from tests.support import reading, rows_of
 
 
 def mean_error(table, column: str, actual: str) -> float:
