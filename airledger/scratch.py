@@ -34,12 +34,17 @@ def lasting_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(_shared_root(spark), label).uri
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder below `spark.checkpoint.dir`."""
+def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder below `spark.checkpoint.dir`, which its maker may remove early."""
     folder = OwnFolder(_shared_root(spark), label)
     if (made := _temporary_folders.get()) is not None:
         made.append(folder)
-    return folder.uri
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Name a new folder below `spark.checkpoint.dir`."""
+    return own_scratch_folder(spark, label).uri
 
 
 @contextmanager
