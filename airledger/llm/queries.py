@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with results that are easy to check.
 
-The tables are `documents`, `labels` (`doc_id`, `quality`) and `benchmark` (`item_id`, `text`).
+The tables are `documents`, `labels` (`doc_id`, `quality`), `benchmark` (`item_id`, `text`) and
+`embeddings` (`vec_id`, `embedding`).
 """
 
 from collections.abc import Sequence
@@ -9,20 +10,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.classifier import fit_classifier, score_quality
+from airledger.llm.clustering import cluster_vectors
 from airledger.llm.decontaminate import find_contamination
 from airledger.llm.jaccard import near_duplicate_components
 from airledger.llm.language import fit_languages, identify_languages
+from airledger.llm.minhash import minhash_groups
 from airledger.llm.packing import cut_pieces, place_pieces
 from airledger.llm.repetition import judge_repetition
 from airledger.llm.sanitize import ENTITY_KINDS, sanitize
 from airledger.llm.secret_ledger import BASE_RULES, scan_versions
+from airledger.llm.shingles import Similarity
 from airledger.llm.spans import as_text
 from airledger.llm.token_shards import read_token_shards, write_token_shards
 from airledger.llm.tokens import Vocabulary
+from airledger.llm.vectors import quantized
+from airledger.llm.whitening import fit_whitening, whiten
 from airledger.scratch import scratch_folder
 from airledger.storage import literal
 
 GOOD_SCORE = 0.7
+EMBEDDING_DIMENSION = 64
+# Embeddings are quantised to steps of one over this, and moved by an offset before whitening.
+EMBEDDING_SCALE, WHITENING_OFFSET = 64, 1_000_000
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -128,3 +137,58 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_shards(read_corpus_table(spark, data_dir), folder, shard_vocabulary())
     stored = read_token_shards(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def minhash_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their word pairs, and whether it is kept."""
+    return minhash_groups(read_corpus_table(spark, data_dir), Similarity(words=2, percent=80))
+
+
+def _quantized_embeddings(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    vector = quantized(F.col("embedding"), EMBEDDING_SCALE, offset).alias("vector")
+    return read_corpus_table(spark, data_dir, "embeddings").select("vec_id", vector)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and distance, the inertias, and a digest of its centroid."""
+    found = cluster_vectors(_quantized_embeddings(spark, data_dir), EMBEDDING_DIMENSION)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").cast("bigint").alias("cluster_inertia"),
+        F.lit(found.clusters.agg(F.sum("inertia")).first()[0]).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("digest"),
+    )
+    # One row for each centroid.
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.col("digest").alias("centroid_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates, one row for each, with the figures of the fit.
+
+    `deviation` is n² times its squared distance from the mean, exactly; null beyond 64 bits.
+    """
+    vectors = _quantized_embeddings(spark, data_dir, WHITENING_OFFSET)
+    model = fit_whitening(vectors)
+    n, sums = F.lit(model.n).cast("bigint"), F.lit(list(model.sums)).cast("array<bigint>")
+    offsets = F.zip_with("vector", sums, lambda x, total: F.try_multiply(n, x) - total)
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("bigint"), lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x))
+    )
+    explained = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

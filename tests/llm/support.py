@@ -1,6 +1,8 @@
 """Made-up texts, and the odd rows that every corpus operator must take."""
 
+import functools
 import random
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,12 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghiklmnoprstu") -> str:
     return "".join(word + rng.choice([" "] * 12 + [", ", ".\n"]) for word in chosen).strip()
 
 
+@functools.cache
+def long_text() -> str:
+    """Prose of more than a mebibyte, which is more than a task works on at a time."""
+    return prose(77, 190_000)
+
+
 def edited(text: str, seed: int, n_edits: int) -> str:
     """`text` with so many words replaced by new ones."""
     rng, words = random.Random(seed), text.split()
@@ -32,6 +40,17 @@ def documents(spark: SparkSession, texts: list, ids: list | None = None) -> Data
     return spark.createDataFrame(rows, "doc_id bigint, text string")
 
 
+def vector_table(spark: SparkSession, vectors: list, ids: list | None = None) -> DataFrame:
+    rows = list(zip(range(len(vectors)) if ids is None else ids, vectors))
+    return spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+
+
+def embeddings_folder(spark: SparkSession, folder: Path, vectors: list) -> str:
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<float>")
+    table.write.parquet(f"{folder}/embeddings.parquet")
+    return str(folder)
+
+
 def with_clashing_columns(table: DataFrame) -> DataFrame:
     return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
 
