@@ -12,8 +12,14 @@ _SHARED = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-READ_OPTIONS = _SHARED | {"multiLine": "true"}
+# The parser's own choice for the last one is NUL, which it would then drop from quoted cells.
+READ_OPTIONS = _SHARED | {"multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 WRITE_OPTIONS = _SHARED | {"emptyValue": ""}
 
 # The column that records which upload a row came from.
 SOURCE_FILE = "_input_file"
+# The columns that name day folders, and all that jobs add to an upload's own.
+FOLDER_COLUMNS = ("date", "run_no")
+JOB_COLUMNS = (SOURCE_FILE, *FOLDER_COLUMNS)
+# What Spark calls the folder of the rows without a value.
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"

@@ -52,9 +52,14 @@ def rebase(key: Column, old_folder: str, new_folder: str) -> Column:
     return F.concat(F.lit(as_prefix(new_folder)), inner)
 
 
-def key_of_scanned_file(root_path: str) -> Column:
-    """In a file scan below the folder `root_path`, the key of the file that a row came from."""
-    path = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(?://[^/]*)?", "")
+def key_of_scanned_file(root: str) -> Column:
+    """In a file scan below the qualified folder `root`, the key of the file that a row came from."""
+    path = F.col("_metadata.file_path")
     # Spark percent-encodes paths but leaves `+` alone, which url_decode would turn into a space.
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root_path) + 2))
+    path = F.when(path.contains("%"), decoded).otherwise(path)
+    if not (root.startswith("file:") or "://" in root):
+        # Spark puts in the default host.
+        path = F.regexp_replace(path, "^([^:]+:)//[^/]*", "$1")
+    # This runs for every row, and bytes can be cut without counting characters.
+    return F.substr(path.cast("binary"), F.lit(len(root.encode()) + 2)).cast("string")

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.text import decimal_number
-from airledger.operators.weather import EXPORT_DELIMITER, RAW_COLUMNS, clean_weather
+from airledger.operators.weather import CLEAN_SCHEMA, EXPORT_DELIMITER, RAW_COLUMNS, clean_weather
 from airledger.problems import report_problems
 from airledger.scratch import temporary_tables
 from airledger.sinks.export import export_csv
-from airledger.sources.csv_objects import SPLIT_BYTES, read_columns
-from airledger.sources.csv_scan import Uploads
+from airledger.sources.csv_objects import read_columns
+from airledger.sources.csv_scan import Uploads, scan_csv
 from airledger.sources.downloads import download_csv
 from airledger.sources.http import Client
+from airledger.sources.inspection import SPLIT_BYTES
 from airledger.sources.objects import objects_at
 from airledger.storage import pattern_root, qualify, require_apart
 
@@ -47,17 +48,18 @@ def export_weather(
     """Clean a CSV file, folder or pattern into one `;`-delimited file in `output_folder`.
 
     Whatever that folder held is replaced. An input file above `split_bytes` is read by many tasks.
+    The input is scanned once, for the four columns that are used; the export gives the preview.
     """
     input_path, output_folder = qualify(spark, input_path), qualify(spark, output_folder)
     require_apart(pattern_root(input_path), output_folder)
     with temporary_tables():
         uploads = Uploads.of(objects_at(spark, input_path), list(RAW_COLUMNS), split_bytes)
-        log.info("input columns: %s", uploads.columns)
-        cleaned = clean_weather(uploads.rows())
-        preview = cleaned.take(PREVIEW_ROWS)
-        log.info("first cleaned rows:\n%s", "\n".join(str(tuple(row)) for row in preview))
-        export_csv(cleaned, output_folder, EXPORT_DELIMITER, single_file)
-    return Export(uploads.columns, preview)
+        log.info("input columns: %s", uploads.header)
+        export_csv(clean_weather(uploads.rows()), output_folder, EXPORT_DELIMITER, single_file)
+    exported = scan_csv(spark, output_folder, CLEAN_SCHEMA, delimiter=EXPORT_DELIMITER)
+    preview = exported.take(PREVIEW_ROWS)
+    log.info("first cleaned rows:\n%s", "\n".join(str(tuple(row)) for row in preview))
+    return Export(uploads.header, preview)
 
 
 def export_weather_downloads(

@@ -3,11 +3,15 @@
 Every input file comes out under the same name below another root, with its own columns, cell
 text and row order, plus `date`, `city` and `estimated_no_people`. As long as the estimates are
 small enough to broadcast, no reading is shuffled on the way.
+
+Each byte is fetched once: a file's start for its header, and the rest with its rows. Their encoding
+is checked as they are written to a draft, which a file that isn't UTF-8 never gets beyond.
 """
 
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +25,9 @@ from airledger.operators.lookup import Lookup
 from airledger.problems import report_problems
 from airledger.scratch import in_waves, materialize, temporary_tables
 from airledger.sinks.mirror import write_files
-from airledger.sources.csv_objects import cell_at, inspect_files, position_of, read_records
+from airledger.sources.csv_objects import cell_at, position_of, read_records
 from airledger.sources.estimate_service import EstimateService, saved_answers
+from airledger.sources.inspection import inspect_files
 from airledger.sources.objects import data_objects, list_objects
 from airledger.storage import exists, literal, qualify, read_marker, require_apart, write_marker
 
@@ -38,7 +43,8 @@ _POSITIONS = ("time_at", "location_at", "date_at", "city_at", "estimate_at", "wi
 class Options:
     """How to run an enrichment.
 
-    strict: stop, before any file is written, at an unusable file or service answer.
+    strict: stop, before any file is written, at an unusable file or service answer. All files
+        are then drafted before the first is published, so they make one wave.
     by_row: where a file's key has no date, look each row up under its own date. By default all
         rows of such a file are looked up under the date of its first.
     resume: continue the last run into this output root, with its answers and finished files.
@@ -63,9 +69,8 @@ class Enrichment:
     is_complete: bool
 
 
-def check_files(objects: DataFrame, keep_bodies: bool = True) -> DataFrame:
-    """Inspect the data files among `objects`, and add their `key_date` and any `problem`."""
-    files = inspect_files(data_objects(objects), keep_bodies=keep_bodies)
+def check_files(files: DataFrame) -> DataFrame:
+    """Add to inspected files their `key_date`, and any `problem` that inspection has shown."""
     problem = (
         F.when(~F.col("is_utf8"), "not_utf8")
         .when(F.col("key_date").isNull() & (position_of("time_date") < 0), "no_date")
@@ -118,7 +123,22 @@ def _enriched_lines(files: DataFrame, lookup: Lookup, by_row: bool) -> DataFrame
         )
 
     cells = F.transform(F.sequence(F.lit(0), F.col("width") - 1), output_cell)
-    return records.select("object_key", "row_no", csv_line(cells).alias("line"))
+    line = F.when(F.is_valid_utf8("record"), csv_line(cells))
+    return records.select("object_key", "row_no", line.alias("line"))
+
+
+def _enrich_wave(files: DataFrame, lookup: Lookup, root: str, run: str, options: Options) -> None:
+    """Write some files, and record in the folder `run` which are finished and which rejected."""
+    lines = _enriched_lines(files, lookup, options.by_row)
+    written = write_files(lines, root, lookup.is_broadcast, options.strict)
+    spoiled = written.where(F.isnull("line_count"))
+    if not spoiled.isEmpty():
+        rejected = spoiled.select("object_key", F.lit("not_utf8").alias("problem"))
+        rejected.write.mode("append").parquet(f"{run}/rejected")
+        report_problems(rejected, "files that cannot be enriched", options.strict)
+    finished = written.dropna().join(files, "object_key")
+    finished = finished.select("object_key", "size_bytes", F.expr("line_count - 1 AS row_count"))
+    finished.write.mode("append").parquet(f"{run}/finished")
 
 
 def _run_folder(output_root: str, resume: bool) -> str:
@@ -153,7 +173,8 @@ def enrich_objects(
         )
 
     with temporary_tables():
-        files = check_files(objects)
+        files = inspect_files(data_objects(objects), check_encoding=False, number_rows=False)
+        files = check_files(files)
         rejected = files.where(F.col("problem").isNotNull()).select("object_key", "problem")
         rejected = materialize(rejected, f"{run}/rejected")
         report_problems(rejected, "files that cannot be enriched", options.strict)
@@ -163,15 +184,13 @@ def enrich_objects(
         lookup = estimate_lookup(service.ask(dates, f"{run}/answers", options.strict))
 
         waves = in_waves(files, files.count(), "object_key", options.files_per_wave)
-        for number, share in enumerate(waves[: options.max_waves], 1):
-            lines = _enriched_lines(share, lookup, options.by_row)
-            written = write_files(lines, output_root, in_order=lookup.is_broadcast)
-            finished = written.join(share, "object_key").select(
-                "object_key", "size_bytes", (F.col("line_count") - 1).alias("row_count")
-            )
-            finished.write.mode("append").parquet(ledger)
-            log.info("finished wave %d of %d", number, len(waves))
+        due = waves[: options.max_waves]
+        due = [reduce(DataFrame.union, due)] if options.strict and due else due
+        for number, share in enumerate(due, 1):
+            _enrich_wave(share, lookup, output_root, run, options)
+            log.info("finished wave %d of %d", number, len(due))
 
+    rejected = spark.read.schema(rejected.schema).parquet(literal(f"{run}/rejected"))
     is_complete = options.max_waves is None or len(waves) <= options.max_waves
     all_answers = saved_answers(spark, f"{run}/answers")
     return Enrichment(_finished_files(spark, ledger), rejected, all_answers, is_complete)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions.text import decimal_number
 from airledger.scratch import materialize
-from airledger.sources.csv_objects import read_columns, readable_files
+from airledger.sources.csv_objects import read_columns
+from airledger.sources.inspection import readable_files
 from airledger.sources.objects import objects_below
 from airledger.tables import POLLUTION, Feed, read_table
 

@@ -11,7 +11,7 @@ from airledger.csv_format import SOURCE_FILE
 from airledger.problems import UnusableInput
 from airledger.scratch import temporary_tables
 from airledger.sinks.folders import on_days, write_folders
-from airledger.sources.csv_scan import Uploads, scan_two_levels, two_level_objects, with_types
+from airledger.sources.csv_scan import Uploads, two_level_objects, with_types
 from airledger.sources.days import finished_loads, read_days
 from airledger.sources.objects import list_objects
 from airledger.storage import literal, qualify, require_apart, write_marker
@@ -30,8 +30,11 @@ class LoadAudit:
     days: list[datetime.date | None]
 
 
-def _load(rows: DataFrame, files: int, feed: Feed, root: str, *by: str, append: bool) -> LoadAudit:
-    written = write_folders(rows, root, *by, append=append)
+def _load(
+    rows: DataFrame, uploads: Uploads, feed: Feed, root: str, *by: str, append: bool = False
+) -> LoadAudit:
+    written = write_folders(rows, root, *by, append=append, spellings=uploads.spellings)
+    files = uploads.file_count
     log.info(
         "%s: loaded %d rows from %d files, %d without a date",
         feed.name,
@@ -57,13 +60,16 @@ def partition_uploads(
     `date`. Files whose headers disagree fail the job before anything is written. A rerun replaces
     the folders it writes and leaves the others, unless `append` adds to them. With `types`, the
     cells are converted as `with_types` says, and written in their types' usual spelling.
+
+    The header comes out as it came in, also where names repeat or differ only in case. Only a
+    column spelled exactly `date`, `run_no` or `_input_file` is lengthened, to leave that name free.
     """
     source_root, target_root = qualify(spark, source_root), qualify(spark, target_root)
     require_apart(source_root, target_root)
     with temporary_tables():
-        rows, files = scan_two_levels(spark, source_root, feed.cells)
-        typed = with_types(rows.withColumn("date", feed.date()), types)
-        return _load(typed, files, feed, target_root, by, append=append)
+        uploads = Uploads.two_levels_below(spark, source_root, feed.cells)
+        typed = with_types(uploads.rows().withColumn("date", feed.date()), types)
+        return _load(typed, uploads, feed, target_root, by, append=append)
 
 
 def load_new_uploads(
@@ -98,7 +104,7 @@ def load_new_uploads(
             )
 
         rows = uploads.rows().withColumns({"date": feed.date(), "run_no": F.lit(run_no)})
-        audit = _load(rows, uploads.file_count, feed, target_root, "date", "run_no", append=False)
+        audit = _load(rows, uploads, feed, target_root, "date", "run_no")
         loaded_now = uploads.files.select("object_key")
         loaded_now.write.mode("overwrite").parquet(f"{ledger}/run_no={run_no}")
     record = {"runs": [*runs, run_no], "header": uploads.header}

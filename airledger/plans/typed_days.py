@@ -14,7 +14,9 @@ from airledger.functions.text import column
 from airledger.problems import report_problems, require_same_count
 from airledger.scratch import materialize, scratch_folder, temporary_tables
 from airledger.sinks.folders import on_days, write_folders
-from airledger.sources.csv_objects import distinct_names, inspect_files, position_of, read_columns
+from airledger.sources.csv_objects import distinct_names, position_of
+from airledger.sources.csv_scan import scan_columns
+from airledger.sources.inspection import inspect_files
 from airledger.sources.objects import data_objects, list_objects, objects_below
 from airledger.storage import literal, qualify, read_marker, require_apart, write_marker
 from airledger.tables import POLLUTION, Feed, read_table
@@ -40,8 +42,8 @@ def _stored_names(types: dict[str, str]) -> list[str]:
 def _cells(files: DataFrame, names: list[str], feed: Feed) -> tuple[DataFrame, list[Column]]:
     """The files' rows with the feed's time column, and their text under each of `names`."""
     aliases = [f"cell_{number}" for number in range(len(names))]
-    rows = read_columns(files, [feed.time_column, *names])
-    return rows.toDF(SOURCE_FILE, "row_no", feed.time_column, *aliases), list(map(F.col, aliases))
+    rows = scan_columns(files, [feed.time_column, *names])
+    return rows.toDF(feed.time_column, *aliases, SOURCE_FILE), list(map(F.col, aliases))
 
 
 def _inferred_types(files: DataFrame, feed: Feed) -> dict[str, str]:
@@ -87,7 +89,9 @@ def write_typed_days(
         position_of(feed.time_column) < 0, f"no_{feed.time_column}"
     )
     with temporary_tables():
-        judged = inspect_files(data_objects(objects)).withColumn("reason", reason)
+        in_storage = "uri" in objects.columns
+        inspected = inspect_files(data_objects(objects), number_rows=False, trust_lf=in_storage)
+        judged = inspected.withColumn("reason", reason)
         files = judged.where(F.isnull("reason"))
         if schema is None:
             types = _inferred_types(files, feed)

@@ -7,15 +7,10 @@ from airledger.functions.cell_types import narrowest_type
 from airledger.functions.keys import rebase
 from airledger.plans.enrich import check_files
 from airledger.problems import report_problems
-from airledger.sources.csv_objects import (
-    count_rows,
-    inspect_files,
-    read_columns,
-    read_records,
-    readable_files,
-)
+from airledger.sources.csv_objects import count_rows, read_columns, read_records
 from airledger.sources.csv_scan import two_level_objects
-from airledger.sources.objects import describe_objects, objects_below, read_texts
+from airledger.sources.inspection import inspect_files, readable_files
+from airledger.sources.objects import data_objects, describe_objects, objects_below, read_texts
 from airledger.tables import read_table
 
 INPUT_FOLDER = "pollution"
@@ -75,7 +70,7 @@ def read_mixed_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_enrichable(objects: DataFrame, strict: bool = False) -> DataFrame:
     """Each data file's `column_count` and the `problem`, if any, that keeps it from enrichment."""
-    files = check_files(objects, keep_bodies=False)
+    files = check_files(inspect_files(data_objects(objects), keep_bodies=False, number_rows=False))
     problems = files.where(F.col("problem").isNotNull()).select("object_key", "problem")
     report_problems(problems, "files that cannot be enriched", strict)
     column_count = F.when(F.col("is_utf8"), F.size("header"))
@@ -90,7 +85,7 @@ def check_required_columns(spark: SparkSession, data_dir: str, strict: bool = Fa
 def column_types(files: DataFrame) -> DataFrame:
     """For each column of each inspected file, the narrowest type that all its values fit."""
     cells = read_records(files).select(
-        "object_key", "row_no", F.posexplode("cells").alias("index", "cell")
+        "object_key", "row_no", F.posexplode_outer("cells").alias("index", "cell")
     )
     is_value = (F.col("row_no") > 0) & (F.col("cell") != "")
     columns = cells.groupBy("object_key", (F.col("index") + 1).alias("position")).agg(

@@ -1,15 +1,33 @@
 """Datasets, by default of headered CSV, with a `name=value` folder per day or other value.
 
-Rows without a value have a folder of their own, which reads back as null.
+Rows without a value have a folder of their own, which reads back as null. The calendar bounds the
+number of day folders, so Spark's writer commits those from the driver. Any other column may have
+millions of values, and its folders are published by tasks.
 """
 
+import csv
 import datetime
+import io
+import re
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.csv_format import WRITE_OPTIONS
+from airledger.csv_format import NULL_FOLDER_VALUE, WRITE_OPTIONS
+from airledger.functions.text import column
+from airledger.operators.lookup import Lookup
+from airledger.scratch import materialize_counting, temporary_tables
+from airledger.sinks.drafts import draft_parts, publish_draft
+from airledger.storage import OwnFolder, list_folder, qualify
+from airledger.tasks import Records, map_records, parallelism
+
+# The characters that Spark writes as %XX in the name of a folder.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 @dataclass(frozen=True)
@@ -21,6 +39,107 @@ class Written:
     days: list[datetime.date | None]
 
 
+@dataclass(frozen=True)
+class _Target:
+    root: str
+    by: Sequence[str]
+    append: bool
+    format: str
+    spellings: Mapping[str, str]
+
+    def spelled(self, names: Sequence[str]) -> list[str]:
+        return [self.spellings.get(name, name) for name in names]
+
+
+@contextmanager
+def _minding_case(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def _commit_from_driver(rows: DataFrame, target: _Target) -> Written:
+    """Write with Spark's writer. The tasks that write also count, so nothing is counted twice."""
+    day = F.when(F.lit(target.by[0] == "date"), F.struct("date"))
+    counts = Observation()
+    rows = rows.observe(
+        counts,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("date").isNull()).alias("null_dates"),
+        F.collect_set(day).alias("days"),
+    )
+    names, by = target.spelled(rows.columns), target.spelled(target.by)
+    has_twin = sum(name.lower() in map(str.lower, by) for name in names) > len(by)
+    with _minding_case(rows.sparkSession) if has_twin else nullcontext():
+        writer = rows.toDF(*names).write.partitionBy(*by)
+        writer = writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.save(target.root, target.format, mode="append" if target.append else "overwrite")
+    seen = counts.get
+    return Written(seen["rows"], seen["null_dates"], [date for (date,) in seen["days"]])
+
+
+def folder_name(name: str, value: str) -> str:
+    """What Spark calls the folder of the rows with a value, which may be empty, in a column."""
+    escape = partial(_ESCAPED.sub, lambda found: f"%{ord(found[0]):02X}")
+    return f"{escape(name)}={escape(value) or NULL_FOLDER_VALUE}"
+
+
+def _publish_folders(folders: Records, root: str, by: str, stem: str, append: bool) -> Records:
+    """Name each folder's drafts, unless that would leave files in it that they must replace."""
+    for folder in folders:
+        uri = f"{root}/{folder_name(by, folder['object_key'].removesuffix('/'))}"
+        drafts = {f"{stem}-{number:05}.csv": x for number, x in enumerate(folder["drafts"])}
+        others = (entry.name for entry in list_folder(uri) if entry.name not in drafts)
+        folder["is_published"] = append or all(name[0] in "_." for name in others)
+        for name, draft in drafts.items() if folder["is_published"] else ():
+            publish_draft(draft, f"{uri}/{name}")
+        yield folder
+
+
+def _publish_from_tasks(rows: DataFrame, target: _Target, regroup: bool) -> Written:
+    """Write CSV folders by one column, whose values never leave the tasks.
+
+    A folder's files are numbered, so a rerun's take the place of those before. Only a folder that
+    holds further files, because it has shrunk or was written by other means, is left to Spark.
+    """
+    by = {name.lower(): name for name in rows.columns}.get(target.by[0].lower(), target.by[0])
+    others, heading = [name for name in rows.columns if name != by], io.StringIO()
+    csv.writer(heading).writerow(target.spelled(others))
+    key = F.concat_ws("", column(by).cast("string"), F.lit("/"))
+    line = F.to_csv(F.struct(*map(column, others)), WRITE_OPTIONS)
+    lines = rows.select(key.alias("object_key"), line.alias("line"), F.isnull("date").alias("flag"))
+    lines = lines.hint("rebalance", "object_key") if regroup else lines
+    lines = lines.sortWithinPartitions("object_key")
+    lines = lines.withColumn("row_no", F.monotonically_increasing_id())
+
+    stem = f"part-{uuid.uuid4().hex}" if target.append else "part"
+    (name,) = target.spelled([by])
+    publish = partial(_publish_folders, root=target.root, by=name, stem=stem, append=target.append)
+    with OwnFolder(target.root, "_drafts") as drafts:
+        parts = draft_parts(lines, drafts, F.col("flag"), heading.getvalue()[:-2] + "\n")
+        folders = parts.repartition(parallelism(parts), "object_key").groupBy("object_key")
+        folders = folders.agg(
+            F.sort_array(F.collect_list("draft")).alias("drafts"),
+            F.sum("line_count").alias("lines"),
+            F.sum("flag_count").alias("undated"),
+        )
+        schema = "object_key string, lines bigint, undated bigint, is_published boolean"
+        folders, counts = materialize_counting(
+            map_records(folders, publish, schema),
+            lines=F.sum("lines"),
+            undated=F.sum("undated"),
+            published=F.count_if("is_published"),
+        )
+    if counts["published"] < counts["rows"]:
+        left = Lookup.of(folders.where("NOT is_published").select("object_key"))
+        rows = left.attach(rows, key == column("left key"), "semi", object_key="left key")
+        _commit_from_driver(rows.hint("rebalance", column(by)), target)
+    return Written(counts["lines"] or 0, counts["undated"] or 0, [])
+
+
 def write_folders(
     rows: DataFrame,
     root: str,
@@ -28,26 +147,20 @@ def write_folders(
     append: bool = False,
     regroup: bool = True,
     format: str = "csv",
+    spellings: Mapping[str, str] | None = None,
 ) -> Written:
     """Write rows that have a `date` in folders by the columns `by`, replacing only those folders.
 
     `regroup` first shuffles the rows so that each folder gets few, evenly sized files; a folder
-    that holds much of the data is still written by many tasks. The counts are taken in the tasks
-    that write, so they cost no pass of their own and a repeated shuffle cannot inflate them.
+    that holds much of the data is still written by many tasks. `spellings` gives some columns
+    another name in the header, where names may repeat or differ only in case. The counts cost no
+    pass of their own.
     """
-    # The calendar bounds the days. The values of any other column never leave the tasks.
-    day = F.when(F.lit(by[0] == "date"), F.struct("date"))
-    counts = Observation()
-    rows = (rows.hint("rebalance", *by) if regroup else rows).observe(
-        counts,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("date").isNull()).alias("null_dates"),
-        F.collect_set(day).alias("days"),
-    )
-    writer = rows.write.partitionBy(*by).options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-    writer.save(root, format, mode="append" if append else "overwrite")
-    seen = counts.get
-    return Written(seen["rows"], seen["null_dates"], [date for (date,) in seen["days"]])
+    target = _Target(qualify(rows.sparkSession, root), by, append, format, spellings or {})
+    if format == "csv" and len(by) == 1 and by[0] != "date":
+        with temporary_tables():
+            return _publish_from_tasks(rows, target, regroup)
+    return _commit_from_driver(rows.hint("rebalance", *by) if regroup else rows, target)
 
 
 def on_days(days: list[datetime.date | None]) -> Column:

@@ -1,102 +1,60 @@
-"""Writing rows as files with exact names and row order, which Spark's writers don't offer.
+"""Writing rows as files with exact names and row order, which Spark's writers don't offer."""
 
-Tasks write drafts under unique names, and a file gets its real name only once it is whole. So a
-retried or lost task never leaves a partial or doubled file.
-"""
-
-import shutil
 import uuid
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.scratch import materialize
-from airledger.storage import OwnFolder, codec_of, create_file, exists, open_file, publish, qualify
+from airledger.scratch import materialize, materialize_counting
+from airledger.sinks.drafts import draft_parts, publish_draft
+from airledger.storage import OwnFolder, join_files, qualify
 from airledger.tasks import Records, map_records, parallelism
 
 ROWS_PER_PART = 250_000
 
-_PART_SCHEMA = "object_key string, first_row_no bigint, line_count bigint, draft string"
-
-
-def _run_starts(batch: pa.RecordBatch) -> list[int]:
-    """Where a line is not the next one of the same file."""
-    keys = batch["object_key"]
-    other_file = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
-    other_place = np.diff(batch["row_no"].to_numpy()) != 1
-    return [0, *(np.flatnonzero(other_file | other_place) + 1).tolist()]
-
-
-def _write_parts(batches: Iterator[pa.RecordBatch], drafts: str) -> Iterator[pa.RecordBatch]:
-    """Write each unbroken run of a file's lines as one draft."""
-    parts, stream, expected = [], None, None
-    for batch in filter(len, batches):
-        starts = _run_starts(batch)
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            key, row_no = batch["object_key"][start].as_py(), batch["row_no"][start].as_py()
-            if (key, row_no) != expected:
-                if stream:
-                    stream.close()
-                draft = f"{drafts}/{uuid.uuid4().hex}"
-                stream = create_file(draft, codec_of(key))
-                parts.append(
-                    {"object_key": key, "first_row_no": row_no, "line_count": 0, "draft": draft}
-                )
-            stream.write(("\n".join(batch["line"][start:stop].to_pylist()) + "\n").encode())
-            parts[-1]["line_count"] += stop - start
-            expected = (key, row_no + stop - start)
-    if stream:
-        stream.close()
-        yield pa.RecordBatch.from_pylist(parts)
-
 
 def _publish_files(files: Records, drafts: str, root: str) -> Records:
     for file in files:
-        target = f"{root}/{file['object_key']}"
-        draft = file["drafts"][0]
-        if len(file["drafts"]) > 1:
-            draft = f"{drafts}/{uuid.uuid4().hex}"
-            with create_file(draft) as whole:
-                for part in file["drafts"]:
-                    with open_file(part) as content:
-                        shutil.copyfileobj(content, whole, 1 << 22)
-        try:
-            publish(draft, target)
-        except FileNotFoundError:
-            # An earlier attempt of this task has moved the draft already.
-            if not exists(target):
-                raise
+        if file["drafts"]:
+            draft = file["drafts"][0]
+            if len(file["drafts"]) > 1:
+                join_files(file["drafts"], draft := f"{drafts}/{uuid.uuid4().hex}")
+            publish_draft(draft, f"{root}/{file['object_key']}")
         yield file
 
 
-def write_files(lines: DataFrame, root: str, in_order: bool = False) -> DataFrame:
+def write_files(
+    lines: DataFrame, root: str, in_order: bool = False, all_or_none: bool = False
+) -> DataFrame:
     """Write `line` to the file `object_key` below `root`, by ascending `row_no`.
 
     Files of that name are replaced. Returns each `object_key` with its `line_count`. A large file
-    is written in parts by many tasks, and only the joining of their bytes is left to one. Set
-    `in_order` if neighbouring lines are still together, to save shuffling them; the result is the
-    same either way.
+    is written in parts by many tasks, and only their joining is left to one. Set `in_order` if
+    neighbouring lines are still together, to save shuffling them; the result is the same.
+
+    A null line spoils its file, which is not written and has a null count. With `all_or_none` no
+    other file is written then either, and only the spoiled ones are returned.
     """
     root = qualify(lines.sparkSession, root)
     lines = lines.select("object_key", "row_no", "line")
     if not in_order:
-        stretch = F.floor(F.col("row_no") / ROWS_PER_PART)
-        lines = (
-            lines.repartition("object_key", stretch).sortWithinPartitions("object_key", "row_no")
-        )
+        lines = lines.repartition("object_key", F.floor(F.col("row_no") / ROWS_PER_PART))
+        lines = lines.sortWithinPartitions("object_key", "row_no")
 
     with OwnFolder(root, "_drafts") as drafts:
-        parts = lines.mapInArrow(partial(_write_parts, drafts=drafts), _PART_SCHEMA)
+        parts = draft_parts(lines, drafts, flag=F.isnull("line"))
         ordered = F.sort_array(F.collect_list(F.struct("first_row_no", "draft")))
-        files = (
-            parts.repartition(parallelism(parts), "object_key")
-            .groupBy("object_key")
-            .agg(F.sum("line_count").alias("line_count"), ordered["draft"].alias("drafts"))
+        is_sound = F.sum("flag_count") == 0
+        files = parts.repartition(parallelism(parts), "object_key").groupBy("object_key")
+        files = files.agg(
+            F.when(is_sound, F.sum("line_count")).alias("line_count"),
+            F.when(is_sound, ordered["draft"]).alias("drafts"),
         )
+        if all_or_none:
+            files, counts = materialize_counting(files, sound=F.count("line_count"))
+            if counts["sound"] < counts["rows"]:
+                return files.where(F.isnull("line_count")).drop("drafts")
+            files = files.repartition(parallelism(files), "object_key")
         publisher = partial(_publish_files, drafts=drafts, root=root)
         return materialize(map_records(files, publisher, "object_key string, line_count bigint"))

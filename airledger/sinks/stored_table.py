@@ -76,7 +76,7 @@ class StoredTable:
         divided = rows.withColumn("part", self.part).hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(folder.uri)
 
-        names = [name for name in list_names(folder.uri) if name.startswith("part=")]
+        names = list_names(folder.uri, "part=")
         written = {name.removeprefix("part="): f"{folder.name}/{name}" for name in names}
         if expected_rows is not None:
             require_same_count(self.root, expected_rows, self._scan([folder.name]).count())

@@ -1,269 +1,125 @@
-"""CSV files that each have their own header, and whose row order matters.
+"""The rows of CSV objects that Spark's reader cannot serve, parsed by Spark all the same.
 
-Spark's reader applies one header to all files, doesn't number rows, and cannot split a file that
-may hold quoted line breaks. Here tasks only cut records into cells; Spark does everything else.
-A byte-order mark and blank lines are ignored, and bytes that aren't UTF-8 read as U+FFFD.
+That reader doesn't number rows, takes no bodies from a table, knows one line end per scan, and
+cannot split a file that may hold quoted line breaks. Here tasks hand over each record's bytes as
+they are, and `from_csv` makes cells of them. A byte-order mark and blank lines are ignored, and
+bytes that aren't UTF-8 read as U+FFFD.
 """
 
-import codecs
-import csv
-import io
-import itertools
-import sys
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from typing import BinaryIO
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.text import non_empty
-from airledger.problems import report_problems
-from airledger.scratch import materialize, materialize_counting
-from airledger.sources.objects import data_objects
-from airledger.storage import COMPRESSED_SUFFIXES, open_content, open_file
-from airledger.tasks import Records, extended, map_records, parallelism, share_out_by_volume
+from airledger.functions.text import csv_cells, non_empty
+from airledger.sources.records import ANY_LINE_END, Spans, record_array, record_spans
+from airledger.storage import codec_of, open_content, open_unbuffered, read_chunks
+from airledger.tasks import extended, share_out_by_volume
 
-# A file larger than this is read in pieces, by many tasks.
-SPLIT_BYTES = 64 * 2**20
 OTHER_CELLS = "other_cells"
 
-_BATCH_ROWS = 20_000
-_READ_BYTES = 2**16
-# Pieces are smaller than the largest whole file, so that they spread evenly over the tasks.
-_PIECES_PER_SPLIT = 4
-_PIECES_TYPE = "array<struct<start: bigint, stop: bigint, first_row_no: bigint>>"
-_BLOCK_SCHEMA = """
-    object_key string, start bigint, stop bigint, is_utf8 boolean,
-    records array<bigint>, ends_quoted array<boolean>
-"""
-
-
-def _open(file: dict) -> BinaryIO:
-    return open_content(file["uri"]) if file.get("uri") else io.BytesIO(file.get("body") or b"")
-
-
-def _lines(content: BinaryIO, at_start: bool = True) -> io.TextIOWrapper:
-    return io.TextIOWrapper(content, "utf-8-sig" if at_start else "utf-8", "replace", newline="")
-
-
-def _records(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    return filter(None, csv.reader(lines))
-
-
-def _is_utf8(content: BinaryIO) -> bool:
-    try:
-        for _ in codecs.iterdecode(iter(partial(content.read, _READ_BYTES), b""), "utf-8"):
-            pass
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
-def _span(uri: str, start: int, stop: int) -> bytes:
-    """The whole lines that begin at an offset from `start` up to `stop`."""
-    with open_file(uri) as file:
-        if start:
-            file.seek(start - 1)
-            file.readline()
-        data = file.read(max(0, stop - file.tell()))
-        return data + file.readline() if data and not data.endswith(b"\n") else data
-
-
-def _inspect(files: Records, check_encoding: bool) -> Records:
-    for file in files:
-        content = _open(file)
-        if check_encoding and not file["is_large"]:
-            # What unpacks to more than an ordinary file is opened again instead of being held.
-            with content:
-                blocks = iter(partial(content.read, _READ_BYTES), b"")
-                start = b"".join(itertools.islice(blocks, SPLIT_BYTES // _READ_BYTES + 1))
-            is_whole = len(start) <= SPLIT_BYTES
-            with io.BytesIO(start) if is_whole else _open(file) as whole:
-                file["is_utf8"] = _is_utf8(whole)
-            content = io.BytesIO(start)
-        with _lines(content) as lines:
-            first_line = next((line for line in lines if line.strip("\r\n")), "")
-            records = _records(itertools.chain([first_line], lines))
-            file["header_line"] = first_line.rstrip("\r\n")
-            file["header"], file["first_row"] = next(records, []), next(records, None)
-        yield file
-
-
-def _scan_blocks(blocks: Records) -> Records:
-    """Parse each block twice: as starting a record, and as continuing a quoted cell."""
-    for block in blocks:
-        data = _span(block["uri"], block["start"], block["stop"])
-        block |= {"is_utf8": _is_utf8(io.BytesIO(data)), "records": [], "ends_quoted": []}
-        for opening in ([], ['"']):
-            # One more line makes a record of its own only if no quote is open at the end.
-            lines = itertools.chain(opening, _lines(io.BytesIO(data), block["start"] == 0), ["end"])
-            count, last = 0, None
-            for count, last in enumerate(_records(lines), 1):
-                pass
-            ends_quoted = last != ["end"] or (bool(opening) and count == 1)
-            block["records"].append(count - len(opening) - (not ends_quoted))
-            block["ends_quoted"].append(ends_quoted)
-        yield block
-
-
-def _join_blocks(files: Records) -> Records:
-    """Follow each file's quotes from block to block, and cut only where none is open."""
-    for file in files:
-        pieces, row_no, quoted = [], 0, False
-        for block in file["blocks"]:
-            if not quoted:
-                pieces.append({"start": block["start"], "first_row_no": row_no})
-            pieces[-1]["stop"] = block["stop"]
-            row_no += block["records"][quoted]
-            quoted = block["ends_quoted"][quoted]
-        yield file | {"pieces": pieces}
-
-
-def _cut(large: DataFrame, block_bytes: int) -> DataFrame:
-    """Find the `pieces` of large files in parallel, and whether each is UTF-8."""
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(block_bytes))
-    blocks = large.select("object_key", "uri", F.explode(starts).alias("start")).withColumn(
-        "stop", F.col("start") + block_bytes
-    )
-    shared_out = share_out_by_volume(
-        blocks, F.lit(block_bytes).cast("bigint"), "object_key", "start"
-    )
-    scanned = map_records(shared_out, _scan_blocks, _BLOCK_SCHEMA)
-    outline = F.struct("start", "stop", "records", "ends_quoted")
-    files = scanned.groupBy("object_key").agg(
-        F.bool_and("is_utf8").alias("is_utf8"),
-        F.sort_array(F.collect_list(outline)).alias("blocks"),
-    )
-    return map_records(
-        files, _join_blocks, f"object_key string, is_utf8 boolean, pieces {_PIECES_TYPE}"
-    )
+_BATCH_BYTES = 2**20
+# With more different numbers of cells than this, they are rounded up to powers of two.
+_MOST_WIDTHS = 12
 
 
-def _is_large(key: Column, size_bytes: Column, split_bytes: int) -> Column:
-    """Whether a file is read in pieces. A compressed one cannot be."""
-    compressed = F.regexp_extract(key, r"\.\w+\z", 0).isin(*COMPRESSED_SUFFIXES)
-    return (size_bytes > split_bytes) & ~compressed
+def _chunks(piece: dict) -> Iterator[bytes]:
+    """The bytes of a body, a piece or a file. A start that inspection kept isn't fetched again."""
+    uri, head = piece.get("uri"), piece.get("head") or b""
+    if not uri or not piece.get("has_more", True):
+        yield piece.get("body") or head[piece.get("start") : piece.get("stop")]
+    elif codec_of(uri):
+        with open_content(uri) as content:
+            yield from read_chunks(content)
+    else:
+        start, stop = piece.get("start") or 0, piece.get("stop")
+        yield head[start:stop]
+        with open_unbuffered(uri) as file:
+            file.seek(max(start, len(head)))
+            yield from read_chunks(file, stop and stop - file.tell())
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
+    def assemble(batch: pa.RecordBatch, found: list[tuple[int, int, Spans]]) -> pa.RecordBatch:
+        owners, first_row_nos, parts = zip(*found)
+        counts = np.array([len(part.starts) for part in parts])
+        shifts = np.repeat(first_row_nos - (np.cumsum(counts) - counts), counts)
+        rows = batch.select(carried).take(np.repeat(owners, counts))
+        rows = rows.append_column("row_no", pa.array(np.arange(len(shifts)) + shifts))
+        return rows.append_column("record", record_array(parts))
 
+    for batch in batches:
+        found, size = [], 0
+        for index, piece in enumerate(batch.drop_columns(carried).to_pylist()):
+            row_no, line_ends = piece.get("first_row_no") or 0, piece.get("line_ends", ANY_LINE_END)
+            for spans in record_spans(_chunks(piece), line_ends, at_start=not piece.get("start")):
+                found.append((index, row_no, spans))
+                row_no, size = row_no + len(spans.starts), size + len(spans.data)
+                if size >= _BATCH_BYTES:
+                    yield assemble(batch, found)
+                    found, size = [], 0
+        if found:
+            yield assemble(batch, found)
 
-def inspect_files(
-    objects: DataFrame,
-    split_bytes: int = SPLIT_BYTES,
-    check_encoding: bool = True,
-    keep_bodies: bool = True,
-) -> DataFrame:
-    """Store a table of objects with what is needed to check and to read each as CSV.
 
-    Adds `header` (empty if there is none), `header_line`, `first_row` (null without data rows),
-    `is_utf8` and, for large files, `pieces`. Without `check_encoding` only the start of an
-    ordinary file is read. Turn `keep_bodies` off if no rows will be read, to save storing them.
-    """
-    size = F.col("size_bytes")
-    if "body" in objects.columns:
-        objects = objects.withColumn("is_large", F.lit(False))
-        # Bodies from a table of few files would otherwise be parsed by as few tasks.
-        if len(objects.inputFiles()) < parallelism(objects):
-            objects = objects.hint("rebalance")
-    else:
-        objects = objects.withColumn("is_large", _is_large(F.col("object_key"), size, split_bytes))
-        bytes_read = F.when(F.lit(check_encoding) & ~F.col("is_large"), size).otherwise(0)
-        objects = share_out_by_volume(objects, bytes_read, "object_key")
-
-    added = (
-        "header array<string>, header_line string, first_row array<string>, is_utf8 boolean, "
-        f"pieces {_PIECES_TYPE}"
-    )
-    kept = objects if keep_bodies else objects.drop("body")
-    inspect = partial(_inspect, check_encoding=check_encoding)
-    inspected = map_records(objects, inspect, extended(kept.schema, added))
-    files, counts = materialize_counting(inspected, large=F.count_if("is_large"))
-    if not counts["large"]:
-        return files
-    large = files.where("is_large").drop("is_utf8", "pieces")
-    cut = materialize(large.join(_cut(large, split_bytes // _PIECES_PER_SPLIT), "object_key"))
-    return files.where(~F.col("is_large")).unionByName(cut)
-
-
-def readable_files(objects: DataFrame) -> DataFrame:
-    """Inspect the data files among `objects`; those that aren't UTF-8 are reported and left out."""
-    files = inspect_files(data_objects(objects))
-    left_out = files.where(~F.col("is_utf8")).select("object_key")
-    report_problems(left_out, "files left out as not UTF-8", strict=False)
-    return files.where("is_utf8")
-
-
-def _piece_records(piece: dict) -> Iterator[list[str]]:
-    if piece["start"] is None:
-        content = _open(piece)
-    else:
-        content = io.BytesIO(_span(piece["uri"], piece["start"], piece["stop"]))
-    with _lines(content, at_start=not piece["start"]) as lines:
-        yield from _records(lines)
+def _records(pieces: DataFrame, carried: list[str]) -> DataFrame:
+    schema = extended(pieces.select(*carried).schema, "row_no bigint, record binary")
+    records = pieces.mapInArrow(partial(_read_pieces, carried=carried), schema)
+    return records.withColumn("record", F.col("record").cast("string"))
 
 
 def _pieces(files: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per file, or per piece of a large one, shared out by size."""
     if "body" in files.columns:
-        return files.select(*carried, "body", F.inline_outer("pieces"))
-    pieces = files.select(*carried, "uri", "size_bytes", F.inline_outer("pieces"))
+        return files.select(*carried, "line_ends", "body")
+    sources = ["uri", "size_bytes", "line_ends", "head", "has_more"]
+    pieces = files.select(*carried, *sources, F.inline_outer("pieces"))
     size = F.coalesce(F.col("stop") - F.col("start"), "size_bytes")
     return share_out_by_volume(pieces, size, "uri", "start")
 
 
-def _read_cells(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
-    def assemble(batch: pa.RecordBatch, owners: list, numbers: list, cells: list) -> pa.RecordBatch:
-        rows = batch.select(carried).take(np.concatenate(owners))
-        rows = rows.append_column("row_no", pa.array(np.concatenate(numbers), pa.int64()))
-        return rows.append_column("cells", pa.array(cells, pa.list_(pa.string())))
-
-    for batch in batches:
-        owners, numbers, cells = [], [], []
-        for index, piece in enumerate(batch.drop_columns(carried).to_pylist()):
-            records, row_no = _piece_records(piece), piece["first_row_no"] or 0
-            while chunk := list(itertools.islice(records, _BATCH_ROWS)):
-                owners.append(np.full(len(chunk), index))
-                numbers.append(np.arange(row_no, row_no + len(chunk)))
-                cells += chunk
-                row_no += len(chunk)
-                if len(cells) >= _BATCH_ROWS:
-                    yield assemble(batch, owners, numbers, cells)
-                    owners, numbers, cells = [], [], []
-        if cells:
-            yield assemble(batch, owners, numbers, cells)
-
-
-def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The records of inspected files: `object_key`, the columns in `carry`, `row_no` and `cells`.
-
-    The header is row 0. A piece's rows stay together and in order until the next shuffle.
-    """
-    carried = ["object_key", *carry]
-    schema = extended(files.select(*carried).schema, "row_no bigint, cells array<string>")
-    return _pieces(files, carried).mapInArrow(partial(_read_cells, carried=carried), schema)
-
-
 def read_whole_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Like `read_records`, for files that have a `uri` and were not inspected, as in a stream."""
+    """The `row_no` and unparsed `record` of files that have a `uri` and were not inspected."""
     carried = ["object_key", *carry]
-    schema = extended(files.select(*carried).schema, "row_no bigint, cells array<string>")
-    uncut = files.select(*carried, "uri", F.inline_outer(F.lit(None).cast(_PIECES_TYPE)))
-    return uncut.mapInArrow(partial(_read_cells, carried=carried), schema)
+    return _records(files.select(*carried, "uri"), carried)
 
 
-def _count_records(pieces: Records) -> Records:
-    for piece in pieces:
-        yield {"object_key": piece["object_key"], "records": sum(1 for _ in _piece_records(piece))}
+def read_records(
+    files: DataFrame, carry: Sequence[str] = (), width: Column | None = None
+) -> DataFrame:
+    """The records of inspected files: `object_key`, those in `carry`, `row_no`, `record`, `cells`.
+
+    The header is row 0. Only a file's first `width` cells are made, by default as many as its
+    header has; empty and missing ones are null. A piece's rows stay together and in order until
+    the next shuffle.
+    """
+    width = F.size("header") if width is None else width
+    files = files.withColumn("n_cells", F.greatest(width, F.lit(1)))
+    widths = {n for (n,) in files.select("n_cells").distinct().collect()} or {1}
+    record, n_cells = F.col("record"), F.col("n_cells")
+    if len(widths) <= _MOST_WIDTHS:
+        parsed = {n: csv_cells(record, n) for n in widths}
+    else:
+        widths = {1 << (n - 1).bit_length() for n in widths}
+        parsed = {n: F.slice(csv_cells(record, n), 1, n_cells) for n in widths}
+    *narrower, widest = sorted(parsed)
+    cells = reduce(
+        lambda wider, n: F.when(n_cells <= n, parsed[n]).otherwise(wider),
+        reversed(narrower),
+        parsed[widest],
+    )
+    carried = ["object_key", *carry, "n_cells"]
+    return _records(_pieces(files, carried), carried).withColumn("cells", cells).drop("n_cells")
 
 
 def count_rows(files: DataFrame) -> DataFrame:
     """The `row_count` of each inspected file: its records after the header."""
-    schema = "object_key string, records bigint"
-    counts = map_records(_pieces(files, ["object_key"]), _count_records, schema)
-    after_header = F.greatest(F.sum("records") - 1, F.lit(0))
-    return counts.groupBy("object_key").agg(after_header.alias("row_count"))
+    records = _records(_pieces(files, ["object_key"]), ["object_key"])
+    marks = records.select("object_key", "row_no").union(files.select("object_key", F.lit(0)))
+    return marks.groupBy("object_key").agg(F.count_if(F.col("row_no") > 0).alias("row_count"))
 
 
 def position_of(name: str, header: Column | str = "header") -> Column:
@@ -301,19 +157,20 @@ def _other_cells(names: Sequence[str]) -> Column:
 def read_columns(
     files: DataFrame, names: Sequence[str], carry: Sequence[str] = (), keep_others: bool = False
 ) -> DataFrame:
-    """The data rows of inspected files, with the text under each of the header `names`.
+    """The numbered data rows of inspected files, with the text under each of the header `names`.
 
-    With `keep_others`, the map `other_cells` holds what stands under any other name, however many
-    different ones the files have.
+    No cell after a file's last wanted one is made. With `keep_others`, the map `other_cells` holds
+    what stands under any other name, however many different ones the files have.
     """
-    files = files.withColumn("positions", F.array(*[position_of(name) for name in names]))
+    files = files.withColumn("positions", F.array(*map(position_of, names)).cast("array<int>"))
     leading = ["object_key", *carry, "row_no"]
     cells = [
-        cell_at("cells", F.col("positions")[index]).alias(alias)
+        F.get("cells", F.col("positions")[index]).alias(alias)
         for index, alias in enumerate(distinct_names(names, [*leading, OTHER_CELLS]))
     ]
-    layout, others = ["positions"], []
     if keep_others:
-        layout, others = ["positions", "header"], [_other_cells(names)]
-    rows = read_records(files, [*carry, *layout]).where(F.col("row_no") > 0)
-    return rows.select(*leading, *cells, *others)
+        rows = read_records(files, [*carry, "positions", "header"])
+        cells.append(_other_cells(names))
+    else:
+        rows = read_records(files, [*carry, "positions"], F.array_max("positions") + 1)
+    return rows.where(F.col("row_no") > 0).select(*leading, *cells)

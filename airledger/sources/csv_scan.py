@@ -1,29 +1,38 @@
-"""Scans of CSV files that all have the same header.
+"""Scans of CSV files with Spark's reader.
 
-`Uploads` reads what devices send, with one parser at every file size and with every cell as it is.
-The plain scans use Spark's reader, which is right for files that Spark wrote, but never splits a
-file and turns a quoted CRLF into LF where the lines end in CRLF.
+`scan_columns` and `Uploads` read what devices send. Files of ordinary size with LF line ends go to
+Spark's reader, which parses only the columns that a job uses. It can neither split a file nor, with
+other line ends, keep every cell and row, so the remaining files reach the same parser by way of
+`read_records`. Cells are the same either way.
+
+`scan_csv` and `scan_tree` are for files that this package wrote.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airledger.csv_format import READ_OPTIONS, SOURCE_FILE
+from airledger.csv_format import JOB_COLUMNS, READ_OPTIONS, SOURCE_FILE
 from airledger.functions.keys import is_two_levels_down, key_of_scanned_file
 from airledger.functions.text import column, is_bigint, is_decimal
 from airledger.problems import report_problems
-from airledger.sources.csv_objects import (
-    SPLIT_BYTES,
-    cell_at,
-    distinct_names,
-    inspect_files,
-    read_records,
-)
+from airledger.sources.csv_objects import distinct_names, position_of, read_records
+from airledger.sources.inspection import SPLIT_BYTES, inspect_files
 from airledger.sources.objects import list_objects
-from airledger.storage import literal, path_of, pattern_root, qualify
+from airledger.sources.records import ONLY_LF
+from airledger.storage import literal, pattern_root, qualify
+
+# Spark's reader indexes its files on the driver, and each scan is a branch of the plan. So it gets
+# at most so many files, in so many scans. That decides how a file is read, never what it gives.
+MOST_SCANNED_FILES = 500_000
+MOST_SCANS = 8
+
+# File names that Spark's reader passes over, or that Hadoop takes for the start of a URI.
+_UNSCANNABLE_NAME = r"/(?:[_.][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\z"
 
 
 def scan_csv(
@@ -51,7 +60,50 @@ def scan_tree(
     root = qualify(spark, root)
     reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
     rows = reader.csv(literal(root), schema)
-    return rows.withColumn(key_column, key_of_scanned_file(path_of(root)))
+    return rows.withColumn(key_column, key_of_scanned_file(root))
+
+
+def _scan_group(spark: SparkSession, root: str, positions: list[int], uris: list[str]) -> DataFrame:
+    schema = ", ".join(f"c{at} string" for at in range(max([0, *positions]) + 1))
+    reader = spark.read.options(**READ_OPTIONS, lineSep=ONLY_LF, recursiveFileLookup=True)
+    cells = [F.col(f"c{at}") if at >= 0 else F.lit(None).cast("string") for at in positions]
+    return reader.csv(list(map(literal, uris)), schema).select(*cells, key_of_scanned_file(root))
+
+
+def _scan_positions(files: DataFrame, positions: Column, names: Sequence[str]) -> DataFrame:
+    """The data rows of inspected files: each file's cells at its `positions`, and `_input_file`.
+
+    Files that keep the wanted cells in the same places share a scan, the largest groups first.
+    """
+    files, parts = files.withColumn("positions", positions.cast("array<int>")), []
+    if "uri" in files.columns:
+        uri = F.col("uri")
+        suits = (F.col("line_ends") == ONLY_LF) & ~F.col("is_large") & ~uri.rlike(_UNSCANNABLE_NAME)
+        root = F.left(uri, F.length(uri) - F.length("object_key") - 1)
+        files = files.withColumn("root", F.when(suits, root))
+        groups = files.groupBy("root", "positions").agg(F.count("*"), F.sum("size_bytes").alias("b"))
+        groups, room = groups.orderBy(F.desc("b")).take(MOST_SCANS + 1), MOST_SCANNED_FILES
+        for root, places, n_files, _ in groups[:MOST_SCANS]:
+            if root is not None and n_files <= room:
+                is_member = F.col("root").eqNullSafe(root) & (F.col("positions") == F.lit(places))
+                uris = files.where(is_member).select("uri").toArrow()["uri"].to_pylist()
+                parts.append(_scan_group(files.sparkSession, root, places, uris))
+                files, room = files.where(~is_member), room - n_files
+    if not parts or len(parts) < len(groups):
+        records = read_records(files, ["positions"], F.array_max("positions") + 1)
+        cells = [F.get("cells", F.col("positions")[index]) for index in range(len(names))]
+        parts.append(records.where(F.col("row_no") > 0).select(*cells, "object_key"))
+    return reduce(DataFrame.union, [part.toDF(*names, SOURCE_FILE) for part in parts])
+
+
+def scan_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The text under each of the header `names` in inspected files, then the file's key.
+
+    Each file is read by its own header, and gives null for a name that it lacks. Unlike with
+    `read_columns` rows have no numbers, so Spark's reader can take files inspected with `trust_lf`.
+    """
+    positions = F.array(*map(position_of, names))
+    return _scan_positions(files, positions, distinct_names(names, taken=[SOURCE_FILE]))
 
 
 def two_level_objects(objects: DataFrame) -> DataFrame:
@@ -75,8 +127,14 @@ class Uploads:
 
         `file_count` counts the files with data rows. Without any file, `usual_header` stands in.
         """
-        files = inspect_files(objects, split_bytes, check_encoding=False)
-        files = files.where(F.size("header") > 0)
+        files = inspect_files(
+            objects,
+            split_bytes,
+            check_encoding=False,
+            keep_bodies="body" in objects.columns,
+            number_rows=False,
+            trust_lf=True,
+        ).where(F.size("header") > 0)
         least, greatest, file_count = files.agg(
             F.min("header"), F.max("header"), F.count("first_row")
         ).first()
@@ -87,22 +145,34 @@ class Uploads:
             report_problems(odd, f"files whose header is not {common}", strict=True)
         return cls(files, least or usual_header, file_count)
 
+    @classmethod
+    def two_levels_below(
+        cls, spark: SparkSession, root: str, usual_header: list[str], split_bytes: int = SPLIT_BYTES
+    ) -> "Uploads":
+        """The files that `root/*/*` picks up."""
+        return cls.of(two_level_objects(list_objects(spark, root)), usual_header, split_bytes)
+
     @property
     def columns(self) -> list[str]:
-        return distinct_names(self.header, taken=[SOURCE_FILE])
+        """Working names, which Spark can tell from each other and from those that jobs add."""
+        return distinct_names(self.header, taken=JOB_COLUMNS)
+
+    @property
+    def spellings(self) -> dict[str, str]:
+        """The header's own name for each working name, unless a job's column is spelled just so."""
+        pairs = zip(self.columns, self.header)
+        return {name: own for name, own in pairs if own not in (name, *JOB_COLUMNS)}
 
     def rows(self) -> DataFrame:
-        """The files' data rows as text, with the key of their file in `_input_file`."""
-        cells = [cell_at("cells", F.lit(n)).alias(name) for n, name in enumerate(self.columns)]
-        records = read_records(self.files).where(F.col("row_no") > 0)
-        return records.select(*cells, F.col("object_key").alias(SOURCE_FILE))
+        """The files' data rows as text under `columns`, with their file's key in `_input_file`."""
+        return _scan_positions(self.files, F.lit(list(range(len(self.header)))), self.columns)
 
 
 def scan_two_levels(
     spark: SparkSession, root: str, usual_header: list[str], split_bytes: int = SPLIT_BYTES
 ) -> tuple[DataFrame, int]:
     """Read `root/*/*` as text with `_input_file`, and count the files that have rows."""
-    uploads = Uploads.of(two_level_objects(list_objects(spark, root)), usual_header, split_bytes)
+    uploads = Uploads.two_levels_below(spark, root, usual_header, split_bytes)
     return uploads.rows(), uploads.file_count
 
 

@@ -14,16 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from airledger.csv_format import READ_OPTIONS
+from airledger.csv_format import FOLDER_COLUMNS, NULL_FOLDER_VALUE, READ_OPTIONS
 from airledger.functions.keys import is_hidden
 from airledger.functions.text import column
 from airledger.problems import UnusableInput
+from airledger.sources.csv_objects import distinct_names
 from airledger.sources.csv_scan import Uploads
 from airledger.sources.objects import list_objects
 from airledger.storage import exists, list_names, literal, qualify, read_marker, write_marker
 
-NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 _MARKER = "_compacted"
 
 
@@ -80,8 +79,7 @@ class Days:
         root = qualify(spark, root)
         if not exists(root):
             raise FileNotFoundError(f"{root} does not exist")
-        names = [name for name in list_names(root) if name.startswith("date=")]
-        folders = [DayFolder(root, name, None) for name in names]
+        folders = [DayFolder(root, name, None) for name in list_names(root, "date=")]
         if first or last:
             first, last = first or datetime.date.min, last or datetime.date.max
             folders = [folder for folder in folders if folder.day and first <= folder.day <= last]
@@ -150,7 +148,8 @@ class Days:
     def read_listed(self, files: DataFrame, columns: StructType) -> DataFrame:
         """The rows of a table of CSV files. A cell that doesn't fit its type fails the job."""
         uploads = Uploads.of(files, columns.names)
-        if [name.lower() for name in uploads.header] != [name.lower() for name in columns.names]:
+        names = distinct_names(uploads.header, taken=FOLDER_COLUMNS)
+        if [name.lower() for name in names] != [name.lower() for name in columns.names]:
             raise UnusableInput(f"the files have the columns {uploads.header}, not {columns.names}")
         if not uploads.file_count:
             return self._united([], columns)
@@ -162,13 +161,19 @@ class Days:
         if schemas := self._grouped("schema"):
             names = StructType.fromDDL(next(iter(schemas))).names
         else:
-            names = self._scan(None).drop("date", "run_no").columns if self.folders else []
+            header = self._scan(None).drop(*FOLDER_COLUMNS).first() if self.folders else []
+            names = distinct_names([name or "" for name in header], taken=FOLDER_COLUMNS)
         return StructType([StructField(name, StringType()) for name in names])
 
     def _scan(self, schema: StructType | None) -> DataFrame:
+        """The rows of the folders' CSV files. Without a schema their headers count as rows."""
         reader = self.spark.read.options(**READ_OPTIONS, basePath=self.root, pathGlobFilter="*.csv")
         paths = [literal(f"{self.root}/{folder.name}") for folder in self.folders]
-        return reader.csv(paths, schema, enforceSchema=False, mode="FAILFAST")
+        if schema is None:
+            return reader.csv(paths, header=False)
+        # Names that had to be lengthened are in no header, so columns then go by position alone.
+        by_position = any(name.endswith("_") for name in schema.names)
+        return reader.csv(paths, schema, enforceSchema=by_position, mode="FAILFAST")
 
     def read(self, schema: str | None = None) -> DataFrame:
         """All rows. `schema` lists the files' columns in order; without it they come as text."""

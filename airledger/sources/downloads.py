@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.scratch import materialize, scratch_folder
-from airledger.sources.csv_objects import SPLIT_BYTES, inspect_files
 from airledger.sources.http import Client, body_text, failed
+from airledger.sources.inspection import SPLIT_BYTES, inspect_files
 from airledger.storage import create_file
 
 # How long a download may stay silent.

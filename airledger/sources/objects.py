@@ -4,7 +4,6 @@ A table of objects has `object_key` (the path below the root), `size_bytes`, `mo
 either the `uri` to open or the `body` itself. Everything that takes one accepts both kinds.
 """
 
-from collections import deque
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -28,21 +27,19 @@ _LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
 def _expand_folders(entries: Records, root: str, budget: int) -> Records:
     """List each folder and, level by level, up to `budget` in all; hand the others back unlisted.
 
-    A folder is an entry without a size, whose key is empty or ends with a slash.
+    A folder is an entry without a size, whose key is empty or ends with a slash. Entries are passed
+    on as they are found, so a task's memory doesn't grow with the size of a folder.
     """
     for entry in entries:
-        waiting = deque([entry["object_key"]])
-        for _ in range(budget):
-            if not waiting:
-                break
-            prefix = waiting.popleft()
-            for name, info in list_folder(f"{root}/{prefix}".rstrip("/")):
-                if info.is_file:
-                    key = prefix + name
-                    yield {"object_key": key, "size_bytes": info.size, "modified_at": info.mtime}
+        taken = [entry["object_key"]]
+        for prefix in taken:
+            for name, size, time in list_folder(f"{root}/{prefix}".rstrip("/")):
+                if size is not None:
+                    yield {"object_key": prefix + name, "size_bytes": size, "modified_at": time}
+                elif len(taken) < budget:
+                    taken.append(f"{prefix}{name}/")
                 else:
-                    waiting.append(f"{prefix}{name}/")
-        yield from ({"object_key": prefix} for prefix in waiting)
+                    yield {"object_key": f"{prefix}{name}/"}
 
 
 def list_objects(

@@ -4,14 +4,17 @@ Spark reads and writes whole datasets. These helpers cover what its readers and
 small marker files, and opening one named object inside a task.
 """
 
+import datetime
 import io
 import json
+import math
 import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -21,6 +24,7 @@ _URI = re.compile(
 )
 _GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_CHUNK_BYTES = 2**20
 
 # File name suffixes that mean compression, with their codecs.
 COMPRESSED_SUFFIXES = {".gz": "gzip", ".bz2": "bz2"}
@@ -104,21 +108,56 @@ def exists(uri: str) -> bool:
     return file_system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def list_folder(uri: str) -> list[tuple[str, fs.FileInfo]]:
-    """The entries of a folder, each with its path relative to it. A missing folder has none."""
+class Entry(NamedTuple):
+    """A file in a folder or, without a size, a folder in it."""
+
+    name: str
+    size_bytes: int | None = None
+    modified_at: datetime.datetime | None = None
+
+
+def _mounted_entries(path: str) -> Iterator[Entry]:
+    with suppress(FileNotFoundError), os.scandir(path or "/") as entries:
+        for entry in entries:
+            # An entry may go away between being named and being looked at.
+            with suppress(FileNotFoundError):
+                if entry.is_dir():
+                    yield Entry(entry.name)
+                elif entry.is_file():
+                    status = entry.stat()
+                    time = datetime.datetime.fromtimestamp(status.st_mtime, datetime.UTC)
+                    yield Entry(entry.name, status.st_size, time)
+
+
+def list_folder(uri: str) -> Iterator[Entry]:
+    """The entries of a folder, in no order. A missing folder has none.
+
+    A local or mounted folder is read page by page, in constant memory. For other file systems
+    Arrow offers only the whole list, which is then held while it is passed on.
+    """
     file_system, path = locate(uri)
-    selector = fs.FileSelector(path, allow_not_found=True)
-    return [(info.path[len(path) + 1 :], info) for info in file_system.get_file_info(selector)]
+    if uri.startswith("file:"):
+        yield from _mounted_entries(path)
+        return
+    for info in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        name = info.path[len(path) + 1 :]
+        yield Entry(name, info.size, info.mtime) if info.is_file else Entry(name)
+
 
+def list_names(uri: str, prefix: str = "") -> list[str]:
+    """The names in a folder that start with `prefix`, in order."""
+    return sorted(entry.name for entry in list_folder(uri) if entry.name.startswith(prefix))
 
-def list_names(uri: str) -> list[str]:
-    return sorted(name for name, _ in list_folder(uri))
+
+def open_unbuffered(uri: str) -> BinaryIO:
+    """Open a file for seekable reading. Only the bytes that are asked for are fetched."""
+    file_system, path = locate(uri)
+    return file_system.open_input_file(path)
 
 
 def open_file(uri: str) -> BinaryIO:
     """Open a file for buffered, seekable reading."""
-    file_system, path = locate(uri)
-    return io.BufferedReader(file_system.open_input_file(path), buffer_size=1 << 16)
+    return io.BufferedReader(open_unbuffered(uri), buffer_size=1 << 16)
 
 
 def codec_of(name: str) -> str | None:
@@ -128,7 +167,15 @@ def codec_of(name: str) -> str | None:
 def open_content(uri: str) -> BinaryIO:
     """Open a file to read it from start to end, decompressing it if its name says so."""
     file_system, path = locate(uri)
-    return io.BufferedReader(file_system.open_input_stream(path, codec_of(path)), 1 << 16)
+    return file_system.open_input_stream(path, codec_of(path))
+
+
+def read_chunks(content: BinaryIO, size_bytes: int | None = None) -> Iterator[bytes]:
+    """The next `size_bytes` of an open file, or all that is left, a mebibyte at a time."""
+    left = math.inf if size_bytes is None else size_bytes
+    while left > 0 and (chunk := content.read(min(left, _CHUNK_BYTES))):
+        left -= len(chunk)
+        yield chunk
 
 
 def create_file(uri: str, codec: str | None = None) -> BinaryIO:
@@ -137,6 +184,33 @@ def create_file(uri: str, codec: str | None = None) -> BinaryIO:
     return file_system.open_output_stream(path, codec)
 
 
+def _join_in_place(parts: Sequence[str], uri: str) -> None:
+    with open(path_of(uri), "wb") as whole:
+        for part in parts:
+            with open(path_of(part), "rb") as content:
+                left = os.fstat(content.fileno()).st_size
+                while left and (done := os.copy_file_range(content.fileno(), whole.fileno(), left)):
+                    left -= done
+                if left:
+                    raise OSError(f"the file system did not copy {part}")
+
+
+def join_files(parts: Sequence[str], uri: str) -> None:
+    """Write the bytes of `parts`, one after another, as the file `uri` beside them.
+
+    A local or mounted file system is asked to do that itself, which many manage on the server or
+    by sharing blocks. Only where it cannot do the bytes pass through this process.
+    """
+    if uri.startswith("file:") and hasattr(os, "copy_file_range"):
+        with suppress(OSError):
+            return _join_in_place(parts, uri)
+    with create_file(uri) as whole:
+        for part in parts:
+            with open_unbuffered(part) as content:
+                for chunk in read_chunks(content):
+                    whole.write(chunk)
+
+
 def publish(draft: str, uri: str) -> None:
     """Move a finished file to its final name in one step, so that nobody sees half of it."""
     file_system, path = locate(uri)

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from airledger.functions.keys import key_of_scanned_file
+from airledger.functions.text import csv_cells
 from airledger.functions.times import HOUR_SECONDS
 from airledger.operators.readings import upload_delay, with_times
 from airledger.scratch import temporary_tables
 from airledger.sinks.batches import append_batch
-from airledger.sources.csv_objects import cell_at, read_whole_files
-from airledger.storage import literal, path_of, qualify
+from airledger.sources.csv_objects import read_whole_files
+from airledger.storage import literal, qualify
 from airledger.tables import Feed
 
 log = logging.getLogger(__name__)
@@ -32,14 +33,15 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def _typed_rows(files: DataFrame, columns: StructType) -> DataFrame:
     """The rows of raw uploads, by the batch jobs' parser. Another header fails the stream."""
     names = [name.lower() for name in columns.names]
-    agrees = F.transform("cells", lambda name: F.lower(name)) == F.lit(names)
+    agrees = csv_cells(F.lower("record"), len(names) + 1).eqNullSafe(F.lit([*names, None]))
     refusal = F.raise_error(F.concat("object_key", F.lit(f" has another header than {names}")))
     is_row = F.when(F.col("row_no") > 0, True).when(agrees, False).otherwise(refusal)
     cells = [
-        cell_at("cells", F.lit(at)).try_cast(field.dataType).alias(field.name)
+        F.get("cells", at).try_cast(field.dataType).alias(field.name)
         for at, field in enumerate(columns)
     ]
     rows = read_whole_files(files, ["uploaded_at"]).where(is_row)
+    rows = rows.withColumn("cells", csv_cells(F.col("record"), len(names)))
     return rows.select(*cells, F.col("object_key").alias("file_key"), "uploaded_at")
 
 
@@ -71,7 +73,7 @@ class Arrivals:
         if self.format == "parquet":
             return reader.schema(self.feed.schema).parquet(literal(folder))
         files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(literal(folder))
-        key = key_of_scanned_file(path_of(folder))
+        key = key_of_scanned_file(folder)
         files = files.select(
             key.alias("object_key"),
             F.concat(F.lit(f"{folder}/"), key).alias("uri"),

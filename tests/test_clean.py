@@ -5,12 +5,21 @@ Every file here is made up for the tests, the corrupted ones included.
 
 import pytest
 
+from airledger.plans import clean
 from airledger.plans.clean import export_weather, export_weather_downloads
 from airledger.problems import UnusableInput
 from airledger.sources.csv_objects import read_records as read_cells
 from airledger.sources.downloads import download_csv
 from airledger.sources.http import Client
-from tests.support import FakeServer, bytes_below, read_records, rows_of, visible_files, write_files
+from tests.support import (
+    FakeServer,
+    bytes_below,
+    plan_of,
+    read_records,
+    rows_of,
+    visible_files,
+    write_files,
+)
 
 HEADER = "name,time_date,weather_temperature,weather_windSpeed\n"
 CLEAN_HEADER = ["name", "datetime_iso", "temperature", "wind_speed_kmh"]
@@ -41,6 +50,23 @@ def test_the_export_is_one_file_that_replaces_the_folder(spark, tmp_path):
     assert len(records) == 14
 
 
+def test_the_input_is_scanned_once_and_for_four_columns(spark, tmp_path, monkeypatch, capsys):
+    content = f"note,{HEADER[:-1]},more\n" + "x,s,2022-04-01,1,10,y\n" * 20
+    export_csv, plans = clean.export_csv, []
+
+    def export_and_spoil_the_input(rows, *args):
+        plans.append(plan_of(rows, capsys))
+        write_files(tmp_path / "in", {"a.csv": content})
+        export_csv(rows, *args)
+        write_files(tmp_path / "in", {"a.csv": content.replace(",s,", ",?,")})
+
+    monkeypatch.setattr(clean, "export_csv", export_and_spoil_the_input)
+    source = write_files(tmp_path / "in", {"a.csv": content.replace(",s,", ",?,")})
+    report = export_weather(spark, source, str(tmp_path / "out"))
+    assert report.preview == [("s", "2022-04-01T00:00:00", 1.0, 36.0)] * 10
+    assert "struct<c1:string,c2:string,c3:string,c4:string>" in plans[0] and "Arrow" not in plans[0]
+
+
 @pytest.mark.parametrize("split_bytes", [100, 10**6])
 def test_names_come_back_unchanged_from_small_and_split_files(spark, tmp_path, split_bytes):
     content = HEADER.replace("\n", "\r\n") + '"x\r\ny",,,\r\n"x\ry",,,\r\n"Big" Park,,,\r\n' * 30
@@ -48,7 +74,7 @@ def test_names_come_back_unchanged_from_small_and_split_files(spark, tmp_path, s
     export_weather(spark, path, str(tmp_path / "out"), False, split_bytes)
     parts = [read_records(part, ";")[1:] for part in visible_files(tmp_path / "out").values()]
     names = sorted(record[0] for part in parts for record in part)
-    assert names == sorted(["x\r\ny", "x\ry", "Big Park"] * 30)
+    assert names == sorted(["x\r\ny", "x\ry", '"Big" Park'] * 30)
     assert (sum(map(bool, parts)) > 1) == (split_bytes == 100)
 
 

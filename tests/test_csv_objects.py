@@ -7,6 +7,8 @@ import csv
 import gzip
 import io
 import random
+import tracemalloc
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -14,14 +16,10 @@ from hypothesis import strategies as st
 
 from airledger.problems import UnusableInput
 from airledger.scratch import temporary_tables
-from airledger.sources import csv_objects
-from airledger.sources.csv_objects import (
-    count_rows,
-    inspect_files,
-    read_columns,
-    read_records,
-    readable_files,
-)
+from airledger.sources import csv_objects, csv_scan, inspection, objects
+from airledger.sources.csv_objects import count_rows, read_columns, read_records
+from airledger.sources.csv_scan import Uploads, scan_columns
+from airledger.sources.inspection import inspect_files, readable_files
 from airledger.sources.objects import (
     data_objects,
     describe_objects,
@@ -29,36 +27,114 @@ from airledger.sources.objects import (
     objects_at,
     read_texts,
 )
-from tests.support import rows_of, write_files
+from airledger.sources.records import ANY_LINE_END, record_array, record_spans
+from tests.support import plan_of, rows_of, write_files
 
 PIECES = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "end", "é", "x"]
 
 
-def parse_whole(text: str) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+def parse_whole(text: str) -> list[list[str | None]]:
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return [[cell or None for cell in record] for record in records]
+
+
+def cut_file(path, content: bytes, size: int, whole_blocks: bool) -> tuple[list[dict], bool]:
+    """The pieces of a file with blocks of `size`, and whether every block is UTF-8."""
+    path.write_bytes(content)
+    file = {"uri": f"file:{path}", "size_bytes": len(content), "line_ends": ANY_LINE_END}
+    blocks = [
+        file | {"start": at, "stop": min(at + size, len(content))}
+        for at in range(0, len(content), size)
+    ]
+    with mock.patch.object(inspection, "PEEK_BYTES", 5):
+        blocks = list(inspection._scan_blocks(blocks, whole_blocks, whole_blocks))
+    (joined,) = inspection._join_blocks([file | {"blocks": blocks}], whole_blocks)
+    return [file | piece for piece in joined["pieces"]], all(block["is_utf8"] for block in blocks)
 
 
+@pytest.mark.parametrize("is_counted", [True, False])
 @settings(max_examples=300, deadline=None)
 @given(text=st.lists(st.sampled_from(PIECES), min_size=1).map("".join), size=st.integers(1, 12))
-def test_pieces_of_any_size_hold_the_same_records_as_the_whole(tmp_path_factory, text, size):
+def test_pieces_of_any_size_hold_the_same_records_as_the_whole(
+    tmp_path_factory, is_counted, text, size
+):
     path = tmp_path_factory.getbasetemp() / "pieces.csv"
-    path.write_bytes(text.encode())
-    file = {"uri": f"file:{path}"}
-    blocks = [file | {"start": at, "stop": at + size} for at in range(0, len(text.encode()), size)]
-    (joined,) = csv_objects._join_blocks([{"blocks": list(csv_objects._scan_blocks(blocks))}])
-    numbered = [
-        item
-        for piece in joined["pieces"]
-        for item in enumerate(csv_objects._piece_records(file | piece), piece["first_row_no"])
-    ]
-    assert numbered == list(enumerate(parse_whole(text)))
+    numbers, records = [], []
+    for piece in cut_file(path, text.encode(), size, is_counted)[0]:
+        found = record_array(list(record_spans(csv_objects._chunks(piece), ANY_LINE_END, False)))
+        numbers += range(piece["first_row_no"], piece["first_row_no"] + len(found))
+        records += [parse_whole(record.decode()) for record in found.to_pylist()]
+    assert records == [[record] for record in parse_whole(text)]
+    assert numbers == (list(range(len(records))) if is_counted else sorted(set(numbers)))
+    assert numbers[:1] in ([], [0])
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    parts=st.lists(st.sampled_from([b'"', b"x", "é😀".encode(), b"\xf0\x9f", b"\x98"]), min_size=1),
+    size=st.integers(1, 9),
+)
+def test_blocks_agree_with_the_whole_on_its_encoding(tmp_path_factory, parts, size):
+    content = b"".join(parts)
+    _, is_utf8 = cut_file(tmp_path_factory.getbasetemp() / "bytes.csv", content, size, True)
+    assert is_utf8 == (content.decode(errors="replace").encode() == content)
+
+
+def test_cells_are_the_same_whatever_the_size_and_line_ends_of_their_file(spark, tmp_path):
+    rng, signs = random.Random(0), ['"', ",", "\n", "\r", "\r\n", " ", "\\", "é", "#", "\0", "%+"]
+    signs += ["\ufeff", "\uffff"]
+    cells = [["".join(rng.choices(signs, k=rng.randint(0, 4))) for _ in "abc"] for _ in range(1500)]
+    lines = [",".join('"' + cell.replace('"', '""') + '"' for cell in row) for row in cells]
+    sloppy = ['"Big" Park', 'a"b', '"q" ', ' "s"', '""x', '"a"b"c', "\ufeffx", "x\uffffy", "", " "]
+    lines += [",".join(rng.choices(sloppy, k=rng.randint(2, 4))) for _ in range(500)]
 
+    def read(name: str, line_ends: list[str], split_bytes: int) -> list[tuple]:
+        content = "".join(line + rng.choice(line_ends) for line in ["\ufeff", "a,b,c", *lines])
+        listed = list_objects(spark, write_files(tmp_path / name, {"a.csv": content}))
+        return rows_of(Uploads.of(listed, [], split_bytes).rows(), "a", "b", "c")
 
-def test_a_large_file_is_read_by_many_tasks_with_its_row_numbers(spark, tmp_path):
+    scanned = read("scanned", ["\n"], 10**9)
+    assert len(scanned) == 2000 and {tuple(x or None for x in row) for row in cells} <= set(scanned)
+    assert read("split", ["\n"], 2000) == scanned
+    assert read("mixed", ["\n", "\r\n", "\r"], 10**9) == scanned
+
+
+def test_ordinary_files_are_scanned_without_python_for_just_the_wanted_cells(
+    spark, tmp_path, capsys, monkeypatch
+):
+    files = {"1.csv": "a,b,c\n1,2,3\n", "é +%.csv": "a,x,c\n4,5,6\n", "3.csv": "c,b\n7,8\n"}
+    inspected = inspect_files(list_objects(spark, write_files(tmp_path, files)), trust_lf=True)
+    scanned = scan_columns(inspected, ["c", "a"])
+    expected = [("3", "1", "1.csv"), ("6", "4", "é +%.csv"), ("7", None, "3.csv")]
+    plan = plan_of(scanned, capsys)
+    assert "ReadSchema: struct<c0:string,c2:string>" in plan and plan.count("ReadSchema") == 2
+    assert "Arrow" not in plan and rows_of(scanned) == expected
+
+    monkeypatch.setattr(csv_scan, "MOST_SCANS", 1)
+    assert rows_of(scan_columns(inspected, ["c", "a"])) == expected
+
+
+def test_a_file_is_read_whatever_its_name(spark, tmp_path):
+    names = ["_a.csv", "10:30.csv", "b.csv._COPYING_", "{c,d}*.csv"]
+    listed = list_objects(spark, write_files(tmp_path, dict.fromkeys(names, "n\n1\n")))
+    assert rows_of(Uploads.of(listed, []).rows()) == [("1", name) for name in sorted(names)]
+
+
+def test_a_flat_folder_is_listed_in_constant_memory(tmp_path):
+    write_files(tmp_path, {f"{n}.csv" if n % 2 else f"{n}/a.csv": "" for n in range(4000)})
+    tracemalloc.start()
+    listed = sum(1 for _ in objects._expand_folders([{"object_key": ""}], f"file:{tmp_path}", 1))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert listed == 4000 and peak < 40_000
+
+
+@pytest.mark.parametrize("end", ["\n", "\r"])
+def test_a_large_file_is_read_by_many_tasks_with_its_row_numbers(spark, tmp_path, end):
     rng = random.Random(3)
     cells = ['"two\nlines"', '"a ""b"",\r\n\n"', "plain", '5" pipe', "é", ""]
-    large = "a,b\n" + "".join(
-        f"{n},{rng.choice(cells)}\n" + "\n" * (n % 50 == 0) for n in range(400)
+    large = f"a,b{end}" + "".join(
+        f"{n},{rng.choice(cells)}{end}" + end * (n % 50 == 0) for n in range(400)
     )
     files = {
         "large.csv": "\ufeff" + large,
@@ -115,6 +191,13 @@ def test_files_with_thousands_of_header_names_are_read_whole(spark, tmp_path):
     assert sum(len(row.other_cells) for row in rows.collect()) == 340 * 6 - 1
 
 
+def test_files_of_many_widths_each_give_their_own_cells(spark, tmp_path):
+    rows = {f"{n:02}.csv": [str(k) for k in range(n)] for n in range(1, 20)}
+    files = {key: ",".join(row) + "\n" + ",".join(row) + ",surplus" for key, row in rows.items()}
+    records = read_records(inspect_files(list_objects(spark, write_files(tmp_path, files))))
+    assert rows_of(records.where("row_no = 1"), "object_key", "cells") == list(rows.items())
+
+
 def test_every_file_that_is_left_out_is_on_record(spark, tmp_path, caplog):
     root = write_files(tmp_path, {f"{n}.csv": b"\xff" for n in range(50)} | {"ok.csv": "a"})
     with temporary_tables():

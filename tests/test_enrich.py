@@ -4,11 +4,14 @@ Every file here is made up for the tests, the corrupted ones included.
 """
 
 import gzip
+import io
 import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from airledger import storage
 from airledger.plans import enrich
 from airledger.plans.compact import compact_days
 from airledger.plans.enrich import Options, enrich_folder
@@ -16,7 +19,7 @@ from airledger.plans.enrich_days import enrich_day_folders, partition_and_enrich
 from airledger.plans.partition import LoadAudit
 from airledger.problems import CountMismatch, UnusableInput
 from airledger.sinks import mirror
-from airledger.sources import csv_objects
+from airledger.sources import csv_objects, inspection
 from airledger.sources.days import read_folders
 from tests.support import (
     TOKEN,
@@ -35,6 +38,8 @@ DAYS = {
     "2022-04-03": (503, f"busy for {TOKEN}"),
 }
 OWN_DAYS = HEADER + '2022-04-02 23:00:00,"s, A"\n2022-04-01 01:00:00,"s, A"\n'
+LONG_FILE = OWN_DAYS + '2022-04-01 01:00:00,"s, A"\n' * 2000
+SPOILT_AT_THE_END = LONG_FILE.encode() + b"\xff"
 
 
 def contents(root) -> dict[str, str]:
@@ -118,13 +123,16 @@ def test_rows_can_be_looked_up_under_their_own_day_and_a_rerun_replaces_files(sp
     [
         ("x/a.csv", "time_date\n1\n", "x/a.csv.*no_location_name"),
         ("date=2022-04-03/a.csv", OWN_DAYS, "503"),
+        ("x/a.csv", SPOILT_AT_THE_END, "x/a.csv.*not_utf8"),
     ],
+    ids=["header", "service", "encoding"],
 )
 def test_a_strict_run_stops_before_any_file_is_written(spark, tmp_path, key, content, message):
     source = write_files(tmp_path / "in", {"good.csv": OWN_DAYS, key: content})
     service, _ = estimate_service(tmp_path / "calls", DAYS)
     with pytest.raises(UnusableInput, match=message) as stopped:
-        enrich_folder(spark, source, str(tmp_path / "out"), service, Options(strict=True))
+        options = Options(strict=True, files_per_wave=1)
+        enrich_folder(spark, source, str(tmp_path / "out"), service, options)
     assert TOKEN not in str(stopped.value) and not visible_files(tmp_path / "out")
 
 
@@ -140,11 +148,11 @@ def test_a_resumed_run_finishes_the_rest_and_touches_nothing_else(spark, tmp_pat
     service, server = estimate_service(tmp_path / "calls", DAYS)
     waves = []
 
-    def fail_in_second_wave(lines, root, in_order):
+    def fail_in_second_wave(lines, root, *options):
         waves.append(root)
         if len(waves) == 2:
             lines = lines.where(F.when(F.col("row_no") == 2, F.raise_error("lost")).isNull())
-        return mirror.write_files(lines, root, in_order)
+        return mirror.write_files(lines, root, *options)
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="lost"):
         patched.setattr(enrich, "write_files", fail_in_second_wave)
@@ -232,10 +240,44 @@ def test_both_stages_keep_every_row_and_the_second_can_run_alone(spark, tmp_path
         enrich_day_folders(spark, days, output, service, load=LoadAudit(4, 1, 2, load.days))
 
 
-def test_a_file_is_opened_once_to_be_checked(monkeypatch, tmp_path):
-    opened = []
-    open_content = csv_objects.open_content
-    monkeypatch.setattr(csv_objects, "open_content", lambda u: opened.append(u) or open_content(u))
-    root = write_files(tmp_path, {"a.csv": b"a,b\n1,2\n" + b"3,4\n" * 50_000 + b"\xff"})
-    (file,) = csv_objects._inspect([{"uri": f"file:{root}/a.csv", "is_large": False}], True)
-    assert (file["header"], file["is_utf8"], len(opened)) == (["a", "b"], False, 1)
+def test_each_byte_is_fetched_once_and_a_late_bad_one_rejects_its_file(
+    spark, tmp_path, monkeypatch
+):
+    class Metered(io.FileIO):
+        """A file that notes every read in the folder `reads`, as tasks make them."""
+
+        def __init__(self, uri):
+            super().__init__(uri.removeprefix("file:"))
+            self.note = tmp_path / "reads" / f"{uri.rpartition('/')[2]} {uuid.uuid4().hex}"
+
+        def read(self, size):
+            with self.note.open("ab") as note:
+                note.write(data := super().read(size))
+            return data
+
+    (tmp_path / "reads").mkdir()
+    for module in (inspection, csv_objects):
+        monkeypatch.setattr(module, "open_content", Metered)
+        monkeypatch.setattr(module, "open_unbuffered", Metered)
+    files = {"short": OWN_DAYS.encode(), "long": LONG_FILE.encode(), "bad": SPOILT_AT_THE_END}
+    source = write_files(tmp_path / "in", files)
+    service, _ = estimate_service(tmp_path / "calls", DAYS)
+    result = enrich_folder(spark, source, str(tmp_path / "out"), service)
+
+    for name, content in files.items():
+        sizes = [path.stat().st_size for path in (tmp_path / "reads").glob(f"{name} *")]
+        assert sum(sizes) == len(content) and len(sizes) == (1 if name == "short" else 2)
+    assert rows_of(result.rejected) == [("bad", "not_utf8")]
+    assert rows_of(result.finished, "object_key", "row_count") == [("long", 2002), ("short", 2)]
+    assert sorted(visible_files(tmp_path / "out")) == ["long", "short"]
+
+
+@pytest.mark.parametrize("can_copy", [True, False])
+def test_parts_are_joined_by_the_file_system_or_else_by_the_task(tmp_path, monkeypatch, can_copy):
+    if can_copy and hasattr(storage.os, "copy_file_range"):
+        monkeypatch.delattr(storage, "read_chunks")
+    else:
+        monkeypatch.setattr(storage.os, "copy_file_range", lambda *args: 0, raising=False)
+    write_files(tmp_path, {"1": "a" * 3_000_000, "2": "", "3": "b"})
+    storage.join_files([f"file:{tmp_path}/{n}" for n in "123"], f"file:{tmp_path}/whole")
+    assert (tmp_path / "whole").read_text() == "a" * 3_000_000 + "b"

@@ -8,6 +8,7 @@ from datetime import date
 
 import pytest
 
+from airledger.csv_format import WRITE_OPTIONS
 from airledger.plans import partition
 from airledger.plans.compact import compact_days
 from airledger.plans.partition import (
@@ -17,6 +18,7 @@ from airledger.plans.partition import (
     reload_touched_days,
 )
 from airledger.problems import CountMismatch, UnusableInput
+from airledger.sinks import folders
 from airledger.sinks.folders import write_folders
 from airledger.sources.csv_scan import scan_csv, scan_two_levels
 from airledger.sources.days import DayFolder, Days, read_days, read_folders
@@ -119,7 +121,7 @@ def test_a_large_upload_is_split_and_gives_the_same_rows(spark, tmp_path):
 
 
 def test_cells_are_the_same_at_every_size_and_through_every_job(spark, tmp_path):
-    cells = {'"x\r\ny"': "x\r\ny", '"x\ry"': "x\ry", '"Big" Park': "Big Park", 'a"b': 'a"b'}
+    cells = {'"x\r\ny"': "x\r\ny", '"x\ry"': "x\ry", '"Big" Park': '"Big" Park', 'a"b': 'a"b'}
     lines = "".join(f"2022-04-01 00:00:00,{cell}\r\n" for cell in cells)
     source = write_files(tmp_path / "raw", {"x/a.csv": "time_date,name\r\n" + lines * 5})
     expected = sorted([(cell,) for cell in cells.values()] * 5)
@@ -139,6 +141,47 @@ def test_folders_by_a_raw_time_bring_only_counts_back(spark, tmp_path):
     assert (audit.rows, audit.days, len(by_folder(tmp_path / "times"))) == (60, [], 60)
 
 
+@pytest.mark.parametrize("by", ["date", "name"])
+def test_names_that_spark_cannot_tell_apart_keep_their_spelling_and_cells(spark, tmp_path, by):
+    raw = "name,time_date,Date,x,X,x,,date\ns,2022-04-01 00:00:00,1,2,3,4,5,6\n"
+    source, target = write_files(tmp_path / "raw", {"x/a.csv": raw}), tmp_path / "days"
+    partition_uploads(spark, WEATHER, source, str(target), by)
+    (path,) = visible_files(target).values()
+    header, row = map(",".join, read_records(path))
+    assert "time_date,Date,x,X,x,,date__,_input_file" in header and ",1,2,3,4,5,6,x/a.csv" in row
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    if by == "date":
+        assert rows_of(read_days(spark, str(target)))[0][2:] == (
+            *"123456",
+            "x/a.csv",
+            date(2022, 4, 1),
+        )
+
+
+def test_tasks_publish_folders_as_spark_would_name_and_replace_them(spark, tmp_path, monkeypatch):
+    def table(values: list, mark: str):
+        rows = [(value, f' {mark}"\r\n,', None) for value in values]
+        return spark.createDataFrame(rows, "key string, mark string, date date").coalesce(1)
+
+    def marks() -> dict:
+        found = by_folder(tmp_path / "tasks")
+        return {key: "".join(row[0][1] for row in found[f"key={key}"]) for key in "abc"}
+
+    root, odd = str(tmp_path / "tasks"), ["".join(map(chr, range(1, 128))), "é.gz", "..", "", None]
+    table([*odd, "c"], "0").write.options(**WRITE_OPTIONS).partitionBy("key").csv(f"{tmp_path}/s")
+    with monkeypatch.context() as without_driver:
+        without_driver.delattr(folders, "_commit_from_driver")
+        written = write_folders(table([*odd, "c"], "0"), root, "key")
+        assert written.rows == written.null_dates == 6
+        assert by_folder(tmp_path / "tasks") == by_folder(tmp_path / "s")
+        write_folders(table(["a", "b", "b"], "1"), root, "key")
+        write_folders(table(["b"], "2"), root, "key")
+        write_folders(table(["a"], "3"), root, "key", append=True)
+    assert marks() == {"a": "13", "b": "2", "c": "0"}
+    assert write_folders(table(["a", "b"], "4"), root, "key").rows == 2
+    assert marks() == {"a": "4", "b": "4", "c": "0"}
+
+
 @pytest.mark.parametrize("types, cells", [("infer", ["7", "1.5"]), ("n double", ["7.0", "1.50"])])
 def test_cells_can_be_given_types(spark, tmp_path, types, cells):
     source = write_files(tmp_path / "raw", {"x/a.csv": "time_date,n,x\n,007,1.50\n"})

@@ -50,6 +50,13 @@ def test_rows_are_written_and_counted_once(spark, tmp_path):
     assert materialize_counting(rows)[1] == {"rows": 90_000}
 
 
+def test_folders_that_tasks_publish_hold_each_row_once(spark, tmp_path):
+    rows = spark.range(90_000, numPartitions=3).selectExpr("id", "date(NULL) date", "id % 2 key")
+    written = write_folders(failing_once(rows), str(tmp_path), "key", regroup=False)
+    stored = read_folders(spark, str(tmp_path), "id bigint, date date, key int")
+    assert written.rows == stored.count() == 90_000 and len(visible_files(tmp_path)) == 6
+
+
 def test_a_resent_draft_carries_the_same_key_and_gets_one_reply(spark, tmp_path):
     def respond(request):
         key = int(request.headers["Idempotency-Key"])
