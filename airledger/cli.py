@@ -87,10 +87,11 @@ _ARGUMENTS = {
     "--endpoint": {"help": "the URL of the estimate service"},
     "--token-variable": {"help": "the executors' environment variable with the bearer token"},
     "--connections": {"type": int, "default": 8, "help": "the most requests open at once"},
+    "--retries": {"type": int, "default": 0, "help": "repeats after a timeout, 429 or 5xx"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "--every": {"help": "keep running, with this pause between batches, such as '1 minute'"},
 }
-_CLIENT = ("--token-variable", "--connections")
+_CLIENT = ("--token-variable", "--connections", "--retries")
 _SERVICE = ("--endpoint", *_CLIENT)
 
 _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = []
@@ -107,8 +108,8 @@ def command(*arguments: str) -> Callable:
 
 
 def _client(args: Arguments) -> Client:
-    token_source = token_from_environment(args.token_variable) if args.token_variable else None
-    return Client(token_source=token_source, connections=args.connections)
+    token = token_from_environment(args.token_variable) if args.token_variable else None
+    return Client(token_source=token, connections=args.connections, attempts=args.retries + 1)
 
 
 def _estimate_service(args: Arguments) -> EstimateService:

@@ -1,5 +1,6 @@
 """The service that estimates how many people visit each city on a day."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,6 @@ TIMEOUT_SECONDS = 10
 _SAVED_SCHEMA = "request_date string, status int, body string, problem string, asked_at timestamp"
 # The date is invalid or unknown to the service, so asking again would not help.
 _FINAL_REFUSALS = (400, 404)
-# The service says that it will never have anything more for the date.
-GONE = 410
 
 
 def saved_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,21 +29,27 @@ def saved_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The last answer for each date, and its `answer_no`, that `EstimateService.insist` saved."""
-    schema = f"{_SAVED_SCHEMA}, answer_no int"
+    schema = f"{_SAVED_SCHEMA}, answer_no int, retry_at double"
     if exists(qualify(spark, folder)):
         saved = spark.read.schema(schema).parquet(literal(folder))
     else:
         saved = spark.createDataFrame([], schema).limit(0)
-    values = ["answer_no", "status", "body", "problem"]
+    values = ["answer_no", "status", "body", "problem", "retry_at"]
     return latest_per(saved, ["request_date"], ["answer_no"], values)
 
 
 @dataclass(frozen=True)
 class EstimateService:
-    """Answers `GET endpoint?date=...`. Give the client a `token_source` for the bearer token."""
+    """Answers `GET endpoint?date=...`. Give the client a `token_source` for the bearer token.
+
+    `worth_asking` is the rule by which `insist` stops. It gets the last failed answer of each date,
+    with `request_date`, `answer_no`, `status`, `body` and `problem`, and returns the rows of those
+    dates to ask for again. Without it no failure is final.
+    """
 
     endpoint: str
     client: Client = field(default_factory=Client)
+    worth_asking: Callable[[DataFrame], DataFrame] | None = None
 
     def ask(self, dates: DataFrame, folder: str, strict: bool = False) -> DataFrame:
         """The `status`, `body` and `problem` for each distinct non-null value of `dates`' column.
@@ -69,35 +74,50 @@ class EstimateService:
         return answers
 
     def insist(
-        self, dates: DataFrame, folder: str, attempts: int = 1, strict: bool = False
+        self,
+        dates: DataFrame,
+        folder: str,
+        attempts: int = 1,
+        strict: bool = False,
+        wait: bool = True,
     ) -> DataFrame:
-        """Like `ask`, but only a usable answer or status 410 settles a date, and answers count.
+        """Like `ask`, but only a usable answer or `worth_asking` settles a date, and answers count.
+
+        Each unsettled date is asked for up to `attempts` times more, never before the pause that
+        the client's backoff has set after its last failure is over. That moment is saved with the
+        answer, so it holds across runs. Without `wait`, a date whose pause still lasts is skipped.
 
-        Each unsettled date is asked for up to `attempts` times more. `answer_no` numbers a date's
-        answers from 1. It goes out in the idempotency key, by which the service can tell a new
-        attempt from one that a lost task repeats.
+        `answer_no` numbers a date's answers from 1. It goes out in the idempotency key, by which
+        the service can tell a new attempt from one that a lost task repeats.
         """
-        spark = dates.sparkSession
+        spark, backoff = dates.sparkSession, self.client.backoff
         wanted = materialize(dates.toDF("request_date").dropna().distinct())
-        failed = F.col("problem").isNotNull() & ~F.col("status").eqNullSafe(GONE)
-        number = F.coalesce(F.col("answer_no") + 1, F.lit(1)).alias("answer_no")
-        key = F.concat_ws("/", F.url_encode("request_date"), "answer_no")
         for _ in range(attempts):
-            known = wanted.join(last_answers(spark, folder), "request_date", "left")
-            unsettled = known.where(F.isnull("answer_no") | failed).select("request_date", number)
-            unsettled, counts = materialize_counting(unsettled)
+            latest = backoff.now() + (backoff.longest_seconds if wait else 0)
+            due, counts = materialize_counting(self._due(wanted, folder, latest))
             if not counts["rows"]:
                 break
-            self._fetch(unsettled.withColumn("idempotency_key", key), folder)
+            self._fetch(due, folder)
         answers = materialize(last_answers(spark, folder).join(wanted, "request_date", "left_semi"))
-        unusable = answers.where(F.col("problem").isNotNull())
+        unusable = answers.where(F.col("problem").isNotNull()).drop("retry_at")
         report_problems(unusable, "dates without a usable estimate answer", strict)
         return answers
 
+    def _due(self, wanted: DataFrame, folder: str, latest: float) -> DataFrame:
+        """The next request for each unsettled date that may be sent by the moment `latest`."""
+        known = last_answers(wanted.sparkSession, folder)
+        failed = known.where(F.col("problem").isNotNull()).join(wanted, "request_date", "semi")
+        failed = self.worth_asking(failed) if self.worth_asking else failed
+        again = failed.select("request_date", F.col("answer_no").alias("failures"), "retry_at")
+        new = wanted.join(known, "request_date", "anti").withColumn("failures", F.lit(0))
+        due = again.unionByName(new, allowMissingColumns=True)
+        due = due.where(F.isnull("retry_at") | (F.col("retry_at") <= latest))
+        key = F.concat_ws("/", F.url_encode("request_date"), "answer_no")
+        return due.withColumn("answer_no", F.col("failures") + 1).withColumn("idempotency_key", key)
+
     def _fetch(self, dates: DataFrame, folder: str) -> None:
         url = with_parameter(self.endpoint, "date", F.col("request_date"))
         sent = self.client.send(dates.withColumn("url", url), TIMEOUT_SECONDS)
-        keys = dates.drop("idempotency_key").columns
-        answers = sent.select(*keys, "status", F.coalesce(body_text(), "error").alias("body"))
+        answers = sent.withColumn("body", F.coalesce(body_text(), "error")).drop("error", "position")
         judged = parse_answers(answers).select(*answers.columns, "problem")
         judged.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(folder)

@@ -1,6 +1,7 @@
 """Sending a table of HTTP requests from the executors."""
 
 import codecs
+import itertools
 import json
 import os
 import re
@@ -10,9 +11,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.sources.backoff import Backoff, is_passing_failure
 from airledger.tasks import Records, extended, map_records, share_out
 
-_REQUEST_COLUMNS = ("url", "payload", "idempotency_key")
+_REQUEST_COLUMNS = ("url", "payload", "idempotency_key", "failures", "retry_at")
 _SEPARATORS = re.compile(r"[ \t\r\n,]*")
 
 
@@ -29,6 +31,7 @@ class Request:
 class Response:
     status: int
     chunks: Iterable[bytes]
+    retry_after: str | None = None
 
 
 # A transport raises OSError, as the `requests` package does, when it gets no answer.
@@ -55,7 +58,8 @@ class NetworkTransport:
             timeout=request.timeout_seconds,
             stream=True,
         )
-        return Response(answer.status_code, answer.iter_content(1 << 16))
+        chunks = answer.iter_content(1 << 16)
+        return Response(answer.status_code, chunks, answer.headers.get("Retry-After"))
 
 
 def token_from_environment(variable: str) -> Callable[[], str]:
@@ -108,11 +112,17 @@ class Client:
 
     `token_source` is called once in each task that sends something, so the token never enters a
     plan or a table. Errors name only their kind, as their text would repeat a signed URL.
+
+    A task sends a request up to `attempts` times, pausing by `backoff`, for as long as
+    `retries` holds for the status that it gets.
     """
 
     transport: Transport = field(default_factory=NetworkTransport)
     token_source: Callable[[], str] | None = None
     connections: int = 8
+    attempts: int = 1
+    retries: Callable[[int | None], bool] = is_passing_failure
+    backoff: Backoff = Backoff()
 
     def send(
         self,
@@ -128,10 +138,14 @@ class Client:
         `status`, `body`, `error` and `position`, which numbers the parts that `split` cuts a good
         answer into. With `stop_on_error` a task sends nothing after its first failure.
 
+        Requests that earlier runs have sent may bring their number of `failures` and their
+        `retry_at`, in epoch seconds. Such a request waits until then, and gets a new `retry_at`.
+
         Every evaluation of the result sends the requests again, so write it before using it.
         """
         keys = [name for name in requests.columns if name not in _REQUEST_COLUMNS]
         added = "status int, body binary, error string, position bigint"
+        added += ", retry_at double" if "retry_at" in requests.columns else ""
 
         def work(rows: Records) -> Records:
             token = None
@@ -139,24 +153,43 @@ class Client:
                 if self.token_source and token is None:
                     token = self.token_source()
                 request = _request(row, accept, token, timeout_seconds)
-                for answer in self._answers(request, token, split):
+                self.backoff.wait_until(row.get("retry_at"))
+                for answer in self._last_answers(request, token, split, row.get("failures") or 0):
                     yield row | answer
                     if stop_on_error and (answer["status"] is None or answer["status"] >= 400):
                         return
 
-        ordered = share_out(requests, *keys, tasks=self.connections).sortWithinPartitions(*keys)
+        order = ["retry_at", *keys] if "retry_at" in requests.columns else keys
+        ordered = share_out(requests, *keys, tasks=self.connections).sortWithinPartitions(*order)
         return map_records(ordered, work, extended(requests.select(*keys).schema, added))
 
+    def _last_answers(
+        self, request: Request, token: str | None, split: Splitter | None, failures: int
+    ) -> Records:
+        """What the last attempt gives. An answer of which a part has been passed on is the last."""
+        for attempt in itertools.count(1):
+            answers = self._answers(request, token, split)
+            if (first := next(answers, None)) is None:
+                return
+            pause = self.backoff.pause(failures + attempt, first.get("retry_after"))
+            may_repeat = attempt < self.attempts and pause <= self.backoff.longest_seconds
+            if not (may_repeat and self.retries(first["status"])):
+                yield first | {"retry_at": self.backoff.now() + pause}
+                yield from answers
+                return
+            self.backoff.sleep(pause)
+
     def _answers(self, request: Request, token: str | None, split: Splitter | None) -> Records:
         try:
             response = self.transport(request)
+            heading = {"status": response.status, "retry_after": response.retry_after}
             is_error = response.status >= 400
             cut = split and not is_error
             bodies = split(response.chunks) if cut else [b"".join(response.chunks)]
             for position, body in enumerate(bodies, 1):
                 # An error page is reported, and may quote the token. Data stay as they came.
                 body = body.replace(token.encode(), b"[token]") if token and is_error else body
-                yield {"status": response.status, "body": body, "position": position}
+                yield heading | {"body": body, "position": position}
         except (OSError, ValueError) as error:
             yield {"status": None, "error": type(error).__name__}
 

@@ -39,13 +39,14 @@ class _Steps:
     service: EstimateService
     strict: bool = False
     attempts: int = 1
+    wait: bool = False
 
     def take(self, arrived: DataFrame, **notes: int) -> None:
         """Enrich what can be enriched of the arrived and the held readings, and hold the rest."""
         held, waiting = self.held, self.held.read()
         rows = waiting.unionByName(arrived, allowMissingColumns=True).select(*waiting.columns)
         answers = self.service.insist(
-            rows.select("date"), f"{self.output}/answers", self.attempts, self.strict
+            rows.select("date"), f"{self.output}/answers", self.attempts, self.strict, self.wait
         )
         usable = answers.where(F.isnull("problem"))
         answered = Lookup.of(usable.select(F.col("request_date").alias("date"), "answer_no"))
@@ -72,7 +73,8 @@ def start_recovering(
 ) -> list[StreamingQuery]:
     """Append pollution readings with their estimates to `enriched`, or hold them in `held`.
 
-    Each batch asks once for every date that has no usable answer yet. Undated readings don't wait.
+    Each batch asks once for every date that has no usable answer yet, unless the pause after its
+    last failure still lasts; no batch sleeps. Undated readings don't wait.
     If `strict`, an unusable answer stops the stream before anything of its batch is stored.
     """
     steps = _Steps(_held_table(spark, output), output, service, strict)
@@ -95,12 +97,12 @@ def release_held(
 ) -> None:
     """Ask up to `attempts` times more for the held readings, without waiting for another batch.
 
-    The stream must not be running meanwhile.
+    The pauses between attempts are slept through. The stream must not be running meanwhile.
     """
     held = _held_table(spark, output)
     if held.parts():
         with temporary_tables():
-            _Steps(held, output, service, attempts=attempts).take(held.read(parts=[]))
+            _Steps(held, output, service, attempts=attempts, wait=True).take(held.read(parts=[]))
 
 
 def recovered_rows(spark: SparkSession, output: str) -> DataFrame:

@@ -10,6 +10,7 @@ from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame
 
+from airledger.sources.backoff import Backoff
 from airledger.sources.estimate_service import EstimateService
 from airledger.sources.http import Client, Request, Response
 
@@ -78,16 +79,17 @@ def bytes_below(root: Path) -> bytes:
 class FakeServer:
     """A transport that answers by `respond`. It notes requests in files, as tasks send them."""
 
-    def __init__(self, folder: Path, respond: Callable[[Request], tuple[int, str | bytes]]):
+    def __init__(self, folder: Path, respond: Callable[[Request], tuple]):
         self.folder, self.respond = folder, respond
         folder.mkdir(parents=True, exist_ok=True)
 
     def __call__(self, request: Request) -> Response:
         note = vars(request) | {"body": request.body and request.body.decode()}
         (self.folder / uuid.uuid4().hex).write_text(json.dumps(note))
-        status, body = self.respond(request)
+        status, body, *retry_after = self.respond(request)
         body = body.encode() if isinstance(body, str) else body
-        return Response(status, (body[start : start + 7] for start in range(0, len(body), 7)))
+        chunks = (body[start : start + 7] for start in range(0, len(body), 7))
+        return Response(status, chunks, *retry_after)
 
     def requests(self) -> list[dict]:
         return [json.loads(path.read_text()) for path in self.folder.iterdir()]
@@ -113,6 +115,5 @@ def estimate_service(
         return 200, json.dumps({"info": info})
 
     server = FakeServer(folder, respond)
-    return EstimateService(
-        "https://estimates.example.invalid/v1", Client(server, lambda: TOKEN, 2)
-    ), server
+    client = Client(server, lambda: TOKEN, connections=2, backoff=Backoff(first_seconds=0))
+    return EstimateService("https://estimates.example.invalid/v1", client), server
