@@ -58,7 +58,8 @@ class _Tally:
     @classmethod
     def empty(cls, k: int, dimension: int, sum_type: type = np.int64) -> "_Tally":
         sizes, farthest, scanned = np.zeros((3, k), np.int64)
-        return cls(sizes, farthest, np.zeros(k, object), np.zeros((k, dimension), sum_type), scanned)
+        sums = np.zeros((k, dimension), sum_type)
+        return cls(sizes, farthest, np.zeros(k, object), sums, scanned)
 
     def add(self, vectors: np.ndarray, cluster: np.ndarray, distance: np.ndarray) -> None:
         np.add.at(self.sizes, cluster, 1)

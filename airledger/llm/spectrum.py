@@ -73,10 +73,12 @@ def _eigenpair(tridiagonal: np.ndarray, earlier: np.ndarray) -> tuple[float, np.
     low, high = _isolate(tridiagonal, number)
     start = np.random.default_rng(number).standard_normal(len(tridiagonal))
     value, vector, was_settled = np.inf, start, False
-    for _ in range(_MOST_STEPS):
+    for step in range(_MOST_STEPS):
         low, high = _halved(tridiagonal, number, low, high)
+        # Rounding in the earlier vectors limits what can be reached, so the demand slowly eases.
+        slack = RESOLUTION * (step + 1) / _MOST_STEPS
         # A quotient outside the slice leads to a neighbour, so the iteration starts anew within.
-        if not (was_settled or low <= value <= high):
+        if not low - slack <= value <= high + slack:
             value, vector = (low + high) / 2, start
         vector = _inverse_step(tridiagonal, value, vector)
         # Projecting twice keeps the vectors of equal eigenvalues orthogonal to working precision.
@@ -84,9 +86,9 @@ def _eigenpair(tridiagonal: np.ndarray, earlier: np.ndarray) -> tuple[float, np.
             vector -= earlier @ vector @ earlier
             vector /= np.linalg.norm(vector)
         value = vector @ tridiagonal @ vector
-        is_settled = np.linalg.norm(tridiagonal @ vector - value * vector) <= RESOLUTION / 2
-        above, down_to = (count_above(tridiagonal, value + x) for x in (RESOLUTION, -RESOLUTION))
-        is_settled = is_settled and above < number <= down_to
+        residual = np.linalg.norm(tridiagonal @ vector - value * vector)
+        above, down_to = (count_above(tridiagonal, value + margin) for margin in (slack, -slack))
+        is_settled = residual <= slack and above < number <= down_to
         if is_settled and was_settled:
             return value, vector
         was_settled = is_settled

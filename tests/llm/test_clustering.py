@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from airledger.llm.clustering import bound_losses, cluster_vectors, greatest_approach
 from airledger.llm.queries import embedding_clusters, read_corpus_table
-from tests.llm.support import by_id, embeddings_folder, vector_table, with_clashing_columns
+from tests.llm.support import embeddings_folder, vector_table, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -56,9 +56,7 @@ def test_the_result_is_that_of_comparing_every_vector_with_every_centroid(
     expected, centroids = lloyd(dict(enumerate(points.tolist())), k=8, rounds=5)
 
     found = cluster_vectors(vector_table(spark, points.tolist()), dimension, k=8, rounds=5)
-    assert {id: (row.cluster, row.distance) for id, row in by_id(found.members, "vec_id").items()} == (
-        expected
-    )
+    assert rows_of(found.members) == [(id, *nearest) for id, nearest in expected.items()]
     assert rows_of(found.clusters, "cluster", "centroid") == list(enumerate(centroids.tolist()))
     assert found.scanned[0] == 900 and (not spread or found.scanned[-1] < 600)
 
