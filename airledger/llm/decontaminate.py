@@ -2,66 +2,75 @@
 
 Rare word n-grams of the items are seeds. A join on them says which passage may hold which item, and
 a Smith-Waterman alignment of their words decides. Case and punctuation are ignored.
+
+Items often share words: a prompt, or a passage that they all ask about. Those are sought as one
+target however many items have them, and each item is seeded by its own words. So a text that holds
+a much-used prompt is not aligned with every item.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import Batches, Words, chunks, hash_strings, map_texts, ngram_hashes
+from airledger.llm.batches import Batches, chunks, map_texts, ngram_hashes
 from airledger.llm.columns import bundled, content_address, whole_text
+from airledger.llm.seeds import plain_words, rare_seeds, seed_hits, word_surprisal
 from airledger.operators.lookup import Lookup
+from airledger.problems import report_problems
 from airledger.scratch import materialize
+from airledger.tasks import Records, map_records
 
 # Scores of an aligned pair of equal words, and the cost of an unequal pair or a skipped word.
 MATCH, PENALTY = 2, 1
+# About so many targets travel in one row with a text that may hold them.
+SUSPECTS_PER_ROW = 500
 
-_WORD_BITS = 18
-_FILTER_BITS = range(16, 29)
-_FILTER_BITS_PER_SEED = 1024
 _BAND_WORDS = 16
-_MATCH_FIELDS = pa.struct(
-    {"score": pa.float64(), "item_id": pa.int64(), "first_word": pa.int64(), "end_word": pa.int64()}
-)
+_TARGETS = """
+    item binary, item_id bigint, n_words bigint, needed double, target binary, words binary,
+    own_words binary, own_needed double, seeds array<struct<seed:bigint,target_word:bigint>>
+"""
+_ALIGNMENTS = """
+    key binary, target binary, points bigint, has_own boolean, first_word bigint, end_word bigint
+"""
 _MATCHES = "array<struct<score:double,item_id:bigint,first_word:bigint,end_word:bigint>>"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What makes a seed rare, and an alignment a copy.
+    """What makes a seed rare, and an alignment a copy. Scores are counted in equal words.
 
-    At each word of an item, the seed is the shortest n-gram of `seed_lengths` whose words have
-    `seed_bits` of surprisal in the corpus, or else the longest. One that over `template_items`
-    items share belongs to a template, and seeds only the items that have nothing rarer.
+    A seed's words have `seed_bits` of surprisal in the corpus. An item's words are shared where
+    another item has the same `min_words` in a row, and are its own elsewhere.
 
-    A passage is a copy if it scores `min_score` of a perfect alignment, or as much as `long_words`
-    equal words do; and in any case as much as `min_words` do, so shorter items are never found.
+    A text holds an item if it scores `min_score` of the item's own words, or `long_words` of them,
+    and at least `min_words`. It also does if it scores `min_score` of the whole item, and at least
+    `min_words` or all of a shorter one. But shared words may be a mere prompt, so they suffice for
+    that only from `passage_words` on, or from `passage_share` of the item.
     """
 
-    seed_lengths: tuple[int, ...] = (3, 4, 6)
     seed_bits: float = 32.0
-    template_items: int = 20
     min_score: float = 0.5
     long_words: int = 13
     min_words: int = 6
+    passage_words: int = 50
+    passage_share: float = 0.9
 
+    def needed_of_own(self, n_own: int) -> float:
+        """The points that an item's own words must score to make a copy."""
+        return MATCH * max(min(self.min_score * n_own, self.long_words), self.min_words)
 
-def _words(texts: pa.Array) -> Words:
-    def plain(vocabulary: pa.Array) -> pa.Array:
-        return pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM\pN]+", "")
-
-    return Words.of(texts, plain)
-
-
-def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.intp)
+    def needed(self, n_words: int, n_own: int) -> float:
+        """The points that a whole item must score to make a copy."""
+        beyond_prompt = n_words - n_own + self.min_score * n_own
+        telling = min(beyond_prompt, self.passage_words, self.passage_share * n_words)
+        return MATCH * max(self.min_score * n_words, min(self.min_words, n_words), telling)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -78,80 +87,53 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _surprisal(texts: DataFrame) -> np.ndarray:
-    """The bits of each word in the corpus, by a fixed number of hash slots."""
-
-    def count(batches: Batches) -> Batches:
-        total = np.zeros(2**_WORD_BITS)
-        for chunk in chunks(batches):
-            words = _words(chunk["text"])
-            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            slots = _slots(hash_strings(words.vocabulary), _WORD_BITS)
-            total += np.bincount(slots, uses, len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"slot": seen, "n": total[seen]})
-
-    counts = texts.select("text").mapInArrow(count, "slot bigint, n double")
-    counts = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    uses = np.full(2**_WORD_BITS, 0.1)
-    uses[counts["slot"].to_numpy()] += counts["n"].to_numpy()
-    return np.log2(uses.sum() / uses).astype(np.float32)
-
-
-def _describe_items(surprisal: np.ndarray, matching: Matching, texts: pa.Array) -> list:
-    """For each item its word hashes as bytes, and its seeds with the word at which each begins."""
-    words = _words(texts)
-    hashes, offsets = words.hashes(), words.offsets()
-    bits = np.concatenate([[0], np.cumsum(surprisal[_slots(hashes, _WORD_BITS)], dtype=float)])
-    seeds, seeded = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-    for n in sorted(matching.seed_lengths, reverse=True):
-        grams, at = ngram_hashes(hashes, words.owner, n)
-        rare = (bits[at + n] - bits[at] >= matching.seed_bits) | (n == max(matching.seed_lengths))
-        seeds[at[rare]], seeded[at[rare]] = grams[rare].view(np.int64), True
-    spans = [slice(*ends) for ends in zip(offsets, offsets[1:])]
-    return [
-        [hashes[span].tobytes() for span in spans],
-        [seeds[span][seeded[span]] for span in spans],
-        [np.flatnonzero(seeded[span]) for span in spans],
-    ]
-
-
-def _rare_seeds(items: DataFrame, template_items: int) -> DataFrame:
-    """Rows of `seed`, `item` and `item_word`, without the seeds of templates."""
-    pairs = F.arrays_zip(F.col("seeds").alias("seed"), F.col("positions").alias("item_word"))
-    seeds = items.select("item", F.inline(pairs))
-    seeds = materialize(seeds.groupBy("item", "seed").agg(F.min("item_word").alias("item_word")))
-    shared = seeds.groupBy("seed").agg(F.count("*").alias("n_items"))
-    seeds = Lookup.of(shared.where(F.col("n_items") > template_items)).attach(seeds, "seed")
-    seeds = seeds.fillna(0, ["n_items"])
-    least = F.min("n_items").over(Window.partitionBy("item"))
-    return seeds.withColumn("least", least).where("n_items = least").drop("n_items", "least")
-
-
-def _seed_filter(seeds: Lookup) -> tuple[np.ndarray, int]:
-    """A table of at most 32 MB with a bit set for every seed, and its size as a power of two."""
-    wanted = math.ceil(math.log2(1 + seeds.row_count * _FILTER_BITS_PER_SEED))
-    bits = min(max(wanted, _FILTER_BITS[0]), _FILTER_BITS[-1])
-    slots = seeds.table.select(F.shiftrightunsigned("seed", 64 - bits).alias("slot"))
-    cells = slots.groupBy(F.shiftright("slot", 6).alias("cell"))
-    cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
-    table = np.zeros(2 ** (bits - 6), "<i8")
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return table.view(np.uint8), bits
-
-
-def _seed_hits(table: np.ndarray, bits: int, lengths: tuple[int, ...], batches: Batches) -> Batches:
-    """The n-grams of the texts that pass the filter, which all seeds and few others do."""
-    for chunk in chunks(batches):
-        words = _words(chunk["text"])
-        hashes, offsets = words.hashes(), words.offsets()
-        for n in lengths:
-            grams, at = ngram_hashes(hashes, words.owner, n)
-            slots = _slots(grams, bits)
-            hit = np.flatnonzero(table.take(slots >> 3) >> (slots & 7).astype(np.uint8) & 1)
-            owner = words.owner[at[hit]]
-            columns = chunk["key"].take(owner), grams[hit].view(np.int64), at[hit] - offsets[owner]
-            yield pa.record_batch(list(columns), ["key", "seed", "word"])
+def _items(benchmark: DataFrame, run_words: int) -> DataFrame:
+    """Each distinct `item` with its `words`, and where its `shared` runs of words begin."""
+
+    def describe(texts: pa.Array) -> list:
+        words = plain_words(texts)
+        hashes, offsets = words.hashes(), words.offsets()[1:-1]
+        runs, at = ngram_hashes(hashes, words.owner, run_words)
+        by_item = np.split(runs.view(np.int64), np.searchsorted(at, offsets))
+        return [[own.tobytes() for own in np.split(hashes, offsets)], by_item]
+
+    texts = benchmark.select(F.col("item_id").cast("bigint"), "text")
+    items = map_texts(texts, describe, "words binary, runs array<bigint>", keep=["item_id"])
+    items = items.groupBy(content_address(F.col("words")).alias("item")).agg(
+        F.min("item_id").alias("item_id"), *(F.first(x).alias(x) for x in ("words", "runs"))
+    )
+    items = materialize(items)
+    runs = items.select("item", F.posexplode("runs").alias("at", "run"))
+    holder = F.xxhash64("item")
+    shared = runs.groupBy("run").agg((F.min(holder) != F.max(holder)).alias("is_shared"))
+    places = Lookup.of(shared.where("is_shared").select("run")).attach(runs, "run", "semi")
+    places = places.groupBy("item").agg(F.collect_list("at").alias("shared"))
+    return items.drop("runs").join(places, "item", "left")
+
+
+def _describe_targets(surprisal: np.ndarray, matching: Matching, items: Records) -> Records:
+    """What to seek for each item: itself, and its shared words if those alone can make a copy."""
+    for item in items:
+        words = np.frombuffer(item["words"], np.uint64)
+        is_own = np.ones(len(words), bool)
+        for at in item["shared"] or ():
+            is_own[at : at + matching.min_words] = False
+        n_own = int(is_own.sum())
+        item |= {"n_words": len(words), "needed": matching.needed(len(words), n_own)}
+
+        def target(sought: np.ndarray, is_telling: np.ndarray, own_words: bytes) -> dict:
+            seeds = rare_seeds(sought, is_telling, surprisal, matching.seed_bits)
+            return item | {
+                "target": xxhash.xxh3_128_digest(sought.tobytes() + own_words),
+                "words": sought.tobytes(),
+                "own_words": own_words,
+                "own_needed": matching.needed_of_own(n_own) if own_words else np.inf,
+                "seeds": list(seeds.items()),
+            }
+
+        yield target(words, is_own, (words * is_own).tobytes())
+        if MATCH * (len(words) - n_own) >= item["needed"] > 0:
+            yield target(words[~is_own], np.ones(len(words) - n_own, bool), b"")
 
 
 def _passages(bands: list[int], n_item: int) -> Iterator[tuple[int, int]]:
@@ -162,32 +144,65 @@ def _passages(bands: list[int], n_item: int) -> Iterator[tuple[int, int]]:
         yield max(int(run[0]) - slack, 0), int(run[-1]) + n_item + slack
 
 
-def _copies(text: np.ndarray, suspects: list[dict], matching: Matching) -> list[dict]:
-    """The suspected items that align well enough with a text's words, best first."""
-    copies = []
-    for suspect in suspects:
-        item = np.frombuffer(suspect["words"], np.uint64)
-        needed = min(matching.min_score * len(item), matching.long_words)
-        found = [(align(item, text[a:b]), a) for a, b in _passages(suspect["bands"], len(item))]
-        (score, item_end, end), origin = max(found, key=lambda result: result[0][0])
-        if score >= MATCH * max(needed, matching.min_words):
-            before = text[origin : origin + end][::-1][: (1 + MATCH // PENALTY) * item_end]
-            first = origin + end - align(item[:item_end][::-1], before)[2]
-            share = score / (MATCH * len(item))
-            values = share, suspect["item_id"], first, origin + end
-            copies.append(dict(zip(_MATCH_FIELDS.names, values)))
-    return sorted(copies, key=lambda copy: (-copy["score"], copy["item_id"] or 0))
-
-
-def _align_suspects(matching: Matching, batches: Batches) -> Batches:
+def _alignment(text: np.ndarray, suspect: dict) -> dict | None:
+    """Where a target aligns best with a text's words, if that can make a copy of some item."""
+    target = np.frombuffer(suspect["words"], np.uint64)
+    passages = list(_passages(suspect["bands"], len(target)))
+    found = [(align(target, text[a:b]), a) for a, b in passages]
+    (points, target_end, end), origin = max(found, key=lambda result: result[0][0])
+    has_own = points >= suspect["own_needed"]
+    if has_own and suspect["own_words"] != suspect["words"]:
+        own = np.frombuffer(suspect["own_words"], np.uint64)
+        has_own = any(align(own, text[a:b])[0] >= suspect["own_needed"] for a, b in passages)
+    if not (has_own or points >= suspect["needed"]):
+        return None
+    before = text[origin : origin + end][::-1][: (1 + MATCH // PENALTY) * target_end]
+    first = origin + end - align(target[:target_end][::-1], before)[2]
+    return {"points": points, "has_own": has_own, "first_word": first, "end_word": origin + end}
+
+
+def _align_suspects(batches: Batches) -> Batches:
     for chunk in chunks(batches):
-        words = _words(chunk["text"])
+        words = plain_words(chunk["text"])
         texts = np.split(words.hashes(), words.offsets()[1:-1])
-        suspects = chunk["suspects"].to_pylist()
-        found = [_copies(text, some, matching) for text, some in zip(texts, suspects)]
-        matches = pa.array(found, pa.list_(_MATCH_FIELDS))
-        batch = pa.record_batch({"key": chunk["key"], "matches": matches})
-        yield batch.filter(pa.array(map(bool, found), pa.bool_()))
+        found = [
+            {"key": key.as_py(), "target": suspect["target"], **alignment}
+            for key, text, suspects in zip(chunk["key"], texts, chunk["suspects"])
+            for suspect in suspects.as_py()
+            if (alignment := _alignment(text, suspect))
+        ]
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def _alignments(texts: DataFrame, targets: DataFrame) -> DataFrame:
+    """The alignments of each distinct text with each distinct target that it shares a seed with."""
+    facts = ["words", "own_words", "own_needed", "needed"]
+    firsts = [F.first(name).alias(name) for name in ("seeds", *facts[:-1])]
+    targets = targets.groupBy("target").agg(*firsts, F.min("needed").alias("needed"))
+    hits = seed_hits(texts, Lookup.of(targets.select("target", F.inline("seeds"))))
+
+    band = F.floor((F.col("word") - F.col("target_word")) / _BAND_WORDS)
+    suspects = hits.groupBy("key", "target").agg(F.collect_set(band).alias("bands"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("target"))
+    suspects = suspects.withColumn("share", F.floor(place / SUSPECTS_PER_ROW))
+    suspects = Lookup.of(targets.select("target", *facts)).attach(suspects, "target", "inner")
+    listed = F.collect_list(F.struct("target", "bands", *facts)).alias("suspects")
+    suspects = Lookup.of(suspects.groupBy("key", "share").agg(listed).drop("share"))
+
+    suspected = Lookup.of(suspects.table.select("key")).attach(texts, "key", "semi")
+    pending = suspects.attach(suspected.dropDuplicates(["key"]), "key", "inner")
+    return pending.mapInArrow(_align_suspects, _ALIGNMENTS)
+
+
+def _matches(alignments: DataFrame, targets: DataFrame) -> DataFrame:
+    """The `matches` of each text's `key`: the items for which an alignment is enough."""
+    items = Lookup.of(targets.select("target", "item", "item_id", "n_words", "needed"))
+    copies = items.attach(alignments, "target", "inner").where("has_own OR points >= needed")
+    score = (F.col("points") / (MATCH * F.col("n_words"))).alias("score")
+    ranked = F.struct(-score, F.struct(score, "item_id", "first_word", "end_word").alias("match"))
+    best = copies.groupBy("key", "item").agg(F.min(ranked).alias("ranked"))
+    return best.groupBy("key").agg(F.sort_array(F.collect_list("ranked"))["match"].alias("matches"))
 
 
 def find_contamination(
@@ -199,37 +214,20 @@ def find_contamination(
     to `end_word`; the best comes first, and of equal ones the least id. Items with the same words
     count once, under their least id. Copies of a text are aligned once, and `doc_id` plays no part.
 
-    Null and empty texts, in either table, match nothing. Repeated rows all come back. An empty
-    benchmark leaves every document clean, and an empty table gives no rows.
+    Texts of any length are searched whole. Null and empty ones, in either table, match nothing.
+    Nor does an item of so few and common words that it has no seed; such items are reported by id.
+    Repeated rows all come back. An empty benchmark leaves every document clean, and an empty table
+    gives no rows.
     """
     key = content_address(whole_text()).alias("key")
     texts = documents.select(key, whole_text().alias("text"))
-    items = map_texts(
-        benchmark.select(F.col("item_id").cast("bigint"), "text"),
-        partial(_describe_items, _surprisal(texts), matching),
-        "words binary, seeds array<bigint>, positions array<bigint>",
-        keep=["item_id"],
-    )
-    items = items.groupBy(content_address(F.col("words")).alias("item")).agg(
-        F.min("item_id").alias("item_id"), *(F.first(x).alias(x) for x in items.columns[1:])
-    )
-    items = materialize(items)
-    seeds = Lookup.of(_rare_seeds(items, matching.template_items))
-
-    probe = partial(_seed_hits, *_seed_filter(seeds), matching.seed_lengths)
-    hits = texts.mapInArrow(probe, "key binary, seed bigint, word bigint")
-    band = F.floor((F.col("word") - F.col("item_word")) / _BAND_WORDS)
-    suspects = seeds.attach(hits, "seed", "inner").groupBy("key", "item")
-    suspects = suspects.agg(F.collect_set(band).alias("bands"))
-    suspects = Lookup.of(items.select("item", "item_id", "words")).attach(suspects, "item", "inner")
-    listed = F.collect_list(F.struct("item_id", "words", "bands")).alias("suspects")
-    suspects = Lookup.of(suspects.groupBy("key").agg(listed))
-
-    suspected = Lookup.of(suspects.table.select("key")).attach(texts, "key", "semi")
-    pending = suspects.attach(suspected.dropDuplicates(["key"]), "key", "inner")
-    aligner = partial(_align_suspects, matching)
-    matches = pending.mapInArrow(aligner, f"key binary, matches {_MATCHES}")
+    describe = partial(_describe_targets, word_surprisal(texts), matching)
+    targets = materialize(map_records(_items(benchmark, matching.min_words), describe, _TARGETS))
+    seeded = targets.groupBy("item", "item_id").agg(F.sum(F.size("seeds")).alias("n_seeds"))
+    unseeded = seeded.where("n_seeds = 0").select("item_id")
+    report_problems(unseeded, "items too short and common to be told from chance", strict=False)
 
+    matches = _matches(_alignments(texts, targets), targets)
     rows = documents.select(bundled(documents, ["matches", "contaminated"]), key)
     return Lookup.of(matches).attach(rows, "key").select(
         "row.*",

@@ -1,10 +1,16 @@
+import random
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from airledger.llm.decontaminate import MATCH, PENALTY, align, find_contamination
+from airledger.llm import decontaminate
+from airledger.llm.decontaminate import MATCH, PENALTY, Matching, align, find_contamination
 from airledger.llm.queries import benchmark_leaks, read_corpus_table
+from airledger.llm.seeds import plain_words
 from airledger.operators import lookup
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 
@@ -27,6 +33,7 @@ def test_alignment_matches_the_textbook_recurrence(item, passage):
 @pytest.mark.parametrize("broadcast_limit", [2**24, 0])
 def test_edited_copies_are_found_and_clean_texts_left(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(decontaminate, "SUSPECTS_PER_ROW", 500 if broadcast_limit else 1)
     items = [prose(seed, 40) for seed in range(1000, 1005)]
     words = items[2].split()
     planted = [
@@ -53,6 +60,64 @@ def test_a_template_alone_is_no_leak(spark):
     assert found[1].matches[0].item_id == 7
 
 
+def test_shared_passages_short_items_and_unspaced_scripts(spark, caplog):
+    items, leaks, innocent = ["the", "zorb quillet vexmoor jubjub wyrm"], [], []
+    for count in (2, 20, 21):
+        passage, prompt = prose(count, 200), prose(100 + count, 14)
+        items += [f"{passage} {prose(1000 * count + n, 10)}" for n in range(count)]
+        items += [f"{prompt} {prose(1000 * count + 500 + n, 9)}" for n in range(count)]
+        leaks += [passage]
+        innocent += [prompt]
+    question = "".join(map(chr, random.Random(0).sample(range(0x4E00, 0x5600), 54)))
+    items += [question]
+    leaks += [items[1], f"问：{question[:20]}，{question[21:]}？", prose(21_507, 9)]
+    innocent += ["the", "zorb quillet vexmoor jubjub", question[:5]]
+    texts = [f"{prose(n, 60)} {x} {prose(n + 99, 9)}" for n, x in enumerate(leaks + innocent, 300)]
+
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    counts = [len(found[number].matches) for number in range(len(texts))]
+    assert counts == [2, 20, 21, 1, 1, 1, *[0] * len(innocent)]
+    assert "item_id=0" in caplog.text and "item_id=1" not in caplog.text
+
+
+# What stands in a copy for the word at a place of the item.
+EDITS = {
+    "every third replaced": lambda at, word, rng: ["new"] if at % 3 == 2 else [word],
+    "every fourth replaced": lambda at, word, rng: ["new"] if at % 4 == 3 else [word],
+    "every second replaced": lambda at, word, rng: ["new"] if at % 2 else [word],
+    "every third left out": lambda at, word, rng: [] if at % 3 == 2 else [word],
+    "one put in after every second": lambda at, word, rng: [word, "new"] if at % 2 else [word],
+    "one put in after each": lambda at, word, rng: [word, "new"],
+    "at random": lambda at, word, rng: rng.choice([[word]] * 7 + [["new"], [], [word, "new"]]),
+}
+
+
+def test_seeds_find_what_aligning_every_item_with_every_text_finds(spark):
+    rng, filler = random.Random(0), prose(0, 20_000).split()
+    items = [prose(seed, rng.randint(12, 80)) for seed in range(1000, 1025)]
+    copies = [
+        (name, [part for at, word in enumerate(item.split()) for part in edit(at, word, rng)])
+        for name, edit in EDITS.items()
+        for item in items
+    ]
+    texts = [" ".join([*rng.sample(filler, 150), *words]) for _, words in copies]
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    found = {(number, match.item_id) for number, row in found.items() for match in row.matches}
+
+    def hashed(some: list[str]) -> list[np.ndarray]:
+        return [plain_words(pa.array([text])).hashes() for text in some]
+
+    expected = {
+        (number, item_id)
+        for (item_id, item), (number, text) in product(*map(enumerate, map(hashed, (items, texts))))
+        if align(item, text)[0] >= Matching().needed_of_own(len(item))
+    }
+    assert found <= expected
+    for name in EDITS:
+        wanted = {pair for pair in expected if copies[pair[0]][0] == name}
+        assert len(wanted & found) >= 0.9 * len(wanted) > 0, name
+
+
 def test_the_corpus_query_flags_every_verbatim_item(spark, ordinary_tables):
     items = [row.text for row in read_corpus_table(spark, ordinary_tables, "benchmark").collect()]
     rows = read_corpus_table(spark, ordinary_tables).collect()
