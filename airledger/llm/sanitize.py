@@ -1,173 +1,22 @@
 """Removing personal data, and the words that the corpus shows to give it away.
 
-Email and IP addresses, card and phone numbers are the protected entities. A term t discloses an
-entity c when their pointwise mutual information, log p(c, t) / (p(c) p(t)), exceeds a set share of
-the entity's information content, -log p(c) (Sánchez and Batet, C-sanitized: a privacy model for
-document redaction and sanitization, 2016). All of it runs in Spark's own functions.
+All of it runs in Spark's own functions.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.columns import bundled, whole_text
-from airledger.llm.spans import (
-    MATCHES,
-    Slicer,
-    find_matches,
-    in_order,
-    let,
-    replace_spans,
-    with_slicer,
-)
+from airledger.llm.disclosure import TERM, Disclosure, disclosing_terms, terms_of
+from airledger.llm.entities import ENTITY_KINDS, find_entities
+from airledger.llm.spans import find_matches, in_order, replace_spans
 from airledger.operators.lookup import Lookup
-from airledger.scratch import materialize, materialize_counting
+from airledger.scratch import materialize
 
-ENTITY_KINDS = ("email", "ip", "card", "phone")
 REMOVED = "[REDACTED]"
 
-# The look-behinds and possessive repeats change no match. They keep a search through a long run of
-# letters or digits linear, and off the stack.
-_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-_IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
-_CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
-_PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_TERM = r"[\p{L}\p{M}\p{N}]+"
-
-_PHRASE_WORDS = 2
-
-
-@dataclass(frozen=True)
-class Disclosure:
-    """When a term counts as giving an entity away.
-
-    `share`: how much of the entity's information content a term may reveal.
-    `reach`: how many characters from a mention a term may stand to occur together with it.
-    `min_support`: in how many documents, and after and before how many different phrases, they
-    must meet. This keeps chance, and copies of one passage, from passing as evidence.
-    """
-
-    share: float = 0.95
-    reach: int = 120
-    min_support: int = 3
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
-
-
-def _is_ip(value: Column) -> Column:
-    parts = F.split(value, r"\.")
-    return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
-
-
-def _is_card(value: Column) -> Column:
-    def luhn_term(digit: Column, at: Column) -> Column:
-        number = digit.cast("int")
-        return F.when(at % 2 == 0, number).otherwise(2 * number % 10 + (number >= 5).cast("int"))
-
-    def passes(digits: Column) -> Column:
-        terms = F.transform(F.split(F.reverse(digits), ""), luhn_term)
-        checked = F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0
-        return F.length(digits).between(12, 19) & checked
-
-    return let(_digits(value), passes)
-
-
-def _is_phone(value: Column) -> Column:
-    return F.length(_digits(value)).between(9, 15)
-
-
-def find_entities(text: Column) -> Column:
-    """The spans of all protected entities in a text that is not null, kind by kind."""
-
-    def valid(matches: Column, test: Callable[[Column], Column]) -> Column:
-        return F.filter(matches, lambda span: test(span["value"]))
-
-    numbers = F.concat(
-        valid(find_matches(text, _IP, "ip"), _is_ip),
-        valid(find_matches(text, _CARD, "card"), _is_card),
-        valid(find_matches(text, _PHONE, "phone", ["+"]), _is_phone),
-    )
-    numbers = F.when(text.rlike("[0-9]"), numbers).otherwise(F.array().cast(MATCHES))
-    return F.concat(find_matches(text, _EMAIL, "email", ["@"]), numbers)
-
-
-def _terms(text: Column) -> Column:
-    """The terms of a text in lower case, in reading order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
-
-
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """For each text its `mentions`: the `entity`, and the `terms` around it with a gap between."""
-    text = F.col("text")
-
-    def mention(cut: Slicer, span: Column) -> Column:
-        start, end, value = span["start"], span["end"], span["value"]
-        before = _terms(cut(F.greatest(start - reach, F.lit(0)), start))
-        after = _terms(cut(end, end + reach))
-        # The outermost term of a full window may be a part of a word.
-        before = F.filter(before, lambda _, at: (at > 0) | (start <= reach))
-        after = F.reverse(F.filter(F.reverse(after), lambda _, at: (at > 0) | at_text_end(end)))
-        name = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-        terms = F.concat(before, F.array(F.lit("")), after)
-        return F.struct(F.concat_ws(":", span["kind"], name).alias("entity"), terms.alias("terms"))
-
-    def at_text_end(end: Column) -> Column:
-        return end + reach >= F.col("n_chars")
-
-    def around(spans: Column) -> Column:
-        found = with_slicer(text, lambda cut: F.transform(spans, lambda span: mention(cut, span)))
-        return F.when(F.size(spans) > 0, found)
-
-    measured = texts.select("text", F.length(text).alias("n_chars"))
-    return measured.select(let(find_entities(text), around).alias("mentions"))
-
-
-def disclosing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Each `term` that discloses an entity, with the most `bits` and `share` of one that it tells.
-
-    The probabilities are shares of all rows of `documents`. Pairs are formed only within the reach
-    of a mention, and every count is aggregated before it is shuffled.
-    """
-    texts = documents.select(whole_text().alias("text"))
-    numbered = _mentions(texts, disclosure.reach).withColumn("row", F.monotonically_increasing_id())
-    rows, counts = materialize_counting(numbered)
-    mentions = rows.select("row", F.inline("mentions"))
-
-    entities = rows.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entities = Lookup.of(entities.where(F.col("n_entity") >= disclosure.min_support))
-
-    def phrase(first: Column) -> Column:
-        return F.xxhash64(*(F.get("terms", first + step) for step in range(_PHRASE_WORDS)))
-
-    at = F.col("at")
-    near = entities.attach(mentions, "entity", "inner")
-    near = near.select("*", F.posexplode("terms").alias("at", "term")).where("term != ''")
-    pairs = near.groupBy("entity", "n_entity", "term").agg(
-        F.count_distinct("row").alias("n_both"),
-        F.count_distinct(phrase(at - _PHRASE_WORDS)).alias("n_before"),
-        F.count_distinct(phrase(at + 1)).alias("n_after"),
-    )
-    supported = F.least("n_both", "n_before", "n_after") >= disclosure.min_support
-    pairs = materialize(pairs.where(supported).select("term", "n_entity", "n_both"))
-
-    terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    frequencies = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    # Spark would move a semi join ahead of the count, where a common word is a hot key.
-    frequencies = Lookup.of(frequencies.join(pairs.select("term").distinct(), "term"))
-
-    n_rows = F.lit(float(counts["rows"]))
-    content = F.log2(n_rows / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") / F.col("n_term")) + content
-    risky = frequencies.attach(pairs, "term", "inner").where(mutual > disclosure.share * content)
-    return risky.groupBy("term").agg(
-        F.max(mutual).alias("bits"), F.max(F.try_divide(mutual, content)).alias("share")
-    )
-
 
 def _replacements(risky: DataFrame, broader: DataFrame | None) -> DataFrame:
     """For each disclosing `term`, the least of its broader terms that discloses nothing."""
@@ -175,7 +24,7 @@ def _replacements(risky: DataFrame, broader: DataFrame | None) -> DataFrame:
         return risky.select("term", F.lit(REMOVED).alias("replacement"))
     risky = materialize(risky.select("term"))
     choices = broader.select(F.lower("term").alias("term"), "broader").dropna()
-    parts = choices.select("broader", F.explode(_terms(F.col("broader"))).alias("term"))
+    parts = choices.select("broader", F.explode(terms_of(F.col("broader"))).alias("term"))
     safe = choices.join(parts.join(risky, "term", "semi"), "broader", "anti")
     chosen = safe.groupBy("term").agg(F.min("broader").alias("broader"))
     replacement = F.coalesce("broader", F.lit(REMOVED)).alias("replacement")
@@ -188,24 +37,28 @@ def _with_replacements(rows: DataFrame, replacements: Lookup) -> DataFrame:
         return rows.withColumn("replacements", F.lit(None).cast("map<string,string>"))
     # A term discloses wherever it stands, so two texts with one key do no harm.
     keyed = rows.withColumn("key", F.xxhash64("text"))
-    terms = keyed.select("key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    terms = keyed.select("key", F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term"))
     found = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
     hits = replacements.attach(terms, "term", "inner").groupBy("key")
     return Lookup.of(hits.agg(found.alias("replacements"))).attach(keyed, "key")
 
 
 def sanitize(
-    documents: DataFrame, disclosure: Disclosure = Disclosure(), broader: DataFrame | None = None
+    documents: DataFrame,
+    disclosure: Disclosure = Disclosure(),
+    broader: DataFrame | None = None,
+    find_more: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add the `spans` that must go from each whole text, and the `sanitized` text.
 
     Spans have `start`, `end`, `kind` and `replacement`, and are ordered by start. An entity is
     generalised to its kind, as in `[EMAIL]`. A disclosing term (kind `term`) is generalised by the
     table `broader` (`term`, `broader`) if that offers a safe word, and removed otherwise; it goes
-    from every text that has it, also where the entity itself is absent.
+    from every text that has it, also where the entity itself is absent. Whatever `find_more` finds
+    in a text, such as secrets, is generalised like the entities and in the same pass.
 
-    A null text has no spans and stays null. Repeated rows all stay, and each counts in the
-    probabilities. `doc_id` plays no part, and an empty table gives no rows.
+    Texts of any length are searched whole. A null one has no spans and stays null. Repeated rows
+    all stay, but count once. `doc_id` plays no part, and an empty table gives no rows.
     """
     replacements = Lookup.of(_replacements(disclosing_terms(documents, disclosure), broader))
     rows = documents.select(bundled(documents, ["spans", "sanitized"]), whole_text().alias("text"))
@@ -215,11 +68,12 @@ def sanitize(
         fields = [match[name].alias(name) for name in ("start", "end", "kind")]
         return F.struct(*fields, replacement.alias("replacement"))
 
+    protected = F.concat(find_entities(text), *([find_more(text)] if find_more else []))
     entities = F.transform(
-        find_entities(text), lambda m: span(m, F.concat(F.lit("["), F.upper(m["kind"]), F.lit("]")))
+        protected, lambda m: span(m, F.concat(F.lit("["), F.upper(m["kind"]), F.lit("]")))
     )
     terms = F.transform(
-        find_matches(text, _TERM, "term"),
+        find_matches(text, TERM, "term"),
         lambda m: span(m, F.try_element_at(known, F.lower(m["value"]))),
     )
     terms = F.when(known.isNotNull(), F.filter(terms, lambda s: s["replacement"].isNotNull()))
