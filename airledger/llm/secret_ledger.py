@@ -6,8 +6,10 @@ row is true on its own, so a run that stops or is repeated leaves a ledger that
 """
 
 import hashlib
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,15 @@ from airledger.functions.text import column
 from airledger.llm.columns import bundled, content_address, other_columns, whole_text
 from airledger.llm.spans import MATCHES, find_matches, in_order
 from airledger.operators.lookup import Lookup
-from airledger.scratch import materialize
+from airledger.scratch import materialize_counting
 from airledger.storage import literal
 
+# The Bloom filter of the unseen blobs has at most so many words of 64 bits, which every executor
+# gets. It stays sharp for 16 million blobs in a run; beyond that, more old texts pass it.
+FILTER_WORDS = 2**21
+
+_FILTER_BLOBS_PER_WORD = 3
+_FILTER_BITS_PER_BLOB = 5
 _FINDINGS = "array<struct<start:int,end:int,version:string>>"
 _LEDGER = f"blob binary, versions array<string>, findings {_FINDINGS}"
 _MOST_RULES = 63
@@ -65,13 +73,26 @@ BASE_RULES = (
 )
 # Credentials that their published formats give away.
 FORMAT_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", hints=("-----BEGIN ",)),
+    # Up to the END line or, where a key is cut off, for as long as lines of Base64 follow.
+    Rule(
+        "private_key",
+        "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        "(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"|(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,}+)*+)",
+        hints=("-----BEGIN ",),
+    ),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", hints=(".eyJ",)),
     Rule("url_login", r"://[^\s/:@]++:[^\s/@]{3,}+@", hints=("://",)),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
 
+def find_secrets(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """The matches of all rules in a text that is not null, as spans of the kind `secret`."""
+    matches = F.concat(*(rule.matches(text) for rule in rules))
+    return F.transform(matches, lambda span: span.withField("kind", F.lit("secret")))
+
+
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_LEDGER).parquet(literal(folder))
 
@@ -94,6 +115,17 @@ def _unseen(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataF
     return facts.groupBy("blob").agg(due.alias("due")).where("due != 0")
 
 
+def _perhaps_among(contents: DataFrame, blobs: Lookup) -> DataFrame:
+    """The rows whose `blob` is among `blobs`, and few others, by a Bloom filter and no shuffle."""
+    n_words = min(math.ceil(blobs.row_count / _FILTER_BLOBS_PER_WORD), FILTER_WORDS)
+    word = F.pmod(F.xxhash64("blob"), n_words)
+    bits = [F.expr(f"shiftleft(1L, hash(blob, {n}) & 63)") for n in range(_FILTER_BITS_PER_BLOB)]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = blobs.table.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probed = contents.withColumn("word", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("bits").bitwiseAND(mask) == mask).select(*contents.columns)
+
+
 def _scan(contents: DataFrame, unseen: Lookup, rules: Sequence[Rule]) -> DataFrame:
     """New ledger rows. One copy of each unseen blob is searched, with the rules that are due."""
     if unseen.is_broadcast:
@@ -120,8 +152,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     and a commit. Those come back, without the text, with `blob` and with `spans` (`start`, `end`,
     `kind`), ordered by start and then by rule. Findings of other rule versions are left out.
 
-    A null text is the empty blob and has no spans. Repeated rows all come back, nulls in other
-    columns don't matter, and an empty table gives no rows.
+    Texts of any length are searched whole. A null one is the empty blob and has no spans. Repeated
+    rows all come back, nulls in other columns don't matter, and an empty table gives no rows.
     """
     kinds = [rule.kind for rule in rules]
     if not 0 < len(set(kinds)) == len(kinds) <= _MOST_RULES:
@@ -131,11 +163,13 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     no_rows.write.parquet(ledger, mode="ignore")
     blob = content_address(whole_text()).alias("blob")
     addressed = versions.select(*map(column, other_columns(versions, ["text", "blob"])), blob)
-    paths = materialize(addressed.select(bundled(addressed, ["spans"]), "blob"))
+    paths, counts = materialize_counting(addressed.select(bundled(addressed, ["spans"]), "blob"))
 
     unseen = Lookup.of(_unseen(paths, read_ledger(spark, ledger), rules))
     if unseen.row_count:
         contents = versions.select(blob, whole_text().alias("text"))
+        if not unseen.is_broadcast and 2 * unseen.row_count < counts["rows"]:
+            contents = _perhaps_among(contents, unseen)
         _scan(contents, unseen, rules).write.parquet(ledger, mode="append")
 
     kind_of = F.create_map(*(F.lit(x) for rule in rules for x in (rule.version, rule.kind)))

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from airledger.llm import secret_ledger
 from airledger.llm.queries import read_corpus_table, secret_spans
 from airledger.llm.secret_ledger import BASE_RULES, RULES, Rule, read_ledger, scan_versions
 from airledger.operators import lookup
@@ -78,6 +79,27 @@ def test_only_unseen_blobs_and_rules_are_scanned(spark, tmp_path, monkeypatch, b
     assert "hunter22" not in str(read_ledger(spark, ledger).collect())
 
 
+def test_a_private_key_is_found_whole_and_old_texts_are_not_shuffled(spark, tmp_path, monkeypatch):
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    lines = [begin, *["bWFkZSB1cCBmb3IgdGhlIHRlc3Q+"] * 3000]
+    keys = ["\n".join([*lines, "Proc-Type: 4", "Zz==", end]), "\\n".join(lines), begin]
+    old, ledger = [f"old text {n}" for n in range(2000)], str(tmp_path / "ledger")
+    scan_versions(documents(spark, old), ledger)
+
+    scan, shuffled = secret_ledger._scan, []
+
+    def count_and_scan(contents, *others):
+        shuffled.append(contents.count())
+        return scan(contents, *others)
+
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(secret_ledger, "_scan", count_and_scan)
+    found = by_id(scan_versions(documents(spark, [f"a {key} z" for key in keys] + old), ledger))
+    for number, key in enumerate(keys):
+        assert list(map(tuple, found[number].spans)) == [(2, 2 + len(key), "private_key")]
+    assert 3 <= shuffled[0] < 20
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, tmp_path):
     table = with_clashing_columns(documents(spark, ["f" * 24, "f" * 24, None], [1, 1, None]))
     found = scan_versions(table, str(tmp_path / "ledger")).collect()
