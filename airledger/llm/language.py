@@ -21,7 +21,6 @@ from airledger.scratch import materialize
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
-MOST_CENTROIDS = 1024
 
 _CLASSES = {"M": 1, "L": 2}
 _SPACE = ord(" ")
@@ -115,13 +114,20 @@ def _sample(texts: DataFrame, languages: list[Row], size: int) -> DataFrame:
 
 
 def fit_languages(
-    labelled: DataFrame, centroids: int = 4, sample: int = 1000, reject_below: float = 0.6
+    labelled: DataFrame,
+    centroids: int = 4,
+    sample: int = 1000,
+    reject_below: float = 0.6,
+    max_languages: int = 1024,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have both a language and a letter.
 
     The IDF covers all these rows. Each language's `centroids` are fitted on at most `sample` of its
     distinct texts, chosen by their hashes. A cosine under `reject_below` times the first percentile
-    of those texts' own is rejected. More than `MOST_CENTROIDS` in all raise ValueError.
+    of those texts' own is rejected.
+
+    A centroid takes 128 KB, and every executor gets them all. So that a column with some other
+    meaning cannot make a boundless model, more than `max_languages` values raise ValueError.
     """
     texts = labelled.select("lang", whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -131,9 +137,9 @@ def fit_languages(
         F.approx_count_distinct("draw").alias("distinct"),
         F.min("draw").alias("least"),
     )
-    sizes = sizes.limit(MOST_CENTROIDS // centroids + 1).collect()
-    if len(sizes) * centroids > MOST_CENTROIDS:
-        raise ValueError(f"more than {MOST_CENTROIDS} centroids: take fewer for each language")
+    sizes = sizes.limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} languages: raise max_languages to fit them")
     if not sizes:
         empty = np.zeros((2**FEATURE_BITS, 0), np.float32)
         return LanguageModel(np.ones(2**FEATURE_BITS, np.float32), empty, (), np.zeros(0))
@@ -177,11 +183,13 @@ def identify_languages(
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     floors = np.append(model.floors, np.inf)
+    shared = documents.sparkSession.sparkContext.broadcast((model.idf, model.centroids))
 
     def identify(texts: pa.Array) -> list:
-        vectors, has_letter = _vectors(texts, model.idf)
-        cosines = np.column_stack([vectors.dot(model.centroids), np.zeros(len(texts))])
-        nearest = np.where(has_letter, cosines.argmax(axis=1), len(model.languages))
+        idf, centroids = shared.value
+        vectors, has_letter = _vectors(texts, idf)
+        cosines = np.column_stack([vectors.dot(centroids), np.zeros(len(texts))])
+        nearest = np.where(has_letter, cosines.argmax(axis=1), len(names) - 1)
         score = cosines[np.arange(len(texts)), nearest].clip(0, 1)
         return [names[nearest], score, score < floors[nearest]]
 

@@ -1,4 +1,10 @@
+import math
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from airledger.llm import classifier
@@ -39,6 +45,57 @@ def test_languages_with_two_scripts_unknown_ones_and_odd_texts(spark):
     assert [n for n in range(len(texts)) if found[n].lang_pred == "und"] == [6, 7, 8, 9, 12]
 
 
+def test_scores_equal_those_of_dense_unhashed_vectors(spark):
+    def ngrams(text: str) -> Counter:
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+        found = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+        return Counter(gram for gram in found if gram != " ")
+
+    alphabets = {"aa": "abc", "bb": "bcd", "cc": "cdé"}
+    rows = [(n, prose(n, 6, alphabets[lang]), lang) for lang in alphabets for n in range(9)]
+    texts = [text for _, text, _ in rows]
+    grams = sorted(set().union(*map(ngrams, texts)))
+    counts = np.array([[found[gram] for gram in grams] for found in map(ngrams, texts)])
+    idf = 1 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0)))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centroids = vectors.reshape(3, 9, -1).sum(axis=1)
+    cosines = vectors @ centroids.T / np.linalg.norm(centroids, axis=1)
+
+    labelled = spark.createDataFrame(rows, LABELLED)
+    found = identify_languages(labelled, fit_languages(labelled, centroids=1)).collect()
+    assert [row.lang_pred for row in found] == [[*alphabets][n] for n in cosines.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(cosines.max(axis=1), abs=1e-5)
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(labelled, max_languages=2)
+
+
+def test_weights_equal_those_of_the_textbook_updates(spark):
+    texts = [f"{prose(n, 12)} {('good', 'BAD!')[n % 2]}" for n in range(30)]
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(30)], LABELS)
+    training, z, n = Training(), defaultdict(float), defaultdict(float)
+
+    def weight(i: int) -> float:
+        rate = (training.beta + math.sqrt(n[i])) / training.alpha + training.l2
+        return 0 if abs(z[i]) <= training.l1 else (math.copysign(training.l1, z[i]) - z[i]) / rate
+
+    order = labels.orderBy(F.xxhash64("doc_id")).collect()
+    for doc_id, label in order * training.mixes * training.passes:
+        ((features, values),) = classifier._features(pa.array([texts[doc_id]]))
+        x = dict(zip(features.tolist(), values.tolist())) | {-1: 0.1}
+        w = {i: weight(i) for i in x}
+        chance = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x)))
+        for i in x:
+            gradient = (chance - label) * x[i]
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / training.alpha
+            z[i], n[i] = z[i] + gradient - sigma * w[i], n[i] + gradient**2
+
+    found = fit_classifier(documents(spark, texts), labels)
+    expected = np.zeros(len(found))
+    expected[list(z)] = [weight(i) * (0.1 if i == -1 else 1) for i in z]
+    assert np.allclose(found, expected, atol=1e-4) and np.count_nonzero(expected) > 100
+
+
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     table = spark.createDataFrame([(1, "same", "zz"), (1, "same", "aa")], LABELLED)
     tied = identify_languages(table, fit_languages(table))
