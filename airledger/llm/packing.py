@@ -110,15 +110,22 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, window: int = W
     return place_pieces(cut_pieces(documents, vocabulary, window), window)
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """One row per sequence: `ids` padded to `window`, and its pieces' `doc_ids` and `lengths`."""
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, window: int = WINDOW, pad_all: bool = False
+) -> DataFrame:
+    """One row per sequence: `ids` padded to `window`, and its pieces' `doc_ids` and `lengths`.
+
+    A sequence whose length is a power of two can be batched as it is, so only `pad_all` pads it.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
+    length = F.aggregate("pieces.length", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    padded = F.when((F.bit_count(length) == 1) & F.lit(not pad_all), length).otherwise(window)
     return sequences.select(
         "sequence_id",
-        F.rpad(joined, window * ID_TYPE.itemsize, padding).alias("ids"),
+        F.rpad(joined, (padded * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )

@@ -87,6 +87,36 @@ def test_layouts_hold_every_piece_once(counts, bins):
     assert not histogram.any()
 
 
+@cache
+def fewest_sequences(lengths: tuple[int, ...], window: int, room: int = 0) -> int:
+    """The optimum, by trying every order in which the pieces can follow one another."""
+    return min(
+        (
+            fewest_sequences(lengths[:at] + lengths[at + 1 :], window, room - length)
+            if length <= room
+            else 1 + fewest_sequences(lengths[:at] + lengths[at + 1 :], window, window - length)
+            for at, length in enumerate(lengths)
+        ),
+        default=0,
+    )
+
+
+def test_small_plans_come_within_one_sequence_of_the_optimum():
+    excess = []
+    for lengths in np.sort(np.random.default_rng(0).integers(1, 13, (100, 10))):
+        layouts = plan_layouts(np.bincount(lengths, minlength=17))
+        optimum = fewest_sequences(tuple(lengths.tolist()), 16)
+        excess.append(sum(layout.count for layout in layouts) - optimum)
+    assert set(excess) <= {0, 1} and np.mean(excess) <= 0.1
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    rows = [(n, 0, n, length, bytes(4 * length)) for n, length in enumerate([3, 4])]
+    schema = "sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary"
+    sequences = assemble_sequences(spark.createDataFrame(rows, schema), 9, window=8)
+    assert [len(row.ids) // 4 for row in sorted(sequences.collect())] == [8, 4]
+
+
 def test_the_corpus_is_packed_whole_with_little_padding(spark, ordinary_tables, word_vocabulary):
     pieces = packed_pieces(spark, ordinary_tables).collect()
     rows = read_corpus_table(spark, ordinary_tables).collect()
@@ -106,7 +136,8 @@ def test_odd_and_repeated_documents_come_back_from_their_sequences(spark, word_v
     placed = pack_documents(with_clashing_columns(table), word_vocabulary, window=64)
     pieces = placed.collect()
     assert_gapless(pieces, 64)
-    sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed, 9, 64).collect()}
+    padded = assemble_sequences(placed, 9, 64, pad_all=True)
+    sequences = {row.sequence_id: row.ids for row in padded.collect()}
     assert {len(ids) for ids in sequences.values()} == {4 * 64}
     read = {}
     for piece in sorted(pieces, key=lambda piece: piece.start):
