@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. Its result is written to the cluster's shared folder
-before the next begins, so a lost executor never costs more than a part of one stage.
+before the next begins, so a lost executor never costs more than a part of one stage. The stage's
+working tables, and the result before it, are then released.
 """
 
 import argparse
@@ -17,7 +18,8 @@ from airledger.llm.packing import pack_documents
 from airledger.llm.queries import PIECE_COLUMNS, packing_vocabulary, read_corpus_table
 from airledger.llm.repetition import judge_repetition
 from airledger.llm.sanitize import sanitize
-from airledger.scratch import materialize, temporary_tables
+from airledger.llm.secret_ledger import find_secrets
+from airledger.scratch import materialize, own_scratch_folder, temporary_tables
 from airledger.session import build_session
 
 
@@ -31,24 +33,43 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and symbol-ridden documents, null and empty ones among them."""
+    """Drop short, repetitive and symbol-ridden documents, null and empty ones among them.
+
+    A text of any length is judged whole, and repeated rows stay or go together. The other columns
+    pass through whatever their names and nulls, and an empty table gives no rows.
+    """
     return _unwrapped(judge_repetition(_wrapped(docs)).where("kept"), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id, once."""
+    """Of each group of exact and near copies, keep the document with the least id, once.
+
+    Texts of any length are compared whole. Null and empty ones are copies of nothing and stay, as
+    do rows without an id. Of rows that share an id, one stays. The other columns pass through
+    whatever their names and nulls, and an empty table gives no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    A text of any length is searched whole. Null and empty ones stay, and repeated rows stay or go
+    together. The other columns pass through whatever their names and nulls, and an empty table
+    gives no rows.
+    """
     found = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unwrapped(found.where("NOT contaminated"), docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every text. All rows stay, and `n_chars` follows a changed text."""
-    rows = sanitize(_wrapped(docs))
+    """Replace personal data and secrets in every text; `n_chars` follows a changed one.
+
+    A text of any length is searched whole, and null and empty ones stay as they are. All rows stay,
+    repeated ones too. The other columns pass through whatever their names and nulls, and an empty
+    table gives no rows.
+    """
+    rows = sanitize(_wrapped(docs), find_more=find_secrets)
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("spans") > 0, F.length("sanitized")).otherwise(F.col("row.n_chars"))
         rows = rows.withColumn("row", F.col("row").withField("n_chars", n_chars))
@@ -56,7 +77,12 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, and give each piece of `ids` its place in a sequence of 4096 tokens."""
+    """Encode the texts, and give each piece of `ids` its place in a sequence of 4096 tokens.
+
+    A longer text is cut into pieces, and a null or empty one is just the end id. Every row is
+    packed, also if it is repeated or has no id. Other columns are ignored whatever their names, and
+    an empty table gives no pieces.
+    """
     pieces = pack_documents(docs, packing_vocabulary())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS, "ids")
 
@@ -72,9 +98,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents in the folder `sf_dir`. An empty table gives no pieces."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, earlier = read_corpus_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = own_scratch_folder(spark, name)
+        with temporary_tables():
+            docs = materialize(stage(spark, docs, sf_dir), folder.uri)
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
 
 

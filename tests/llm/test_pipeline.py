@@ -1,11 +1,23 @@
-"""The address in these documents is made up for the tests."""
+"""The address and the credentials in these documents are made up for the tests."""
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
-from airledger.llm.queries import personal_data_spans, secret_spans
+from airledger.llm.chat import expand_replies
+from airledger.llm.queries import personal_data_spans, read_corpus_table, secret_spans
 from airledger.scratch import materialize
-from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    long_text,
+    prose,
+    with_clashing_columns,
+)
+from tests.llm.test_secret_ledger import plain_spans
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +67,49 @@ def test_every_stage_takes_an_empty_table(spark, folder, name, stage):
     assert stage(spark, docs, folder).isEmpty()
 
 
-@pytest.mark.parametrize("query", [personal_data_spans, secret_spans])
-def test_span_searches_run_no_python(spark, folder, capsys, query):
-    query(spark, folder).explain()
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("quality_rules", [None, 3, 3, 4]),
+        ("near_duplicates", [None, 1, 2, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("personal_data", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_every_stage_alone_takes_null_empty_repeated_and_very_long_texts(spark, folder, name, ids):
+    texts = {None: prose(5, 80), 1: None, 2: "", 3: prose(6, 80), 4: long_text()}
+    given = with_clashing_columns(documents(spark, [*texts.values(), texts[3]], [*texts, 3]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, given, folder)
+    if name == "packing":
+        firsts = rows_of(result.where("start = 0"), "doc_id", "doc_tokens")
+        assert [(id, n > 1) for id, n in firsts] == [(id, bool(texts[id])) for id in ids]
+    else:
+        assert result.dtypes == given.dtypes
+        assert rows_of(result, "doc_id", "text") == [(id, texts[id]) for id in ids]
+
+
+def test_no_secret_reaches_packing(spark, ordinary_tables):
+    key = "\n".join(["-----BEGIN PRIVATE KEY-----", "bWFkZSB1cA==", "-----END PRIVATE KEY-----"])
+    given = read_corpus_table(spark, ordinary_tables).select("doc_id", "text")
+    given = given.union(documents(spark, [f"a {key} b db://jo:letmein@example.org c"], [-1]))
+    assert any(plain_spans(row.text) for row in given.collect())
+    left = by_id(corpus_pipeline.remove_personal_data(spark, given, ordinary_tables))
+    assert not any(plain_spans(row.text) for row in left.values())
+    assert left[-1].text == "a [SECRET] b db[SECRET][EMAIL] c"
+
+
+def chat_examples(spark, folder):
+    return expand_replies(spark.sql("SELECT 1L conv_id, 0 turn, 'assistant' role, 'x' text"))
+
+
+@pytest.mark.parametrize("query", [personal_data_spans, secret_spans, chat_examples])
+def test_span_searches_and_chat_formatting_send_no_python_to_any_task(
+    spark, folder, capsys, monkeypatch, query
+):
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *_: pytest.fail("code was sent"))
+    result = query(spark, folder)
+    result.write.format("noop").mode("overwrite").save()
+    result.explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
