@@ -2,9 +2,18 @@
 
 from pyspark.sql import SparkSession
 
-from airledger.models import calibration, city_days, drift, imputation, profiles, trials
+from airledger.models import calibration, city_days, drift, gaps, imputation, profiles, trials
 from airledger.plans import corrections, estimates, land, quarantine, typed_days
-from airledger.reports import bucket, cities, ingest, sensors, stations, summaries, visitors
+from airledger.reports import (
+    air_quality,
+    bucket,
+    cities,
+    ingest,
+    sensors,
+    stations,
+    summaries,
+    visitors,
+)
 from airledger.scratch import temporary_tables
 
 REPORTS = {
@@ -55,6 +64,9 @@ REPORTS = {
         stations.station_clusters,
         stations.station_neighbour_agreement,
         stations.clipped_pm25_baseline,
+        air_quality.daily_air_quality_index,
+        air_quality.map_daily_pm25,
+        gaps.fill_station_gaps,
         sensors.sensor_outages,
         sensors.resample_sensor_hourly,
         sensors.stuck_sensor_runs,
