@@ -53,7 +53,7 @@ def rebase(key: Column, old_folder: str, new_folder: str) -> Column:
 
 
 def key_of_scanned_file(root: str) -> Column:
-    """In a file scan below the qualified folder `root`, the key of the file that a row came from."""
+    """In a file scan below the qualified folder `root`, the key of each row's file."""
     path = F.col("_metadata.file_path")
     # Spark percent-encodes paths but leaves `+` alone, which url_decode would turn into a space.
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

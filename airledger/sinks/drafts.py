@@ -30,7 +30,7 @@ def _run_starts(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, int, pa.Buffer]]:
-    """Each run's file, first row, lines and flagged lines, and its bytes as they lie in the batch."""
+    """Each run's file, first row, lines and flagged lines, and its bytes within the batch."""
     starts, lines = _run_starts(batch), batch["line"].cast(pa.large_binary())
     bounds = np.append(starts, len(batch))
     _, offsets, content = lines.buffers()

@@ -81,8 +81,9 @@ def _scan_positions(files: DataFrame, positions: Column, names: Sequence[str]) -
         suits = (F.col("line_ends") == ONLY_LF) & ~F.col("is_large") & ~uri.rlike(_UNSCANNABLE_NAME)
         root = F.left(uri, F.length(uri) - F.length("object_key") - 1)
         files = files.withColumn("root", F.when(suits, root))
-        groups = files.groupBy("root", "positions").agg(F.count("*"), F.sum("size_bytes").alias("b"))
-        groups, room = groups.orderBy(F.desc("b")).take(MOST_SCANS + 1), MOST_SCANNED_FILES
+        volume = F.sum("size_bytes").alias("volume")
+        groups = files.groupBy("root", "positions").agg(F.count("*"), volume)
+        groups, room = groups.orderBy(F.desc("volume")).take(MOST_SCANS + 1), MOST_SCANNED_FILES
         for root, places, n_files, _ in groups[:MOST_SCANS]:
             if root is not None and n_files <= room:
                 is_member = F.col("root").eqNullSafe(root) & (F.col("positions") == F.lit(places))

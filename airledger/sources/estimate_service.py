@@ -118,6 +118,7 @@ class EstimateService:
     def _fetch(self, dates: DataFrame, folder: str) -> None:
         url = with_parameter(self.endpoint, "date", F.col("request_date"))
         sent = self.client.send(dates.withColumn("url", url), TIMEOUT_SECONDS)
-        answers = sent.withColumn("body", F.coalesce(body_text(), "error")).drop("error", "position")
+        body = F.coalesce(body_text(), "error")
+        answers = sent.withColumn("body", body).drop("error", "position")
         judged = parse_answers(answers).select(*answers.columns, "problem")
         judged.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(folder)

@@ -57,7 +57,7 @@ def record_ends(data: bytes, line_ends: str, quoted: bool = False) -> tuple[np.n
 
 
 def record_spans(chunks: Iterable[bytes], line_ends: str, at_start: bool) -> Iterator[Spans]:
-    """The records of bytes that begin with one, holding a chunk and an unfinished record at most."""
+    """The records of bytes that begin with one, holding only a chunk and an unfinished one."""
     rest = b""
     for chunk in filter(None, chunks):
         data = rest + (chunk.removeprefix(codecs.BOM_UTF8) if at_start else chunk)

@@ -39,7 +39,8 @@ def scripted(clock: FakeClock, answers: list[tuple], worth_asking=None, **option
     """A service that gives `answers` in turn, and its server."""
     calls = clock.path.with_name("calls")
     server = FakeServer(calls, lambda _: answers[len(list(calls.iterdir())) - 1])
-    client = Client(server, connections=1, backoff=Backoff(2, 60, clock.now, clock.sleep), **options)
+    backoff = Backoff(2, 60, clock.now, clock.sleep)
+    client = Client(server, connections=1, backoff=backoff, **options)
     return EstimateService("https://estimates.example.invalid/v1", client, worth_asking), server
 
 
