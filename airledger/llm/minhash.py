@@ -4,11 +4,14 @@
 2. Sets that agree in a band of samples share a bucket. Only keys and ids are shuffled for that.
 3. Each member meets its bucket's hub, which joins a crowd of near copies in linear work. Then only
    members that are still in different groups meet, in blocks that any task can take.
-4. A meeting is the XOR of two odd sketches. The few pairs that pass are confirmed on their full
-   sets, so no link is ever false. `Sketching.miss_chance` bounds the chance of missing one.
+4. A meeting is the XOR of two odd sketches. Full sets are fetched only for members that pass it
+   with some partner, and confirm each link, so none is false. `Sketching.miss_chance` bounds the
+   chance of missing one.
+
+Pairs never leave a task. It returns the members that passed, or just enough links to connect them.
 """
 
-import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -18,23 +21,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import Batches, map_texts
+from airledger.llm.batches import Batches, map_texts, run_starts
 from airledger.llm.columns import whole_text
-from airledger.llm.shingles import Similarity, overlap, shingle_sets
+from airledger.llm.shingles import Similarity, shingle_sets
 from airledger.llm.sketches import Sketching, differing_bits
 from airledger.llm.vectors import as_lists
 from airledger.operators.components import connected_components
 from airledger.operators.lookup import Lookup
 from airledger.scratch import materialize, materialize_counting, scratch_folder, temporary_tables
-from airledger.tasks import parallelism
 
-# About so many sketches of each side meet in one cell.
-BLOCK_SKETCHES = 512
-# About so many bytes of full sets, and so many pairs, are confirmed in one cell.
-CELL_BYTES = 16 * 2**20
-CELL_PAIRS = 500_000
+# Each side of a cell has about so many members, with about so many shingles, at most.
+BLOCK_MEMBERS = 1024
+BLOCK_SHINGLES = 2**19
+
+Cell = dict[str, np.ndarray]
 
-_PAIR = "a bigint, b bigint"
 _SKETCHED = "size bigint, fingerprint binary, sketch binary, buckets array<bigint>"
 
 
@@ -42,8 +43,8 @@ def _sketch(similarity: Similarity, sketching: Sketching, texts: pa.Array) -> li
     sets = shingle_sets(texts, similarity.words)
     sketches, buckets = [], []
     # Samples outweigh short texts, so a chunk of many is sampled in parts.
-    for at in range(0, len(sets), BLOCK_SKETCHES):
-        samples = sketching.samples(sets[at : at + BLOCK_SKETCHES])
+    for at in range(0, len(sets), BLOCK_MEMBERS):
+        samples = sketching.samples(sets[at : at + BLOCK_MEMBERS])
         sketches += [sketch.tobytes() for sketch in sketching.odd_sketches(samples)]
         buckets.append(sketching.band_keys(samples))
     fingerprints = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
@@ -63,21 +64,22 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _with_hubs(members: DataFrame) -> DataFrame:
     """Add each bucket's `hub`: its member in the most buckets, so a crowd's least edited one."""
     degrees = Lookup.of(members.groupBy("node").agg(F.count("*").alias("degree")))
-    hub = F.max(F.struct("degree", "node"))["node"].alias("hub")
-    hubs = degrees.attach(members, "node").groupBy("bucket").agg(hub)
+    hub = F.max_by("node", F.shiftleft("degree", 48) + F.shiftrightunsigned(F.xxhash64("node"), 16))
+    hubs = degrees.attach(members, "node").groupBy("bucket").agg(hub.alias("hub"))
     return Lookup.of(hubs).attach(members, "bucket").where("node != hub")
 
 
-def _seat(contest: Column, node: Column, label: Column, is_left: bool) -> Column:
-    fields = {"contest": contest, "node": node, "label": label, "is_left": F.lit(is_left)}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _seat(contest: str, node: str, label: Column, is_left: bool) -> Column:
+    """A place on one side of a contest, in which each left seat meets each right one."""
+    values = F.col(contest), F.col("hub"), F.col(node), label, F.lit(is_left)
+    names = "contest", "hub", "node", "label", "is_left"
+    return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
 
 def _around_hubs(members: DataFrame) -> DataFrame:
     """Seats for one contest between each hub and the members of all its buckets."""
-    hub, node = F.col("hub"), F.col("node")
-    seats = F.array(_seat(hub, hub, hub, is_left=True), _seat(hub, node, node, is_left=False))
-    return members.select(F.inline(seats)).distinct()
+    left, right = (_seat("hub", name, F.col(name), name == "hub") for name in ("hub", "node"))
+    return members.select(F.inline(F.array(left, right))).distinct()
 
 
 def _between_groups(members: DataFrame, groups: Lookup) -> DataFrame:
@@ -85,39 +87,22 @@ def _between_groups(members: DataFrame, groups: Lookup) -> DataFrame:
     members = groups.attach(members, "node")
     members = groups.attach(members, "hub", node="hub", label="hub_label")
     label = F.coalesce("label", "node")
-    left, right = (_seat(F.col("bucket"), F.col("node"), label, side) for side in (True, False))
+    left, right = (_seat("bucket", "node", label, is_left) for is_left in (True, False))
     is_outside = label != F.coalesce("hub_label", "hub")
-    return members.select(F.inline(F.array_compact(F.array(F.when(is_outside, left), right))))
-
+    seats = F.when(is_outside, F.array(left, right)).otherwise(F.array(right))
+    return members.select(F.inline(seats))
 
-def _sides(seats: pa.ListArray) -> list[tuple[np.ndarray, ...]]:
-    """For each cell the nodes, labels and sketches of one side."""
-    flat, offsets = seats.flatten(), seats.offsets.to_numpy()
-    sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint64)
-    nodes, labels = flat.field("node").to_numpy(), flat.field("label").to_numpy()
-    columns = nodes, labels, sketches.reshape(len(flat), -1)
-    return [tuple(values[a:b] for values in columns) for a, b in pairwise(offsets - offsets[0])]
 
+def _in_cells(seats: DataFrame, facts: DataFrame, weight: Column) -> DataFrame:
+    """Seats with the `facts` of their nodes, sorted into cells that are dealt over the tasks.
 
-def _verify_cells(most_differing: int, batches: Batches) -> Batches:
-    """The pairs of each cell that are in different groups and whose sketches are close enough."""
-    for batch in filter(len, batches):
-        for left, right in zip(_sides(batch["lefts"]), _sides(batch["rights"])):
-            (node_a, label_a, sketch_a), (node_b, label_b, sketch_b) = left, right
-            is_close = differing_bits(sketch_a, sketch_b) <= most_differing
-            at_a, at_b = np.nonzero(is_close & (label_a[:, None] != label_b))
-            if len(at_a):
-                ends = node_a[at_a], node_b[at_b]
-                yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})
-
-
-def _verified(seats: DataFrame, nodes: DataFrame, most_differing: int) -> DataFrame:
-    """The distinct pairs of a left and a right seat of one contest that pass the sketch test."""
-    seats, is_left = materialize(seats), F.col("is_left")
-    sides = F.array(*(F.ceil(F.count_if(side) / BLOCK_SKETCHES) for side in (is_left, ~is_left)))
+    Each side of a contest is split into blocks whose `weight` is about 1, and a cell holds one left
+    and one right block. So no contest is too large for a task.
+    """
+    is_left = F.col("is_left")
+    sides = F.array(*(F.ceil(F.sum(weight * side.cast("int"))) for side in (is_left, ~is_left)))
     grids = seats.groupBy("contest").agg(sides.alias("blocks")).where("array_min(blocks) > 0")
-    seats = Lookup.of(grids).attach(seats, "contest", "inner")
-    seats = seats.join(nodes.select("node", "sketch").hint("merge"), "node")
+    seats = Lookup.of(grids).attach(seats, "contest", "inner").join(facts.hint("merge"), "node")
 
     def blocks(side: int, is_own: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")[side]))
@@ -125,63 +110,111 @@ def _verified(seats: DataFrame, nodes: DataFrame, most_differing: int) -> DataFr
         return F.explode(F.when(is_own, own).otherwise(every))
 
     seats = seats.withColumn("down", blocks(0, is_left)).withColumn("across", blocks(1, ~is_left))
-    seat = F.struct("node", "label", "sketch")
-    cells = seats.groupBy("contest", "down", "across").agg(
-        F.collect_list(F.when(is_left, seat)).alias("lefts"),
-        F.collect_list(F.when(~is_left, seat)).alias("rights"),
-    )
-    verify = partial(_verify_cells, most_differing)
-    return cells.select("lefts", "rights").mapInArrow(verify, _PAIR).distinct()
-
-
-def _confirm_cell(similarity: Similarity, pairs: pa.Table, sets: pa.Table) -> pa.Table:
-    """Links among a cell's pairs. A pair that earlier links connect already is passed over."""
-    shingles = {
-        node: np.frombuffer(stored.as_buffer(), np.uint64)
-        for node, stored in zip(sets["node"].to_pylist(), sets["shingles"])
-    }
-    parent, links = {node: node for node in shingles}, []
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
-        return node
+    cell = F.xxhash64("contest", "down", "across").alias("cell")
+    seats = seats.select(cell, "hub", "label", "is_left", *facts.columns)
+    return seats.repartition("cell").sortWithinPartitions("cell")
 
-    for a, b in zip(pairs["a"].to_numpy().tolist(), pairs["b"].to_numpy().tolist()):
-        if root(a) != root(b):
-            needed = similarity.needed_overlap(len(shingles[a]), len(shingles[b]))
-            if overlap(shingles[a], shingles[b]) >= needed:
-                parent[root(a)] = root(b)
-                links.append({"a": a, "b": b})
-    return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
+def _cells(batches: Batches) -> Iterator[Cell]:
+    """The columns of each cell's seats, which may have come in several batches."""
+    held = {}
+    for batch in filter(len, batches):
+        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        rows |= {name: np.concatenate([values, rows[name]]) for name, values in held.items()}
+        starts = run_starts(rows["cell"])
+        for start, stop in pairwise(starts):
+            yield {name: values[start:stop] for name, values in rows.items()}
+        held = {name: values[starts[-1] :] for name, values in rows.items()}
+    if held:
+        yield held
+
+
+def _meet(cell: Cell, most_differing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A cell's left and right seats, and which two are in different groups with close sketches."""
+    lefts, rights = np.flatnonzero(cell["is_left"]), np.flatnonzero(~cell["is_left"])
+    sketches = np.frombuffer(b"".join(cell["sketch"]), np.uint64).reshape(len(cell["node"]), -1)
+    is_close = differing_bits(sketches[lefts], sketches[rights]) <= most_differing
+    return lefts, rights, is_close & (cell["label"][lefts, None] != cell["label"][rights])
+
+
+def _verify(most_differing: int, names: list[str], batches: Batches) -> Batches:
+    """The columns `names` of the seats that pass the sketch test with some partner."""
+
+    def joined(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        return pa.record_batch([np.concatenate(values) for values in zip(*parts)], names)
+
+    found = []
+    for cell in _cells(batches):
+        lefts, rights, passes = _meet(cell, most_differing)
+        passed = np.concatenate([lefts[passes.any(axis=1)], rights[passes.any(axis=0)]])
+        found.append([cell[name][passed] for name in names])
+        if len(found) == BLOCK_MEMBERS:
+            yield joined(found)
+            found = []
+    if found:
+        yield joined(found)
+
+
+def _are_linked(shingles: np.ndarray, others: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Whether a sorted set is similar enough to each of some others, which are given as bytes."""
+    sizes = np.fromiter(map(len, others), np.int64) // shingles.itemsize
+    probes = np.frombuffer(b"".join(others), np.uint64)
+    is_shared = shingles.take(np.searchsorted(shingles, probes), mode="clip") == probes
+    overlaps = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return overlaps >= similarity.needed_overlap(len(shingles), sizes)
+
+
+def _confirm(most_differing: int, similarity: Similarity, batches: Batches) -> Batches:
+    """Links on full sets, one for each two groups of a cell that they join."""
+    for cell in _cells(batches):
+        lefts, rights, passes = _meet(cell, most_differing)
+        nodes, groups, links = cell["node"], cell["label"].copy(), []
+        for left, partners in zip(lefts, passes):
+            partners = rights[partners & (groups[rights] != groups[left])]
+            if not len(partners):
+                continue
+            shingles = np.frombuffer(cell["shingles"][left], np.uint64)
+            linked = partners[_are_linked(shingles, cell["shingles"][partners], similarity)]
+            joined, firsts = np.unique(groups[linked], return_index=True)
+            groups[np.isin(groups, joined)] = groups[left]
+            links += [(nodes[left], node) for node in nodes[linked[firsts]]]
+        if links:
+            yield pa.record_batch(list(np.array(links).T), ["a", "b"])
+
+
+def _links(
+    seats: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    most_differing: int,
+) -> DataFrame:
+    """Links `a`, `b` that join every two groups with similar seats on opposite sides of a contest.
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect whatever those of `pairs` do whose full sets are similar enough.
-
-    Pairs are dealt over a grid by both their ends. A set goes once to each cell that needs it, so
-    one with a great many partners is copied no more often than the grid is wide and high.
+    The seats that pass the sketch test meet again by hub. So a member of a crowd has its set sent
+    once, and not once for each of the many buckets that the crowd shares.
     """
-    pairs, counts = materialize_counting(pairs)
+    sketches = nodes.select("node", "version", "size", "sketch")
+    cells = _in_cells(materialize(seats), sketches, F.lit(1 / BLOCK_MEMBERS))
+    kept = cells.select("hub", "node", "version", "size", "label", "is_left").schema
+    passed = cells.mapInArrow(partial(_verify, most_differing, kept.names), kept).distinct()
+    passed, counts = materialize_counting(passed)
     if not counts["rows"]:
-        return pairs
-    ends = F.explode(F.array("a", "b")).alias("node")
+        return passed.select("hub", "node").toDF("a", "b")
+
+    wanted = Lookup.of(passed.select("node", "version").distinct())
     sets = map_texts(
-        Lookup.of(pairs.select(ends).distinct()).attach(texts, "node", "semi"),
+        wanted.attach(texts, ["node", "version"], "semi"),
         lambda chunk: [[shingles.tobytes() for shingles in shingle_sets(chunk, similarity.words)]],
         "shingles binary",
         keep=["node"],
     )
-    sets, sizes = materialize_counting(sets, bytes=F.sum(F.length("shingles")))
-    # The first is enough where sets have many partners, the second where they have few.
-    by_sets = 2 * sizes["bytes"] / CELL_BYTES
-    by_bytes = min(by_sets, math.sqrt(by_sets * counts["rows"] / sizes["rows"]))
-    side = math.ceil(max(by_bytes, max(counts["rows"] / CELL_PAIRS, parallelism(pairs)) ** 0.5))
-
-    cell = (F.pmod(F.xxhash64("a"), side) * side + F.pmod(F.xxhash64("b"), side)).alias("cell")
-    needed = pairs.select(cell, ends).distinct().join(sets.hint("merge"), "node")
-    cells = pairs.select(cell, "a", "b").groupBy("cell").cogroup(needed.groupBy("cell"))
-    return materialize(cells.applyInArrow(lambda a, b: _confirm_cell(similarity, a, b), _PAIR))
+    facts = wanted.attach(sketches, ["node", "version"], "semi").select("node", "sketch")
+    facts = facts.join(sets.dropDuplicates(["node"]).hint("merge"), "node")
+    weight = F.greatest(F.lit(1 / BLOCK_MEMBERS), F.least(F.col("size") / BLOCK_SHINGLES, F.lit(1)))
+    cells = _in_cells(passed.withColumn("contest", F.col("hub")), facts, weight)
+    confirm = partial(_confirm, most_differing, similarity)
+    return materialize(cells.mapInArrow(confirm, "a bigint, b bigint"))
 
 
 def _groups(documents: DataFrame, similarity: Similarity, sketching: Sketching) -> DataFrame:
@@ -190,29 +223,24 @@ def _groups(documents: DataFrame, similarity: Similarity, sketching: Sketching)
         F.xxhash64(whole_text()).alias("version"),
         whole_text().alias("text"),
     )
-    sketch = partial(_sketch, similarity, sketching)
-    rows = materialize(map_texts(texts, sketch, _SKETCHED, keep=["node", "version"]))
+    rows = map_texts(texts, partial(_sketch, similarity, sketching), _SKETCHED, ["node", "version"])
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    # An id stands for one of its texts, and of the ids with one set the least stands for all.
+    # One row stands for an id, and of the ids with one set the least stands for all.
     usable = rows.where("node IS NOT NULL AND size > 0")
-    ids = usable.groupBy("node").agg(F.min(F.struct("version", "fingerprint")).alias("text"))
-    ids = materialize(ids.select("node", "text.*"))
+    ids = usable.groupBy("node").agg(F.min(F.struct("version", "row", "fingerprint")).alias("own"))
+    ids = materialize(ids.select("node", "own.row", "own.fingerprint"))
     equals = ids.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     ids = Lookup.of(equals.where("n > 1").drop("n")).attach(ids, "fingerprint")
-    copies = ids.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    standing = ids.where("first IS NULL OR node = first").select("node", "version")
-    idle = Lookup.of(usable.select("node", "version").subtract(standing))
-    nodes, texts = (idle.attach(table, ["node", "version"], "anti") for table in (usable, texts))
-    texts = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-
-    most_differing = sketching.most_differing(similarity.percent / 100)
-
-    def links(seats: DataFrame) -> DataFrame:
-        return _confirmed(_verified(seats, nodes, most_differing), texts, similarity)
-
-    members = _with_hubs(_shared_buckets(nodes.dropDuplicates(["node"])))
-    near = links(_around_hubs(members))
-    further = links(_between_groups(members, Lookup.of(connected_components(near))))
+    copies = ids.where("node != first").select("first", "node")
+    standing = ids.where("first IS NULL OR node = first").select("row").hint("merge")
+    idle = Lookup.of(usable.select("row").join(standing, "row", "anti"))
+    nodes = idle.attach(usable, "row", "anti")
+
+    terms = nodes, texts, similarity, sketching.most_differing(similarity.percent / 100)
+    members = _with_hubs(_shared_buckets(nodes))
+    near = _links(_around_hubs(members), *terms)
+    further = _links(_between_groups(members, Lookup.of(connected_components(near))), *terms)
 
     labels = materialize(connected_components(near.union(further).union(copies)))
     least = Lookup.of(labels.groupBy("label").agg(F.min("node").alias("least")))

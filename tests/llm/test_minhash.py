@@ -61,8 +61,8 @@ def test_pairs_at_the_threshold_share_bands_and_pass_where_half_similar_ones_do_
 def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, is_cramped):
     if is_cramped:
         monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
-        monkeypatch.setattr(minhash, "BLOCK_SKETCHES", 5)
-        monkeypatch.setattr(minhash, "CELL_PAIRS", 20)
+        monkeypatch.setattr(minhash, "BLOCK_MEMBERS", 16)
+        monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 500)
     rng, chain = random.Random(0), [prose(1, 100)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 4))
