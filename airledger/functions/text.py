@@ -1,13 +1,8 @@
 """Text cells: reading values from them, and writing them as CSV."""
 
-from collections.abc import Callable
-from urllib.parse import quote
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.csv_format import READ_OPTIONS
-
 _DECIMAL_SHAPE = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -35,24 +30,6 @@ def decimal_number(text: Column) -> Column:
     return F.when(is_decimal(F.trim(text)), text.try_cast("double"))
 
 
-def csv_cells(record: Column, width: int) -> Column:
-    """The first `width` cells of one CSV record, as an array. Empty and missing ones are null."""
-    schema = ", ".join(f"c{at} string" for at in range(width))
-
-    def parsed(text: Column, finish: Callable[[Column], Column]) -> Column:
-        # Bound to a variable, the record is parsed once however many cells are taken from it.
-        row = F.array(F.from_csv(text, schema, READ_OPTIONS))
-        return F.transform(row, lambda r: finish(F.array(*(r[f"c{n}"] for n in range(width)))))[0]
-
-    # from_csv would stop at U+FFFF and may drop a leading U+FEFF, so those travel in disguise.
-    disguised = record
-    for character in "%+\uffff\ufeff":
-        disguised = F.replace(disguised, F.lit(character), F.lit(quote(character)))
-    restored = parsed(disguised, lambda cells: F.transform(cells, lambda x: F.url_decode(x)))
-    is_awkward = record.contains("\uffff") | record.startswith("\ufeff")
-    return F.when(is_awkward, restored).otherwise(parsed(record, lambda cells: cells))
-
-
 def csv_line(cells: Column) -> Column:
     """An array of text cells as one CSV record. Null is written as nothing."""
 

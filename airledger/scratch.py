@@ -68,6 +68,11 @@ def materialize(table: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(table.schema).parquet(literal(folder))
 
 
+def held_in_plan(table: DataFrame) -> DataFrame:
+    """Like `materialize`, for a table that is known to be small. Filters on it then need no job."""
+    return table.sparkSession.createDataFrame(table.toArrow())
+
+
 def materialize_counting(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and compute `rows` and the given aggregates in the same pass."""
     observation = Observation()

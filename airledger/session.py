@@ -1,5 +1,8 @@
 """The Spark session that the command line uses. The library works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +27,14 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for one call, where Spark has no option for that."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -10,18 +10,19 @@ import datetime
 import io
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airledger.csv_format import NULL_FOLDER_VALUE, WRITE_OPTIONS
 from airledger.functions.text import column
 from airledger.operators.lookup import Lookup
 from airledger.scratch import materialize_counting, temporary_tables
+from airledger.session import setting
 from airledger.sinks.drafts import draft_parts, publish_draft
 from airledger.storage import OwnFolder, list_folder, qualify
 from airledger.tasks import Records, map_records, parallelism
@@ -51,16 +52,6 @@ class _Target:
         return [self.spellings.get(name, name) for name in names]
 
 
-@contextmanager
-def _minding_case(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
-
-
 def _commit_from_driver(rows: DataFrame, target: _Target) -> Written:
     """Write with Spark's writer. The tasks that write also count, so nothing is counted twice."""
     day = F.when(F.lit(target.by[0] == "date"), F.struct("date"))
@@ -73,7 +64,8 @@ def _commit_from_driver(rows: DataFrame, target: _Target) -> Written:
     )
     names, by = target.spelled(rows.columns), target.spelled(target.by)
     has_twin = sum(name.lower() in map(str.lower, by) for name in names) > len(by)
-    with _minding_case(rows.sparkSession) if has_twin else nullcontext():
+    minding_case = setting(rows.sparkSession, "spark.sql.caseSensitive", "true")
+    with minding_case if has_twin else nullcontext():
         writer = rows.toDF(*names).write.partitionBy(*by)
         writer = writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
         writer.save(target.root, target.format, mode="append" if target.append else "overwrite")

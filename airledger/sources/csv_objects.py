@@ -6,15 +6,17 @@ they are, and `from_csv` makes cells of them. A byte-order mark and blank lines
 bytes that aren't UTF-8 read as U+FFFD.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.text import csv_cells, non_empty
+from airledger.csv_format import READ_OPTIONS
+from airledger.functions.text import non_empty
 from airledger.sources.records import ANY_LINE_END, Spans, record_array, record_spans
 from airledger.storage import codec_of, open_content, open_unbuffered, read_chunks
 from airledger.tasks import extended, share_out_by_volume
@@ -78,7 +80,7 @@ def _pieces(files: DataFrame, carried: Sequence[str]) -> DataFrame:
     sources = ["uri", "size_bytes", "line_ends", "head", "has_more"]
     pieces = files.select(*carried, *sources, F.inline_outer("pieces"))
     size = F.coalesce(F.col("stop") - F.col("start"), "size_bytes")
-    return share_out_by_volume(pieces, size, "uri", "start")
+    return share_out_by_volume(pieces, size)
 
 
 def read_whole_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -87,32 +89,53 @@ def read_whole_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return _records(files.select(*carried, "uri"), carried)
 
 
+def with_cells(
+    records: DataFrame, widths: Collection[int], width: Column | None = None
+) -> DataFrame:
+    """Add the array of each `record`'s first `cells`; empty and missing ones are null.
+
+    There are as many as the one number in `widths` says, or as each row's `width` among them does.
+    """
+    is_rounded = len(widths) > _MOST_WIDTHS
+    widths = sorted({1 << (n - 1).bit_length() for n in widths} if is_rounded else widths)
+
+    # from_csv would stop at U+FFFF and may drop a leading U+FEFF, so those travel in disguise.
+    record = disguised = F.col("record")
+    for character in "%+\uffff\ufeff":
+        disguised = F.replace(disguised, F.lit(character), F.lit(quote(character)))
+    is_awkward = record.contains("\uffff") | record.startswith("\ufeff")
+    text = F.when(F.col("is_awkward"), disguised).otherwise(record)
+
+    parsed, choices = {}, []
+    for narrower, n in zip([0, *widths], widths):
+        row = F.from_csv(text, ", ".join(f"c{at} string" for at in range(n)), READ_OPTIONS)
+        fields = (f"parsed{n}.c{at}" for at in range(n))
+        cells = F.array(*(F.expr(f"if(is_awkward, url_decode({x}), {x})") for x in fields))
+        if len(widths) > 1:
+            row, cells = (F.when(width.between(narrower + 1, n), x) for x in (row, cells))
+        parsed[f"parsed{n}"] = row
+        choices.append(cells)
+    cells = F.slice(F.coalesce(*choices), 1, width) if is_rounded else F.coalesce(*choices)
+    rows = records.withColumn("is_awkward", is_awkward).withColumns(parsed)
+    return rows.select(*records.columns, cells.alias("cells"))
+
+
 def read_records(
-    files: DataFrame, carry: Sequence[str] = (), width: Column | None = None
+    files: DataFrame, carry: Sequence[str] = (), width: Column | int | None = None
 ) -> DataFrame:
     """The records of inspected files: `object_key`, those in `carry`, `row_no`, `record`, `cells`.
 
     The header is row 0. Only a file's first `width` cells are made, by default as many as its
-    header has; empty and missing ones are null. A piece's rows stay together and in order until
-    the next shuffle.
+    header has. A piece's rows stay together and in order until the next shuffle.
     """
-    width = F.size("header") if width is None else width
-    files = files.withColumn("n_cells", F.greatest(width, F.lit(1)))
-    widths = {n for (n,) in files.select("n_cells").distinct().collect()} or {1}
-    record, n_cells = F.col("record"), F.col("n_cells")
-    if len(widths) <= _MOST_WIDTHS:
-        parsed = {n: csv_cells(record, n) for n in widths}
-    else:
-        widths = {1 << (n - 1).bit_length() for n in widths}
-        parsed = {n: F.slice(csv_cells(record, n), 1, n_cells) for n in widths}
-    *narrower, widest = sorted(parsed)
-    cells = reduce(
-        lambda wider, n: F.when(n_cells <= n, parsed[n]).otherwise(wider),
-        reversed(narrower),
-        parsed[widest],
-    )
-    carried = ["object_key", *carry, "n_cells"]
-    return _records(_pieces(files, carried), carried).withColumn("cells", cells).drop("n_cells")
+    carried = ["object_key", *carry]
+    if isinstance(width, int):
+        return with_cells(_records(_pieces(files, carried), carried), [max(width, 1)])
+    width = F.greatest(F.size("header") if width is None else width, F.lit(1))
+    files, carried = files.withColumn("n_cells", width), [*carried, "n_cells"]
+    widths = files.agg(F.collect_set("n_cells")).first()[0] or [1]
+    records = _records(_pieces(files, carried), carried)
+    return with_cells(records, widths, F.col("n_cells")).drop("n_cells")
 
 
 def count_rows(files: DataFrame) -> DataFrame:

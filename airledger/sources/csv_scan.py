@@ -10,7 +10,7 @@ other line ends, keep every cell and row, so the remaining files reach the same
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from airledger.csv_format import JOB_COLUMNS, READ_OPTIONS, SOURCE_FILE
 from airledger.functions.keys import is_two_levels_down, key_of_scanned_file
 from airledger.functions.text import column, is_bigint, is_decimal
 from airledger.problems import report_problems
+from airledger.session import setting
 from airledger.sources.csv_objects import distinct_names, position_of, read_records
 from airledger.sources.inspection import SPLIT_BYTES, inspect_files
 from airledger.sources.objects import list_objects
@@ -31,6 +32,8 @@ from airledger.storage import literal, pattern_root, qualify
 MOST_SCANNED_FILES = 500_000
 MOST_SCANS = 8
 
+# By default Spark starts a task for every path that it is given, just to look it up.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # File names that Spark's reader passes over, or that Hadoop takes for the start of a URI.
 _UNSCANNABLE_NAME = r"/(?:[_.][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\z"
 
@@ -66,33 +69,43 @@ def scan_tree(
 def _scan_group(spark: SparkSession, root: str, positions: list[int], uris: list[str]) -> DataFrame:
     schema = ", ".join(f"c{at} string" for at in range(max([0, *positions]) + 1))
     reader = spark.read.options(**READ_OPTIONS, lineSep=ONLY_LF, recursiveFileLookup=True)
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        rows = reader.csv(list(map(literal, uris)), schema)
     cells = [F.col(f"c{at}") if at >= 0 else F.lit(None).cast("string") for at in positions]
-    return reader.csv(list(map(literal, uris)), schema).select(*cells, key_of_scanned_file(root))
-
-
-def _scan_positions(files: DataFrame, positions: Column, names: Sequence[str]) -> DataFrame:
-    """The data rows of inspected files: each file's cells at its `positions`, and `_input_file`.
-
-    Files that keep the wanted cells in the same places share a scan, the largest groups first.
-    """
-    files, parts = files.withColumn("positions", positions.cast("array<int>")), []
-    if "uri" in files.columns:
-        uri = F.col("uri")
-        suits = (F.col("line_ends") == ONLY_LF) & ~F.col("is_large") & ~uri.rlike(_UNSCANNABLE_NAME)
-        root = F.left(uri, F.length(uri) - F.length("object_key") - 1)
-        files = files.withColumn("root", F.when(suits, root))
-        volume = F.sum("size_bytes").alias("volume")
-        groups = files.groupBy("root", "positions").agg(F.count("*"), volume)
-        groups, room = groups.orderBy(F.desc("volume")).take(MOST_SCANS + 1), MOST_SCANNED_FILES
-        for root, places, n_files, _ in groups[:MOST_SCANS]:
-            if root is not None and n_files <= room:
-                is_member = F.col("root").eqNullSafe(root) & (F.col("positions") == F.lit(places))
-                uris = files.where(is_member).select("uri").toArrow()["uri"].to_pylist()
-                parts.append(_scan_group(files.sparkSession, root, places, uris))
-                files, room = files.where(~is_member), room - n_files
-    if not parts or len(parts) < len(groups):
-        records = read_records(files, ["positions"], F.array_max("positions") + 1)
-        cells = [F.get("cells", F.col("positions")[index]) for index in range(len(names))]
+    return rows.select(*cells, key_of_scanned_file(root))
+
+
+def _scan_groups(files: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """A scan for each group of files with equal `positions` that Spark's reader suits; the rest."""
+    if "uri" not in files.columns:
+        return [], files
+    uri, scans, room = F.col("uri"), [], MOST_SCANNED_FILES
+    suits = (F.col("line_ends") == ONLY_LF) & ~F.col("is_large") & ~uri.rlike(_UNSCANNABLE_NAME)
+    root = F.left(uri, F.length(uri) - F.length("object_key") - 1)
+    for _ in range(MOST_SCANS):
+        if not (group := files.where(suits).select(root, "positions").first()):
+            break
+        is_member = suits & (root == group[0]) & (F.col("positions") == F.lit(group[1]))
+        uris = [row.uri for row in files.where(is_member).select(uri).take(room + 1)]
+        if len(uris) > room:
+            break
+        scans.append(_scan_group(files.sparkSession, *group, uris))
+        files, room = files.where(~is_member), room - len(uris)
+    return scans, files
+
+
+def _scan_positions(
+    files: DataFrame, positions: Column | list[int], names: Sequence[str]
+) -> DataFrame:
+    """The data rows of inspected files: each file's cells at its `positions`, and `_input_file`."""
+    parts, rest = _scan_groups(files.withColumn("positions", F.lit(positions).cast("array<int>")))
+    if not parts or not rest.isEmpty():
+        if isinstance(positions, list):
+            records = read_records(rest, width=max(positions, default=0) + 1)
+        else:
+            records = read_records(rest, ["positions"], F.array_max("positions") + 1)
+            positions = F.col("positions")
+        cells = [F.get("cells", positions[index]) for index in range(len(names))]
         parts.append(records.where(F.col("row_no") > 0).select(*cells, "object_key"))
     return reduce(DataFrame.union, [part.toDF(*names, SOURCE_FILE) for part in parts])
 
@@ -118,7 +131,6 @@ class Uploads:
 
     files: DataFrame
     header: list[str]
-    file_count: int
 
     @classmethod
     def of(
@@ -126,7 +138,7 @@ class Uploads:
     ) -> "Uploads":
         """Read the start of each object, and fail with the names of those whose header is odd.
 
-        `file_count` counts the files with data rows. Without any file, `usual_header` stands in.
+        Without any file, `usual_header` stands in.
         """
         files = inspect_files(
             objects,
@@ -136,15 +148,13 @@ class Uploads:
             number_rows=False,
             trust_lf=True,
         ).where(F.size("header") > 0)
-        least, greatest, file_count = files.agg(
-            F.min("header"), F.max("header"), F.count("first_row")
-        ).first()
-        if least != greatest:
+        (header,) = files.select("header").first() or [usual_header]
+        if not files.where(F.col("header") != F.lit(header).cast("array<string>")).isEmpty():
             headers = files.groupBy("header").count()
             common = headers.orderBy(F.desc("count"), "header").first().header
             odd = files.where(F.col("header") != F.lit(common)).select("object_key", "header")
             report_problems(odd, f"files whose header is not {common}", strict=True)
-        return cls(files, least or usual_header, file_count)
+        return cls(files, header)
 
     @classmethod
     def two_levels_below(
@@ -153,6 +163,11 @@ class Uploads:
         """The files that `root/*/*` picks up."""
         return cls.of(two_level_objects(list_objects(spark, root)), usual_header, split_bytes)
 
+    @cached_property
+    def file_count(self) -> int:
+        """The number of files with data rows."""
+        return self.files.where(F.isnotnull("first_row")).count()
+
     @property
     def columns(self) -> list[str]:
         """Working names, which Spark can tell from each other and from those that jobs add."""
@@ -166,7 +181,7 @@ class Uploads:
 
     def rows(self) -> DataFrame:
         """The files' data rows as text under `columns`, with their file's key in `_input_file`."""
-        return _scan_positions(self.files, F.lit(list(range(len(self.header)))), self.columns)
+        return _scan_positions(self.files, list(range(len(self.header))), self.columns)
 
 
 def scan_two_levels(

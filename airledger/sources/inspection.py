@@ -13,18 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.problems import report_problems
-from airledger.scratch import materialize, materialize_counting
-from airledger.sources.objects import data_objects
+from airledger.scratch import held_in_plan, materialize
+from airledger.sources.objects import FEW_OBJECTS, data_objects
 from airledger.sources.records import ANY_LINE_END, ONLY_LF, Spans, record_ends
 from airledger.storage import COMPRESSED_SUFFIXES, open_content, open_unbuffered, read_chunks
-from airledger.tasks import (
-    Records,
-    extended,
-    map_records,
-    parallelism,
-    share_out,
-    share_out_by_volume,
-)
+from airledger.tasks import Records, extended, map_records, parallelism, share_out_by_volume
 
 # A file larger than this is read in pieces, by many tasks.
 SPLIT_BYTES = 64 * 2**20
@@ -32,7 +25,7 @@ SPLIT_BYTES = 64 * 2**20
 PEEK_BYTES = 8 * 2**10
 
 # Pieces are smaller than the largest whole file, so that they spread evenly over the tasks.
-_PIECES_PER_SPLIT = 4
+_PIECES_PER_SPLIT = 8
 _PIECES_TYPE = "array<struct<start: bigint, stop: bigint, first_row_no: bigint>>"
 _FINDINGS = f"""
     header array<string>, header_line string, first_row array<string>, has_only_lf boolean,
@@ -92,7 +85,9 @@ def _inspect(files: Records, check_encoding: bool, keep_heads: bool) -> Records:
                 file["is_utf8"] = _is_utf8(itertools.chain([file["head"]], rest))
             elif not _is_utf8([file["head"]], is_whole=False):
                 file["is_utf8"] = False
-        yield file if keep_heads and uri else file | {"head": None, "has_more": True}
+        if not (keep_heads and uri):
+            file |= {"head": None, "has_more": True}
+        yield file if keep_heads else file | {"first_row": file["first_row"] and []}
 
 
 def _read_block(file: BinaryIO, start: int, stop: int) -> tuple[bytes, int]:
@@ -170,7 +165,7 @@ def _cut(large: DataFrame, block_bytes: int, check_encoding: bool, number_rows:
         "object_key", "uri", "size_bytes", "line_ends", F.explode(starts).alias("start")
     ).withColumn("stop", F.least(F.col("start") + step, "size_bytes"))
     scan = partial(_scan_blocks, check_encoding=check_encoding, number_rows=number_rows)
-    scanned = map_records(share_out_by_volume(blocks, step, "uri", "start"), scan, _BLOCK_SCHEMA)
+    scanned = map_records(share_out_by_volume(blocks, step), scan, _BLOCK_SCHEMA)
     files = scanned.groupBy("object_key", "size_bytes").agg(
         F.bool_and("is_utf8").alias("is_utf8"),
         F.sort_array(F.collect_list(F.struct("start", "outcomes"))).alias("blocks"),
@@ -200,11 +195,14 @@ def inspect_files(
 
     check_encoding: read every byte. Otherwise `is_utf8` is null unless a file's start settles it.
     keep_bodies: store the bodies, or the start of each file, so that they aren't fetched again.
+        Otherwise `first_row` is stored without its cells, too.
     number_rows: count the records of large files. Otherwise their row numbers rise with gaps.
     trust_lf: take a file whose first lines all end in LF to have no other line end, as Spark's
         reader must. Otherwise LF, CRLF and CR each end a record anywhere.
     """
     size = F.col("size_bytes")
+    is_little = not keep_bodies and len(objects.select().take(FEW_OBJECTS + 1)) <= FEW_OBJECTS
+    store = held_in_plan if is_little else materialize
     if "body" in objects.columns:
         objects = objects.withColumn("is_large", F.lit(False))
         # Bodies from a table of few files would otherwise be parsed by as few tasks.
@@ -213,21 +211,20 @@ def inspect_files(
     else:
         objects = objects.withColumn("is_large", _is_large(F.col("object_key"), size, split_bytes))
         if check_encoding:
-            objects = share_out_by_volume(objects, F.least(size, F.lit(split_bytes)), "object_key")
+            objects = share_out_by_volume(objects, F.least(size, F.lit(split_bytes)))
         else:
-            objects = share_out(objects, "object_key")
+            objects = objects.repartition(parallelism(objects))
 
     kept = objects if keep_bodies else objects.drop("body")
     inspect = partial(_inspect, check_encoding=check_encoding, keep_heads=keep_bodies)
     inspected = map_records(objects, inspect, extended(kept.schema, _FINDINGS))
-    files, counts = materialize_counting(inspected, large=F.count_if("is_large"))
     line_ends = F.when(F.col("has_only_lf") & F.lit(trust_lf), ONLY_LF).otherwise(ANY_LINE_END)
-    files = files.withColumn("line_ends", line_ends)
-    if not counts["large"]:
-        return files
+    files = store(inspected).withColumn("line_ends", line_ends)
     large = files.where("is_large").drop("is_utf8", "pieces")
+    if "body" in objects.columns or large.isEmpty():
+        return files
     pieces = _cut(large, split_bytes // _PIECES_PER_SPLIT, check_encoding, number_rows)
-    return files.where("NOT is_large").unionByName(materialize(large.join(pieces, "object_key")))
+    return files.where("NOT is_large").unionByName(store(large.join(pieces, "object_key")))
 
 
 def readable_files(objects: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ either the `uri` to open or the `body` itself. Everything that takes one accepts
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airledger.functions.keys import as_prefix, key_date, rebase, skip_reason
 from airledger.operators.lookup import Lookup
@@ -19,7 +22,9 @@ from airledger.scratch import materialize_counting
 from airledger.storage import exists, list_folder, locate, pattern_regex, pattern_root, qualify
 from airledger.tasks import Records, map_records, share_out
 
-FOLDER_BUDGET = 32
+FOLDER_BUDGET = 64
+# Facts about so many objects are held in the plan, where writing a table would be most of the work.
+FEW_OBJECTS = 20_000
 
 _LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
 
@@ -42,6 +47,11 @@ def _expand_folders(entries: Records, root: str, budget: int) -> Records:
                     yield {"object_key": f"{prefix}{name}/"}
 
 
+def _listing(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_LISTING_SCHEMA))
+    return spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+
+
 def list_objects(
     spark: SparkSession, root: str, below: Sequence[str] | None = None, budget: int = FOLDER_BUDGET
 ) -> DataFrame:
@@ -49,15 +59,20 @@ def list_objects(
 
     Tasks list in rounds. Each takes on at most `budget` folders for one that it was given, and what
     is left is shared out anew, so a large tree is listed in parallel however deep it branches.
+    The first round needs no task, unless it finds more than `FEW_OBJECTS`.
     """
     root = qualify(spark, root)
     if not exists(root):
         raise FileNotFoundError(f"{root} does not exist")
     starts = [""] if below is None else [f"{folder}/" for folder in below]
-    folders = spark.createDataFrame(pa.table({"object_key": pa.array(starts, pa.string())}))
+    starts = [{"object_key": start} for start in starts]
     expand, is_folder = partial(_expand_folders, root=root, budget=budget), F.isnull("size_bytes")
-    rounds, left = [], len(starts)
-    while left or not rounds:
+    first = list(islice(expand(starts[:1]), FEW_OBJECTS + 1))
+    first = starts if len(first) > FEW_OBJECTS else first + starts[1:]
+    entries = _listing(spark, first)
+    rounds, folders = [entries.where(~is_folder)], entries.where(is_folder).select("object_key")
+    left = sum("size_bytes" not in entry for entry in first)
+    while left:
         shared = share_out(folders, "object_key") if left > 1 else folders
         entries, counts = materialize_counting(
             map_records(shared, expand, _LISTING_SCHEMA), folders=F.count_if(is_folder)
@@ -75,8 +90,8 @@ def objects_at(spark: SparkSession, path: str) -> DataFrame:
     file_system, place = locate(root)
     info = file_system.get_file_info(place)
     if info.is_file:
-        row = (info.base_name, info.size, info.mtime, root)
-        return spark.createDataFrame([row], f"{_LISTING_SCHEMA}, uri string")
+        entry = {"object_key": info.base_name, "size_bytes": info.size, "modified_at": info.mtime}
+        return _listing(spark, [entry]).withColumn("uri", F.lit(root))
     objects = data_objects(list_objects(spark, root))
     if root == path:
         return objects

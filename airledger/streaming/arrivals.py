@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from airledger.csv_format import READ_OPTIONS
 from airledger.functions.keys import key_of_scanned_file
-from airledger.functions.text import csv_cells
 from airledger.functions.times import HOUR_SECONDS
 from airledger.operators.readings import upload_delay, with_times
 from airledger.scratch import temporary_tables
 from airledger.sinks.batches import append_batch
-from airledger.sources.csv_objects import read_whole_files
+from airledger.sources.csv_objects import read_whole_files, with_cells
 from airledger.storage import literal, qualify
 from airledger.tables import Feed
 
@@ -33,15 +33,16 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def _typed_rows(files: DataFrame, columns: StructType) -> DataFrame:
     """The rows of raw uploads, by the batch jobs' parser. Another header fails the stream."""
     names = [name.lower() for name in columns.names]
-    agrees = csv_cells(F.lower("record"), len(names) + 1).eqNullSafe(F.lit([*names, None]))
+    schema = ", ".join(f"c{at} string" for at in range(len(names) + 1))
+    expected = F.struct(*map(F.lit, [*names, None])).cast(f"struct<{schema}>")
+    agrees = F.from_csv(F.lower("record"), schema, READ_OPTIONS) == expected
     refusal = F.raise_error(F.concat("object_key", F.lit(f" has another header than {names}")))
     is_row = F.when(F.col("row_no") > 0, True).when(agrees, False).otherwise(refusal)
     cells = [
         F.get("cells", at).try_cast(field.dataType).alias(field.name)
         for at, field in enumerate(columns)
     ]
-    rows = read_whole_files(files, ["uploaded_at"]).where(is_row)
-    rows = rows.withColumn("cells", csv_cells(F.col("record"), len(names)))
+    rows = with_cells(read_whole_files(files, ["uploaded_at"]).where(is_row), [len(names)])
     return rows.select(*cells, F.col("object_key").alias("file_key"), "uploaded_at")
 
 

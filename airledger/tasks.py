@@ -56,7 +56,7 @@ def share_out(table: DataFrame, *keys: str, tasks: int | None = None) -> DataFra
     return table.repartition(tasks or parallelism(table), F.xxhash64(*keys))
 
 
-def share_out_by_volume(files: DataFrame, size_bytes: Column, *keys: str) -> DataFrame:
-    """Share out rows that stand for files by the bytes behind them, which Spark cannot see."""
+def share_out_by_volume(files: DataFrame, size_bytes: Column) -> DataFrame:
+    """Deal out rows that stand for files, over as many tasks as the bytes behind them call for."""
     volume = files.agg(F.sum(size_bytes + _OPEN_COST_BYTES)).first()[0] or 0
-    return share_out(files, *keys, tasks=max(parallelism(files), math.ceil(volume / _TASK_BYTES)))
+    return files.repartition(max(parallelism(files), math.ceil(volume / _TASK_BYTES)))

@@ -120,6 +120,19 @@ def test_a_file_is_read_whatever_its_name(spark, tmp_path):
     assert rows_of(Uploads.of(listed, []).rows()) == [("1", name) for name in sorted(names)]
 
 
+def test_many_files_are_listed_and_read_without_their_names_reaching_the_driver(
+    spark, tmp_path, monkeypatch, capsys
+):
+    root = write_files(tmp_path, {f"{n}.csv": f"n\n{n}\n" for n in range(5)})
+    monkeypatch.setattr(objects, "FEW_OBJECTS", 4)
+    monkeypatch.setattr(inspection, "FEW_OBJECTS", 4)
+    monkeypatch.setattr(csv_scan, "MOST_SCANNED_FILES", 4)
+    uploads = Uploads.of(listed := list_objects(spark, root), [])
+    assert listed.inputFiles() and uploads.files.inputFiles()
+    assert "Scan csv" not in plan_of(uploads.rows(), capsys)
+    assert rows_of(uploads.rows()) == [(str(n), f"{n}.csv") for n in range(5)]
+
+
 def test_a_flat_folder_is_listed_in_constant_memory(tmp_path):
     write_files(tmp_path, {f"{n}.csv" if n % 2 else f"{n}/a.csv": "" for n in range(4000)})
     tracemalloc.start()
