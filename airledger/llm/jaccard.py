@@ -7,6 +7,7 @@
    filter, 2020). Only pairs that could reach the threshold have their sorted sets intersected.
 4. Members are first compared with their tile's pivot alone, which joins a crowd of near copies in
    linear work. Then all pairs of a tile that are still in different groups follow, in blocks.
+5. Where those would be many, the tile is first split again by what its members share next.
 
 No candidate is ever dropped unseen; only collisions of 64-bit shingle hashes can change a result.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.batches import Batches, chunks, map_texts
 from airledger.llm.columns import bundled, whole_text
+from airledger.llm.crowded_tiles import split_crowded
 from airledger.llm.shingles import (
     RarityOrder,
     Similarity,
@@ -264,6 +266,17 @@ def _across_groups(members: DataFrame, groups: Lookup) -> DataFrame:
     return materialize(members.select("node", "size", "rest", label.alias("label"), seats))
 
 
+def _levels(texts: DataFrame, similarity: Similarity, common: tuple, nodes: Lookup) -> DataFrame:
+    """The `levels` of the rarity order in the sets of some nodes."""
+
+    def describe(chunk: pa.Array) -> list:
+        return [list(map(order.levels, shingle_sets(chunk, similarity.words)))]
+
+    order, added = RarityOrder(*common), "levels array<struct<level:bigint,place:int>>"
+    levels = map_texts(nodes.attach(texts, "node", "semi"), describe, added, keep=["node"])
+    return levels.where("size(levels) > 1").dropDuplicates(["node"])
+
+
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), _version(), whole_text().alias("text"))
     schema = (
@@ -289,10 +302,12 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return kept.select(F.col("doc_id").alias("node"), name)
 
     texts, bitmaps = of_nodes(texts, "text"), of_nodes(described.where("size > 0"), "bitmap")
-    members = _tile_members(texts, similarity, _common_shingles(described))
+    common = _common_shingles(described)
+    members = _tile_members(texts, similarity, common)
     seats = _against_pivots(members, similarity)
     links = _links(_screen(seats, bitmaps, similarity), texts, similarity)
     seats = _across_groups(members, Lookup.of(connected_components(links)))
+    seats = split_crowded(seats, partial(_levels, texts, similarity, common), similarity)
     links = links.union(_links(_screen(seats, bitmaps, similarity), texts, similarity))
 
     labels = materialize(connected_components(links.union(copies.select("doc_id", "node"))))
@@ -312,7 +327,8 @@ def near_duplicate_components(
 
     A null or wordless text has no shingles and links with nothing. A row without `doc_id` has no
     component. Rows that share an id all come back, with one component: that of the text with the
-    least hash among those with words. Other columns are ignored; an empty table gives no rows.
+    least hash among those with words. Texts of any length are compared whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < similarity.percent <= 100:
         raise ValueError("the similarity must be a percentage above 0")

@@ -83,17 +83,24 @@ class RarityOrder:
     def _slots(shingles: np.ndarray) -> np.ndarray:
         return (shingles >> np.uint64(64 - _COMMON_FILTER_BITS)).astype(np.intp)
 
+    def _counts_of(self, shingles: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(shingles), np.int64)
+        if len(maybe := np.flatnonzero(self._may_be_common[self._slots(shingles)])):
+            at = np.searchsorted(self._common, shingles[maybe]).clip(max=len(self._common) - 1)
+            counts[maybe] = self._counts[at] * (self._common[at] == shingles[maybe])
+        return counts
+
     def first(self, shingles: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The first `count` of a sorted set, and whether each of them is listed as common."""
-        maybe = np.flatnonzero(self._may_be_common[self._slots(shingles)])
-        if not len(maybe):
-            return shingles[:count], np.zeros(count, bool)
-        at = np.searchsorted(self._common, shingles[maybe]).clip(max=len(self._common) - 1)
-        counts = np.zeros(len(shingles), np.int64)
-        counts[maybe] = self._counts[at] * (self._common[at] == shingles[maybe])
-        order = np.argsort(counts, kind="stable")[:count]
+        counts = self._counts_of(shingles)
+        order = np.argsort(counts, kind="stable")[:count] if counts.any() else slice(count)
         return shingles[order], counts[order] > 0
 
+    def levels(self, shingles: np.ndarray) -> list[tuple[int, int]]:
+        """Each count that a set's shingles have, with how many come before; -1 marks the end."""
+        counts, sizes = count_distinct(self._counts_of(shingles))
+        return list(zip([*counts.tolist(), -1], [0, *np.cumsum(sizes).tolist()]))
+
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """The size of the intersection of two sorted sets that are not empty."""

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from airledger.llm import jaccard
+from airledger.llm import crowded_tiles, jaccard
 from airledger.llm.batches import mix
 from airledger.llm.jaccard import drop_near_duplicates, near_duplicate_components
 from airledger.llm.queries import near_duplicate_groups, read_corpus_table
@@ -65,6 +65,24 @@ def test_small_blocks_and_shuffled_joins_lose_no_link(spark, monkeypatch):
     assert as_dict(near_duplicate_components(documents(spark, texts), similarity)) == expected
 
 
+def test_tiles_crowded_by_stock_passages_are_split_and_lose_no_link(spark, monkeypatch):
+    rng, passages = random.Random(0), [prose(seed, 30 + seed % 20) for seed in range(40)]
+    choices = [rng.sample(passages, 6) for _ in range(1400)]
+    choices += [rng.sample(chosen, rng.choice([5, 6])) for chosen in choices[:100]]
+    texts, pairs = list(map(" ".join, choices)), []
+
+    def split_and_count(seats, *others):
+        split = crowded_tiles.split_crowded(seats, *others)
+        for table in (seats, split):
+            pairs.append(crowded_tiles._work(table, "contest").groupBy().sum("pairs").first()[0])
+        return split
+
+    monkeypatch.setattr(jaccard, "split_crowded", split_and_count)
+    expected = brute_force(dict(enumerate(texts)))
+    assert as_dict(near_duplicate_components(documents(spark, texts))) == expected
+    assert len({label for _, label in expected.values()}) < 1460 and pairs[1] < pairs[0] / 4
+
+
 @given(st.sets(st.integers(0, 300), min_size=1), st.sets(st.integers(0, 300), min_size=1))
 def test_bitmaps_never_understate_an_overlap(a, b):
     bitmaps = [bitmap(mix(np.array(list(members)))) for members in (a, b)]
