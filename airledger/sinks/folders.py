@@ -24,7 +24,7 @@ from airledger.operators.lookup import Lookup
 from airledger.scratch import materialize_counting, temporary_tables
 from airledger.session import setting
 from airledger.sinks.drafts import draft_parts, publish_draft
-from airledger.storage import OwnFolder, list_folder, qualify
+from airledger.storage import OwnFolder, list_folder, make_folder, qualify
 from airledger.tasks import Records, map_records, parallelism
 
 # The characters that Spark writes as %XX in the name of a folder.
@@ -110,7 +110,7 @@ def _publish_from_tasks(rows: DataFrame, target: _Target, regroup: bool) -> Writ
     stem = f"part-{uuid.uuid4().hex}" if target.append else "part"
     (name,) = target.spelled([by])
     publish = partial(_publish_folders, root=target.root, by=name, stem=stem, append=target.append)
-    with OwnFolder(target.root, "_drafts") as drafts:
+    with OwnFolder(make_folder(target.root), "_drafts") as drafts:
         parts = draft_parts(lines, drafts, F.col("flag"), heading.getvalue()[:-2] + "\n")
         folders = parts.repartition(parallelism(parts), "object_key").groupBy("object_key")
         folders = folders.agg(

@@ -178,6 +178,12 @@ def read_chunks(content: BinaryIO, size_bytes: int | None = None) -> Iterator[by
         yield chunk
 
 
+def make_folder(uri: str) -> str:
+    file_system, path = locate(uri)
+    file_system.create_dir(path)
+    return uri
+
+
 def create_file(uri: str, codec: str | None = None) -> BinaryIO:
     file_system, path = locate(uri)
     file_system.create_dir(posixpath.dirname(path))

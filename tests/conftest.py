@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
             # As on a cluster, tasks cannot import the package from the working folder.
             "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.sql.artifact.isolation.enabled": "false",
