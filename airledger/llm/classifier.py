@@ -151,7 +151,8 @@ def score_quality(
     """Add `score`, the chance of label 1, to the columns `keep` (default: all), without a shuffle.
 
     Only the whole text is looked at, so repeated rows score alike. A null or empty text has no
-    features and scores by the bias alone. An empty table gives no rows.
+    features and scores by the bias alone; a very long one is scored whole, and scaled to the same
+    length as any other. An empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list:

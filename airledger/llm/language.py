@@ -180,6 +180,7 @@ def identify_languages(
     results. A tie goes to the first language by name. A rejected text keeps its nearest language,
     for the caller to trust or not. A text that is null or has no letter is `und`, scores 0 and is
     rejected, as is every text if the model was fitted on nothing. An empty table gives no rows.
+    A very long text gets one language, from all its n-grams.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     floors = np.append(model.floors, np.inf)

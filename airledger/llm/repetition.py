@@ -109,6 +109,7 @@ def judge_repetition(
 
     Rows are judged one by one, so repeated rows get equal verdicts and `doc_id` plays no part.
     A null or empty text measures 0 throughout and is too short. An empty table gives no rows.
+    A very long text is measured whole, by one task.
     """
     shares = "".join(f", dup_{n}gram_share double" for n, _ in rules.ngram_shares)
     added = (

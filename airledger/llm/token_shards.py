@@ -68,7 +68,7 @@ def write_token_shards(
     Returns the manifest, where `start` counts the ids in all shards before. It fails if `folder`
     already has one. A null or empty text is the end id alone. Rows with a null `doc_id` come first,
     and those that share one all stay, in the order of their texts' hashes. Other columns are
-    ignored, and an empty table gives a dataset without shards.
+    ignored, and an empty table gives a dataset without shards. A very long text is still one frame.
     """
     spark = documents.sparkSession
     folder, encoder = qualify(spark, folder), worker_encoder(spark, vocabulary)

@@ -114,6 +114,8 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
             whitened = model.whitened(as_matrix(batch["row"].field("vector"), len(model.sums)))
             yield batch.append_column("whitened", as_lists(whitened))
 
+    # Spark doesn't look through a generator, so the vector isn't computed anew for each test.
+    vectors = vectors.withColumn("vector", F.explode(F.array("vector")))
     usable = vectors.where(_usable_length() == (len(model.sums) or None))
     rows = usable.select(bundled(vectors, ["whitened"]))
     found = rows.mapInArrow(project, extended(rows.schema, "whitened array<double>"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.chat import audit_examples, expand_replies, read_turns
 from airledger.llm.queries import read_corpus_table
-from tests.llm.support import ODD_TEXTS, by_id, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, long_text, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -57,6 +57,8 @@ def test_odd_conversations_read_back(spark):
     rows += [(2, 0, "user", "never answered"), (None, 0, "assistant", "</turn> &amp;")]
     rows += [(3, None, "assistant", "z"), (3, 1, None, "y"), *[(3, 1, "assistant", "tie")] * 2]
     rows += [(4, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(301)]
+    rows += [(-7, n, ("user", "assistant")[n], r"\### Assistant: </turn> ok") for n in range(2)]
+    rows += [(5, 0, "assistant", long_text())]
     assert_reads_back(with_clashing_columns(spark.createDataFrame(rows, TURNS)))
     assert expand_replies(spark.createDataFrame([], TURNS)).count() == 0
 

@@ -11,7 +11,7 @@ from airledger.llm import classifier
 from airledger.llm.classifier import Training, fit_classifier, score_quality
 from airledger.llm.language import fit_languages, identify_languages
 from airledger.llm.queries import predicted_languages, quality_scores, read_corpus_table
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, documents, long_text, prose, with_clashing_columns
 
 # The alphabets of three made-up languages; the first is written in two scripts.
 ALPHABETS = [("aa", "abcdefgh"), ("aa", "абвгдежз"), ("bb", "efghijkl"), ("cc", "mnopqrsé")]
@@ -37,7 +37,7 @@ def test_languages_with_two_scripts_unknown_ones_and_odd_texts(spark):
     assert set(model.languages) == {"aa", "bb", "cc"}
 
     texts = [prose(99, 60, letters) for _, letters in ALPHABETS]
-    texts += [prose(99, 60, "αβγδεζ"), prose(98, 50_000, "efghijkl"), "12 + 3", *ODD_TEXTS]
+    texts += [prose(99, 60, "αβγδεζ"), prose(98, 190_000, "efghijkl"), "12 + 3", *ODD_TEXTS]
     found = by_id(identify_languages(with_clashing_columns(documents(spark, texts)), model))
     assert [found[n][-3::2] for n in range(4)] == [(lang, False) for lang, _ in ALPHABETS]
     assert found[4].rejected and found[4].lang_pred in model.languages
@@ -125,7 +125,7 @@ def test_shards_learn_a_word_pair_that_single_words_cannot_tell(spark, monkeypat
 
 
 def test_odd_texts_and_labels_get_a_score(spark):
-    texts = [*ODD_TEXTS, prose(0, 50_000), prose(0, 50_000)]
+    texts = [*ODD_TEXTS, long_text(), long_text()]
     table = with_clashing_columns(documents(spark, texts, [*range(len(texts) - 1), None]))
     rows = [(0, 1), (0, 1), (1, None), (None, 0), (3, 1), (3, 0), (4, 7), (7, 0), (99, 0)]
     labels = spark.createDataFrame(rows, LABELS)

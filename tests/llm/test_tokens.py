@@ -18,7 +18,7 @@ from airledger.llm.queries import packed_pieces, read_corpus_table, stored_token
 from airledger.llm.seekable import DamagedShard, ShardReader, ShardWriter
 from airledger.llm.token_shards import read_token_shards, write_token_shards
 from airledger.llm.tokens import Encoder
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, long_text, prose, with_clashing_columns
 
 PARTS = [*" \n\t\r\v'.,<|>=aZ9é世😀Σ\u00a0\u2003\u0301\x1f", "'s", "<|endoftext|>"]
 
@@ -178,6 +178,12 @@ def test_odd_documents_in_many_shards_and_a_choice_of_them(spark, tmp_path, byte
     assert chosen == [row for row in found if row.doc_id in (20, -5)]
 
 
+def test_a_very_long_text_comes_back_whole(spark, tmp_path, byte_vocabulary):
+    write_token_shards(documents(spark, [long_text()]), str(tmp_path), byte_vocabulary)
+    (found,) = read_token_shards(spark, str(tmp_path)).collect()
+    assert found.ids == plain_ids(byte_vocabulary, long_text())
+
+
 def test_a_task_that_dies_while_writing_loses_and_doubles_nothing(
     spark, tmp_path, monkeypatch, byte_vocabulary
 ):
