@@ -117,8 +117,10 @@ def seed_hits(texts: DataFrame, seeds: Lookup) -> DataFrame:
             hashes, offsets = words.hashes(), words.offsets()
             for shape in sum(SHAPES, ()):
                 grams = _shaped(hashes, shape)
-                slots = _slots(grams, bits)
-                at = np.flatnonzero(table.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1)
+                # Nearly every byte of the table is empty, so few need their bit looked at.
+                at = np.flatnonzero(table.take(_slots(grams, bits - 3)) != 0)
+                slots = _slots(grams[at], bits)
+                at = at[table[slots >> 3] >> (slots & 7) & 1 == 1]
                 at = at[words.owner[at] == words.owner[at + len(shape) - 1]]
                 owner = words.owner[at]
                 columns = [chunk["key"].take(owner), grams[at].view(np.int64), at - offsets[owner]]
