@@ -53,13 +53,15 @@ def rebase(key: Column, old_folder: str, new_folder: str) -> Column:
 
 
 def key_of_scanned_file(root: str) -> Column:
-    """In a file scan below the qualified folder `root`, the key of each row's file."""
-    path = F.col("_metadata.file_path")
+    """Directly on a file scan below the qualified folder `root`, the key of each row's file."""
+    # This runs for every row. With `_metadata`, a scan takes half as long again.
+    path, start = F.input_file_name(), F.lit(len(root.encode()) + 2)
     # Spark percent-encodes paths but leaves `+` alone, which url_decode would turn into a space.
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    path = F.when(path.contains("%"), decoded).otherwise(path)
-    if not (root.startswith("file:") or "://" in root):
-        # Spark puts in the default host.
-        path = F.regexp_replace(path, "^([^:]+:)//[^/]*", "$1")
-    # This runs for every row, and bytes can be cut without counting characters.
-    return F.substr(path.cast("binary"), F.lit(len(root.encode()) + 2)).cast("string")
+    decoded = F.when(path.contains("%"), decoded).otherwise(path)
+    # Where the root names no host, Spark may put in an empty one or the default one.
+    if root.startswith("file:"):
+        start = F.when(path.startswith("file:///"), start + len("//")).otherwise(start)
+    elif "://" not in root:
+        decoded = F.regexp_replace(decoded, "^([^:]+:)//[^/]*", "$1")
+    return F.substr(decoded.cast("binary"), start).cast("string")
