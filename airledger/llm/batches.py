@@ -1,6 +1,9 @@
 """Texts as NumPy arrays inside tasks: small chunks of rows, their words, and n-gram hashes."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,30 +11,53 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger.functions.text import column
 from airledger.llm.columns import other_columns, whole_text
+from airledger.session import setting
 
 Batches = Iterator[pa.RecordBatch]
 
 # A task works on about this much text at a time, or on one longer text, which bounds its memory.
 CHUNK_BYTES = 2**20
 _ROW_BYTES = 64
+# Just under the largest buffer that Arrow pools in the JVM.
+_SMALL_BATCH_BYTES = 3_500_000
 
 # The odd multiplier of the rolling hashes: 2**64 divided by the golden ratio.
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark hands tasks a few megabytes at a time and not up to 64.
+
+    A batch is held several times over, outside the heap and in the worker.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _SMALL_BATCH_BYTES)
+
+
+def _release_freed_memory() -> None:
+    """Hand back what Arrow's and NumPy's allocators keep, as neither can use the other's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def chunks(batches: Batches, size: int = CHUNK_BYTES) -> Batches:
-    """Cut batches into runs of whole rows with about `size` bytes of `text`."""
+    """Cut batches into runs of whole rows with about `size` bytes of `text`.
+
+    A worker serves one operator after another, so it lets go of spare memory before and after.
+    """
+    _release_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
         numbers = (np.cumsum(sizes) - sizes) // size
         for first, end in pairwise([*run_starts(numbers).tolist(), len(batch)]):
             yield batch.slice(first, end - first)
+    _release_freed_memory()
 
 
 def map_texts(

@@ -269,11 +269,14 @@ def _across_groups(members: DataFrame, groups: Lookup) -> DataFrame:
 def _levels(texts: DataFrame, similarity: Similarity, common: tuple, nodes: Lookup) -> DataFrame:
     """The `levels` of the rarity order in the sets of some nodes."""
 
-    def describe(chunk: pa.Array) -> list:
-        return [list(map(order.levels, shingle_sets(chunk, similarity.words)))]
-
-    order, added = RarityOrder(*common), "levels array<struct<level:bigint,place:int>>"
-    levels = map_texts(nodes.attach(texts, "node", "semi"), describe, added, keep=["node"])
+    def describe(batches: Batches) -> Batches:
+        order, entry = RarityOrder(*common), pa.struct({"level": pa.int64(), "place": pa.int32()})
+        for chunk in chunks(batches):
+            found = map(order.levels, shingle_sets(chunk["text"], similarity.words))
+            yield chunk.select(["node"]).append_column("levels", pa.array(found, pa.list_(entry)))
+
+    schema = "node bigint, levels array<struct<level:bigint,place:int>>"
+    levels = nodes.attach(texts, "node", "semi").mapInArrow(describe, schema)
     return levels.where("size(levels) > 1").dropDuplicates(["node"])
 
 

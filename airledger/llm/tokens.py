@@ -21,6 +21,7 @@ ENCODE_BYTES = 4 * 2**20
 CACHE_BYTES = 64 * 2**20
 
 _MISSES_AT_ONCE = 4096
+_CACHE_CHUNK_PARTS = 2**16
 
 _SPACES = string.whitespace.encode()
 _LETTERS = string.ascii_letters.encode()
@@ -65,6 +66,14 @@ def _cut_tables(added_tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return before.ravel(), between.ravel()
 
 
+def _appended(held: pa.ChunkedArray, new: pa.Array) -> pa.ChunkedArray:
+    """`held` and then `new`. At most a short last chunk is copied, never the whole cache."""
+    chunks = held.chunks
+    if chunks and len(chunks[-1]) < _CACHE_CHUNK_PARTS:
+        new = pa.concat_arrays([chunks.pop(), new])
+    return pa.chunked_array([*chunks, new])
+
+
 class Encoder:
     """A tokenizer with a cache. It gives the ids that encoding each whole text would give.
 
@@ -79,8 +88,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
-        self._parts = pa.array([], pa.large_string())
-        self._part_ids = pa.array([], pa.large_binary())
+        self._parts = pa.chunked_array([], pa.large_string())
+        self._part_ids = pa.chunked_array([], pa.large_binary())
         self._reused = np.zeros(0, bool)
         self.largest_id = max(self._tokenizer.get_vocab_size() - 1, vocabulary.end_id)
 
@@ -103,18 +112,18 @@ class Encoder:
 
     def _cached_ids(self, parts: pa.Array) -> pa.Array:
         """The ids of distinct parts, of which only the new ones are encoded."""
-        asked = pc.index_in(self._parts, value_set=parts).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(asked >= 0)
+        asked = pc.index_in(self._parts, value_set=parts)
+        is_hit, hits = asked.is_valid(), asked.drop_null().to_numpy()
         places = np.full(len(parts), -1)
-        places[asked[hits]] = hits
+        places[hits] = np.arange(len(hits))
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._parts) + np.arange(len(missing))
+        places[missing] = len(hits) + np.arange(len(missing))
+        new_ids = self._ids(new_parts := parts.take(missing))
+        found = pa.concat_arrays([*self._part_ids.filter(is_hit).chunks, new_ids]).take(places)
 
-        self._reused[hits] = True
-        self._reused = np.append(self._reused, np.zeros(len(missing), bool))
-        self._parts = pa.concat_arrays([self._parts, parts.take(missing)])
-        self._part_ids = pa.concat_arrays([self._part_ids, self._ids(parts.take(missing))])
-        found = self._part_ids.take(places)
+        self._reused = np.append(self._reused | is_hit.to_numpy(), np.zeros(len(missing), bool))
+        self._parts = _appended(self._parts, new_parts)
+        self._part_ids = _appended(self._part_ids, new_ids)
         if self._parts.nbytes + self._part_ids.nbytes > CACHE_BYTES:
             # Parts that were met again stay, and must be met once more to outlast the next time.
             self._parts = self._parts.filter(self._reused)
@@ -131,9 +140,9 @@ class Encoder:
         bounds = bounds - bounds[0]
         is_cut = np.zeros(len(content) + 1, bool)
         pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
-        is_cut[: len(pairs)] = self._before_word.take(pairs)
+        is_cut[: len(pairs)] = self._before_word[pairs]
         is_cut[bounds - 1] = False
-        is_cut[1 : len(pairs) + 1] |= self._after_word.take(pairs)
+        is_cut[1 : len(pairs) + 1] |= self._after_word[pairs]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(content)

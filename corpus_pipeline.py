@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.text import column
+from airledger.llm.batches import small_batches
 from airledger.llm.columns import bundled
 from airledger.llm.decontaminate import find_contamination
 from airledger.llm.jaccard import drop_near_duplicates
@@ -48,7 +49,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     do rows without an id. Of rows that share an id, one stays. The other columns pass through
     whatever their names and nulls, and an empty table gives no rows.
     """
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     together. The other columns pass through whatever their names and nulls, and an empty table
     gives no rows.
     """
-    found = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        found = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unwrapped(found.where("NOT contaminated"), docs)
 
 
@@ -83,7 +86,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     packed, also if it is repeated or has no id. Other columns are ignored whatever their names, and
     an empty table gives no pieces.
     """
-    pieces = pack_documents(docs, packing_vocabulary())
+    with small_batches(spark):
+        pieces = pack_documents(docs, packing_vocabulary())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS, "ids")
 
 
