@@ -83,10 +83,10 @@ def _pieces(files: DataFrame, carried: Sequence[str]) -> DataFrame:
     return share_out_by_volume(pieces, size)
 
 
-def read_whole_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The `row_no` and unparsed `record` of files that have a `uri` and were not inspected."""
+def read_arriving(pieces: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each unparsed `record` in the result of `cut_arriving`. Only a header has the `row_no` 0."""
     carried = ["object_key", *carry]
-    return _records(files.select(*carried, "uri"), carried)
+    return _records(pieces.select(*carried, "uri", "start", "stop", "first_row_no"), carried)
 
 
 def with_cells(

@@ -5,8 +5,10 @@ import csv
 import io
 import itertools
 import sys
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
+from operator import itemgetter
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,14 @@ from airledger.scratch import held_in_plan, materialize
 from airledger.sources.objects import FEW_OBJECTS, data_objects
 from airledger.sources.records import ANY_LINE_END, ONLY_LF, Spans, record_ends
 from airledger.storage import COMPRESSED_SUFFIXES, open_content, open_unbuffered, read_chunks
-from airledger.tasks import Records, extended, map_records, parallelism, share_out_by_volume
+from airledger.tasks import (
+    Records,
+    extended,
+    map_records,
+    parallelism,
+    share_out,
+    share_out_by_volume,
+)
 
 # A file larger than this is read in pieces, by many tasks.
 SPLIT_BYTES = 64 * 2**20
@@ -31,10 +40,8 @@ _FINDINGS = f"""
     header array<string>, header_line string, first_row array<string>, has_only_lf boolean,
     is_utf8 boolean, head binary, has_more boolean, pieces {_PIECES_TYPE}
 """
-_BLOCK_SCHEMA = """
-    object_key string, size_bytes bigint, start bigint, is_utf8 boolean,
-    outcomes array<struct<cut: bigint, records: bigint, ends_quoted: boolean>>
-"""
+_OUTCOMES = "outcomes array<struct<cut: bigint, records: bigint, ends_quoted: boolean>>"
+_BLOCK_SCHEMA = f"object_key string, size_bytes bigint, start bigint, is_utf8 boolean, {_OUTCOMES}"
 
 
 def _is_utf8(chunks: Iterable[bytes], is_whole: bool = True) -> bool:
@@ -180,6 +187,43 @@ def _is_large(key: Column, size_bytes: Column, split_bytes: int) -> Column:
     return (size_bytes > split_bytes) & ~compressed
 
 
+def _scan_arriving(blocks: Records) -> Records:
+    for block in blocks:
+        yield from [block] if block["start"] is None else _scan_blocks([block], False, False)
+
+
+def _join_arriving(blocks: Records) -> Records:
+    """Pass whole files on, and turn the blocks of the others, in any order, into their pieces."""
+    large = defaultdict(list)
+    for block in blocks:
+        if block["start"] is None:
+            yield block
+        else:
+            large[block["uri"]].append(block)
+    files = (own[0] | {"blocks": sorted(own, key=itemgetter("start"))} for own in large.values())
+    for file in _join_blocks(files, number_rows=False):
+        yield from (file | piece for piece in file["pieces"])
+
+
+def cut_arriving(objects: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Deal out a row for each piece of the large files, with `start`, `stop` and `first_row_no`.
+
+    Any other file has one row, in which those are null. Unlike `inspect_files`, this runs no job
+    and stores nothing, so `objects` may be a stream. Only facts about blocks are shuffled.
+    """
+    size, step = F.col("size_bytes"), F.lit(split_bytes // _PIECES_PER_SPLIT).cast("bigint")
+    is_large = _is_large(F.col("object_key"), size, split_bytes)
+    bounds = F.transform(
+        F.when(is_large, F.sequence(F.lit(0), size - 1, step)),
+        lambda start: F.struct(start.alias("start"), F.least(start + step, size).alias("stop")),
+    )
+    blocks = objects.select("*", F.lit(ANY_LINE_END).alias("line_ends"), F.inline_outer(bounds))
+    tasks, schema = parallelism(objects), partial(extended, blocks.schema)
+    scanned = map_records(blocks.repartition(tasks), _scan_arriving, schema(_OUTCOMES))
+    pieces = map_records(share_out(scanned, "uri"), _join_arriving, schema("first_row_no bigint"))
+    return pieces.repartition(tasks)
+
+
 def inspect_files(
     objects: DataFrame,
     split_bytes: int = SPLIT_BYTES,

@@ -15,7 +15,8 @@ from airledger.functions.times import HOUR_SECONDS
 from airledger.operators.readings import upload_delay, with_times
 from airledger.scratch import temporary_tables
 from airledger.sinks.batches import append_batch
-from airledger.sources.csv_objects import read_whole_files, with_cells
+from airledger.sources.csv_objects import read_arriving, with_cells
+from airledger.sources.inspection import SPLIT_BYTES, cut_arriving
 from airledger.storage import literal, qualify
 from airledger.tables import Feed
 
@@ -30,7 +31,7 @@ _ANY_FILE_AGE = "1000000d"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _typed_rows(files: DataFrame, columns: StructType) -> DataFrame:
+def _typed_rows(pieces: DataFrame, columns: StructType) -> DataFrame:
     """The rows of raw uploads, by the batch jobs' parser. Another header fails the stream."""
     names = [name.lower() for name in columns.names]
     schema = ", ".join(f"c{at} string" for at in range(len(names) + 1))
@@ -42,7 +43,7 @@ def _typed_rows(files: DataFrame, columns: StructType) -> DataFrame:
         F.get("cells", at).try_cast(field.dataType).alias(field.name)
         for at, field in enumerate(columns)
     ]
-    rows = with_cells(read_whole_files(files, ["uploaded_at"]).where(is_row), [len(names)])
+    rows = with_cells(read_arriving(pieces, ["uploaded_at"]).where(is_row), [len(names)])
     return rows.select(*cells, F.col("object_key").alias("file_key"), "uploaded_at")
 
 
@@ -57,6 +58,7 @@ class Arrivals:
     cell_schema: the columns of raw uploads, in order, if they are not the feed's usual ones.
     batch_bytes: the most input that one batch takes.
     every: a pause between batches, such as '1 minute', to keep running instead of stopping.
+    split_bytes: a raw upload larger than this is read in pieces, by many tasks.
     """
 
     feed: Feed
@@ -65,6 +67,7 @@ class Arrivals:
     cell_schema: str | None = None
     batch_bytes: int = 64 * 2**30
     every: str | None = None
+    split_bytes: int = SPLIT_BYTES
 
     def read(self, spark: SparkSession) -> DataFrame:
         folder = qualify(spark, self.folder)
@@ -78,9 +81,11 @@ class Arrivals:
         files = files.select(
             key.alias("object_key"),
             F.concat(F.lit(f"{folder}/"), key).alias("uri"),
+            F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("uploaded_at"),
         )
-        return _typed_rows(files, StructType.fromDDL(self.cell_schema or self.feed.cell_schema))
+        columns = StructType.fromDDL(self.cell_schema or self.feed.cell_schema)
+        return _typed_rows(cut_arriving(files, self.split_bytes), columns)
 
     def start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

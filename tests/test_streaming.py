@@ -1,5 +1,6 @@
 """Each job is restarted after every delivery, and made to repeat a batch as after a crash."""
 
+import gzip
 import logging
 import os
 import random
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from airledger.streaming import ingest, timelines, windows
 from airledger.streaming.arrivals import Arrivals, wait_for
@@ -94,6 +96,32 @@ def test_raw_uploads_keep_quoted_line_ends_and_must_have_the_header(spark, tmp_p
         wait_for(ingest.start_partitioning(spark, arrivals, output))
 
 
+def test_large_raw_uploads_are_read_by_many_tasks_with_the_same_cells(spark, tmp_path):
+    rng, signs = random.Random(0), ['"', ",", "\n", "\r", "\r\n", "é", "x"]
+    names = ["".join(rng.choices(signs, k=rng.randint(1, 9))) for _ in range(600)]
+    lines = ["n,name", *(f'{n},"' + name.replace('"', '""') + '"' for n, name in enumerate(names))]
+    files = {
+        "x/lf.csv": "\n".join(lines),
+        "x/crlf.csv": "\ufeff" + "\r\n".join(lines) + "\r\n",
+        "x/cr.csv": "\r" * 300 + "\r".join(lines),
+        "x/packed.csv.gz": gzip.compress("\n".join(lines).encode()),
+    }
+    raw = write_files(tmp_path / "raw", files | {"x/small.csv": "n,name\n7,y", "x/empty.csv": ""})
+    arrivals = Arrivals(SENSOR, raw, "csv", cell_schema="n int, name string", split_bytes=1000)
+    rows = arrivals.read(spark).withColumn("task", F.spark_partition_id())
+    writer = rows.writeStream.format("parquet").option("path", str(tmp_path / "rows"))
+    wait_for([arrivals.start(writer, str(tmp_path / "progress"))])
+
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    expected = [(key, n, name) for key in files for n, name in enumerate(names)]
+    found = rows_of(stored, "file_key", "n", "name")
+    assert sorted(found) == sorted([*expected, ("x/small.csv", 7, "y")])
+    tasks = rows_of(stored.groupBy("file_key").agg(F.count_distinct("task")))
+    assert {key for key, count in tasks if count > 1} == {"x/lf.csv", "x/crlf.csv", "x/cr.csv"}
+    times = rows_of(stored.select("file_key", F.unix_seconds("uploaded_at")).distinct())
+    assert all(seconds == int(Path(raw, key).stat().st_mtime) for key, seconds in times)
+
+
 def test_cleaned_weather_is_appended_once(spark, tmp_path):
     stream = Stream(spark, tmp_path, ingest.start_cleaning, WEATHER)
     stream.deliver([reading(0, 900, "a;b", weather_windspeed=10.0)])
