@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "--schema": {"required": True, "help": "the files' columns in order, as Spark DDL"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of a file"},
     "--many-files": {"action": "store_true", "help": "write parts in parallel, not one file"},
+    "--uniform-line-ends": {"action": "store_true", "help": "no file mixes them; spares a read"},
     "--strict": {"action": "store_true", "help": "stop at unusable input instead of reporting it"},
     "--by-row": {"action": "store_true", "help": "look rows up under their own date"},
     "--resume": {"action": "store_true", "help": "continue the last run into this output"},
@@ -129,17 +130,18 @@ def _deliver(result: DataFrame, output: str | None, *inputs: str) -> None:
     result.write.mode("overwrite").parquet(output)
 
 
-@command("feed", "source", "target", "--by", "--append", "--types")
+@command("feed", "source", "target", "--by", "--append", "--types", "--uniform-line-ends")
 def partition(spark: SparkSession, args: Arguments) -> None:
     """Lay the CSV files two levels below SOURCE out by day in TARGET."""
-    feed = FEEDS[args.feed]
-    partition_uploads(spark, feed, args.source, args.target, args.by, args.append, args.types)
+    options = args.by, args.append, args.types, args.uniform_line_ends
+    partition_uploads(spark, FEEDS[args.feed], args.source, args.target, *options)
 
 
-@command("feed", "source", "target")
+@command("feed", "source", "target", "--uniform-line-ends")
 def load_new(spark: SparkSession, args: Arguments) -> None:
     """Add the files that no earlier run has loaded to the day folders in TARGET."""
-    load_new_uploads(spark, FEEDS[args.feed], args.source, args.target)
+    feed, uniform = FEEDS[args.feed], args.uniform_line_ends
+    load_new_uploads(spark, feed, args.source, args.target, uniform_line_ends=uniform)
 
 
 @command("feed", "source", "target", "--columns")
@@ -176,10 +178,11 @@ def land(spark: SparkSession, args: Arguments) -> None:
     _deliver(readings, f"{args.data_dir}/{args.feed}_readings.parquet", args.source)
 
 
-@command("input", "output", "--many-files")
+@command("input", "output", "--many-files", "--uniform-line-ends")
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Export weather CSV with ISO times and km/h as one ;-delimited file."""
-    export_weather(spark, args.input, args.output, single_file=not args.many_files)
+    single_file, uniform = not args.many_files, args.uniform_line_ends
+    export_weather(spark, args.input, args.output, single_file, uniform_line_ends=uniform)
 
 
 @command("links", "output", "--strict", "--many-files", *_CLIENT)

@@ -44,16 +44,19 @@ def export_weather(
     output_folder: str,
     single_file: bool = True,
     split_bytes: int = SPLIT_BYTES,
+    uniform_line_ends: bool = False,
 ) -> Export:
     """Clean a CSV file, folder or pattern into one `;`-delimited file in `output_folder`.
 
     Whatever that folder held is replaced. An input file above `split_bytes` is read by many tasks.
-    The input is scanned once, for the four columns that are used; the export gives the preview.
+    The input is parsed once, for the four columns that are used; the export gives the preview.
+    Lines may end in LF, CRLF or CR. If no file mixes them, `uniform_line_ends` spares a read.
     """
     input_path, output_folder = qualify(spark, input_path), qualify(spark, output_folder)
     require_apart(pattern_root(input_path), output_folder)
     with temporary_tables():
-        uploads = Uploads.of(objects_at(spark, input_path), list(RAW_COLUMNS), split_bytes)
+        files = objects_at(spark, input_path)
+        uploads = Uploads.of(files, list(RAW_COLUMNS), split_bytes, uniform_line_ends)
         log.info("input columns: %s", uploads.header)
         export_csv(clean_weather(uploads.rows()), output_folder, EXPORT_DELIMITER, single_file)
     exported = scan_csv(spark, output_folder, CLEAN_SCHEMA, delimiter=EXPORT_DELIMITER)

@@ -53,6 +53,7 @@ def partition_uploads(
     by: str = "date",
     append: bool = False,
     types: str | None = None,
+    uniform_line_ends: bool = False,
 ) -> LoadAudit:
     """Rewrite the CSV files two levels below `source_root` with one folder per value of `by`.
 
@@ -63,17 +64,25 @@ def partition_uploads(
 
     The header comes out as it came in, also where names repeat or differ only in case. Only a
     column spelled exactly `date`, `run_no` or `_input_file` is lengthened, to leave that name free.
+
+    Lines may end in LF, CRLF or CR. If no file mixes them, `uniform_line_ends` spares a read.
     """
     source_root, target_root = qualify(spark, source_root), qualify(spark, target_root)
     require_apart(source_root, target_root)
     with temporary_tables():
-        uploads = Uploads.two_levels_below(spark, source_root, feed.cells)
+        files = two_level_objects(list_objects(spark, source_root))
+        uploads = Uploads.of(files, feed.cells, uniform_line_ends=uniform_line_ends)
         typed = with_types(uploads.rows().withColumn("date", feed.date()), types)
         return _load(typed, uploads, feed, target_root, by, append=append)
 
 
 def load_new_uploads(
-    spark: SparkSession, feed: Feed, source_root: str, target_root: str, run_no: int | None = None
+    spark: SparkSession,
+    feed: Feed,
+    source_root: str,
+    target_root: str,
+    run_no: int | None = None,
+    uniform_line_ends: bool = False,
 ) -> LoadAudit:
     """Like `partition_uploads`, but read only the files that no earlier run has loaded.
 
@@ -94,7 +103,7 @@ def load_new_uploads(
         if runs:
             loaded = spark.read.schema("object_key string, run_no int").parquet(literal(ledger))
             new = new.join(loaded.where(F.col("run_no").isin(runs)), "object_key", "left_anti")
-        uploads = Uploads.of(new, feed.cells)
+        uploads = Uploads.of(new, feed.cells, uniform_line_ends=uniform_line_ends)
         if not uploads.file_count:
             log.info("%s: no new rows", feed.name)
             return LoadAudit(0, 0, 0, [])

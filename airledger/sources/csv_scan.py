@@ -114,7 +114,7 @@ def scan_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """The text under each of the header `names` in inspected files, then the file's key.
 
     Each file is read by its own header, and gives null for a name that it lacks. Unlike with
-    `read_columns` rows have no numbers, so Spark's reader can take files inspected with `trust_lf`.
+    `read_columns` rows have no numbers, so Spark's reader can take files inspected with `lf_check`.
     """
     positions = F.array(*map(position_of, names))
     return _scan_positions(files, positions, distinct_names(names, taken=[SOURCE_FILE]))
@@ -134,11 +134,17 @@ class Uploads:
 
     @classmethod
     def of(
-        cls, objects: DataFrame, usual_header: list[str], split_bytes: int = SPLIT_BYTES
+        cls,
+        objects: DataFrame,
+        usual_header: list[str],
+        split_bytes: int = SPLIT_BYTES,
+        uniform_line_ends: bool = False,
     ) -> "Uploads":
-        """Read the start of each object, and fail with the names of those whose header is odd.
+        """Inspect each object, and fail with the names of those whose header is odd.
 
-        Without any file, `usual_header` stands in.
+        Without any file, `usual_header` stands in. A file that starts with LF line ends is searched
+        for others before Spark's reader gets it. `uniform_line_ends` promises that no file mixes
+        them, and so spares that read.
         """
         files = inspect_files(
             objects,
@@ -146,7 +152,7 @@ class Uploads:
             check_encoding=False,
             keep_bodies="body" in objects.columns,
             number_rows=False,
-            trust_lf=True,
+            lf_check="start" if uniform_line_ends else "whole",
         ).where(F.size("header") > 0)
         (header,) = files.select("header").first() or [usual_header]
         if not files.where(F.col("header") != F.lit(header).cast("array<string>")).isEmpty():
@@ -156,13 +162,6 @@ class Uploads:
             report_problems(odd, f"files whose header is not {common}", strict=True)
         return cls(files, header)
 
-    @classmethod
-    def two_levels_below(
-        cls, spark: SparkSession, root: str, usual_header: list[str], split_bytes: int = SPLIT_BYTES
-    ) -> "Uploads":
-        """The files that `root/*/*` picks up."""
-        return cls.of(two_level_objects(list_objects(spark, root)), usual_header, split_bytes)
-
     @cached_property
     def file_count(self) -> int:
         """The number of files with data rows."""
@@ -188,7 +187,7 @@ def scan_two_levels(
     spark: SparkSession, root: str, usual_header: list[str], split_bytes: int = SPLIT_BYTES
 ) -> tuple[DataFrame, int]:
     """Read `root/*/*` as text with `_input_file`, and count the files that have rows."""
-    uploads = Uploads.two_levels_below(spark, root, usual_header, split_bytes)
+    uploads = Uploads.of(two_level_objects(list_objects(spark, root)), usual_header, split_bytes)
     return uploads.rows(), uploads.file_count
 
 

@@ -147,7 +147,7 @@ class Days:
 
     def read_listed(self, files: DataFrame, columns: StructType) -> DataFrame:
         """The rows of a table of CSV files. A cell that doesn't fit its type fails the job."""
-        uploads = Uploads.of(files, columns.names)
+        uploads = Uploads.of(files, columns.names, uniform_line_ends=True)
         names = distinct_names(uploads.header, taken=FOLDER_COLUMNS)
         if [name.lower() for name in names] != [name.lower() for name in columns.names]:
             raise UnusableInput(f"the files have the columns {uploads.header}, not {columns.names}")

@@ -6,10 +6,10 @@ import io
 import itertools
 import sys
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 from operator import itemgetter
-from typing import BinaryIO
+from typing import BinaryIO, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ SPLIT_BYTES = 64 * 2**20
 # So much of a file is read for its header, and of a block's end for a place to cut.
 PEEK_BYTES = 8 * 2**10
 
+# How much of a file must show that all its lines end in LF.
+LfCheck = Literal["whole", "start"] | None
+
 # Pieces are smaller than the largest whole file, so that they spread evenly over the tasks.
 _PIECES_PER_SPLIT = 8
 _PIECES_TYPE = "array<struct<start: bigint, stop: bigint, first_row_no: bigint>>"
@@ -81,17 +84,28 @@ def _read_head(content: BinaryIO) -> dict:
     }
 
 
-def _inspect(files: Records, check_encoding: bool, keep_heads: bool) -> Records:
+def _read_rest(content: BinaryIO, file: dict) -> Iterator[bytes]:
+    """The chunks after a file's head. A CR in one of them, quoted or not, clears `has_only_lf`."""
+    for chunk in read_chunks(content) if file["has_more"] else []:
+        file["has_only_lf"] = file["has_only_lf"] and b"\r" not in chunk
+        yield chunk
+
+
+def _inspect(files: Records, check_encoding: bool, keep_heads: bool, lf_check: LfCheck) -> Records:
     csv.field_size_limit(sys.maxsize)
     for file in files:
         uri = file.get("uri")
         with open_content(uri) if uri else io.BytesIO(file.get("body") or b"") as content:
             file |= _read_head(content)
+            if not (lf_check and uri) or file["is_large"]:
+                file["has_only_lf"] = False
+            rest = _read_rest(content, file)
             if not file["has_more"] or (check_encoding and not file["is_large"]):
-                rest = read_chunks(content) if file["has_more"] else []
                 file["is_utf8"] = _is_utf8(itertools.chain([file["head"]], rest))
             elif not _is_utf8([file["head"]], is_whole=False):
                 file["is_utf8"] = False
+            while lf_check == "whole" and file["has_only_lf"] and next(rest, None):
+                pass
         if not (keep_heads and uri):
             file |= {"head": None, "has_more": True}
         yield file if keep_heads else file | {"first_row": file["first_row"] and []}
@@ -230,7 +244,7 @@ def inspect_files(
     check_encoding: bool = True,
     keep_bodies: bool = True,
     number_rows: bool = True,
-    trust_lf: bool = False,
+    lf_check: LfCheck = None,
 ) -> DataFrame:
     """Store a table of objects with what is needed to check and to read each as CSV.
 
@@ -241,8 +255,10 @@ def inspect_files(
     keep_bodies: store the bodies, or the start of each file, so that they aren't fetched again.
         Otherwise `first_row` is stored without its cells, too.
     number_rows: count the records of large files. Otherwise their row numbers rise with gaps.
-    trust_lf: take a file whose first lines all end in LF to have no other line end, as Spark's
-        reader must. Otherwise LF, CRLF and CR each end a record anywhere.
+    lf_check: find the files of ordinary size whose lines all end in LF, which Spark's reader can
+        take. 'whole' searches their bytes for a CR, in the same pass as any check of the encoding.
+        'start' goes by the first lines, for files that are known not to mix line ends. In all
+        other files LF, CRLF and CR each end a record anywhere.
     """
     size = F.col("size_bytes")
     is_little = not keep_bodies and len(objects.select().take(FEW_OBJECTS + 1)) <= FEW_OBJECTS
@@ -260,9 +276,11 @@ def inspect_files(
             objects = objects.repartition(parallelism(objects))
 
     kept = objects if keep_bodies else objects.drop("body")
-    inspect = partial(_inspect, check_encoding=check_encoding, keep_heads=keep_bodies)
+    inspect = partial(
+        _inspect, check_encoding=check_encoding, keep_heads=keep_bodies, lf_check=lf_check
+    )
     inspected = map_records(objects, inspect, extended(kept.schema, _FINDINGS))
-    line_ends = F.when(F.col("has_only_lf") & F.lit(trust_lf), ONLY_LF).otherwise(ANY_LINE_END)
+    line_ends = F.when(F.col("has_only_lf"), ONLY_LF).otherwise(ANY_LINE_END)
     files = store(inspected).withColumn("line_ends", line_ends)
     large = files.where("is_large").drop("is_utf8", "pieces")
     if "body" in objects.columns or large.isEmpty():

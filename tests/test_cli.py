@@ -1,8 +1,11 @@
+from unittest import mock
+
 import pytest
 
 from airledger import cli
 from airledger.catalog import REPORTS
 from airledger.plans.refresh import daily_table
+from airledger.sources import csv_scan
 from airledger.sources.http import Client
 from airledger.tables import WEATHER
 from tests.support import (
@@ -31,6 +34,16 @@ def test_every_command_and_report_describes_itself(capsys):
     assert all(report.__doc__ for report in REPORTS.values())
 
 
+@pytest.mark.parametrize("command", ["partition weather", "load-new weather", "clean"])
+def test_uniform_line_ends_spare_the_search_for_others(spark, tmp_path, command):
+    raw = write_files(tmp_path / "raw", {"x/a.csv": WEATHER_FILE})
+    with mock.patch.object(csv_scan, "inspect_files", wraps=csv_scan.inspect_files) as inspect:
+        assert run(*command.split(), raw, tmp_path / "out", "--uniform-line-ends") == 0
+    assert inspect.call_args.kwargs["lf_check"] == "start"
+    written = visible_files(tmp_path / "out").values()
+    assert sum(len(read_records(path)[1:]) for path in written) == 2
+
+
 def test_uploads_are_partitioned_landed_reported_and_streamed(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"x/a.csv": WEATHER_FILE})
     assert run("partition", "weather", raw, tmp_path / "days") == 0

@@ -8,6 +8,7 @@ import gzip
 import io
 import random
 import tracemalloc
+from contextlib import nullcontext
 from unittest import mock
 
 import pytest
@@ -99,11 +100,55 @@ def test_cells_are_the_same_whatever_the_size_and_line_ends_of_their_file(spark,
     assert read("mixed", ["\n", "\r\n", "\r"], 10**9) == scanned
 
 
+def test_other_line_ends_count_however_late_in_a_file_they_come(spark, tmp_path):
+    filler = "0,x\n" * inspection.PEEK_BYTES
+    files = {
+        f"{name}.csv": f"a,b\n{filler}1,y{end}{end}2,z{end}{filler}"
+        for name, end in {"lf": "\n", "crlf": "\r\n", "cr": "\r"}.items()
+    }
+    bodies = spark.createDataFrame(
+        [(key, len(text), text.encode()) for key, text in files.items()],
+        "object_key string, size_bytes bigint, body binary",
+    )
+    packed = {"cr.csv.gz": gzip.compress(files["cr.csv"].encode())}
+    listed = list_objects(spark, write_files(tmp_path, files | packed))
+    for source, split_bytes in [(listed, 10**9), (listed, 40_000), (bodies, 10**9)]:
+        rows = Uploads.of(source, [], split_bytes).rows()
+        expected = [
+            (key, *row)
+            for key in sorted(files | packed if source is listed else files)
+            for row in [("0", "x", 2 * inspection.PEEK_BYTES), ("1", "y", 1), ("2", "z", 1)]
+        ]
+        assert sorted(rows_of(rows.groupBy("_input_file", "a", "b").count())) == expected
+
+
+@pytest.mark.parametrize(
+    "end, lf_check, check_encoding, only_lf, reads_all",
+    [
+        ("\n", "whole", False, True, True),
+        ("\n", "whole", True, True, True),
+        ("\n", "start", False, True, False),
+        ("\r\n", "whole", False, False, False),
+        ("\n", None, False, False, False),
+    ],
+)
+def test_inspection_reads_a_file_at_most_once_and_only_as_far_as_needed(
+    monkeypatch, end, lf_check, check_encoding, only_lf, reads_all
+):
+    content = io.BytesIO(f"a,b{end}".encode() * 10**6)
+    opener = mock.Mock(return_value=nullcontext(content))
+    monkeypatch.setattr(inspection, "open_content", opener)
+    file = {"uri": "file:/a.csv", "is_large": False}
+    (found,) = inspection._inspect([file], check_encoding, False, lf_check)
+    assert found["has_only_lf"] == only_lf and opener.call_count == 1
+    assert content.tell() == (len(content.getvalue()) if reads_all else inspection.PEEK_BYTES)
+
+
 def test_ordinary_files_are_scanned_without_python_for_just_the_wanted_cells(
     spark, tmp_path, capsys, monkeypatch
 ):
     files = {"1.csv": "a,b,c\n1,2,3\n", "é +%.csv": "a,x,c\n4,5,6\n", "3.csv": "c,b\n7,8\n"}
-    inspected = inspect_files(list_objects(spark, write_files(tmp_path, files)), trust_lf=True)
+    inspected = inspect_files(list_objects(spark, write_files(tmp_path, files)), lf_check="whole")
     scanned = scan_columns(inspected, ["c", "a"])
     expected = [("3", "1", "1.csv"), ("6", "4", "é +%.csv"), ("7", None, "3.csv")]
     plan = plan_of(scanned, capsys)
