@@ -89,7 +89,7 @@ def write_typed_days(
         position_of(feed.time_column) < 0, f"no_{feed.time_column}"
     )
     with temporary_tables():
-        inspected = inspect_files(data_objects(objects), number_rows=False, lf_check="whole")
+        inspected = inspect_files(data_objects(objects), number_rows=False, line_check="whole")
         judged = inspected.withColumn("reason", reason)
         files = judged.where(F.isnull("reason"))
         if schema is None:

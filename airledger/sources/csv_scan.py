@@ -1,9 +1,9 @@
 """Scans of CSV files with Spark's reader.
 
-`scan_columns` and `Uploads` read what devices send. Files of ordinary size with LF line ends go to
-Spark's reader, which parses only the columns that a job uses. It can neither split a file nor, with
-other line ends, keep every cell and row, so the remaining files reach the same parser by way of
-`read_records`. Cells are the same either way.
+`scan_columns` and `Uploads` read what devices send. Files of ordinary size that keep to LF or to
+CRLF go to Spark's reader, which parses only the columns that a job uses. It can neither split a
+file nor, with other line ends, keep every cell and row, so the remaining files reach the same
+parser by way of `read_records`. Cells are the same either way.
 
 `scan_csv` and `scan_tree` are for files that this package wrote.
 """
@@ -24,7 +24,7 @@ from airledger.session import setting
 from airledger.sources.csv_objects import distinct_names, position_of, read_records
 from airledger.sources.inspection import SPLIT_BYTES, inspect_files
 from airledger.sources.objects import list_objects
-from airledger.sources.records import ONLY_LF
+from airledger.sources.records import CRLF
 from airledger.storage import literal, pattern_root, qualify
 
 # Spark's reader indexes its files on the driver, and each scan is a branch of the plan. So it gets
@@ -66,26 +66,35 @@ def scan_tree(
     return rows.withColumn(key_column, key_of_scanned_file(root))
 
 
-def _scan_group(spark: SparkSession, root: str, positions: list[int], uris: list[str]) -> DataFrame:
+def _without_stray_cr(cell: Column) -> Column:
+    """Drop the half of a CRLF that Spark's reader leaves in a line's badly quoted last cell."""
+    return F.when(cell.endswith("\r"), F.rtrim(cell, F.lit("\r"))).otherwise(cell)
+
+
+def _scan_group(
+    spark: SparkSession, root: str, positions: list[int], line_sep: str, uris: list[str]
+) -> DataFrame:
     schema = ", ".join(f"c{at} string" for at in range(max([0, *positions]) + 1))
-    reader = spark.read.options(**READ_OPTIONS, lineSep=ONLY_LF, recursiveFileLookup=True)
+    reader = spark.read.options(**READ_OPTIONS, lineSep=line_sep, recursiveFileLookup=True)
     with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         rows = reader.csv(list(map(literal, uris)), schema)
     cells = [F.col(f"c{at}") if at >= 0 else F.lit(None).cast("string") for at in positions]
+    cells = map(_without_stray_cr, cells) if line_sep == CRLF else cells
     return rows.select(*cells, key_of_scanned_file(root))
 
 
 def _scan_groups(files: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """A scan for each group of files with equal `positions` that Spark's reader suits; the rest."""
+    """A scan for each group of files with equal `positions` and `line_sep`; the other files."""
     if "uri" not in files.columns:
         return [], files
     uri, scans, room = F.col("uri"), [], MOST_SCANNED_FILES
-    suits = (F.col("line_ends") == ONLY_LF) & ~F.col("is_large") & ~uri.rlike(_UNSCANNABLE_NAME)
+    suits = F.isnotnull("line_sep") & ~uri.rlike(_UNSCANNABLE_NAME)
     root = F.left(uri, F.length(uri) - F.length("object_key") - 1)
     for _ in range(MOST_SCANS):
-        if not (group := files.where(suits).select(root, "positions").first()):
+        if not (group := files.where(suits).select(root, "positions", "line_sep").first()):
             break
         is_member = suits & (root == group[0]) & (F.col("positions") == F.lit(group[1]))
+        is_member &= F.col("line_sep") == group[2]
         uris = [row.uri for row in files.where(is_member).select(uri).take(room + 1)]
         if len(uris) > room:
             break
@@ -114,7 +123,7 @@ def scan_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """The text under each of the header `names` in inspected files, then the file's key.
 
     Each file is read by its own header, and gives null for a name that it lacks. Unlike with
-    `read_columns` rows have no numbers, so Spark's reader can take files inspected with `lf_check`.
+    `read_columns` rows have no numbers, so Spark's reader can take files inspected with `line_check`.
     """
     positions = F.array(*map(position_of, names))
     return _scan_positions(files, positions, distinct_names(names, taken=[SOURCE_FILE]))
@@ -142,9 +151,9 @@ class Uploads:
     ) -> "Uploads":
         """Inspect each object, and fail with the names of those whose header is odd.
 
-        Without any file, `usual_header` stands in. A file that starts with LF line ends is searched
-        for others before Spark's reader gets it. `uniform_line_ends` promises that no file mixes
-        them, and so spares that read.
+        Without any file, `usual_header` stands in. Before Spark's reader gets a file, it is
+        searched for a second kind of line break. `uniform_line_ends` promises that none has one,
+        and so spares that read.
         """
         files = inspect_files(
             objects,
@@ -152,7 +161,7 @@ class Uploads:
             check_encoding=False,
             keep_bodies="body" in objects.columns,
             number_rows=False,
-            lf_check="start" if uniform_line_ends else "whole",
+            line_check="start" if uniform_line_ends else "whole",
         ).where(F.size("header") > 0)
         (header,) = files.select("header").first() or [usual_header]
         if not files.where(F.col("header") != F.lit(header).cast("array<string>")).isEmpty():

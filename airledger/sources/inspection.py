@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airledger.problems import report_problems
 from airledger.scratch import held_in_plan, materialize
 from airledger.sources.objects import FEW_OBJECTS, data_objects
-from airledger.sources.records import ANY_LINE_END, ONLY_LF, Spans, record_ends
+from airledger.sources.records import ANY_LINE_END, CRLF, LF, ONLY_LF, Spans, keeps_to, record_ends
 from airledger.storage import COMPRESSED_SUFFIXES, open_content, open_unbuffered, read_chunks
 from airledger.tasks import (
     Records,
@@ -33,14 +33,14 @@ SPLIT_BYTES = 64 * 2**20
 # So much of a file is read for its header, and of a block's end for a place to cut.
 PEEK_BYTES = 8 * 2**10
 
-# How much of a file must show that all its lines end in LF.
-LfCheck = Literal["whole", "start"] | None
+# How much of a file must show that all its lines end alike.
+LineCheck = Literal["whole", "start"] | None
 
 # Pieces are smaller than the largest whole file, so that they spread evenly over the tasks.
 _PIECES_PER_SPLIT = 8
 _PIECES_TYPE = "array<struct<start: bigint, stop: bigint, first_row_no: bigint>>"
 _FINDINGS = f"""
-    header array<string>, header_line string, first_row array<string>, has_only_lf boolean,
+    header array<string>, header_line string, first_row array<string>, line_sep string,
     is_utf8 boolean, head binary, has_more boolean, pieces {_PIECES_TYPE}
 """
 _OUTCOMES = "outcomes array<struct<cut: bigint, records: bigint, ends_quoted: boolean>>"
@@ -74,10 +74,12 @@ def _read_head(content: BinaryIO) -> dict:
     records += [data[ends[-1] + 1 if len(ends) else 0 : -1]] if quoted else []
     lines = [record.decode(errors="replace") for record in records[:2]]
     cells = csv.reader(lines)
+    has_only_lf = b"\r" not in data or all(data[end] == ord("\n") for end in ends)
+    has_only_crlf = not head.startswith(b"\n") and keeps_to(CRLF, head)
     return {
         "head": head,
         "has_more": has_more,
-        "has_only_lf": b"\r" not in data or all(data[end] == ord("\n") for end in ends),
+        "line_sep": LF if has_only_lf else CRLF if has_only_crlf else None,
         "header_line": lines[0] if lines else "",
         "header": next(cells, []),
         "first_row": next(cells, None),
@@ -85,26 +87,33 @@ def _read_head(content: BinaryIO) -> dict:
 
 
 def _read_rest(content: BinaryIO, file: dict) -> Iterator[bytes]:
-    """The chunks after a file's head. A CR in one of them, quoted or not, clears `has_only_lf`."""
+    """The chunks after a file's head. Any line break other than its `line_sep` clears that."""
+    last = file["head"][-1:]
     for chunk in read_chunks(content) if file["has_more"] else []:
-        file["has_only_lf"] = file["has_only_lf"] and b"\r" not in chunk
+        if file["line_sep"] and not keeps_to(file["line_sep"], last + chunk):
+            file["line_sep"] = None
+        last = chunk[-1:]
         yield chunk
+    if last == b"\r":
+        file["line_sep"] = None
 
 
-def _inspect(files: Records, check_encoding: bool, keep_heads: bool, lf_check: LfCheck) -> Records:
+def _inspect(
+    files: Records, check_encoding: bool, keep_heads: bool, line_check: LineCheck
+) -> Records:
     csv.field_size_limit(sys.maxsize)
     for file in files:
         uri = file.get("uri")
         with open_content(uri) if uri else io.BytesIO(file.get("body") or b"") as content:
             file |= _read_head(content)
-            if not (lf_check and uri) or file["is_large"]:
-                file["has_only_lf"] = False
+            if not (line_check and uri) or file["is_large"]:
+                file["line_sep"] = None
             rest = _read_rest(content, file)
             if not file["has_more"] or (check_encoding and not file["is_large"]):
                 file["is_utf8"] = _is_utf8(itertools.chain([file["head"]], rest))
             elif not _is_utf8([file["head"]], is_whole=False):
                 file["is_utf8"] = False
-            while lf_check == "whole" and file["has_only_lf"] and next(rest, None):
+            while line_check == "whole" and file["line_sep"] and next(rest, None):
                 pass
         if not (keep_heads and uri):
             file |= {"head": None, "has_more": True}
@@ -244,7 +253,7 @@ def inspect_files(
     check_encoding: bool = True,
     keep_bodies: bool = True,
     number_rows: bool = True,
-    lf_check: LfCheck = None,
+    line_check: LineCheck = None,
 ) -> DataFrame:
     """Store a table of objects with what is needed to check and to read each as CSV.
 
@@ -255,10 +264,10 @@ def inspect_files(
     keep_bodies: store the bodies, or the start of each file, so that they aren't fetched again.
         Otherwise `first_row` is stored without its cells, too.
     number_rows: count the records of large files. Otherwise their row numbers rise with gaps.
-    lf_check: find the files of ordinary size whose lines all end in LF, which Spark's reader can
-        take. 'whole' searches their bytes for a CR, in the same pass as any check of the encoding.
-        'start' goes by the first lines, for files that are known not to mix line ends. In all
-        other files LF, CRLF and CR each end a record anywhere.
+    line_check: give a `line_sep` to files of ordinary size whose lines all end in LF or all in
+        CRLF, which Spark's reader can take. 'whole' searches all bytes, in the same pass as any
+        check of the encoding. 'start' goes by the first lines, for files that are known not to mix
+        line ends. In all other files LF, CRLF and CR each end a record anywhere.
     """
     size = F.col("size_bytes")
     is_little = not keep_bodies and len(objects.select().take(FEW_OBJECTS + 1)) <= FEW_OBJECTS
@@ -277,10 +286,10 @@ def inspect_files(
 
     kept = objects if keep_bodies else objects.drop("body")
     inspect = partial(
-        _inspect, check_encoding=check_encoding, keep_heads=keep_bodies, lf_check=lf_check
+        _inspect, check_encoding=check_encoding, keep_heads=keep_bodies, line_check=line_check
     )
     inspected = map_records(objects, inspect, extended(kept.schema, _FINDINGS))
-    line_ends = F.when(F.col("has_only_lf"), ONLY_LF).otherwise(ANY_LINE_END)
+    line_ends = F.when(F.col("line_sep") == LF, ONLY_LF).otherwise(ANY_LINE_END)
     files = store(inspected).withColumn("line_ends", line_ends)
     large = files.where("is_large").drop("is_utf8", "pieces")
     if "body" in objects.columns or large.isEmpty():

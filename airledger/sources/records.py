@@ -11,7 +11,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# Sets of characters, each of which ends a line.
 ANY_LINE_END, ONLY_LF = "\r\n", "\n"
+# The line separators that Spark's reader can be given.
+LF, CRLF = "\n", "\r\n"
 
 
 class Spans(NamedTuple):
@@ -34,6 +37,14 @@ def _is_one_of(codes: np.ndarray, characters: str) -> np.ndarray:
     return found
 
 
+def keeps_to(separator: str, data: bytes) -> bool:
+    """Whether every line break, quoted or not, is `separator`. One may be cut at either end."""
+    if separator == LF:
+        return b"\r" not in data
+    codes = np.frombuffer(data, np.uint8)
+    return np.array_equal(codes[:-1] == ord("\r"), codes[1:] == ord("\n"))
+
+
 def record_ends(data: bytes, line_ends: str, quoted: bool = False) -> tuple[np.ndarray, bool]:
     """The places of the line ends outside quoted cells, and whether `data` stops inside one.
 

@@ -39,7 +39,7 @@ def test_uniform_line_ends_spare_the_search_for_others(spark, tmp_path, command)
     raw = write_files(tmp_path / "raw", {"x/a.csv": WEATHER_FILE})
     with mock.patch.object(csv_scan, "inspect_files", wraps=csv_scan.inspect_files) as inspect:
         assert run(*command.split(), raw, tmp_path / "out", "--uniform-line-ends") == 0
-    assert inspect.call_args.kwargs["lf_check"] == "start"
+    assert inspect.call_args.kwargs["line_check"] == "start"
     written = visible_files(tmp_path / "out").values()
     assert sum(len(read_records(path)[1:]) for path in written) == 2
 

@@ -8,6 +8,7 @@ import gzip
 import io
 import random
 import tracemalloc
+from collections import Counter
 from contextlib import nullcontext
 from unittest import mock
 
@@ -100,10 +101,44 @@ def test_cells_are_the_same_whatever_the_size_and_line_ends_of_their_file(spark,
     assert read("mixed", ["\n", "\r\n", "\r"], 10**9) == scanned
 
 
-def test_other_line_ends_count_however_late_in_a_file_they_come(spark, tmp_path):
-    filler = "0,x\n" * inspection.PEEK_BYTES
+@pytest.mark.parametrize("wanted", ["abc", "a", "c"])
+def test_crlf_files_are_scanned_without_python_for_the_same_cells(spark, tmp_path, capsys, wanted):
+    rng, signs = random.Random(1), ['"', ",", "\r\n", " ", "\\", "é", "#", "\0", "x"]
+    sloppy = ['"Big" Park', 'a"b', '"q" ', ' "s"', '""x', '"a"b"c', '"a" "b"', "plain", "", " "]
+
+    def cell() -> str:
+        text = "".join(rng.choices(signs, k=rng.randint(0, 4)))
+        return rng.choice(['"' + text.replace('"', '""') + '"', rng.choice(sloppy)])
+
+    def content(n_lines: int) -> str:
+        lines = [",".join(cell() for _ in range(rng.randint(0, 4))) for _ in range(n_lines)]
+        start, end = rng.choice(["", "\ufeff", "\r\n"]), rng.choice(["", "\r\n"])
+        return start + "\r\n".join(["a,b,c", *lines]) + end
+
+    files = {f"{n}.csv": content(n) for n in [*range(20), 20_000]}
+    listed = list_objects(spark, write_files(tmp_path, files))
+    scanned = scan_columns(inspect_files(listed, line_check="whole"), wanted)
+    assert "Arrow" not in plan_of(scanned, capsys)
+    by_records = scan_columns(inspect_files(listed), wanted)
+    assert Counter(rows_of(scanned)) == Counter(rows_of(by_records))
+
+
+def test_a_crlf_may_lie_across_the_buffers_of_the_search_and_the_parser(spark, tmp_path, capsys):
+    lines = '"x"\r\ny\r\n"B" P\r\n"a\r\nb"\r\n\r\n""\r\n'
+    repeats = 2**20 // len(lines) + 1000
+    shifts = range(1, len(lines) + 1)
+    files = {f"{shift}.csv": f"a\r\nz{',' * shift}\r\n{lines * repeats}" for shift in shifts}
+    rows = Uploads.of(list_objects(spark, write_files(tmp_path, files)), []).rows()
+    expected = dict.fromkeys(["x", "y", '"B" P', "a\r\nb", None], repeats * len(files))
+    assert "Arrow" not in plan_of(rows, capsys)
+    assert dict(rows.groupBy("a").count().collect()) == expected | {"z": len(files)}
+
+
+@pytest.mark.parametrize("usual", ["\n", "\r\n"])
+def test_other_line_ends_count_however_late_in_a_file_they_come(spark, tmp_path, usual):
+    filler = f"0,x{usual}" * inspection.PEEK_BYTES
     files = {
-        f"{name}.csv": f"a,b\n{filler}1,y{end}{end}2,z{end}{filler}"
+        f"{name}.csv": f"a,b{usual}{filler}1,y{end}{end}2,z{end}{filler}"
         for name, end in {"lf": "\n", "crlf": "\r\n", "cr": "\r"}.items()
     }
     bodies = spark.createDataFrame(
@@ -123,24 +158,25 @@ def test_other_line_ends_count_however_late_in_a_file_they_come(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "end, lf_check, check_encoding, only_lf, reads_all",
+    "end, line_check, check_encoding, line_sep, reads_all",
     [
-        ("\n", "whole", False, True, True),
-        ("\n", "whole", True, True, True),
-        ("\n", "start", False, True, False),
-        ("\r\n", "whole", False, False, False),
-        ("\n", None, False, False, False),
+        ("\n", "whole", False, "\n", True),
+        ("\n", "whole", True, "\n", True),
+        ("\n", "start", False, "\n", False),
+        ("\r\n", "whole", False, "\r\n", True),
+        ("\r", "whole", False, None, False),
+        ("\n", None, False, None, False),
     ],
 )
 def test_inspection_reads_a_file_at_most_once_and_only_as_far_as_needed(
-    monkeypatch, end, lf_check, check_encoding, only_lf, reads_all
+    monkeypatch, end, line_check, check_encoding, line_sep, reads_all
 ):
-    content = io.BytesIO(f"a,b{end}".encode() * 10**6)
+    content = io.BytesIO(f"a,b{end}".encode() * 2 * 10**6)
     opener = mock.Mock(return_value=nullcontext(content))
     monkeypatch.setattr(inspection, "open_content", opener)
     file = {"uri": "file:/a.csv", "is_large": False}
-    (found,) = inspection._inspect([file], check_encoding, False, lf_check)
-    assert found["has_only_lf"] == only_lf and opener.call_count == 1
+    (found,) = inspection._inspect([file], check_encoding, False, line_check)
+    assert found["line_sep"] == line_sep and opener.call_count == 1
     assert content.tell() == (len(content.getvalue()) if reads_all else inspection.PEEK_BYTES)
 
 
@@ -148,7 +184,8 @@ def test_ordinary_files_are_scanned_without_python_for_just_the_wanted_cells(
     spark, tmp_path, capsys, monkeypatch
 ):
     files = {"1.csv": "a,b,c\n1,2,3\n", "é +%.csv": "a,x,c\n4,5,6\n", "3.csv": "c,b\n7,8\n"}
-    inspected = inspect_files(list_objects(spark, write_files(tmp_path, files)), lf_check="whole")
+    listed = list_objects(spark, write_files(tmp_path, files))
+    inspected = inspect_files(listed, line_check="whole")
     scanned = scan_columns(inspected, ["c", "a"])
     expected = [("3", "1", "1.csv"), ("6", "4", "é +%.csv"), ("7", None, "3.csv")]
     plan = plan_of(scanned, capsys)
