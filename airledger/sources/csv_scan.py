@@ -123,7 +123,7 @@ def scan_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """The text under each of the header `names` in inspected files, then the file's key.
 
     Each file is read by its own header, and gives null for a name that it lacks. Unlike with
-    `read_columns` rows have no numbers, so Spark's reader can take files inspected with `line_check`.
+    `read_columns` rows have no numbers, so Spark's reader can take the files with a `line_sep`.
     """
     positions = F.array(*map(position_of, names))
     return _scan_positions(files, positions, distinct_names(names, taken=[SOURCE_FILE]))
