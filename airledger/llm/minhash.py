@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import Batches, map_texts, run_starts
+from airledger.llm.batches import Batches, map_texts, run_starts, small_batches
 from airledger.llm.columns import whole_text
 from airledger.llm.shingles import Similarity, shingle_sets
 from airledger.llm.sketches import Sketching, differing_bits
@@ -270,5 +270,5 @@ def minhash_groups(
     if not 0 < similarity.percent <= 100:
         raise ValueError("the similarity must be a percentage above 0")
     folder = scratch_folder(documents.sparkSession, "groups")
-    with temporary_tables():
+    with temporary_tables(), small_batches(documents.sparkSession):
         return materialize(_groups(documents, similarity, sketching), folder)
