@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.storage import OwnFolder, literal, qualify
+from airledger.tasks import parallelism
 
 _temporary_folders: ContextVar[list[OwnFolder] | None] = ContextVar("temporary", default=None)
 
@@ -82,12 +83,18 @@ def materialize_counting(table: DataFrame, **metrics: Column) -> tuple[DataFrame
 
 
 def in_waves(table: DataFrame, row_count: int, key: str, rows_per_wave: int) -> list[DataFrame]:
-    """A stored table in shares of about `rows_per_wave`, each of which reads only its own files."""
+    """A stored table in shares of about `rows_per_wave`, each of which reads only its own files.
+
+    A share has a file for every core. However few bytes its rows take, each may stand for much
+    work, and one compact file would leave all of that to one task.
+    """
     count = math.ceil(row_count / rows_per_wave)
     if count <= 1:
         return [table] * count
     folder = scratch_folder(table.sparkSession, "waves")
-    dealt = table.withColumn("wave", F.pmod(F.xxhash64(key), count)).hint("rebalance", "wave")
+    files = count * min(parallelism(table), rows_per_wave)
+    dealt = table.repartitionById(files, F.pmod(F.xxhash64(key), files).cast("int"))
+    dealt = dealt.withColumn("wave", F.pmod(F.xxhash64(key), count))
     dealt.write.partitionBy("wave").parquet(folder)
     reader = table.sparkSession.read.schema(dealt.schema)
     stored = reader.parquet(literal(folder))

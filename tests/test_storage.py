@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger import storage
 from airledger.catalog import write_report
@@ -81,6 +82,14 @@ def test_each_wave_reads_only_its_own_files(spark):
         assert sum(map(len, files)) == len(set.union(*files))
 
 
+def test_every_core_has_a_share_of_each_wave(spark):
+    with temporary_tables():
+        for wave in in_waves(spark.range(3000), 3000, "id", rows_per_wave=1000):
+            tasks = wave.groupBy(F.spark_partition_id()).count().collect()
+            assert len(tasks) == spark.sparkContext.defaultParallelism
+            assert max(task["count"] for task in tasks) < 350
+
+
 def test_a_written_report_leaves_no_scratch_table(spark, tmp_path, small_tables, monkeypatch):
     monkeypatch.setattr("airledger.scratch._shared_root", lambda _: f"file:{tmp_path}/scratch")
     write_report(spark, "detect_pollution_spikes", small_tables, str(tmp_path / "report"))
