@@ -1,17 +1,62 @@
 """Delimited exports for tools outside Spark."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.csv_format import WRITE_OPTIONS
+from airledger.scratch import own_scratch_folder
+from airledger.storage import (
+    OwnFolder,
+    create_file,
+    join_files,
+    list_names,
+    make_folder,
+    publish,
+    qualify,
+)
+from airledger.tasks import Records, map_records
+
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def _join_parts(once: Records, sources: list[str], drafts: str, target: str) -> Records:
+    for row in once:
+        parts = [f"{source}/{name}" for source in sources for name in list_names(source, "part-")]
+        join_files(parts, draft := f"{drafts}/{uuid.uuid4().hex}")
+        publish(draft, target)
+        yield row
 
 
 def export_csv(rows: DataFrame, folder: str, delimiter: str, single_file: bool = True) -> None:
     """Replace what `folder` holds with `rows` as headered, delimited text.
 
-    One file has one writer. Everything before it, printing the numbers included, still runs in
-    parallel. Turn `single_file` off for an export that is too large to be of use as one file.
+    Many tasks write a single file's rows in parts, and no row is shuffled. Only joining their
+    bytes is left to one, which has the file system do it where it can. Turn `single_file` off for
+    an export that is too large to be of use as one file.
     """
-    if single_file:
-        rows = rows.select(*[F.col(name).cast("string") for name in rows.columns]).repartition(1)
-    rows.write.options(**WRITE_OPTIONS).csv(folder, mode="overwrite", sep=delimiter)
+    options = WRITE_OPTIONS | {"sep": delimiter}
+    if not single_file:
+        rows.write.options(**options).csv(folder, mode="overwrite")
+        return
+    spark = rows.sparkSession
+    folder = qualify(spark, folder)
+    texts = rows.select(*[F.col(name).cast("string") for name in rows.columns])
+    with own_scratch_folder(spark, "export") as parts:
+        header, body = f"{parts}/header", f"{parts}/body"
+        texts.limit(0).write.options(**options).csv(header)
+        texts.write.options(**options).csv(body, header=False)
+
+        # A partitioned write of no rows has Spark empty the folder without putting a file in it.
+        emptying = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+        emptying = emptying.options(**{"partitionOverwriteMode": "static", _SUCCESS_MARKER: False})
+        emptying.csv(folder, mode="overwrite")
+        with OwnFolder(folder, "_drafts") as drafts:
+            target = f"{folder}/part-00000-{uuid.uuid4()}.csv"
+            join = partial(
+                _join_parts, sources=[header, body], drafts=make_folder(drafts), target=target
+            )
+            map_records(spark.range(1, numPartitions=1), join, "id bigint").collect()
+    create_file(f"{folder}/_SUCCESS").close()

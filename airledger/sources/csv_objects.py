@@ -44,7 +44,9 @@ def _chunks(piece: dict) -> Iterator[bytes]:
             yield from read_chunks(file, stop and stop - file.tell())
 
 
-def _read_pieces(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Iterator[pa.RecordBatch]:
+def _read_pieces(
+    batches: Iterator[pa.RecordBatch], carried: list[str], delimiter: str
+) -> Iterator[pa.RecordBatch]:
     def assemble(batch: pa.RecordBatch, found: list[tuple[int, int, Spans]]) -> pa.RecordBatch:
         owners, first_row_nos, parts = zip(*found)
         counts = np.array([len(part.starts) for part in parts])
@@ -57,7 +59,7 @@ def _read_pieces(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Itera
         found, size = [], 0
         for index, piece in enumerate(batch.drop_columns(carried).to_pylist()):
             row_no, line_ends = piece.get("first_row_no") or 0, piece.get("line_ends", ANY_LINE_END)
-            for spans in record_spans(_chunks(piece), line_ends, at_start=not piece.get("start")):
+            for spans in record_spans(_chunks(piece), line_ends, not piece.get("start"), delimiter):
                 found.append((index, row_no, spans))
                 row_no, size = row_no + len(spans.starts), size + len(spans.data)
                 if size >= _BATCH_BYTES:
@@ -67,9 +69,9 @@ def _read_pieces(batches: Iterator[pa.RecordBatch], carried: list[str]) -> Itera
             yield assemble(batch, found)
 
 
-def _records(pieces: DataFrame, carried: list[str]) -> DataFrame:
+def _records(pieces: DataFrame, carried: list[str], delimiter: str = ",") -> DataFrame:
     schema = extended(pieces.select(*carried).schema, "row_no bigint, record binary")
-    records = pieces.mapInArrow(partial(_read_pieces, carried=carried), schema)
+    records = pieces.mapInArrow(partial(_read_pieces, carried=carried, delimiter=delimiter), schema)
     return records.withColumn("record", F.col("record").cast("string"))
 
 
@@ -90,7 +92,7 @@ def read_arriving(pieces: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def with_cells(
-    records: DataFrame, widths: Collection[int], width: Column | None = None
+    records: DataFrame, widths: Collection[int], width: Column | None = None, delimiter: str = ","
 ) -> DataFrame:
     """Add the array of each `record`'s first `cells`; empty and missing ones are null.
 
@@ -106,9 +108,9 @@ def with_cells(
     is_awkward = record.contains("\uffff") | record.startswith("\ufeff")
     text = F.when(F.col("is_awkward"), disguised).otherwise(record)
 
-    parsed, choices = {}, []
+    parsed, choices, options = {}, [], READ_OPTIONS | {"sep": delimiter}
     for narrower, n in zip([0, *widths], widths):
-        row = F.from_csv(text, ", ".join(f"c{at} string" for at in range(n)), READ_OPTIONS)
+        row = F.from_csv(text, ", ".join(f"c{at} string" for at in range(n)), options)
         fields = (f"parsed{n}.c{at}" for at in range(n))
         cells = F.array(*(F.expr(f"if(is_awkward, url_decode({x}), {x})") for x in fields))
         if len(widths) > 1:
@@ -121,7 +123,10 @@ def with_cells(
 
 
 def read_records(
-    files: DataFrame, carry: Sequence[str] = (), width: Column | int | None = None
+    files: DataFrame,
+    carry: Sequence[str] = (),
+    width: Column | int | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
     """The records of inspected files: `object_key`, those in `carry`, `row_no`, `record`, `cells`.
 
@@ -130,12 +135,13 @@ def read_records(
     """
     carried = ["object_key", *carry]
     if isinstance(width, int):
-        return with_cells(_records(_pieces(files, carried), carried), [max(width, 1)])
+        records = _records(_pieces(files, carried), carried, delimiter)
+        return with_cells(records, [max(width, 1)], delimiter=delimiter)
     width = F.greatest(F.size("header") if width is None else width, F.lit(1))
     files, carried = files.withColumn("n_cells", width), [*carried, "n_cells"]
     widths = files.agg(F.collect_set("n_cells")).first()[0] or [1]
-    records = _records(_pieces(files, carried), carried)
-    return with_cells(records, widths, F.col("n_cells")).drop("n_cells")
+    records = _records(_pieces(files, carried), carried, delimiter)
+    return with_cells(records, widths, F.col("n_cells"), delimiter).drop("n_cells")
 
 
 def count_rows(files: DataFrame) -> DataFrame:

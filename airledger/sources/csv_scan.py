@@ -5,7 +5,7 @@ CRLF go to Spark's reader, which parses only the columns that a job uses. It can
 file nor, with other line ends, keep every cell and row, so the remaining files reach the same
 parser by way of `read_records`. Cells are the same either way.
 
-`scan_csv` and `scan_tree` are for files that this package wrote.
+`scan_csv`, `scan_export` and `scan_tree` are for files that this package wrote.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from airledger.problems import report_problems
 from airledger.session import setting
 from airledger.sources.csv_objects import distinct_names, position_of, read_records
 from airledger.sources.inspection import SPLIT_BYTES, inspect_files
-from airledger.sources.objects import list_objects
+from airledger.sources.objects import list_objects, objects_at
 from airledger.sources.records import CRLF
 from airledger.storage import literal, pattern_root, qualify
 
@@ -56,6 +56,33 @@ def scan_csv(
     return reader.csv(path if is_pattern else literal(path), schema, sep=delimiter)
 
 
+def scan_export(
+    spark: SparkSession, path: str, schema: str, delimiter: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Like `scan_csv` for text and numbers, but a file above `split_bytes` is read by many tasks.
+
+    Spark's reader would give it to one, since a cell may hold a line break.
+    """
+    objects = objects_at(spark, path)
+    if objects.where(F.col("size_bytes") > split_bytes).isEmpty():
+        return scan_csv(spark, path, schema, delimiter=delimiter)
+    fields = StructType.fromDDL(schema)
+    files = inspect_files(
+        objects,
+        split_bytes,
+        check_encoding=False,
+        keep_bodies=False,
+        number_rows=False,
+        delimiter=delimiter,
+    )
+    odd = files.where(F.col("header") != F.lit(fields.names)).select("object_key", "header")
+    report_problems(odd, f"files whose header is not {fields.names}", strict=True)
+    rows = read_records(files, width=len(fields), delimiter=delimiter).where(F.col("row_no") > 0)
+    return rows.select(
+        *(F.get("cells", at).try_cast(f.dataType).alias(f.name) for at, f in enumerate(fields))
+    )
+
+
 def scan_tree(
     spark: SparkSession, root: str, schema: str, key_column: str = SOURCE_FILE
 ) -> DataFrame:

@@ -45,11 +45,13 @@ def keeps_to(separator: str, data: bytes) -> bool:
     return np.array_equal(codes[:-1] == ord("\r"), codes[1:] == ord("\n"))
 
 
-def record_ends(data: bytes, line_ends: str, quoted: bool = False) -> tuple[np.ndarray, bool]:
+def record_ends(
+    data: bytes, line_ends: str, quoted: bool = False, delimiter: str = ","
+) -> tuple[np.ndarray, bool]:
     """The places of the line ends outside quoted cells, and whether `data` stops inside one.
 
     `quoted` says that it starts inside one. An even run of quotes changes nothing. An odd run after
-    a comma or line end opens a cell or closes one. Any other odd run closes a cell or is plain
+    a delimiter or line end opens a cell or closes one. Any other odd run closes a cell or is plain
     text, so whatever came before, no cell is open after it.
     """
     codes = np.frombuffer(data, np.uint8)
@@ -59,7 +61,7 @@ def record_ends(data: bytes, line_ends: str, quoted: bool = False) -> tuple[np.n
     odd_runs = quotes[runs[:-1][(runs[1:] - runs[:-1]) % 2 == 1]]
 
     numbers = np.arange(1, len(odd_runs) + 1)
-    toggles = (odd_runs == 0) | _is_one_of(codes[odd_runs - 1], "," + line_ends)
+    toggles = (odd_runs == 0) | _is_one_of(codes[odd_runs - 1], delimiter + line_ends)
     last_closed = np.maximum.accumulate(np.where(toggles, -int(quoted), numbers))
     is_open = np.concatenate([[quoted], (numbers - last_closed) % 2 == 1])
 
@@ -67,12 +69,14 @@ def record_ends(data: bytes, line_ends: str, quoted: bool = False) -> tuple[np.n
     return breaks[~is_open[np.searchsorted(odd_runs, breaks)]], bool(is_open[-1])
 
 
-def record_spans(chunks: Iterable[bytes], line_ends: str, at_start: bool) -> Iterator[Spans]:
+def record_spans(
+    chunks: Iterable[bytes], line_ends: str, at_start: bool, delimiter: str = ","
+) -> Iterator[Spans]:
     """The records of bytes that begin with one, holding only a chunk and an unfinished one."""
     rest = b""
     for chunk in filter(None, chunks):
         data = rest + (chunk.removeprefix(codecs.BOM_UTF8) if at_start else chunk)
-        ends, _ = record_ends(data, line_ends)
+        ends, _ = record_ends(data, line_ends, delimiter=delimiter)
         rest, at_start = data[ends[-1] + 1 :] if len(ends) else data, False
         yield Spans.up_to(data, ends)
     if rest:

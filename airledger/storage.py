@@ -202,12 +202,12 @@ def _join_in_place(parts: Sequence[str], uri: str) -> None:
 
 
 def join_files(parts: Sequence[str], uri: str) -> None:
-    """Write the bytes of `parts`, one after another, as the file `uri` beside them.
+    """Write the bytes of `parts`, one after another, as the file `uri`.
 
     A local or mounted file system is asked to do that itself, which many manage on the server or
     by sharing blocks. Only where it cannot do the bytes pass through this process.
     """
-    if uri.startswith("file:") and hasattr(os, "copy_file_range"):
+    if all(path.startswith("file:") for path in [uri, *parts]) and hasattr(os, "copy_file_range"):
         with suppress(OSError):
             return _join_in_place(parts, uri)
     with create_file(uri) as whole:

@@ -4,10 +4,13 @@ Every file here is made up for the tests, the corrupted ones included.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
+from airledger.operators.weather import CLEAN_SCHEMA
 from airledger.plans import clean
 from airledger.plans.clean import export_weather, export_weather_downloads
 from airledger.problems import UnusableInput
+from airledger.sources import csv_scan
 from airledger.sources.csv_objects import read_records as read_cells
 from airledger.sources.downloads import download_csv
 from airledger.sources.http import Client
@@ -50,6 +53,36 @@ def test_the_export_is_one_file_that_replaces_the_folder(spark, tmp_path):
     assert len(records) == 14
 
 
+def test_one_file_is_written_and_read_back_by_many_tasks(spark, tmp_path):
+    names = ['a;\n"b";', "x\r\ny", "x\ry", ',"', " é%+ ", "\ufeffc\uffff", '"\n\n"', None]
+    numbers = [1.5, float("inf"), -1e-7, None]
+    rows = [(names[n % 8], str(n), numbers[n % 4], float(n)) for n in range(400)]
+    folder = str(tmp_path / "out")
+    table = spark.createDataFrame(rows, CLEAN_SCHEMA)
+
+    context = spark.sparkContext
+    context.setJobGroup("export", "export")
+    try:
+        clean.export_csv(table, folder, ";")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("export"))
+    assert {len(job.stageIds) for job in jobs} == {1}, "a shuffle gathered the rows"
+    assert len(exported(tmp_path / "out")) == 400 and (tmp_path / "out/_SUCCESS").exists()
+
+    found = csv_scan.scan_export(spark, folder, CLEAN_SCHEMA, ";", split_bytes=2000)
+    assert found.select(F.spark_partition_id()).distinct().count() == context.defaultParallelism
+    assert rows_of(found) == rows_of(table)
+    assert rows_of(csv_scan.scan_export(spark, folder, CLEAN_SCHEMA, ";")) == rows_of(table)
+
+
+def test_an_export_without_rows_is_its_header(spark, tmp_path):
+    write_files(tmp_path / "out", {"old.csv": "old"})
+    clean.export_csv(spark.createDataFrame([], CLEAN_SCHEMA), str(tmp_path / "out"), ";")
+    assert exported(tmp_path / "out") == []
+
+
 def test_the_input_is_scanned_once_and_for_four_columns(spark, tmp_path, monkeypatch, capsys):
     content = f"note,{HEADER[:-1]},more\n" + "x,s,2022-04-01,1,10,y\n" * 20
     export_csv, plans = clean.export_csv, []
