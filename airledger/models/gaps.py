@@ -5,9 +5,11 @@ stations show in that hour, what those of its city add that day and hour, and th
 departure from all that, which fades into a gap from both sides. Each part is a mean of what the
 others leave unexplained, so a station needs no neighbour, but gains from every one that reports.
 
-Only a station's own hours, which the calendar bounds, ever meet in one task.
+Only a station's own hours, which the calendar bounds, must meet in one task. A task sorts its hours
+several times, so the number of tasks follows the number of hours, gaps included.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -21,8 +23,10 @@ from airledger.operators.lookup import Lookup
 from airledger.operators.readings import measuring, named, timely
 from airledger.scratch import materialize, scratch_folder, temporary_tables
 from airledger.tables import POLLUTION
+from airledger.tasks import parallelism
 
 MIN_TRAINING_HOURS = 48
+HOURS_PER_TASK = 250_000
 
 # One hour moves a mean by at most this, on the log scale, so that spikes don't spread.
 _MOST_PULL = 1.0
@@ -43,11 +47,21 @@ def _nearest(value: Column) -> tuple[Column, Column]:
     return tuple(F.last(value, ignorenulls=True).over(order) for order in orders)
 
 
-def _all_hours(pollution: DataFrame, held_out: Column) -> DataFrame:
-    """Every hour from a station's first to its last, with its `city` and any `target` to learn."""
+def _known_hours(pollution: DataFrame) -> DataFrame:
     readings = timely(named(measuring(pollution, "pm25")))
     known = readings.groupBy("name", slot_of(F.col("reading_time"), HOUR_SECONDS).alias("first"))
-    known = known.agg(F.avg("pm25").alias("pm25"), F.min("location_name").alias("address"))
+    return known.agg(F.avg("pm25").alias("pm25"), F.min("location_name").alias("address"))
+
+
+def _task_count(known: DataFrame) -> int:
+    """Enough tasks for the complete series. Spark would go by the bytes of the known hours."""
+    spans = known.groupBy("name").agg((F.max("first") - F.min("first") + 1).alias("hours"))
+    hours = spans.agg(F.sum("hours")).first()[0] or 0
+    return max(parallelism(known), math.ceil(hours / HOURS_PER_TASK))
+
+
+def _all_hours(known: DataFrame, held_out: Column) -> DataFrame:
+    """Every hour from a station's first to its last, with its `city` and any `target` to learn."""
     until = F.lead("first").over(Window.partitionBy("name").orderBy("first")) - 1
     known = known.withColumn("last", F.coalesce(until, "first"))
     hours = known.withColumn("hour", F.explode(F.sequence("first", "last")))
@@ -98,13 +112,15 @@ def complete_series(pollution: DataFrame, held_out: Column | None = None) -> Dat
     """
     station = Window.partitionBy("name")
     time_of_day = Window.partitionBy("name", F.col("hour") % 24)
-    hours = _all_hours(pollution, F.lit(False) if held_out is None else held_out)
+    known = materialize(_known_hours(pollution))
+    tasks, held_out = _task_count(known), F.lit(False) if held_out is None else held_out
+    hours = _all_hours(known.repartition(tasks, "name"), held_out)
     hours = hours.withColumn("median_pm25", F.median(F.expm1("target")).over(station))
     hours = hours.withColumn("fitted", F.log1p("median_pm25"))
     hours = materialize(_add_own_part(hours, time_of_day))
     for keys in (["hour"], ["city", "date"], ["city", "hour"]):
         hours = _add_shared_part(hours, keys)
-    hours = _add_own_part(_add_own_part(hours, station), time_of_day)
+    hours = _add_own_part(_add_own_part(hours.repartition(tasks, "name"), station), time_of_day)
 
     departure = F.when(F.isnotnull("target"), F.struct("hour", _unexplained().alias("size")))
     estimate = concentration(F.col("fitted") + sum(map(_carried_over, _nearest(departure))))

@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.models.gaps import complete_series, every_tenth_day, fill_station_gaps
 from airledger.reports.air_quality import air_index, daily_air_quality_index, map_daily_pm25
@@ -110,6 +111,19 @@ def test_a_long_outage_follows_the_city_and_held_out_values_are_never_used(spark
         assert row.filled_pm25 == (expected if is_estimated else None)
 
 
+def test_more_hours_to_complete_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("airledger.models.gaps.HOURS_PER_TASK", 1000, raising=False)
+    rows = [
+        reading(f"s{station}", "s, A", hour, pm25=5.0)
+        for station in range(120)
+        for hour in [*range(48), 99]
+    ]
+    series = complete_series(spark.createDataFrame(rows, POLLUTION.schema))
+    tasks = series.groupBy(F.spark_partition_id()).agg(F.count("pm25").alias("hours")).collect()
+    assert sum(task.hours for task in tasks) == 120 * 100
+    assert len(tasks) == 12 and max(task.hours for task in tasks) <= 2000
+
+
 @pytest.mark.parametrize("report", [daily_air_quality_index, map_daily_pm25, fill_station_gaps])
 def test_no_readings_give_no_rows(spark, empty_tables, report):
     assert report(spark, empty_tables).isEmpty()
