@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_day
@@ -39,14 +39,24 @@ class DayLog:
     folder: str
     schema: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows. If the batch comes again, they replace themselves."""
+    def append(self, rows: DataFrame, batch_id: int) -> list[datetime.date]:
+        """Add a batch's rows and return their days. If it comes again, they replace themselves."""
         filed = rows.withColumns({"day": utc_day(F.col("reading_time")), "batch": F.lit(batch_id)})
-        writer = filed.hint("rebalance", "day").write.partitionBy("day", "batch")
+        seen = Observation()
+        filed = filed.hint("rebalance", "day").observe(seen, F.collect_set("day").alias("days"))
+        writer = filed.write.partitionBy("day", "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        return seen.get["days"]
+
+    def added_by(self, batch_id: int, days: Iterable[datetime.date]) -> DataFrame:
+        """The rows of some days that one batch added."""
+        return self._read(days, F.col("batch") == batch_id)
 
     def before(self, batch_id: int, days: Iterable[datetime.date]) -> DataFrame:
         """The rows of some days that earlier batches added. No other day is listed."""
+        return self._read(days, F.col("batch") < batch_id)
+
+    def _read(self, days: Iterable[datetime.date], batches: Column) -> DataFrame:
         root = qualify(self.spark, self.folder)
         folders = [f"{root}/day={day}" for day in sorted(set(days))]
         folders = [literal(folder) for folder in folders if exists(folder)]
@@ -54,4 +64,4 @@ class DayLog:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(f"{self.schema}, day date, batch bigint")
         rows = reader.option("basePath", root).parquet(*folders)
-        return rows.where(F.col("batch") < batch_id).drop("day", "batch")
+        return rows.where(batches).drop("day", "batch")

@@ -109,6 +109,24 @@ def weather_pairs(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/pairs", _PAIR_SCHEMA)
 
 
+def _crowded_hours(rows: DataFrame, pairs_per_lane: int) -> Lookup:
+    """The `lanes` of each address and hour that needs several.
+
+    An hour is crowded only if its day is. Days are counted first, since there are nearly as many
+    hours as rows, and counting them all would shuffle the rows once more.
+    """
+    n_readings, n_reports = F.count_if(~F.col("is_weather")), F.count_if("is_weather")
+    lanes = F.least(n_readings, F.ceil(n_readings / pairs_per_lane * n_reports)).alias("lanes")
+
+    def crowded(rows: DataFrame, period: str) -> Lookup:
+        return Lookup.of(rows.groupBy("location_name", period).agg(lanes).where("lanes > 1"))
+
+    rows = rows.withColumn("day", F.floor(F.col("hour") / 24))
+    days = crowded(rows, "day")
+    rows = days.attach(rows, ["location_name", "day"], "semi") if days.row_count else rows.limit(0)
+    return crowded(rows, "hour")
+
+
 def new_pairs(new: DataFrame, held: DataFrame, pairs_per_lane: int = PAIRS_PER_LANE) -> DataFrame:
     """The pairs of a reading and a weather report of which at least one is `new` and not `held`.
 
@@ -120,11 +138,7 @@ def new_pairs(new: DataFrame, held: DataFrame, pairs_per_lane: int = PAIRS_PER_L
     rows = new.withColumn("is_new", F.lit(True))
     rows = rows.unionByName(held.withColumn("is_new", F.lit(False)))
     rows, place = rows.withColumn("hour", F.explode(hours)), ["location_name", "hour"]
-
-    n_readings, n_reports = F.count_if(~is_weather), F.count_if(is_weather)
-    lanes = F.least(n_readings, F.ceil(n_readings / pairs_per_lane * n_reports))
-    crowded = Lookup.of(rows.groupBy(*place).agg(lanes.alias("lanes")).where("lanes > 1"))
-    rows = crowded.attach(rows, place).fillna(1, ["lanes"])
+    rows = _crowded_hours(rows, pairs_per_lane).attach(rows, place).fillna(1, ["lanes"])
 
     lane = F.pmod(F.xxhash64("file_key", "line_no"), "lanes").alias("lane")
     readings = rows.where(~is_weather).select(
@@ -170,10 +184,10 @@ def start_pairing(
         )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new, days = _with_days(batch)
+        days = held.append(batch, batch_id)
         near = [day + datetime.timedelta(step) for day in days for step in (-1, 0, 1)]
-        append_batch(new_pairs(new, held.before(batch_id, near)), f"{output}/pairs", batch_id)
-        held.append(new, batch_id)
+        pairs = new_pairs(held.added_by(batch_id, days), held.before(batch_id, near))
+        append_batch(pairs, f"{output}/pairs", batch_id)
 
     readings = at_addresses(pollution, is_weather=F.lit(False), pm25=F.col("pm25"))
     reports = at_addresses(

@@ -300,6 +300,21 @@ def test_a_hot_address_is_paired_by_many_tasks(spark):
     assert len({row[0] for row in tasks}) == 4
 
 
+def test_a_batch_is_paired_from_its_one_stored_copy(spark, tmp_path, monkeypatch):
+    new_pairs, sources = windows.new_pairs, []
+
+    def note_sources(new, held):
+        sources.extend(new.inputFiles())
+        return new_pairs(new, held)
+
+    monkeypatch.setattr(windows, "new_pairs", note_sources)
+    stream = Stream(spark, tmp_path, windows.start_pairing, POLLUTION, WEATHER)
+    stream.deliver([reading(1, 2)], [reading(0.5, 2)])
+    stream.deliver([reading(1, 100)], [])
+    assert sources and all("/output/held/" in source for source in sources)
+    assert windows.weather_pairs(spark, stream.output).count() == 1
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     stream = Stream(spark, tmp_path, timelines.start_sessions, SENSOR)
     stream.deliver([reading(hours, 30) for hours in (1, 23.25, 23.75, 24.75, 24.75)])
