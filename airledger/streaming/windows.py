@@ -16,7 +16,6 @@ from airledger.functions.text import non_empty
 from airledger.functions.times import HOUR_SECONDS, seconds_between, slot_of, utc_day
 from airledger.operators.lookup import Lookup
 from airledger.operators.readings import in_cities, measuring, timely
-from airledger.scratch import materialize_counting
 from airledger.sinks.batches import DayLog, append_batch, read_appended
 from airledger.sinks.stored_table import StoredTable
 from airledger.streaming.arrivals import MAX_DELAY_SECONDS, Arrivals
@@ -40,12 +39,6 @@ _PAIR_SCHEMA = """
 """
 
 
-def _with_days(rows: DataFrame) -> tuple[DataFrame, list[datetime.date]]:
-    """The rows, written once, and the days of their readings."""
-    stored, seen = materialize_counting(rows, days=F.collect_set(utc_day(F.col("reading_time"))))
-    return stored, seen["days"]
-
-
 def city_hours(spark: SparkSession, output: str) -> StoredTable:
     """The table that `start_city_hours` keeps, stored by day."""
     return StoredTable(spark, f"{output}/hours", _HOURS_SCHEMA, utc_day(F.col("hour_start")))
@@ -86,7 +79,8 @@ def start_deduplicating(
 ) -> list[StreamingQuery]:
     """Append each distinct pollution reading to `unique_readings` once, when it is first seen.
 
-    A batch's copies are merged before they are shuffled, then compared with their stored days.
+    A batch's copies are merged before they are shuffled. That one shuffle also brings each reading
+    together with any copy of it in the stored days.
     """
     stored = DayLog(spark, f"{output}/readings", _READING_SCHEMA)
 
@@ -98,8 +92,11 @@ def start_deduplicating(
             "pm25",
             "pm10",
         )
-        distinct, days = _with_days(readings.distinct())
-        stored.append(distinct.subtract(stored.before(batch_id, days)), batch_id)
+        days = batch.agg(F.collect_set(utc_day(F.col("reading_time")))).first()[0]
+        known = stored.before(batch_id, days).withColumn("is_new", F.lit(False))
+        copies = readings.withColumn("is_new", F.lit(True)).unionByName(known)
+        distinct = copies.groupBy(*readings.columns).agg(F.bool_and("is_new").alias("is_new"))
+        stored.append(distinct.where("is_new").drop("is_new"), batch_id)
 
     return [arrivals.start_on_time(spark, append, output, "readings")]
 

@@ -249,6 +249,23 @@ def test_each_reading_is_appended_once_in_any_order(spark, tmp_path):
     assert holds_no_state(query)
 
 
+def test_one_shuffle_merges_copies_and_finds_stored_ones(spark, tmp_path, monkeypatch, capsys):
+    append, plans = windows.DayLog.append, []
+
+    def note_plan(log, rows, batch_id):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return append(log, rows, batch_id)
+
+    monkeypatch.setattr(windows.DayLog, "append", note_plan)
+    stream = Stream(spark, tmp_path, windows.start_deduplicating, POLLUTION)
+    odd = [reading(1, 2, None, pm25=float("nan")), reading(1, 2, pm25=None)]
+    stream.deliver(odd * 2)
+    stream.deliver([*odd, reading(1, 3), reading(1, 4)])
+    assert windows.unique_readings(spark, stream.output).count() == 3
+    assert plans[1].count("Exchange") == 1 and "Join" not in plans[1]
+
+
 def test_either_side_of_a_pair_may_arrive_first(spark, tmp_path):
     def lines(*rows: dict) -> list[dict]:
         return [
