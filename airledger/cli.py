@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "--schema": {"required": True, "help": "the files' columns in order, as Spark DDL"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of a file"},
     "--many-files": {"action": "store_true", "help": "write parts in parallel, not one file"},
+    "--gzip": {"action": "store_true", "help": "compress the CSV files of the day folders"},
     "--uniform-line-ends": {"action": "store_true", "help": "no file mixes them; spares a read"},
     "--strict": {"action": "store_true", "help": "stop at unusable input instead of reporting it"},
     "--by-row": {"action": "store_true", "help": "look rows up under their own date"},
@@ -206,18 +207,19 @@ def enrich(spark: SparkSession, args: Arguments) -> None:
     enrich_folder(spark, args.input, args.output, _estimate_service(args), options)
 
 
-@command("source", "days", "output", "--strict", *_SERVICE)
+@command("source", "days", "output", "--strict", "--gzip", *_SERVICE)
 def partition_enrich(spark: SparkSession, args: Arguments) -> None:
     """Lay pollution files out by day in DAYS, then enrich those folders into OUTPUT."""
     partition_and_enrich(
-        spark, args.source, args.days, args.output, _estimate_service(args), args.strict
+        spark, args.source, args.days, args.output, _estimate_service(args), args.strict, args.gzip
     )
 
 
-@command("days", "output", "--strict", *_SERVICE)
+@command("days", "output", "--strict", "--gzip", *_SERVICE)
 def enrich_days(spark: SparkSession, args: Arguments) -> None:
     """Run only the second stage of partition-enrich."""
-    enrich_day_folders(spark, args.days, args.output, _estimate_service(args), args.strict)
+    service = _estimate_service(args)
+    enrich_day_folders(spark, args.days, args.output, service, args.strict, gzip=args.gzip)
 
 
 @command("output", "--dates", "--strict", *_SERVICE)

@@ -37,12 +37,13 @@ def enrich_day_folders(
     service: EstimateService,
     strict: bool = False,
     load: LoadAudit | None = None,
+    gzip: bool = False,
 ) -> Written:
     """Enrich pollution day folders into the same layout below `output_root`, replacing them there.
 
     Rows gain `lookup_date`, `city` and `estimated_no_people`. The lookup date is the folder's day
     or, in the undated folder, the start of the row's own `time_date`. Given the `load` that wrote
-    the folders, its row count is checked against them first.
+    the folders, its row count is checked against them first. `gzip` compresses the new files.
     """
     days_root, output_root = qualify(spark, days_root), qualify(spark, output_root)
     require_apart(days_root, output_root)
@@ -68,7 +69,8 @@ def enrich_day_folders(
         cities = rows.withColumn("city", non_empty(city_of(F.col("location_name")))).drop(ESTIMATE)
         kept = [column(name) for name in rows.columns if name not in _ADDED_COLUMNS]
         enriched = add_estimates(cities, lookup, "lookup_date").select(*kept, *_ADDED_COLUMNS)
-        written = write_folders(enriched, output_root, "date", regroup=not lookup.is_broadcast)
+        regroup = not lookup.is_broadcast
+        written = write_folders(enriched, output_root, "date", regroup=regroup, gzip=gzip)
     require_same_count("enriched folders", counts["stored"], written.rows)
     log.info("enriched %d rows in %d day folders", written.rows, len(written.days))
     return written
@@ -81,8 +83,12 @@ def partition_and_enrich(
     output_root: str,
     service: EstimateService,
     strict: bool = False,
+    gzip: bool = False,
 ) -> tuple[LoadAudit, Written]:
-    """Run `partition_uploads` and then `enrich_day_folders`, checking that neither loses a row."""
+    """Run `partition_uploads` and then `enrich_day_folders`, checking that neither loses a row.
+
+    Each stage writes every row out as text. With `gzip`, both write `.csv.gz` files.
+    """
     require_apart(qualify(spark, source_root), qualify(spark, output_root))
-    load = partition_uploads(spark, POLLUTION, source_root, days_root)
-    return load, enrich_day_folders(spark, days_root, output_root, service, strict, load)
+    load = partition_uploads(spark, POLLUTION, source_root, days_root, gzip=gzip)
+    return load, enrich_day_folders(spark, days_root, output_root, service, strict, load, gzip)

@@ -31,9 +31,9 @@ class LoadAudit:
 
 
 def _load(
-    rows: DataFrame, uploads: Uploads, feed: Feed, root: str, *by: str, append: bool = False
+    rows: DataFrame, uploads: Uploads, feed: Feed, root: str, *by: str, **options: bool
 ) -> LoadAudit:
-    written = write_folders(rows, root, *by, append=append, spellings=uploads.spellings)
+    written = write_folders(rows, root, *by, spellings=uploads.spellings, **options)
     files = uploads.file_count
     log.info(
         "%s: loaded %d rows from %d files, %d without a date",
@@ -54,6 +54,7 @@ def partition_uploads(
     append: bool = False,
     types: str | None = None,
     uniform_line_ends: bool = False,
+    gzip: bool = False,
 ) -> LoadAudit:
     """Rewrite the CSV files two levels below `source_root` with one folder per value of `by`.
 
@@ -66,6 +67,7 @@ def partition_uploads(
     column spelled exactly `date`, `run_no` or `_input_file` is lengthened, to leave that name free.
 
     Lines may end in LF, CRLF or CR. If no file mixes them, `uniform_line_ends` spares a read.
+    With `gzip`, day folders get `.csv.gz` files, which every reader of day datasets takes.
     """
     source_root, target_root = qualify(spark, source_root), qualify(spark, target_root)
     require_apart(source_root, target_root)
@@ -73,7 +75,7 @@ def partition_uploads(
         files = two_level_objects(list_objects(spark, source_root))
         uploads = Uploads.of(files, feed.cells, uniform_line_ends=uniform_line_ends)
         typed = with_types(uploads.rows().withColumn("date", feed.date()), types)
-        return _load(typed, uploads, feed, target_root, by, append=append)
+        return _load(typed, uploads, feed, target_root, by, append=append, gzip=gzip)
 
 
 def load_new_uploads(

@@ -1,7 +1,7 @@
 """The Spark session that the command line uses. The library works with any session."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +38,11 @@ def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def without_sorting(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Have a partitioned write keep a file open per folder, instead of sorting each task's rows.
+
+    A task that meets more than so many `folders` sorts the rest of its rows after all.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", folders + 1)

@@ -22,13 +22,16 @@ from airledger.csv_format import NULL_FOLDER_VALUE, WRITE_OPTIONS
 from airledger.functions.text import column
 from airledger.operators.lookup import Lookup
 from airledger.scratch import materialize_counting, temporary_tables
-from airledger.session import setting
+from airledger.session import setting, without_sorting
 from airledger.sinks.drafts import draft_parts, publish_draft
 from airledger.storage import OwnFolder, list_folder, make_folder, qualify
 from airledger.tasks import Records, map_records, parallelism
 
 # The characters that Spark writes as %XX in the name of a folder.
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+# An open text file takes little memory, unlike one of Parquet, which holds a whole row group.
+_OPEN_TEXT_FILES = 64
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,7 @@ class _Target:
     append: bool
     format: str
     spellings: Mapping[str, str]
+    gzip: bool
 
     def spelled(self, names: Sequence[str]) -> list[str]:
         return [self.spellings.get(name, name) for name in names]
@@ -65,9 +69,12 @@ def _commit_from_driver(rows: DataFrame, target: _Target) -> Written:
     names, by = target.spelled(rows.columns), target.spelled(target.by)
     has_twin = sum(name.lower() in map(str.lower, by) for name in names) > len(by)
     minding_case = setting(rows.sparkSession, "spark.sql.caseSensitive", "true")
-    with minding_case if has_twin else nullcontext():
+    unsorted = without_sorting(rows.sparkSession, _OPEN_TEXT_FILES)
+    is_text = target.format == "csv"
+    with minding_case if has_twin else nullcontext(), unsorted if is_text else nullcontext():
         writer = rows.toDF(*names).write.partitionBy(*by)
         writer = writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+        writer = writer.options(**_GZIP_OPTIONS) if target.gzip else writer
         writer.save(target.root, target.format, mode="append" if target.append else "overwrite")
     seen = counts.get
     return Written(seen["rows"], seen["null_dates"], [date for (date,) in seen["days"]])
@@ -140,15 +147,18 @@ def write_folders(
     regroup: bool = True,
     format: str = "csv",
     spellings: Mapping[str, str] | None = None,
+    gzip: bool = False,
 ) -> Written:
     """Write rows that have a `date` in folders by the columns `by`, replacing only those folders.
 
     `regroup` first shuffles the rows so that each folder gets few, evenly sized files; a folder
     that holds much of the data is still written by many tasks. `spellings` gives some columns
-    another name in the header, where names may repeat or differ only in case. The counts cost no
-    pass of their own.
+    another name in the header, where names may repeat or differ only in case. `gzip` compresses
+    the files of day folders. The counts cost no pass of their own.
     """
-    target = _Target(qualify(rows.sparkSession, root), by, append, format, spellings or {})
+    if gzip and by[0] != "date":
+        raise ValueError("only day folders can be compressed")
+    target = _Target(qualify(rows.sparkSession, root), by, append, format, spellings or {}, gzip)
     if format == "csv" and len(by) == 1 and by[0] != "date":
         with temporary_tables():
             return _publish_from_tasks(rows, target, regroup)

@@ -3,6 +3,7 @@
 A day's rows lie in CSV files, directly in its `date=` folder or in `run_no=` folders within. Once a
 day has been compacted, a marker in its folder names the Parquet files that hold its rows, and a
 table below `_compactions` lists the files that those supersede. Later CSV files count as well.
+Any CSV file may be gzipped.
 """
 
 import datetime
@@ -24,6 +25,7 @@ from airledger.sources.objects import list_objects
 from airledger.storage import exists, list_names, literal, qualify, read_marker, write_marker
 
 _MARKER = "_compacted"
+_CSV_FILES = "*.{csv,csv.gz}"
 
 
 def finished_loads(root: str) -> dict:
@@ -116,7 +118,7 @@ class Days:
         key = F.col("object_key")
         files = list_objects(self.spark, self.root, [folder.name for folder in self.folders])
         is_finished = _run_of(key).isNull() | _run_of(key).isin(self.runs)
-        return files.where(key.rlike(r"\.(csv|parquet)\z") & ~is_hidden(key) & is_finished)
+        return files.where(key.rlike(r"\.(csv(\.gz)?|parquet)\z") & ~is_hidden(key) & is_finished)
 
     def superseded_files(self) -> DataFrame:
         """The `object_key` of each file that is no longer read, and that its owner can expire."""
@@ -132,7 +134,7 @@ class Days:
 
     def uncompacted(self, files: DataFrame) -> DataFrame:
         """The CSV files among `files` that no compaction has taken over."""
-        text = files.where(F.col("object_key").endswith(".csv"))
+        text = files.where(F.col("object_key").rlike(r"\.csv(\.gz)?\z"))
         return text.join(self.superseded_files(), "object_key", "anti")
 
     def read_compacted(self, columns: StructType) -> DataFrame:
@@ -167,7 +169,8 @@ class Days:
 
     def _scan(self, schema: StructType | None) -> DataFrame:
         """The rows of the folders' CSV files. Without a schema their headers count as rows."""
-        reader = self.spark.read.options(**READ_OPTIONS, basePath=self.root, pathGlobFilter="*.csv")
+        reader = self.spark.read.options(**READ_OPTIONS, pathGlobFilter=_CSV_FILES)
+        reader = reader.option("basePath", self.root)
         paths = [literal(f"{self.root}/{folder.name}") for folder in self.folders]
         if schema is None:
             return reader.csv(paths, header=False)
@@ -206,5 +209,5 @@ def read_folders(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if any(folder.compaction for folder in days.folders):
         fields = [f for f in StructType.fromDDL(schema) if f.name not in ("date", "run_no")]
         return days.read(StructType(fields).toDDL())
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, pathGlobFilter="*.csv")
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, pathGlobFilter=_CSV_FILES)
     return reader.csv(literal(root), schema)

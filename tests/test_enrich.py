@@ -281,3 +281,25 @@ def test_parts_are_joined_by_the_file_system_or_else_by_the_task(tmp_path, monke
     write_files(tmp_path, {"1": "a" * 3_000_000, "2": "", "3": "b"})
     storage.join_files([f"file:{tmp_path}/{n}" for n in "123"], f"file:{tmp_path}/whole")
     assert (tmp_path / "whole").read_text() == "a" * 3_000_000 + "b"
+
+
+def test_both_stages_can_write_compressed_day_folders(spark, tmp_path):
+    rows = "".join(f'{n},1648857599999999999,2022-04-01,"s\n{n % 7}, A"\n' for n in range(500))
+    source = write_files(tmp_path / "raw", {"x/a.csv": "n,time_nano," + HEADER + rows})
+    service, _ = estimate_service(tmp_path / "calls", DAYS)
+    for name in ("plain", "packed"):
+        folders = [str(tmp_path / name / stage) for stage in ("days", "out")]
+        partition_and_enrich(spark, source, *folders, service, gzip=name == "packed")
+
+    for stage in ("days", "out"):
+        (plain,) = visible_files(tmp_path / "plain" / stage).values()
+        (packed,) = visible_files(tmp_path / "packed" / stage).values()
+        assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+        assert packed.stat().st_size < plain.stat().st_size / 4
+
+    days = str(tmp_path / "packed/days")
+    schema = "n int, time_nano string, time_date string, location_name string, _input_file string"
+    before = rows_of(read_folders(spark, days, f"{schema}, date date"))
+    compact_days(spark, days, schema)
+    assert rows_of(read_folders(spark, days, f"{schema}, date date")) == before
+    assert len(before) == 500
