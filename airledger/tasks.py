@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 Records = Iterator[dict]
 
-_BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 * 2**20
+# As Python objects, rows take several times the memory that they take in Arrow.
+_BATCH_ROWS = 1_000
+_BATCH_BYTES = 2 * 2**20
 _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 256 * 2**10
 
@@ -22,18 +23,28 @@ def extended(schema: StructType, added: str) -> StructType:
     return StructType(schema.fields + StructType.fromDDL(added).fields)
 
 
+def _records_of(batches: Iterator[pa.RecordBatch]) -> Records:
+    for batch in filter(len, batches):
+        step = max(1, min(_BATCH_ROWS, _BATCH_BYTES * len(batch) // max(batch.nbytes, 1)))
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
+
+
 def map_records(
     table: DataFrame, work: Callable[[Records], Records], schema: StructType | str
 ) -> DataFrame:
-    """Call `work` once per task, from rows as dicts to rows as dicts. Absent keys become null."""
+    """Call `work` once per task, from rows as dicts to rows as dicts. Absent keys become null.
+
+    Only a few megabytes of either are held at a time, however many rows the task has.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, size = [], 0
-        for result in work(record for batch in batches for record in batch.to_pylist()):
+        for result in work(_records_of(batches)):
             results.append(result)
-            size += len(result.get("body") or b"")
+            size += sum(len(value) for value in result.values() if isinstance(value, (bytes, str)))
             if len(results) >= _BATCH_ROWS or size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(results, arrow_schema)
                 results, size = [], 0
