@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.times import has_time_shape, is_digits
 from airledger.problems import require_same_count
 from airledger.scratch import scratch_folder
+from airledger.session import without_sorting
 from airledger.storage import literal
 from airledger.tables import FEEDS, Feed
 
@@ -26,7 +27,8 @@ def _reason(feed: Feed) -> Column:
 def quarantine_undated(readings: DataFrame, feed: Feed, folder: str) -> DataFrame:
     """Write `readings`, in one pass, to `outcome=dated` and `outcome=quarantine` below `folder`.
 
-    Returns the latter, with all their cells and a `reason`, once both add up to the input.
+    Returns the latter, with all their cells and a `reason`, once both add up to the input. A task
+    writes each row as it comes, so its memory doesn't grow with its share of them.
     """
     undated = F.col("date").isNull()
     judged = readings.withColumn("date", feed.date()).withColumns(
@@ -35,7 +37,8 @@ def quarantine_undated(readings: DataFrame, feed: Feed, folder: str) -> DataFram
             "outcome": F.when(undated, "quarantine").otherwise("dated"),
         }
     )
-    judged.write.partitionBy("outcome").mode("overwrite").parquet(folder)
+    with without_sorting(readings.sparkSession, folders=2):
+        judged.write.partitionBy("outcome").mode("overwrite").parquet(folder)
     stored = readings.sparkSession.read.schema(judged.schema).parquet(literal(folder))
     require_same_count(f"dated and quarantined {feed.name} rows", readings.count(), stored.count())
     return stored.where(F.col("outcome") == "quarantine").drop("outcome", "date")

@@ -1,3 +1,6 @@
+import time
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +138,16 @@ def test_quarantined_and_dated_rows_lie_apart_and_add_up(spark, tmp_path, awkwar
     assert rejected.columns == [*readings.columns, "reason"]
     assert dated.where("date IS NULL").count() == 0
     assert dated.count() + rejected.count() == readings.count()
+
+
+def test_quarantine_writes_rows_while_later_ones_are_still_to_come(spark, tmp_path):
+    def readings(_):
+        yield from [pa.record_batch({"time_nano": ["1", "soon"] * 10_000})] * 5
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.rglob("part-*"))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"time_nano": [f"{len(list(tmp_path.rglob('part-*')))} open"]})
+
+    table = spark.range(1, numPartitions=1).mapInArrow(readings, "time_nano string")
+    rejected = quarantine_undated(table, POLLUTION, str(tmp_path))
+    assert rows_of(rejected.groupBy("time_nano").count()) == [("2 open", 1), ("soon", 50_000)]
